@@ -17,6 +17,7 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -38,6 +39,21 @@ def all_jobs() -> dict[str, Job]:
 
 
 def equivalent_sql(job: Job) -> str | None:
-    """The job's result in DuckDB SQL over views named like the input tables, if SQL can state it."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return path.read_text(encoding="utf-8") if path.exists() else None
+    """The job's result as one DuckDB query over views named like the input tables, if SQL can state it.
+
+    One SQL file may read from another by its name; that one is then put in front as a common table expression.
+    """
+    files = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+    needed: dict[str, str] = {}
+
+    def include(name: str) -> None:
+        text = files[name].read_text(encoding="utf-8")
+        for source in re.findall(r"(?:FROM|JOIN) (\w+)", text):
+            if source in files:
+                include(source)
+        needed.setdefault(name, f"{name} AS (\n{text})")
+
+    if job.__name__ not in files:
+        return None
+    include(job.__name__)
+    return "WITH " + ",\n".join(needed.values()) + f"\nSELECT * FROM {job.__name__}"
