@@ -20,6 +20,9 @@ CATEGORY_SLOTS = 256
 _PENALTY = 10.0
 _NUMBER_SCALE = 1_000.0
 
+# Each is a pass over the training rows. Later ones no longer change a prediction.
+_MAX_ITERATIONS = 25
+
 
 def train_and_score(
     training: DataFrame, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], label: str, name: str
@@ -48,7 +51,7 @@ def train_and_score(
         predictionCol="",
         regParam=_PENALTY / size,
         standardization=False,
-        tol=1e-5,
+        maxIter=_MAX_ITERATIONS,
     )
     scored = regression.fit(with_features(training)).transform(with_features(rows))
     return scored.select(*rows.columns, vector_to_array("_probabilities")[1].alias(name))

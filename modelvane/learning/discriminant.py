@@ -72,8 +72,8 @@ def _normal_score(name: str, knots: Sequence[float]) -> Column:
     points = [(knot, fmean(score for _, score in tied)) for knot, tied in groupby(scores, key=lambda point: point[0])]
     ramps = []
     for (low, low_score), (high, high_score) in pairwise(points):
-        start, width, rise = map(number_literal, (low, high - low, high_score - low_score))
-        ramps.append(f"least(greatest(({quoted(name)} - {start}) / {width}, 0D), 1D) * {rise}")
+        start, end, slope = map(number_literal, (low, high, (high_score - low_score) / (high - low)))
+        ramps.append(f"(least(greatest({quoted(name)}, {start}), {end}) - {start}) * {slope}")
     return F.expr(" + ".join(ramps) or number_literal(0))
 
 

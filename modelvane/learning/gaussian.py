@@ -32,21 +32,18 @@ class Gaussian:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Gaussian:
         nothing = cls(columns, 0, np.zeros(len(columns)), np.zeros((len(columns), len(columns))))
-        return cls.fit_classes(rows, columns, F.lit(True)).get(True, nothing)
+        return cls.fit_classes(rows.where(is_complete(columns)), columns, F.lit(True)).get(True, nothing)
 
     @classmethod
     def fit_classes(cls, rows: DataFrame, columns: Sequence[str], flag: Column) -> dict[bool, Gaussian]:
-        """One fit for the complete rows where `flag` is true and one where it is false, if there are any."""
+        """One fit for each value of `flag` that occurs. The rows must be complete."""
         names, upper = [quoted(name) for name in columns], np.triu_indices(len(columns))
         means = ", ".join(f"avg({name})" for name in names)
         products = ", ".join(
             f"var_pop({names[a]})" if a == b else f"covar_pop({names[a]}, {names[b]})" for a, b in zip(*upper)
         )
-        classes = (
-            rows.where(is_complete(columns) & flag.isNotNull())
-            .groupBy(flag.cast("boolean"))
-            .agg(F.count("*"), F.expr(f"array({means})"), F.expr(f"array({products})"))
-        )
+        moments = F.count("*"), F.expr(f"array({means})"), F.expr(f"array({products})")
+        classes = rows.groupBy(flag.cast("boolean")).agg(*moments)
         fits = {}
         for value, n, mean, entries in classes.collect():
             covariance = np.zeros((len(columns), len(columns)))

@@ -14,16 +14,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelvane.functions.values import column, record
-from modelvane.operators.groups import MAX_TASK_ROWS, apply_per_group, largest_group
+from modelvane.operators.groups import apply_per_group, largest_group
 from modelvane.operators.ordered import asof_merge
 from modelvane.operators.scores import label_counts
 from modelvane.session import materialize
 
+# The most pools of one group that a single task merges.
+MAX_TASK_POOLS = 50_000
+
 _POOL = {"low": "double", "high": "double", "positives": "bigint", "n": "bigint"}
 
 
 def fit_pools(
-    rows: DataFrame, keys: Sequence[str], score: str, label: str, max_task_rows: int = MAX_TASK_ROWS
+    rows: DataFrame, keys: Sequence[str], score: str, label: str, max_task_rows: int = MAX_TASK_POOLS
 ) -> DataFrame:
     """The least-squares fit as ranges of scores (`low`, `high`) with a rising rate, `positives` / `n`."""
     pools = label_counts(rows, keys, score, label, column(score).alias("low"))

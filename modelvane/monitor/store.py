@@ -79,7 +79,7 @@ class Monitor:
 
     def _metric_table(self, suffix: str, partition_col: str) -> PartitionedTable:
         name = f"{self.spec.name or self.spec.table}_{suffix}"
-        return PartitionedTable(self.namespace, name, partition_col, column(partition_col))
+        return PartitionedTable(self.namespace, name, partition_col, column(partition_col), gather=False)
 
     def _inputs(self, needs_baseline: bool = False) -> tuple[DataFrame, DataFrame | None]:
         log = self.source.read() if self.log is None else self.log

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelvane.functions.values import category, column
 from modelvane.functions.windows import MICROS_PER_SECOND, micros_between, utc_day
-from modelvane.operators.groups import sums, value_counts
-from modelvane.operators.quantiles import nearest_rank, ranked
+from modelvane.operators.groups import value_counts
+from modelvane.operators.joins import join_on
+from modelvane.operators.quantiles import percentiles
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Column) -> DataFrame:
@@ -28,20 +28,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
 
 def delays(rows: DataFrame, keys: Sequence[str], happened_at: str, arrived_at: str) -> DataFrame:
     """Per group: rows that came on a later UTC day or before they happened, and exact delay percentiles."""
-    value = column("value")
-    counts = rows.groupBy(*keys, micros_between(happened_at, arrived_at).alias("value")).agg(
-        F.count("*").alias("n"), F.count_if(utc_day(arrived_at) > utc_day(happened_at)).alias("late_rows")
-    )
-    micros = {"p50": nearest_rank(Fraction(50, 100)), "p99": nearest_rank(Fraction(99, 100)), "max": F.max(value)}
-    return (
-        ranked(counts, keys)
-        .groupBy(*keys)
-        .agg(
-            *sums("n", "late_rows"),
-            F.sum(F.when(value < 0, column("n")).otherwise(0)).alias("early_rows"),
-            *((delay / MICROS_PER_SECOND).alias(f"{name}_seconds") for name, delay in micros.items()),
-        )
+    timed = rows.withColumn("delay", micros_between(happened_at, arrived_at) / MICROS_PER_SECOND)
+    counts = timed.groupBy(*keys).agg(
+        F.count_if(utc_day(arrived_at) > utc_day(happened_at)).alias("late_rows"),
+        F.count_if(column("delay") < 0).alias("early_rows"),
+        F.max("delay").alias("max_seconds"),
     )
+    shares = {"p50_seconds": 0.5, "p99_seconds": 0.99}
+    typical = percentiles(timed, keys, ["delay"], shares, interpolate=False)
+    return join_on(counts, typical, keys).select(*keys, "n", "late_rows", "early_rows", *shares, "max_seconds")
 
 
 def turnover(rows: DataFrame, baseline: DataFrame, columns: Sequence[str], time_col: str) -> DataFrame:

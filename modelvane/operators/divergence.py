@@ -52,15 +52,14 @@ def compare_pairs(pairs: DataFrame, keys: Sequence[str], name_top_bucket: bool =
     `top_bucket`, `share_before` and `share_now`.
     """
     extras = [F.min("value").alias("value")] if name_top_bucket else []
-    tally = _tally(pairs, keys, *extras)
-    group, is_present, compared, buckets = Window.partitionBy(*keys), *map(column, ("is_present", "compared", "buckets"))
-    tally = tally.withColumns(
-        {
-            "n_compared": F.sum(F.when(is_present, compared * buckets).otherwise(0)).over(group),
-            "k_compared": F.sum(F.when(is_present & (compared > 0), buckets).otherwise(0)).over(group),
-            "has_rows": (F.max("current").over(group) > 0) & (F.max(compared).over(group) > 0),
-        }
-    ).where("has_rows")
+    group, is_present, compared = Window.partitionBy(*keys), column("is_present"), column("compared")
+    totals = {
+        "n_current": _present_values("current", keys),
+        "n_compared": _present_values("compared", keys),
+        "k_compared": F.expr("sum(if(compared > 0, buckets, 0))").over(group),
+        "has_rows": (F.max("current").over(group) > 0) & (F.max(compared).over(group) > 0),
+    }
+    tally = _tally(pairs, keys, *extras).withColumns(totals).where("has_rows")
     if not name_top_bucket:
         return _measure(tally, keys)
     now, before = F.try_divide("current", "n_current"), F.try_divide(compared, "n_compared")
@@ -80,7 +79,8 @@ def compare_with_baseline(counts: DataFrame, baseline: DataFrame, keys: Sequence
         [*on, "value"],
         "left",
     ).fillna({"compared": 0})
-    return _measure(join_on(_tally(pairs, keys), _compared_totals(baseline, on), on), keys)
+    tally = join_on(_tally(pairs, keys), _compared_totals(baseline, on), on)
+    return _measure(tally.withColumn("n_current", _present_values("current", keys)), keys)
 
 
 def compare_members(counts: DataFrame, keys: Sequence[str], member: str, first: str, second: str) -> DataFrame:
@@ -93,7 +93,8 @@ def compare_members(counts: DataFrame, keys: Sequence[str], member: str, first:
     opposed = join_on(ours, _compared_totals(theirs, [*keys, second]), keys).where(column(first) < column(second))
     pairs = join_on(opposed, theirs.withColumnRenamed("n", "compared"), [*keys, second, "value"], "left")
     pair_keys = [first, second, *keys]
-    return _measure(_tally(pairs.fillna({"compared": 0}), [*pair_keys, "n_compared", "k_compared"]), pair_keys)
+    tally = _tally(pairs.fillna({"compared": 0}), [*pair_keys, "n_compared", "k_compared"])
+    return _measure(tally.withColumn("n_current", _present_values("current", pair_keys)), pair_keys)
 
 
 def _compared_totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -108,17 +109,21 @@ def _tally(pairs: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
     group is small enough for a window.
     """
     alike = pairs.groupBy(*keys, F.isnotnull("value").alias("is_present"), "current", "compared")
-    return alike.agg(F.count("*").alias("buckets"), *extras)
+    return alike.agg(F.count("value").alias("buckets"), *extras)
+
+
+def _present_values(side: str, keys: Sequence[str]) -> Column:
+    return F.expr(f"sum({side} * buckets)").over(Window.partitionBy(*keys))
 
 
 def _measure(tally: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
-    """The measures, from a tally with the compared side's number of values and of buckets.
+    """The measures, from a tally with both sides' numbers of values, and the compared side's of buckets.
 
     The tally may leave out buckets that only the compared side has: their terms are linear in their
     counts, so their total stands in for them.
     """
     current, compared, n_current, n_compared = map(column, ("current", "compared", "n_current", "n_compared"))
-    weight = F.when(column("is_present"), column("buckets")).otherwise(0)
+    weight = column("buckets")
     p, q = F.try_divide(current, n_current), F.try_divide(compared, n_compared)
     unlisted_share = F.try_divide(n_compared - F.sum(weight * compared), n_compared)
     divergence = F.sum(weight * jensen_shannon_term(p, q)) + unlisted_share / 2
@@ -130,8 +135,5 @@ def _measure(tally: DataFrame, keys: Sequence[str], *extras: Column) -> DataFram
         "chi_sq_dof": (F.max("k_compared") + new_buckets - 1).cast("int"),
     }
     has_values = (n_current > 0) & (n_compared > 0)
-    return (
-        tally.withColumn("n_current", F.sum(weight * current).over(Window.partitionBy(*keys)))
-        .groupBy(*keys, "n_current", "n_compared")
-        .agg(*(F.when(has_values, measure).alias(name) for name, measure in measures.items()), *extras)
-    )
+    groups = tally.groupBy(*keys, "n_current", "n_compared")
+    return groups.agg(*(F.when(has_values, measure).alias(name) for name, measure in measures.items()), *extras)

@@ -1,4 +1,4 @@
-"""Running totals and as-of lookups over groups of any size.
+"""Running totals, previous values and as-of lookups over groups of any size.
 
 A window function sorts each group in one task. Here the rows are first cut into *blocks*, ranges of
 similar size, so a large group spans many of them. Each block is then given one extra leading row
@@ -7,60 +7,62 @@ that sums up the blocks before it, and the window runs within the block.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from modelvane.operators.groups import largest_group, sums
+from modelvane.operators.groups import largest_group
 from modelvane.operators.joins import lookup_join
 from modelvane.session import materialize
 
 BLOCK = "_block"
-_CARRIED = "_carried"
 
 # Up to this many steps per key, `asof_join` packs them into one row and leaves the rows unsorted.
 MAX_PACKED_STEPS = 64
 
 
-def sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number the ranges of `order`. Equal rows share a block, so count repeated values first.
+def sorted_blocks(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
+    """Number the ranges of `order` in the column BLOCK. Equal rows share a block, so count repeats first.
 
     Spark picks range bounds from a sample; saving the result makes every reader see the same ones.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
-
-
-def running_totals(blocks: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """For each weight `w`, add its group's sum up to and including the row (`w_upto`) and in all (`w_total`)."""
-    group = Window.partitionBy(*keys)
-    carried = (
-        blocks.groupBy(*keys, BLOCK)
-        .agg(*sums(*weights))
-        .select(
-            *keys,
-            BLOCK,
-            *(F.sum(weight).over(_earlier_blocks(keys)).alias(weight) for weight in weights),
-            *(F.sum(weight).over(group).alias(f"{weight}_total") for weight in weights),
-        )
-    )
-    so_far = _within_block(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    results = {f"{weight}_upto": F.sum(weight).over(so_far) for weight in weights}
-    results |= {f"{weight}_total": F.first(f"{weight}_total").over(so_far) for weight in weights}
-    return _without_carried(_with_carried(blocks, carried).withColumns(results))
+    ranges = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
+    return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
+
+
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: str, weight: str, name: str, fit_in_tasks: bool = False
+) -> DataFrame:
+    """Add, as `name`, the group's sum of `weight` up to and including the row.
+
+    A caller who has checked that all groups are small can save the blocks with `fit_in_tasks`.
+    """
+
+    def so_far(window: WindowSpec) -> Column:
+        return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    if fit_in_tasks:
+        return rows.withColumn(name, so_far(Window.partitionBy(*keys).orderBy(order)))
+    blocks = sorted_blocks(rows, [*keys, order])
+    carried = blocks.groupBy(*keys, BLOCK).agg(F.sum(F.sum(weight)).over(_earlier_blocks(keys)).alias(weight))
+    return _within_blocks(blocks, carried, keys, [order], name, so_far)
 
 
-def with_previous(blocks: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, fit_in_tasks: bool = False
+) -> DataFrame:
     """Add, as `name`, the last non-null `value` on an earlier row of the group."""
-    position = F.when(F.isnotnull(value), F.struct(*order))
-    carried = (
-        blocks.groupBy(*keys, BLOCK)
-        .agg(F.max_by(value, position).alias(value))
-        .withColumn(value, F.last(value, ignorenulls=True).over(_earlier_blocks(keys)))
-    )
-    before = _within_block(keys, order).rowsBetween(Window.unboundedPreceding, -1)
-    previous = F.last(value, ignorenulls=True).over(before)
-    return _without_carried(_with_carried(blocks, carried).withColumn(name, previous))
+
+    def previous(window: WindowSpec) -> Column:
+        return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    if fit_in_tasks:
+        return rows.withColumn(name, previous(Window.partitionBy(*keys).orderBy(*order)))
+    blocks = sorted_blocks(rows, [*keys, *order])
+    last = F.max_by(value, F.when(F.isnotnull(value), F.struct(*order)))
+    carried = blocks.groupBy(*keys, BLOCK).agg(F.last(last, ignorenulls=True).over(_earlier_blocks(keys)).alias(value))
+    return _within_blocks(blocks, carried, keys, order, name, previous)
 
 
 def asof_join(rows: DataFrame, steps: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -82,8 +84,7 @@ def asof_merge(rows: DataFrame, steps: DataFrame, keys: Sequence[str], order: st
     timeline = rows.withColumn("_tie", F.spark_partition_id()).unionByName(
         _as_structs(steps, keys, order).withColumn("_tie", F.lit(-1)), allowMissingColumns=True
     )
-    filled = with_previous(sorted_blocks(timeline, [*keys, order, "_tie"]), keys, [order, "_tie"], "step", "step")
-    return filled.where(F.col("_tie") >= 0).drop("_tie", BLOCK)
+    return with_previous(timeline, keys, [order, "_tie"], "step", "step").where("_tie >= 0").drop("_tie")
 
 
 def _as_structs(steps: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -95,13 +96,16 @@ def _earlier_blocks(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _within_block(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, BLOCK).orderBy(F.desc_nulls_last(_CARRIED), *order)
-
-
-def _with_carried(blocks: DataFrame, carried: DataFrame) -> DataFrame:
-    return blocks.unionByName(carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True)
-
-
-def _without_carried(rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnull(_CARRIED)).drop(_CARRIED)
+def _within_blocks(
+    blocks: DataFrame,
+    carried: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    function: Callable[[WindowSpec], Column],
+) -> DataFrame:
+    """Add a window function that sees a group's `carried` row first, then its rows in the block."""
+    led = blocks.unionByName(carried.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
+    window = Window.partitionBy(*keys, BLOCK).orderBy(F.desc_nulls_last("_carried"), *order)
+    one_block_per_task = led.repartitionById(max(1, blocks.rdd.getNumPartitions()), BLOCK)
+    return one_block_per_task.withColumn(name, function(window)).where("_carried IS NULL").drop("_carried", BLOCK)

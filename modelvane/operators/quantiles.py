@@ -1,46 +1,113 @@
-"""Exact percentiles from value counts.
+"""Exact percentiles for groups of any size, without sorting or shuffling the values.
 
-Spark's own `percentile` holds all of a group's distinct values in one task's memory. Here the values
-are ranked in sorted blocks, and a percentile is an ordinary aggregate over the ranked rows:
-
-    ranked(counts, ["day"]).groupBy("day").agg(interpolated(0.5))
+Spark's own `percentile` holds all of a group's distinct values in one task's memory. Here a first
+pass counts the values in narrow *cells* and finds the cell that holds each wanted rank. For
+measurements of limited precision that cell has a single value, and the work is done. Otherwise a
+second pass ranks the values of just those cells.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelvane.functions.values import column
-from modelvane.operators.ordered import running_totals, sorted_blocks
+from modelvane.functions.values import column, finite, named, pick
+from modelvane.operators.groups import MAX_TASK_ROWS, with_pooled
+from modelvane.operators.joins import lookup_join
+from modelvane.operators.ordered import running_total
+from modelvane.session import materialize
 
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
-
-def ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `n_upto` and `n_total` to counts (`n`) of a `value`."""
-    return running_totals(sorted_blocks(counts, [*keys, "value"]), keys, ["value"], ["n"])
-
-
-def interpolated(share: float) -> Column:
-    """The value at position share * (n - 1), counted from 0, linear between its two neighbours."""
-    position = (column("n_total") - 1) * share
-    below, above = _value_at(F.floor(position)), _value_at(F.ceil(position))
-    return below + (above - below) * F.max(position - F.floor(position))
-
-
-def nearest_rank(share: Fraction) -> Column:
-    """The smallest value that at least `share` of the values do not exceed."""
-    return F.min(F.when(has_reached(share), column("value")))
-
-
-def has_reached(share: Fraction) -> Column:
-    """Whether the values up to a ranked row make up `share` of its group, compared in whole numbers."""
-    return column("n_upto") * share.denominator >= column("n_total") * share.numerator
-
-
-def _value_at(position: Column) -> Column:
-    return F.min(F.when(column("n_upto") > position, column("value")))
+# A cell holds the values that agree in this many leading bits, about four digits. Within the range
+# of a float that makes at most 4.6 million cells, and in practice some thousands.
+_CELL_BITS = 14
+
+
+def percentiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    shares: Mapping[str, float],
+    interpolate: bool = True,
+    pool: str | None = None,
+    max_task_rows: int = MAX_TASK_ROWS,
+) -> DataFrame:
+    """Per group and `column_name` with finite values: their number `n` and one column per share.
+
+    A percentile lies at position share * (n - 1), counted from 0, linear between its neighbours.
+    Without `interpolate` it is the smallest value that at least the share of values do not exceed.
+    `pool` names a key over which the groups are pooled as well.
+    """
+    values = rows.select(*keys, F.posexplode(F.array(*map(finite, columns))).alias("_column", "value"))
+    values = values.where("value IS NOT NULL").withColumn("cell", _cell(column("value")))
+    groups = [*keys, "_column", *(["is_pooled"] if pool else [])]
+    positions = {name: _position(share, interpolate) for name, share in shares.items()}
+    ranks = [bound(position) for position in positions.values() for bound in (F.floor, F.ceil)]
+
+    targets = materialize(_target_cells(values, groups, ranks, pool))
+    found = targets.where("low = high").selectExpr(*groups, "n", "rank", "low AS value")
+    if largest := targets.where("low < high").agg(F.max("size")).first()[0]:
+        refined = _rank_within_cells(values, targets.where("low < high"), groups, pool, largest <= max_task_rows)
+        found = found.unionByName(refined)
+
+    def read_off(position: Column) -> Column:
+        below, above = (F.max(F.when(column("rank") == bound(position), column("value"))) for bound in (F.floor, F.ceil))
+        return below + (above - below) * (position - F.floor(position))
+
+    results = found.groupBy(*groups, "n").agg(*named({name: read_off(at) for name, at in positions.items()}))
+    return results.select(*keys, pick(columns, "_column").alias("column_name"), "n", *shares)
+
+
+def _position(share: float, interpolate: bool) -> Column:
+    """Where a percentile lies among a group's `n` values, counted from 0."""
+    if interpolate:
+        return (column("n") - 1) * share
+    # In whole numbers, since 0.7 * 10 exceeds 7 in floating point.
+    top, bottom = Fraction(share).limit_denominator(10_000).as_integer_ratio()
+    return F.expr(f"greatest(n * {top} - 1, 0) DIV {bottom}")
+
+
+def _cell(value: Column) -> Column:
+    """The value rounded to its leading bits by Veltkamp's splitting, which keeps the order."""
+    single = F.greatest(F.lit(-3e38), F.least(F.lit(3e38), value)).cast("float").cast("double")
+    scaled = single * (2.0 ** (53 - _CELL_BITS) + 1)
+    return scaled - (scaled - single)
+
+
+def _target_cells(values: DataFrame, groups: Sequence[str], ranks: Sequence[Column], pool: str | None) -> DataFrame:
+    """One row per group and wanted `rank`: its cell's `size`, `low` and `high`, and the values `before` the cell."""
+    cells = values.groupBy(*(name for name in groups if name != "is_pooled"), "cell").agg(
+        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    if pool:
+        merged = F.sum("size").alias("size"), F.min("low").alias("low"), F.max("high").alias("high")
+        cells = with_pooled(cells, pool).repartition(*groups).groupBy(*groups, "cell").agg(*merged)
+    in_order = Window.partitionBy(*groups).orderBy("cell")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        cells.withColumns({"before": F.sum("size").over(in_order) - column("size"), "n": F.sum("size").over(whole)})
+        .withColumn("rank", F.explode(F.array(*ranks)))
+        .where("rank >= before AND rank < before + size")
+    )
+
+
+def _rank_within_cells(
+    values: DataFrame, targets: DataFrame, groups: Sequence[str], pool: str | None, fit_in_tasks: bool
+) -> DataFrame:
+    """The `value` at each target's rank."""
+    cell = [*groups, "cell"]
+    place = [name for name in cell if name not in (pool, "is_pooled")]
+    nearby = lookup_join(values, targets.select(*place).distinct(), place, "left_semi")
+    counts = nearby.groupBy(*values.columns).agg(F.count("*").alias("size"))
+    counts = with_pooled(counts, pool) if pool else counts
+    wanted = targets.groupBy(*cell, "n", "before").agg(F.collect_set("rank").alias("ranks"))
+    return (
+        lookup_join(running_total(counts, cell, "value", "size", "upto", fit_in_tasks), wanted, cell, "inner")
+        .withColumn("rank", F.explode("ranks"))
+        .where("rank >= before + upto - size AND rank < before + upto")
+        .select(*groups, "n", "rank", "value")
+    )

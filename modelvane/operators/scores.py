@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelvane.functions.values import column
-from modelvane.operators.ordered import running_totals, sorted_blocks
+from modelvane.operators.ordered import running_total
 
 # In the log loss, the probability of the true label is raised to this floor.
 SMALLEST_PROBABILITY = 1e-15
@@ -29,7 +29,7 @@ def label_counts(
 def score_quality(rows: DataFrame, keys: Sequence[str], score: str, label: str) -> DataFrame:
     """Per group: `n`, `log_loss`, `brier_score` and the exact `roc_auc`, in which ties count half."""
     counts = label_counts(rows, keys, score, label, column(score).alias("score"))
-    ranked = running_totals(sorted_blocks(counts, [*keys, "score"]), keys, ["score"], ["negatives"])
+    ranked = running_total(counts, keys, "score", "negatives", "negatives_upto")
     p, positives, negatives = column("score"), column("positives"), column("negatives")
 
     def mean(if_positive: Column, if_negative: Column) -> Column:

@@ -2,71 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import pairwise
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelvane.functions.values import column, finite
-from modelvane.operators.groups import per_column, value_counts
-from modelvane.operators.quantiles import has_reached, nearest_rank, ranked
+from modelvane.operators.groups import per_column
+from modelvane.operators.joins import join_on
+from modelvane.operators.quantiles import percentiles
 
 # Shares are raised to this floor, so that an empty bin adds a large but finite term.
 SMALLEST_SHARE = 0.0001
 
 
-@dataclass(frozen=True)
-class QuantileBins:
-    """Distinct upper edges, inclusive, and the share of each bin. The last bin is open."""
-
-    edges: list[float]
-    shares: list[float]
-
-
-def fit_quantile_bins(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> dict[str, QuantileBins]:
-    """Bins of equal share for each column that has finite values. Equal edges merge."""
-    counts = value_counts(rows, [], {name: finite(name) for name in columns}).where(F.isnotnull("value"))
-    cuts = [Fraction(cut, bins) for cut in range(1, bins)]
-    one_per_column = (
-        ranked(counts, ["column_name"])
-        .groupBy("column_name")
-        .agg(
-            F.sum("n").alias("n"),
-            F.array(*map(nearest_rank, cuts)).alias("edges"),
-            F.array(*(F.min(F.when(has_reached(cut), column("n_upto"))) for cut in cuts)).alias("reached"),
-        )
-    )
-    fitted = {}
-    for row in one_per_column.collect():
-        reached = dict(zip(row.edges, row.reached))
-        shares = [(high - low) / row.n for low, high in pairwise([0, *reached.values(), row.n])]
-        fitted[row.column_name] = QuantileBins(list(reached), shares)
-    return fitted
+def quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> dict[str, list[float]]:
+    """Per column, the inclusive upper edges of bins of equal share. Equal edges merge; the last bin is open."""
+    shares = {f"edge{cut}": cut / bins for cut in range(1, bins)}
+    one_per_column = percentiles(rows, [], columns, shares, interpolate=False).collect()
+    return dict.fromkeys(columns, []) | {row.column_name: sorted({row[name] for name in shares}) for row in one_per_column}
 
 
 def stability_index(rows: DataFrame, baseline: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and column with values on both sides: `n`, `bins` and `psi`, empty bins included."""
-    fitted = fit_quantile_bins(baseline, columns)
+    edges = quantile_edges(baseline, columns)
+    expected = _bin_shares(baseline, [], edges).selectExpr("column_name", "shares AS expected")
+    terms = F.zip_with("shares", "expected", lambda p, q: (p - q) * F.ln(p / q))
+    psi = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+    compared = join_on(_bin_shares(rows, keys, edges), expected, ["column_name"])
+    return compared.select(*keys, "column_name", "n", F.size("shares").alias("bins"), psi.alias("psi"))
+
+
+def _bin_shares(rows: DataFrame, keys: Sequence[str], edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Per group and column with values: their number `n` and the `shares` of its bins."""
 
     def aggregates(name: str, value: Column) -> dict[str, Column]:
-        bins = fitted.get(name, QuantileBins([], [1.0]))
-        return {
-            "n": F.count(value),
-            "reached": F.array(F.lit(0), *(F.count_if(value <= edge) for edge in bins.edges), F.count(value)),
-            "expected": F.lit([max(share, SMALLEST_SHARE) for share in bins.shares]),
-        }
+        at_edges = (F.count_if(value <= edge) for edge in edges[name])
+        return {"n": F.count(value), "upto": F.array(*at_edges, F.count(value))}
 
-    def term(expected: Column, index: Column) -> Column:
-        reached = column("reached")
-        observed = F.greatest((reached[index + 1] - reached[index]) / column("n"), F.lit(SMALLEST_SHARE))
-        return (observed - expected) * F.ln(observed / expected)
+    def share(upto: Column, index: Column) -> Column:
+        below = F.coalesce(F.get("upto", index - 1), F.lit(0))
+        return F.greatest((upto - below) / column("n"), F.lit(SMALLEST_SHARE))
 
-    psi = F.aggregate(F.transform("expected", term), F.lit(0.0), lambda so_far, part: so_far + part)
-    return (
-        per_column(rows, keys, {name: finite(name) for name in columns}, aggregates)
-        .where((column("n") > 0) & column("column_name").isin(list(fitted)))
-        .select(*keys, "column_name", "n", F.size("expected").alias("bins"), psi.alias("psi"))
-    )
+    counts = per_column(rows, keys, {name: finite(name) for name in edges}, aggregates)
+    return counts.where("n > 0").withColumn("shares", F.transform("upto", share))

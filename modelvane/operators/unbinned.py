@@ -1,97 +1,78 @@
 """Exact Kolmogorov-Smirnov and Wasserstein distances between distributions of any size.
 
-Many groups are often compared with the same large baseline. Merging each with its own copy would
-cost groups x baseline, so both distances are written in terms of the group's own values.
-
-Let F and G be the cumulative shares of a group and of its baseline. F jumps from `a` to `b` at a
-value x. The greatest gap between F and G lies just before or just after such a jump. The area
-between them, measured in horizontal strips, gets from this jump
-
-    x * (2c - a - b) + L(a) + L(b) - 2 L(c)
-
-where c is G(x) limited to [a, b], and L(u) is the integral of the baseline's quantile function up
-to the level u. The L terms of neighbouring jumps cancel unless the curves cross, so L is looked up
-at few levels.
+The value axis is cut into blocks of bounded size, the same for all the distributions of a key. A
+task gets one block and, for each distribution, the count of its values below the block. From that it
+knows all the cumulative curves on its stretch of the axis. Each value is shuffled the same few times,
+however many distributions it is compared with, so a baseline is never copied per day.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelvane.functions.values import column, null, record
-from modelvane.operators.groups import sums
-from modelvane.operators.ordered import BLOCK, asof_merge, running_totals, sorted_blocks
-
+from modelvane.operators.groups import MAX_TASK_ROWS, apply_per_group, sums
+from modelvane.operators.joins import join_on
+from modelvane.operators.ordered import BLOCK, sorted_blocks
+from modelvane.session import materialize
 
-def cdf_distances(counts: DataFrame, baseline: DataFrame, keys: Sequence[str], on: Sequence[str]) -> DataFrame:
-    """Per group: `n_current`, `n_compared`, `ks_statistic` and `wasserstein`.
+_PER_BLOCK = "current bigint, compared bigint, n_current bigint, n_compared bigint, gap double, area double"
 
-    Both inputs are counts (`n`) of distinct finite values (`value`). A group is compared with the
-    baseline rows that agree with it in `on`, a subset of `keys`, and left out if there are none.
-    """
-    stacked = counts.select(*keys, "value", column("n").alias("own")).unionByName(
-        baseline.select(*on, "value", column("n").alias("other")), allowMissingColumns=True
-    )
-    blocks = sorted_blocks(stacked, [*on, "value"])
-    terms = asof_merge(_terms(blocks, keys, on), _quantile_integral(blocks, on), on, "level")
-    integral = F.col("step.integral") + (F.col("level") - F.col("step.level")) * F.col("step.value")
-    area = F.sum(F.col("own_area") + F.col("weight") * integral)
-    return terms.groupBy(*keys, "n_current", "n_compared").agg(
-        F.max("gap").alias("ks_statistic"),
-        F.when(F.max("gap") > 0, F.greatest(area, F.lit(0.0))).otherwise(0.0).alias("wasserstein"),
-    )
 
+def cdf_distances(
+    counts: DataFrame, keys: Sequence[str], pairs: Sequence[tuple[int, int]], max_task_rows: int = MAX_TASK_ROWS
+) -> DataFrame:
+    """Per key and pair (`current`, `compared`): `n_current`, `n_compared`, `ks_statistic` and `wasserstein`.
 
-def _jumps(blocks: DataFrame, keys: Sequence[str], on: Sequence[str]) -> DataFrame:
-    """Each of a group's values with F and G just before it and at it."""
-    # Among equal values the baseline's row comes first, since its `own` is null.
-    merged = running_totals(blocks, on, ["value", "own"], ["other"])
-    merged = merged.withColumn("other_tied", F.max("other").over(Window.partitionBy(*on, BLOCK, "value")))
-    ranked = running_totals(merged.where("own IS NOT NULL"), keys, ["value"], ["own"]).where("other_total > 0")
-    reached = F.coalesce("other_upto", F.lit(0))
-    n_current, n_compared = column("own_total"), column("other_total")
-    return ranked.select(
-        *keys,
-        "value",
-        n_current.alias("n_current"),
-        n_compared.alias("n_compared"),
-        ((column("own_upto") - column("own")) / n_current).alias("f_before"),
-        (column("own_upto") / n_current).alias("f_at"),
-        ((reached - F.coalesce("other_tied", F.lit(0))) / n_compared).alias("g_before"),
-        (reached / n_compared).alias("g_at"),
-    )
-
-
-def _terms(blocks: DataFrame, keys: Sequence[str], on: Sequence[str]) -> DataFrame:
-    """The weights of L that do not cancel. Level 0, where L is 0, also carries the group's other sums."""
-    a, b = column("f_before"), column("f_at")
-    c = F.greatest(a, F.least(b, column("g_at")))
-    gap = F.greatest(F.abs(a - column("g_before")), F.abs(b - column("g_at")))
-
-    def lookup(level: Column, weight: int) -> Column:
-        return record(level=level, weight=F.lit(weight), own_area=F.lit(0.0), gap=null())
-
-    own = record(level=F.lit(0.0), weight=F.lit(0), own_area=column("value") * ((c - a) - (b - c)), gap=gap)
-    group = [*keys, "n_current", "n_compared"]
+    `counts` holds, per key, counts (`n`) of finite values (`value`) for distributions that are numbered
+    by `member`. It is read several times. A pair of members is left out unless both have values.
+    """
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    blocks = sorted_blocks(counts, [*keys, "value"], max(cores, math.ceil(counts.count() / max_task_rows)))
+
+    def compare(block: pd.DataFrame) -> list[tuple]:
+        is_entry = block["total"].notna()
+        entries, counted = block[is_entry].set_index("member"), block[~is_entry].sort_values("value")
+        inside = dict(list(counted.groupby("member")))
+        places, curves = {}, {}
+        for member, entry in entries[["below", "total"]].iterrows():
+            own = inside.get(member, counted[:0])
+            places[member] = own["value"].to_numpy()
+            curves[member] = np.cumsum(np.append(entry.below, own["n"])) / entry.total
+        ends, results = entries[["start", "end"]].iloc[0], []
+        for pair in filter(lambda pair: set(pair) <= curves.keys(), pairs):
+            steps = np.unique(np.concatenate([ends, *(places[member] for member in pair)]))
+            first, second = (curves[member][np.searchsorted(places[member], steps, "right")] for member in pair)
+            # The block's end belongs to the next block, whose values there are not known here.
+            gaps = np.abs(first - second)[:-1]
+            totals = (int(entries.at[member, "total"]) for member in pair)
+            results.append((*pair, *totals, gaps.max(initial=0), gaps @ np.diff(steps)))
+        return results
+
+    with_entries = blocks.unionByName(_entries(blocks, keys), allowMissingColumns=True)
     return (
-        _jumps(blocks, keys, on)
-        .select(*group, F.inline(F.array(own, lookup(a, 1), lookup(b, 1), lookup(c, -2))))
-        .groupBy(*group, "level")
-        .agg(*sums("weight", "own_area"), F.max("gap").alias("gap"))
-        .where("weight != 0 OR level = 0")
+        apply_per_group(with_entries, [*keys, BLOCK], compare, _PER_BLOCK)
+        .groupBy(*keys, "current", "compared", "n_current", "n_compared")
+        .agg(F.max("gap").alias("ks_statistic"), F.sum("area").alias("wasserstein"))
     )
 
 
-def _quantile_integral(blocks: DataFrame, on: Sequence[str]) -> DataFrame:
-    """L as straight pieces: from `level` on, it rises from `integral` with slope `value`."""
-    weighted = blocks.where("other IS NOT NULL").withColumn("mass", column("other") * column("value"))
-    ranked = running_totals(weighted, on, ["value"], ["other", "mass"])
-    return ranked.select(
-        *on,
-        ((column("other_upto") - column("other")) / column("other_total")).alias("level"),
-        ((column("mass_upto") - column("mass")) / column("other_total")).alias("integral"),
-        "value",
+def _entries(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per block and member: where the block starts and ends, and the member's values `below` it and in `total`."""
+    span = F.min("value").alias("first"), F.max("value").alias("last")
+    sizes = materialize(blocks.groupBy(*keys, BLOCK, "member").agg(*sums("n"), *span))
+    next_start = F.lead(F.min("first")).over(Window.partitionBy(*keys).orderBy(BLOCK))
+    stretches = sizes.groupBy(*keys, BLOCK).agg(
+        F.min("first").alias("start"),
+        F.coalesce(next_start, F.max("last")).alias("end"),
+        F.map_from_entries(F.collect_list(F.struct("member", "n"))).alias("sizes"),
     )
+    members = sizes.groupBy(*keys, "member").agg(F.sum("n").alias("total"))
+    earlier = Window.partitionBy(*keys, "member").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum(F.try_element_at("sizes", "member")).over(earlier), F.lit(0))
+    return join_on(stretches, members, keys).withColumn("below", below).drop("sizes")

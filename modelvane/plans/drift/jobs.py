@@ -10,12 +10,12 @@ from modelvane.functions.windows import WEEK, utc_day, window_start
 from modelvane.monitor.metrics import BASELINE, CONSECUTIVE
 from modelvane.operators import divergence, moments
 from modelvane.operators.deliveries import latest_per_key, turnover
-from modelvane.operators.groups import SLICE_KEYS, SPLIT_KEYS, Slices, value_counts
+from modelvane.operators.groups import SLICE_KEYS, SPLIT_KEYS, Slices, largest_group, value_counts
 from modelvane.operators.histograms import bucket_counts, fit_grids, grids_of_summaries
 from modelvane.operators.joins import join_on
-from modelvane.operators.ordered import asof_join, sorted_blocks, with_previous
-from modelvane.operators.profile import summarize, with_metrics
-from modelvane.operators.quantiles import interpolated, ranked
+from modelvane.operators.ordered import MAX_PACKED_STEPS, asof_join, with_previous
+from modelvane.operators.profile import profile, summarize, with_metrics
+from modelvane.operators.quantiles import percentiles
 from modelvane.operators.series import level_changes
 from modelvane.operators.stability import stability_index
 from modelvane.operators.unbinned import cdf_distances
@@ -40,22 +40,21 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 def drift_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each continuous column's mean, quartiles and null share moved from the day before and the baseline."""
-    keys, n = ["day", "column_name"], F.col("n")
-    # Missing values count among a group's rows, but take no rank.
-    counts = _daily_and_baseline_counts(spark, data_dir).withColumns({"rows": n, "n": F.expr("nvl2(value, n, 0)")})
-    statistics = {
-        "avg": F.try_divide(F.sum(F.col("value") * n), F.sum(n)),
-        **{name: interpolated(share) for name, share in QUARTILES.items()},
-        "percent_null": percent(F.sum("rows") - F.sum(n), F.sum("rows")),
-    }
-    sides = materialize(ranked(counts, keys).groupBy(*keys).agg(record(n=F.sum(n), **statistics).alias("side")))
+    rows, keys = _days_and_baseline(spark, data_dir), ["day", "column_name"]
+    quartiles = percentiles(rows, ["day"], CONTINUOUS, QUARTILES)
+    statistics = ("avg", *QUARTILES, "percent_null")
+    sides = join_on(profile(rows, ["day"], CONTINUOUS), quartiles, keys, "left")
+    sides = materialize(sides.select(*keys, F.struct("count", *statistics).alias("side")))
+    previous = record(drift_type=F.lit(CONSECUTIVE), compared_day=F.date_sub("day", 1))
+    fixed = record(drift_type=F.lit(BASELINE), compared_day=null("date"))
+    comparisons = sides.where("day IS NOT NULL").select("*", F.inline(F.array(previous, fixed)))
     compared = sides.withColumnsRenamed({"day": "compared_day", "side": "compared"})
-    return join_on(_with_comparisons(sides), compared, ["compared_day", "column_name"]).selectExpr(
+    return join_on(comparisons, compared, ["compared_day", "column_name"]).selectExpr(
         "day",
         "drift_type",
         "column_name",
-        "side.n AS n_current",
-        "compared.n AS n_compared",
+        "side.count AS n_current",
+        "compared.count AS n_compared",
         *(f"side.{name} - compared.{name} AS {name}_delta" for name in statistics),
     )
 
@@ -65,10 +64,18 @@ def unbinned_numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike drift on bins, they cannot be hidden by one extreme value that stretches the grid.
     """
-    counts = materialize(_daily_and_baseline_counts(spark, data_dir).where("value IS NOT NULL"))
-    on = ["compared_day", "column_name"]
-    compared = counts.withColumnRenamed("day", "compared_day")
-    return cdf_distances(_with_comparisons(counts), compared, ["day", "drift_type", *on], on).drop("compared_day")
+    # Days go by their number, and the baseline by one that no day has.
+    baseline = 2**31 - 1
+    rows = _days_and_baseline(spark, data_dir).withColumn("member", F.coalesce(F.unix_date("day"), F.lit(baseline)))
+    counts = value_counts(rows, ["member"], {name: finite(name) for name in CONTINUOUS})
+    counts = materialize(counts.where("value IS NOT NULL"))
+    days = {row.member for row in counts.select("member").distinct().collect()} - {baseline}
+    pairs = [(day, compared) for day in days for compared in (day - 1, baseline)]
+    return cdf_distances(counts, ["column_name"], pairs).select(
+        F.date_from_unix_date("current").alias("day"),
+        F.when(F.col("compared") == baseline, BASELINE).otherwise(CONSECUTIVE).alias("drift_type"),
+        F.expr("* EXCEPT (current, compared)"),
+    )
 
 
 def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,8 +167,8 @@ def recalibration_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # In a struct, a null mean is handed on to the next calibration instead of being skipped.
     periods = calibrations.join(means, "calibration_id", "left").withColumn("own", F.struct("avg_launch_speed"))
-    blocks = sorted_blocks(periods, ["sensor_id", "calibrated_at"])
-    return with_previous(blocks, ["sensor_id"], ["calibrated_at"], "own", "previous").selectExpr(
+    fit_in_tasks = largest_group(calibrations, ["sensor_id"]) <= MAX_PACKED_STEPS
+    return with_previous(periods, ["sensor_id"], ["calibrated_at"], "own", "previous", fit_in_tasks).selectExpr(
         *calibrations.columns,
         "coalesce(n, 0) AS n",
         "avg_launch_speed",
@@ -178,15 +185,6 @@ def change_points(spark: SparkSession, data_dir: str, *, penalty: float = 15.0)
     return level_changes(moments.merge_moments(daily, [*series, "day"]), series, penalty)
 
 
-def _daily_and_baseline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value counts of the continuous columns for each day of the log, and for the baseline as a null day."""
-    baseline = read_table(spark, data_dir, BASELINE_LOG).withColumn("day", null("date"))
-    rows = daily_log(spark, data_dir).unionByName(baseline, allowMissingColumns=True)
-    return value_counts(rows, ["day"], {name: finite(name) for name in CONTINUOUS})
-
-
-def _with_comparisons(days: DataFrame) -> DataFrame:
-    """Each day's rows once per `drift_type`, with the `compared_day`, which is null for the baseline."""
-    previous = record(drift_type=F.lit(CONSECUTIVE), compared_day=F.date_sub("day", 1))
-    fixed = record(drift_type=F.lit(BASELINE), compared_day=null("date"))
-    return days.where("day IS NOT NULL").select("*", F.inline(F.array(previous, fixed)))
+def _days_and_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's dated rows with their `day`, and all the baseline's rows with a null one."""
+    return daily_log(spark, data_dir).unionByName(read_table(spark, data_dir, BASELINE_LOG), allowMissingColumns=True)

@@ -8,16 +8,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelvane.functions.values import finite
 from modelvane.functions.windows import DAY, GRANULARITIES, MONTH, WEEK, midnight, utc_day, window_by_name
 from modelvane.monitor.history import side_by_side
 from modelvane.monitor.metrics import TABLE_ROW, profile_metrics
 from modelvane.operators import sketches
-from modelvane.operators.groups import SLICE_KEYS, SPLIT_KEYS, Slices, by_day, value_counts, with_pooled
+from modelvane.operators.groups import SLICE_KEYS, SPLIT_KEYS, Slices, by_day, with_pooled
 from modelvane.operators.histograms import BINS, bucket_counts, fit_grids, histograms, with_shares
 from modelvane.operators.outliers import sigma_clip
 from modelvane.operators.profile import CATEGORICAL, column_kinds, profile, profile_by_kind
-from modelvane.operators.quantiles import PERCENTILES, interpolated, ranked
+from modelvane.operators.quantiles import PERCENTILES, percentiles
 from modelvane.operators.series import spikes
 from modelvane.plans.catch_model import (
     CONTINUOUS,
@@ -90,11 +89,7 @@ def profile_mixed_types(
 
 def daily_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily percentiles of every continuous column, per model version and pooled."""
-    counts = value_counts(daily_log(spark, data_dir), ["day", MODEL], {name: finite(name) for name in CONTINUOUS})
-    keys = ["day", MODEL, "is_pooled", "column_name"]
-    percentiles = (interpolated(share).alias(name) for name, share in PERCENTILES.items())
-    groups = ranked(with_pooled(counts.where("value IS NOT NULL"), MODEL), keys).groupBy(*keys)
-    return groups.agg(F.sum("n").alias("n"), *percentiles).drop("is_pooled")
+    return percentiles(daily_log(spark, data_dir), ["day", MODEL], CONTINUOUS, PERCENTILES, pool=MODEL)
 
 
 def approx_profile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +98,8 @@ def approx_profile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     finest = sketches.quantile_sketches(slices.split(daily_log(spark, data_dir)), [*keys, *SPLIT_KEYS], CONTINUOUS)
     copies = with_pooled(slices.widen(finest), MODEL)
     merged = sketches.estimate_quantiles(copies, [*keys, "is_pooled", *SLICE_KEYS], list(PERCENTILES.values()))
-    percentiles = (F.col("quantiles")[position].alias(name) for position, name in enumerate(PERCENTILES))
-    return merged.select(*keys, *SLICE_KEYS, "column_name", "n", *percentiles)
+    estimates = (F.col("quantiles")[position].alias(name) for position, name in enumerate(PERCENTILES))
+    return merged.select(*keys, *SLICE_KEYS, "column_name", "n", *estimates)
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str, *, bins: int = BINS) -> DataFrame:

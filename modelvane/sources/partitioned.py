@@ -22,10 +22,12 @@ class PartitionedTable(Table):
     """A table partitioned by the text column `partition_col`, which `partition_of` derives from a row.
 
     Partition names are listed in memory, so they must come from a short list such as the calendar.
+    With `gather`, rows are shuffled to their partition before a write, which makes for few files.
     """
 
     partition_col: str
     partition_of: Column = field(compare=False)
+    gather: bool = True
 
     @classmethod
     def by_day(cls, table: Table, day: Column, partition_col: str = "partition_day") -> PartitionedTable:
@@ -148,8 +150,9 @@ class PartitionedTable(Table):
         return self.beside("staged_rewrite")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows gathered by partition, for few files. Rebalancing splits a large partition over many tasks."""
-        return rows.withColumn(self.partition_col, self.partition_of).hint("rebalance", self.partition_col)
+        """Rows with their partition. Unlike `repartition`, rebalancing splits a large one over many tasks."""
+        rows = rows.withColumn(self.partition_col, self.partition_of)
+        return rows.hint("rebalance", self.partition_col) if self.gather else rows
 
     def _overwrite(self, rows: DataFrame) -> None:
         rows.select(*map(column, self.read().columns)).write.insertInto(str(self), overwrite=True)
