@@ -1 +1 @@
-"""Small models that are learned from a log or its baseline in order to judge or repair the log."""
+"""Small models that are learned from a log or its baseline in order to assess or repair the log."""

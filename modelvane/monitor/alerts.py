@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from modelvane.functions.values import ColumnOrName, column, named, null, record
 from modelvane.functions.windows import DAY
 from modelvane.monitor.history import OVERALL, windows_of
-from modelvane.monitor.metrics import CONSECUTIVE, TABLE_ROW
+from modelvane.monitor.metrics import BASELINE, CONSECUTIVE, TABLE_ROW
 from modelvane.monitor.store import Monitor
 from modelvane.operators.joins import join_on
 from modelvane.operators.profile import METRICS
@@ -41,17 +41,24 @@ def latest_accuracy(profile: DataFrame, granularity: str = DAY) -> DataFrame:
     return _in_latest_window(models, latest_accuracy=F.min("accuracy_score"))
 
 
-def latest_drift(drift: DataFrame, column_name: str, drift_type: str = CONSECUTIVE, granularity: str = DAY) -> DataFrame:
-    """One row: a column's highest `js_distance` over all groups of the latest compared window.
+def latest_drift(drift: DataFrame, column_name: str, granularity: str = DAY) -> DataFrame:
+    """One row: a column's highest `js_distance` from the window before, over the latest window's groups.
 
     A tiny slice can set that maximum, so `overall_js_distance` gives the distance of all rows as well.
     """
-    chosen = (column("column_name") == column_name) & (column("drift_type") == drift_type)
+    chosen = (column("column_name") == column_name) & (column("drift_type") == CONSECUTIVE)
     overall = F.max(F.when(F.expr(OVERALL), column("js_distance")))
     groups = windows_of(drift, granularity).where(chosen)
     return _in_latest_window(groups, js_distance=F.max("js_distance"), overall_js_distance=overall)
 
 
+def latest_baseline_drift(drift: DataFrame, granularity: str = DAY) -> DataFrame:
+    """Each column's `js_distance` from the baseline in the latest window, over all rows."""
+    overall = windows_of(drift, granularity).where(OVERALL).where(column("drift_type") == BASELINE)
+    latest = overall.where(column("window_start") == overall.agg(F.max("window_start")).scalar())
+    return latest.select("window_start", "column_name", "n_current", "js_distance")
+
+
 def standard_alerts(monitor: Monitor, min_accuracy: float, max_drift: float) -> DataFrame:
     """Two rows, 'accuracy' and 'prediction_drift', for the latest window of the monitor's first granularity."""
     granularity = monitor.spec.granularities[0]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from modelvane.functions.values import column
 from modelvane.functions.windows import DAY
 from modelvane.monitor.metrics import BASELINE, CONSECUTIVE, INPUT, TABLE_ROW
+from modelvane.operators.classification import CLASS_SCORES
 from modelvane.operators.groups import SLICE_KEYS
 from modelvane.operators.joins import join_on
 from modelvane.operators.profile import METRICS
@@ -17,6 +18,8 @@ from modelvane.operators.profile import METRICS
 # Selects the group of all rows of a window.
 OVERALL = "is_pooled AND slice_key IS NULL"
 
+_CHANGING_METRICS = ("count", "percent_null", "avg", "accuracy_score")
+
 
 def flat_windows(metrics: DataFrame) -> DataFrame:
     return metrics.selectExpr("window.start AS window_start", "window.end AS window_end", "*")
@@ -29,12 +32,15 @@ def windows_of(metrics: DataFrame, granularity: str = DAY) -> DataFrame:
 
 def quality_history(profile: DataFrame, model_col: str, granularity: str = DAY) -> DataFrame:
     """Accuracy and volume per window and model, unsliced."""
-    return (
-        windows_of(profile, granularity)
-        .where(f"column_name = '{TABLE_ROW}' AND slice_key IS NULL AND NOT is_pooled")
-        .select("window_start", "window_end", column(model_col), "accuracy_score", "count")
-        .orderBy("window_start", column(model_col))
-    )
+    models = _whole_models(profile, model_col, granularity)
+    return models.select("window_start", "window_end", column(model_col), "accuracy_score", "count")
+
+
+def class_score_history(profile: DataFrame, model_col: str, granularity: str = DAY) -> DataFrame:
+    """Macro and weighted class scores per window and model with labels, for a monitor that keeps them."""
+    means = [F.col(f"{name}.{mean}").alias(f"{mean}_{name}") for name in CLASS_SCORES for mean in ("macro", "weighted")]
+    models = _whole_models(profile, model_col, granularity).where("accuracy_score IS NOT NULL")
+    return models.select("window_start", column(model_col), *means)
 
 
 def profile_history(
@@ -66,19 +72,23 @@ def side_by_side(profile: DataFrame, model_col: str, wanted: Mapping[str, tuple[
 
 def profile_changes(profile: DataFrame, model_col: str, granularity: str = DAY) -> DataFrame:
     """How far each group's metrics moved against the window before it and against the baseline's slice."""
-    metrics = [name for name in ("count", "percent_null", "avg", "accuracy_score", "quantiles") if name in profile.columns]
+    deltas = {name: f"{name} - compared.{name} AS {name}_delta" for name in _CHANGING_METRICS}
+    if "quantiles" in profile.columns:
+        deltas["quantiles"] = "zip_with(quantiles, compared.quantiles, (own, other) -> own - other) AS quantile_deltas"
     on_slice = [*SLICE_KEYS, "column_name"]
     on_group = ["window_start", model_col, "is_pooled", *on_slice]
-    compared = F.struct(*metrics).alias("compared")
+    compared = F.struct(*deltas).alias("compared")
     current = windows_of(profile, granularity)
     earlier = current.withColumn("window_start", column("window_end")).select(*map(column, on_group), compared)
     fixed = profile.where(column("log_type") == BASELINE).select(*on_slice, compared)
     pairs = join_on(current, earlier, on_group).withColumn("drift_type", F.lit(CONSECUTIVE))
     pairs = pairs.unionByName(join_on(current, fixed, on_slice).withColumn("drift_type", F.lit(BASELINE)))
-    deltas = [F.expr(f"{name} - compared.{name} AS {name}_delta") for name in metrics if name != "quantiles"]
-    if "quantiles" in metrics:
-        deltas.append(F.zip_with("quantiles", "compared.quantiles", lambda now, then: now - then).alias("quantile_deltas"))
-    return pairs.select("window_start", column(model_col), *on_slice, "drift_type", *deltas)
+    return pairs.select("window_start", column(model_col), *on_slice, "drift_type", *map(F.expr, deltas.values()))
+
+
+def _whole_models(profile: DataFrame, model_col: str, granularity: str) -> DataFrame:
+    models = profile.where(f"column_name = '{TABLE_ROW}' AND slice_key IS NULL AND NOT is_pooled")
+    return windows_of(models, granularity).orderBy("window_start", column(model_col))
 
 
 def _chosen(metrics: DataFrame, columns: Sequence[str], granularity: str, overall_only: bool) -> DataFrame:

@@ -33,7 +33,7 @@ TABLE_ROW = ":table"
 
 # Raw rows are aggregated by the fine keys, and those summaries are merged by the group keys.
 _FINE_KEYS = ("_start", "_model", *SPLIT_KEYS)
-_GROUP_KEYS = ("granularity", "_start", "_model", "is_pooled", *SLICE_KEYS)
+_GROUP_KEYS = ("_start", *SLICE_KEYS, "_model", "is_pooled", "granularity")
 
 
 def profile_metrics(log: DataFrame, spec: MonitorSpec) -> DataFrame:

@@ -120,7 +120,9 @@ class MonitorSpec:
         yield from _unknown(needed, baseline)
         yield from self._slice_problems(baseline)
         ours, theirs = column_kinds(log.schema), column_kinds(baseline.schema)
-        yield from (f"column {name!r} is of another kind" for name in needed if theirs.get(name, ours[name]) != ours[name])
+        for name in needed:
+            if name in theirs and theirs[name] != ours[name]:
+                yield f"column {name!r} is of another kind"
 
     def _slice_problems(self, rows: DataFrame) -> Iterator[str]:
         for text in self.slice_expressions.values():

@@ -119,7 +119,9 @@ def f1_intervals(
     )
 
 
-def paired_outcomes(rows: DataFrame, item: str, model: str, delivered_at: str, prediction: str, label: str) -> DataFrame:
+def paired_outcomes(
+    rows: DataFrame, item: str, model: str, delivered_at: str, prediction: str, label: str
+) -> DataFrame:
     """For every two models, how they fared on the items that both scored, with McNemar's statistic.
 
     A model is right on an item if all its latest labelled deliveries are. Items with the same
@@ -136,12 +138,13 @@ def paired_outcomes(rows: DataFrame, item: str, model: str, delivered_at: str, p
         .agg(F.sort_array(F.collect_list(record(model=model, is_right="is_right"))).alias("pattern"))
     )
     patterns = outcomes.where(F.size("pattern") > 1).groupBy("pattern").agg(F.count("*").alias("n"))
-    pairs = patterns.withColumn("a", F.explode("pattern")).withColumn("b", F.explode("pattern")).where("a.model < b.model")
+    pairs = patterns.withColumn("a", F.explode("pattern")).withColumn("b", F.explode("pattern"))
     a, b = F.col("a.is_right"), F.col("b.is_right")
     cells = {"both_right": a & b, "only_a_right": a & ~b, "only_b_right": ~a & b, "both_wrong": ~a & ~b}
     only_a, only_b = column("only_a_right"), column("only_b_right")
     return (
-        pairs.groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b"))
+        pairs.where("a.model < b.model")
+        .groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b"))
         .agg(*sums("n"), *(F.sum(cell.cast("int") * column("n")).alias(name) for name, cell in cells.items()))
         .withColumn("mcnemar_statistic", F.try_divide((only_a - only_b) ** 2, only_a + only_b))
     )

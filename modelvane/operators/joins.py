@@ -18,7 +18,7 @@ BROADCAST_BYTES = 32 * 2**20
 # A key is hot from this share of a table's rows on, so there are at most 1,000 hot keys.
 HOT_SHARE = 0.001
 HOT_MIN_ROWS = 100
-MAX_SALTS = 1_024
+MAX_SALTS = 4_096
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -75,7 +75,8 @@ def _salted_join(
 ) -> DataFrame:
     if not hot_left and not hot_right:
         return join_on(left, right, keys, how)
-    salts = min(MAX_SALTS, int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Several salts per partition, or their hashes would fall unevenly.
+    salts = min(MAX_SALTS, 8 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def salted(rows: DataFrame, spread: Collection[int], repeated: Collection[int]) -> DataFrame:
         # The input partition is the salt: it separates even identical rows, and a retried task repeats it.

@@ -88,8 +88,8 @@ def asof_merge(rows: DataFrame, steps: DataFrame, keys: Sequence[str], order: st
 
 
 def _as_structs(steps: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    others = [name for name in steps.columns if name not in (*keys, order)]
-    return steps.select(*keys, order, F.struct(order, *others).alias("step"))
+    fields = steps.select(order, *steps.drop(*keys, order).columns).schema.toNullable()
+    return steps.select(*keys, order, F.struct(*fields.names).cast(fields).alias("step"))
 
 
 def _earlier_blocks(keys: Sequence[str]) -> WindowSpec:

@@ -22,7 +22,11 @@ _RESULT = "n bigint, n_kept bigint, passes int, mean double, stddev double, low
 
 
 def sigma_clip(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], sigmas: float = 3.0, max_task_rows: int = MAX_TASK_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    sigmas: float = 3.0,
+    max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
     """Per group and column: `n` finite values, `n_kept`, the `passes` that dropped any, and what was kept.
 

@@ -17,7 +17,6 @@ from modelvane.operators.groups import per_column, sums, value_counts
 
 CONTINUOUS, CATEGORICAL, NESTED = KINDS = ("continuous", "categorical", "nested")
 
-SUMMARY = ("rows", "count", "sum", "min", "max")
 METRICS = ("count", "percent_null", "avg", "min", "max")
 
 

@@ -54,8 +54,11 @@ def percentiles(
         refined = _rank_within_cells(values, targets.where("low < high"), groups, pool, largest <= max_task_rows)
         found = found.unionByName(refined)
 
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when(column("rank") == rank, column("value")))
+
     def read_off(position: Column) -> Column:
-        below, above = (F.max(F.when(column("rank") == bound(position), column("value"))) for bound in (F.floor, F.ceil))
+        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (above - below) * (position - F.floor(position))
 
     results = found.groupBy(*groups, "n").agg(*named({name: read_off(at) for name, at in positions.items()}))
@@ -66,7 +69,7 @@ def _position(share: float, interpolate: bool) -> Column:
     """Where a percentile lies among a group's `n` values, counted from 0."""
     if interpolate:
         return (column("n") - 1) * share
-    # In whole numbers, since 0.7 * 10 exceeds 7 in floating point.
+    # In whole numbers, since 0.07 * 100 exceeds 7 in floating point.
     top, bottom = Fraction(share).limit_denominator(10_000).as_integer_ratio()
     return F.expr(f"greatest(n * {top} - 1, 0) DIV {bottom}")
 

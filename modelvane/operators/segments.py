@@ -62,11 +62,12 @@ def weak_slices(
     bits = {name: 1 << position for position, name in enumerate(attributes)}
     masks = F.lit([mask for mask in range(1 << len(bits)) if mask.bit_count() <= max_conditions])
     fixed = total(column(name).isNotNull().cast("int") * bit for name, bit in bits.items())
+    masked = {name: F.when(F.expr(f"mask & {bit} > 0"), column(name)) for name, bit in bits.items()}
 
     def generalized(slices: DataFrame) -> DataFrame:
         """Each slice under every subset of its conditions."""
         subsets = slices.withColumn("fixed", fixed).withColumn("mask", F.explode(masks)).where("mask & fixed = mask")
-        return subsets.withColumns({name: F.when(F.expr(f"mask & {bit} > 0"), column(name)) for name, bit in bits.items()})
+        return subsets.withColumns(masked)
 
     cells = (
         rows.where(correct.isNotNull())
@@ -124,7 +125,8 @@ def _rake_in_tasks(cells: DataFrame, keys: Sequence[str], steps: Sequence[str])
         return [(n.sum(), correct.sum() / n.sum(), (weight @ correct) / (weight @ n), effective_n)]
 
     as_text = cells.withColumns({margin: column(margin).cast("string") for margin in steps})
-    return apply_per_group(as_text, keys, rake, "n bigint, accuracy double, weighted_accuracy double, effective_n double")
+    returns = "n bigint, accuracy double, weighted_accuracy double, effective_n double"
+    return apply_per_group(as_text, keys, rake, returns)
 
 
 def _rake_by_aggregation(cells: DataFrame, keys: Sequence[str], steps: Sequence[str]) -> DataFrame:

@@ -19,8 +19,10 @@ SMALLEST_SHARE = 0.0001
 def quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> dict[str, list[float]]:
     """Per column, the inclusive upper edges of bins of equal share. Equal edges merge; the last bin is open."""
     shares = {f"edge{cut}": cut / bins for cut in range(1, bins)}
-    one_per_column = percentiles(rows, [], columns, shares, interpolate=False).collect()
-    return dict.fromkeys(columns, []) | {row.column_name: sorted({row[name] for name in shares}) for row in one_per_column}
+    edges = {name: [] for name in columns}
+    for row in percentiles(rows, [], columns, shares, interpolate=False).collect():
+        edges[row.column_name] = sorted({row[name] for name in shares})
+    return edges
 
 
 def stability_index(rows: DataFrame, baseline: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -23,6 +23,26 @@ def winning_verdicts(verdicts: DataFrame, key: str, label_col: str) -> DataFrame
     return verdicts.groupBy(key).agg(F.max(verdict(label_col)).alias("verdict"))
 
 
+def with_first_verdict(log: DataFrame, verdicts: DataFrame, key: str, label_col: str) -> DataFrame:
+    """Add `first_labeled_at`: when a verdict first gave the key a label, or null."""
+    labeling = verdicts.where(column(label_col).isNotNull())
+    return lookup_join(log, labeling.groupBy(key).agg(F.min("labeled_at").alias("first_labeled_at")), [key])
+
+
+def overturned_verdicts(verdicts: DataFrame, key: str, label_col: str, source_col: str) -> DataFrame:
+    """Per source: its distinct verdicts, those that a later one superseded, and those that end up overturned."""
+    judged = lookup_join(verdicts.distinct(), winning_verdicts(verdicts, key, label_col), [key])
+    superseded = F.count_if(F.col("update_id") != F.col("verdict.update_id"))
+    overturned = F.count_if(~column(label_col).eqNullSafe(F.col("verdict.label")))
+    return judged.groupBy(source_col).agg(
+        F.count("*").alias("verdicts"),
+        F.count_if(column(label_col).isNull()).alias("withdrawals"),
+        superseded.alias("superseded"),
+        overturned.alias("overturned"),
+        F.try_divide(overturned, superseded).alias("overturn_rate"),
+    )
+
+
 def with_final_label(log: DataFrame, verdicts: DataFrame, key: str, label_col: str) -> DataFrame:
     """Add `final_label`: that of the winning verdict, or the logged one if there is no verdict."""
     final = F.when(F.isnull("verdict"), column(label_col)).otherwise(F.col("verdict.label"))

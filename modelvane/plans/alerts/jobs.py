@@ -20,6 +20,7 @@ from modelvane.operators.verdicts import with_final_label
 from modelvane.plans.catch_model import (
     ACCURACY_THRESHOLD,
     BASELINE_LOG,
+    BASELINE_MONITOR,
     DAILY_MONITOR,
     DRIFT_THRESHOLD,
     LABEL,
@@ -77,6 +78,22 @@ def prediction_drift_alert(
     )
 
 
+def baseline_drift_alert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    catalog: str | None = None,
+    schema: str | None = None,
+    threshold: float = DRIFT_THRESHOLD,
+) -> DataFrame:
+    """Refresh the comparisons with the baseline, and alert on each column that is far from it on the latest day.
+
+    A day-over-day alert falls silent one day after a lasting shift. This one stays on until the shift ends.
+    """
+    drift = open_monitor(spark, data_dir, BASELINE_MONITOR, catalog, schema).refresh_baseline_drift()
+    return alerts.evaluate(alerts.latest_baseline_drift(drift), "js_distance", alerts.ABOVE, threshold)
+
+
 def backtest_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the table of alert rules on every day, to see what fires now and how often each would have."""
     log = read_table(spark, data_dir, LOG)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modelvane.functions.values import finite, is_finite, null, percent, record
+from modelvane.functions.values import finite, is_finite, null, record
 from modelvane.functions.windows import WEEK, utc_day, window_start
 from modelvane.monitor.metrics import BASELINE, CONSECUTIVE
 from modelvane.operators import divergence, moments
@@ -156,6 +156,34 @@ def recalibration_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A calibration is in force until the sensor's next one. Of two at the same time, the higher id counts.
     """
+    return _calibration_periods(spark, data_dir).drop("previous_n")
+
+
+def firmware_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean step in launch speed at the calibrations that installed each firmware, to find a faulty release.
+
+    One sensor's step is mostly noise. Steps are weighted by their precision, which follows from the
+    number of plays before and after them.
+    """
+    weight = F.expr("1 / (1 / n + 1 / previous_n)")
+    steps = _calibration_periods(spark, data_dir).where("shift IS NOT NULL")
+    return steps.groupBy("firmware").agg(
+        F.count("*").alias("calibrations"),
+        F.sum("n").alias("n"),
+        (F.sum(weight * F.col("shift")) / F.sum(weight)).alias("shift"),
+    )
+
+
+def change_points(spark: SparkSession, data_dir: str, *, penalty: float = 15.0) -> DataFrame:
+    """The days on which mean launch speed or the predicted rate stepped to a new level, overall and per stadium."""
+    stadiums, series = Slices.of("stadium"), ["column_name", *SLICE_KEYS]
+    log = stadiums.split(daily_log(spark, data_dir))
+    daily = stadiums.widen(moments.column_moments(log, ["day", *SPLIT_KEYS], ["launch_speed", PREDICTION]))
+    return level_changes(moments.merge_moments(daily, [*series, "day"]), series, penalty)
+
+
+def _calibration_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each calibration with the number and mean of the launch speeds under it and under the one before it."""
     dated = read_table(spark, data_dir, "sensor_calibrations").where("calibrated_at IS NOT NULL")
     calibrations = materialize(latest_per_key(dated, ["sensor_id", "calibrated_at"], ["calibration_id"]))
     readings = daily_log(spark, data_dir).where(F.isnotnull("sensor_id") & is_finite("launch_speed"))
@@ -166,25 +194,18 @@ def recalibration_effect(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n"), F.avg("launch_speed").alias("avg_launch_speed"))
     )
     # In a struct, a null mean is handed on to the next calibration instead of being skipped.
-    periods = calibrations.join(means, "calibration_id", "left").withColumn("own", F.struct("avg_launch_speed"))
+    periods = calibrations.join(means, "calibration_id", "left").withColumn("own", F.struct("n", "avg_launch_speed"))
     fit_in_tasks = largest_group(calibrations, ["sensor_id"]) <= MAX_PACKED_STEPS
     return with_previous(periods, ["sensor_id"], ["calibrated_at"], "own", "previous", fit_in_tasks).selectExpr(
         *calibrations.columns,
         "coalesce(n, 0) AS n",
         "avg_launch_speed",
+        "previous.n AS previous_n",
         "previous.avg_launch_speed AS previous_avg",
         "avg_launch_speed - previous.avg_launch_speed AS shift",
     )
 
 
-def change_points(spark: SparkSession, data_dir: str, *, penalty: float = 15.0) -> DataFrame:
-    """The days on which mean launch speed or the predicted rate stepped to a new level, overall and per stadium."""
-    stadiums, series = Slices.of("stadium"), ["column_name", *SLICE_KEYS]
-    log = stadiums.split(daily_log(spark, data_dir))
-    daily = stadiums.widen(moments.column_moments(log, ["day", *SPLIT_KEYS], ["launch_speed", PREDICTION]))
-    return level_changes(moments.merge_moments(daily, [*series, "day"]), series, penalty)
-
-
 def _days_and_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's dated rows with their `day`, and all the baseline's rows with a null one."""
     return daily_log(spark, data_dir).unionByName(read_table(spark, data_dir, BASELINE_LOG), allowMissingColumns=True)

@@ -72,7 +72,7 @@ def daily_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each day's predictions reached the log, to judge when its metrics can be trusted."""
+    """How late each day's predictions reached the log, to tell when its metrics can be trusted."""
     return delays(daily_log(spark, data_dir), ["day"], TIME, LOADED)
 
 

@@ -19,6 +19,7 @@ from modelvane.operators.profile import METRICS
 from modelvane.plans.catch_model import (
     ACCURACY_THRESHOLD,
     BASELINE_LOG,
+    BASELINE_MONITOR,
     CONTINUOUS,
     DAILY_MONITOR,
     DRIFT_THRESHOLD,
@@ -37,8 +38,6 @@ from modelvane.sources.tables import PUBLISHED_FIELDS, read_table
 
 logger = logging.getLogger(__name__)
 
-BASELINE_MONITOR = replace(DAILY_MONITOR, baseline_table=BASELINE_LOG)
-
 
 def refresh_profile_metrics(
     spark: SparkSession,
@@ -139,6 +138,30 @@ def model_quality_history(
     return history.quality_history(profile, MODEL)
 
 
+def class_score_history(
+    spark: SparkSession, data_dir: str, *, catalog: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """Refresh the profile table with class scores, and read from it each model's daily precision, recall and F1."""
+    spec = replace(DAILY_MONITOR, class_scores=True)
+    return history.class_score_history(open_monitor(spark, data_dir, spec, catalog, schema).refresh_profile(), MODEL)
+
+
+def profile_change_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    catalog: str | None = None,
+    schema: str | None = None,
+    spec: MonitorSpec = BASELINE_MONITOR,
+) -> DataFrame:
+    """Refresh the profile table and read from it which way each model's and slice's metrics moved, and how far.
+
+    Every day is set against the day before and the baseline. With `quantiles` in the settings, so are those.
+    """
+    profile = open_monitor(spark, data_dir, spec, catalog, schema).refresh_profile()
+    return history.profile_changes(profile, spec.model_id_col, spec.granularities[0])
+
+
 def column_profile_history(
     spark: SparkSession,
     data_dir: str,

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelvane.functions.values import finite
+from modelvane.functions.windows import HOUR, MICROS_PER_SECOND, SECONDS, micros_between
 from modelvane.operators import classification, scores, segments
 from modelvane.operators.classification import accuracy, is_correct
 from modelvane.operators.groups import SLICE_KEYS, Slices, by_day
-from modelvane.operators.verdicts import with_final_label
+from modelvane.operators.quantiles import percentiles
+from modelvane.operators.verdicts import overturned_verdicts, with_final_label, with_first_verdict
 from modelvane.plans.catch_model import (
     ACCURACY_THRESHOLD,
     BASELINE_LOG,
@@ -22,9 +24,11 @@ from modelvane.plans.catch_model import (
     ROLLOUT,
     SCORE,
     SLICE_COLS,
+    TIME,
     daily_log,
     played_since,
 )
+from modelvane.session import materialize
 from modelvane.sources.tables import read_table
 
 HIT_TYPE_GROUPS = ("day", "model_id", *SLICE_KEYS)
@@ -112,6 +116,28 @@ def restated_accuracy(spark: SparkSession, data_dir: str, *, threshold: float =
     )
 
 
+def label_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours each day's plays waited for their first verdict, to tell when its accuracy has settled.
+
+    `judged_rows` have had a verdict; `waiting_rows` have neither that nor a logged label.
+    """
+    log = with_first_verdict(daily_log(spark, data_dir), read_table(spark, data_dir, "label_updates"), PLAY, LABEL)
+    waits = log.withColumn("hours", micros_between(TIME, "first_labeled_at") / (SECONDS[HOUR] * MICROS_PER_SECOND))
+    waits = materialize(waits.select("day", "hours", LABEL))
+    counts = waits.groupBy("day").agg(
+        F.count("*").alias("n"),
+        F.count("hours").alias("judged_rows"),
+        F.count_if(F.isnull("hours") & F.isnull(LABEL)).alias("waiting_rows"),
+    )
+    typical = percentiles(waits, ["day"], ["hours"], {"p50_hours": 0.5, "p90_hours": 0.9}, interpolate=False)
+    return counts.join(typical.drop("column_name", "n"), "day", "left")
+
+
+def label_source_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each source's verdicts are overturned by later ones, to tell bad labels from a bad model."""
+    return overturned_verdicts(read_table(spark, data_dir, "label_updates"), PLAY, LABEL, "label_source")
+
+
 def _hit_type_scores(spark: SparkSession, data_dir: str, slices: Slices) -> DataFrame:
     log = by_day(read_table(spark, data_dir, "trajectory_log"), "scored_at")
     cells = classification.confusion_cells(log, ["day", "model_id"], "predicted_type", "actual_type", slices)

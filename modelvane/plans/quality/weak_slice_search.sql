@@ -13,7 +13,8 @@ WITH plays AS (
     SELECT part.*, part.errors / part.n AS error_rate, model.errors / model.n AS model_error_rate
     FROM slices AS part JOIN slices AS model ON model.model_version = part.model_version AND model.conditions = 0
     WHERE part.conditions BETWEEN 1 AND 3
-      AND part.conditions = list_count([part.stadium, part.fielder_position, part.speed_band::TEXT, part.hang_band::TEXT])
+      AND part.conditions
+          = list_count([part.stadium, part.fielder_position, part.speed_band::TEXT, part.hang_band::TEXT])
       AND part.n >= 20 AND 200 * part.n >= model.n AND 2 * part.errors * model.n > 3 * model.errors * part.n
 )
 SELECT * EXCLUDE (conditions)

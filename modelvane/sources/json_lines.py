@@ -64,12 +64,12 @@ def field_inventory(lines: DataFrame, body_col: str, time_col: str) -> DataFrame
     """Per top-level field name and JSON kind: how many well-formed lines have it, and since when."""
     objects = parse_objects(lines, body_col).select(column(time_col).alias("seen_at"), "object")
     members = objects.lateralJoin(lines.sparkSession.tvf.variant_explode_outer(F.col("object").outer()))
-    variant_type = F.schema_of_variant("value")
-    kind = F.coalesce(*(F.when(F.col("type").startswith(start), kind) for start, kind in _KINDS.items()), F.lit("number"))
+    named_kinds = (F.when(F.col("type").startswith(start), kind) for start, kind in _KINDS.items())
+    kind = F.coalesce(*named_kinds, F.lit("number"))
     # Every object has exactly one first member, even an empty one, so this counts the lines.
     opens_line = F.col("object").isNotNull() & (F.coalesce("pos", F.lit(0)) == 0)
     inventory = materialize(
-        members.withColumn("type", variant_type)
+        members.withColumn("type", F.schema_of_variant("value"))
         .groupBy(F.col("key").alias("field_name"), kind.alias("kind"))
         .agg(
             F.count("*").alias("n_lines"),

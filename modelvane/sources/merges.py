@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelvane.functions.values import column, null, record
+from modelvane.functions.values import column, named, null, record
 from modelvane.operators.deliveries import latest_per_key
 from modelvane.operators.joins import join_on, lookup_join
 from modelvane.operators.verdicts import verdict, winning_verdicts
@@ -24,7 +24,8 @@ from modelvane.sources.partitioned import PartitionedTable
 class RowMerge:
     """Inserts and replaces whole rows by `keys`. Among corrections, the latest `time_col` wins, then the highest id.
 
-    The log gets two columns: `merge_action` ('kept', 'updated' or 'inserted') and `correction_id`.
+    The log gets two columns: `merge_action` ('kept', 'updated' or 'inserted', against the rows it
+    started with) and `correction_id`.
     """
 
     log: PartitionedTable
@@ -40,15 +41,16 @@ class RowMerge:
         self.log.recover()
         version = F.when(F.isnotnull("correction_id"), record(time=self.time_col, id="correction_id"))
         winners = materialize(latest_per_key(corrections, self.keys, [self.time_col, "correction_id"]))
-        stored = (
-            lookup_join(self.log.read(), winners.select(*self.keys), self.keys, "left_semi")
-            .groupBy(*self.keys)
-            .agg(F.collect_set(self.log.partition_col).alias("stored_in"), F.max(version).alias("stored_version"))
-        )
+        per_key = {
+            "stored_in": F.collect_set(self.log.partition_col),
+            "stored_version": F.max(version),
+            "was_logged": F.bool_or(column("merge_action") != "inserted"),
+        }
+        matching = lookup_join(self.log.read(), winners.select(*self.keys), self.keys, "left_semi")
         changes = materialize(
-            join_on(winners, stored, self.keys, "left")
+            join_on(winners, matching.groupBy(*self.keys).agg(*named(per_key)), self.keys, "left")
             .where(F.isnull("stored_version") | (version > column("stored_version")))
-            .withColumn("merge_action", F.when(F.isnull("stored_in"), "inserted").otherwise("updated"))
+            .withColumn("merge_action", F.when(column("was_logged"), "updated").otherwise("inserted"))
         )
         involved = F.array_append(F.coalesce("stored_in", F.array()), self.log.partition_of)
         touched = {row[0] for row in changes.select(F.explode(involved)).distinct().collect()}

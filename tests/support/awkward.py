@@ -14,14 +14,15 @@ from decimal import Decimal
 from modelvane.plans.catch_model import CONTINUOUS
 
 MISSING = [None, math.nan, math.inf, -math.inf]
-STADIUMS = ["North Park"] * 6 + ["South Yard"] * 3 + ["north park", "North Park ", "Peña", "Peña", "", None]
+STADIUMS = ["North Park"] * 6 + ["South Yard"] * 3 + ["north park", "North Park ", "Peña", "Pen\u0303a", "", None]
 POSITIONS = ["CF"] * 4 + ["LF"] * 3 + ["SS", "SS", "cf", "", None]
-MODELS = ["glove_v1"] * 5 + ["glove_v2"] * 4 + ["Glove_v1", "\U0001f9e4", "ｇlove"]
+MODELS = ["glove_v1"] * 5 + ["glove_v2"] * 4 + ["Glove_v1", "\U0001f9e4", "\uff47love"]
 SENSORS = [7] * 4 + [8, 9, 10, -3, 2**62, None]
 TIMES_OF_DAY = [timedelta(0), timedelta(hours=1), timedelta(hours=2, microseconds=1), timedelta(1, microseconds=-1)]
 
 # Both sides of the rollout, of the last load and of a month's end, with gaps; and the days around the epoch.
-LOG_DAYS = [datetime(2025, 5, day) for day in (20, 26, 27, 28, 29, 31)] + [datetime(2025, 6, day) for day in (1, 4, 5, 6)]
+LOG_DAYS = [datetime(2025, 5, day) for day in (20, 26, 27, 28, 29, 31)]
+LOG_DAYS += [datetime(2025, 6, day) for day in (1, 4, 5, 6)]
 RARE_DAYS = [datetime(1969, 12, 31), datetime(1970, 1, 1)]
 BASELINE_DAYS = [datetime(2025, 4, day) for day in (21, 22, 23, 25, 26)]
 
@@ -43,7 +44,8 @@ def awkward_tables(seed: int = 1, size: int = 1_200) -> dict[str, list[dict]]:
 
 
 def _moment(rng: random.Random, days: list[datetime]) -> datetime:
-    return rng.choice(days) + (rng.choice(TIMES_OF_DAY) if rng.random() < 0.3 else timedelta(minutes=rng.randrange(1440)))
+    day = rng.choice(days)
+    return day + (rng.choice(TIMES_OF_DAY) if rng.random() < 0.3 else timedelta(minutes=rng.randrange(1440)))
 
 
 def _play(rng: random.Random, play_id: str, days: list[datetime]) -> dict:
@@ -114,8 +116,9 @@ def _label_updates(rng: random.Random, log: list[dict]) -> list[dict]:
     for play in rng.sample(log, len(log) // 5):
         labeled_at = (play["event_timestamp"] or LOG_DAYS[0]) + rng.choice(waits)
         play_id = play["play_id"] if rng.random() < 0.95 else play["play_id"].lower() + "?"
+        verdict = {"play_id": play_id, "labeled_at": labeled_at}
         for label in rng.sample([0, 1, None], rng.choice([1, 1, 2])):
-            updates.append({"update_id": next(ids), "play_id": play_id, "labeled_at": labeled_at, "actual_caught": label})
+            updates.append(verdict | {"update_id": next(ids), "actual_caught": label})
     return updates + updates[::7]
 
 
@@ -132,8 +135,9 @@ def _landing_lines(rng: random.Random, log: list[dict]) -> list[dict]:
     for name in ("launch_speed", "predicted_caught", "sensor_id", "stadium", "event_timestamp"):
         bodies += [line(f'"{name}": {text}') for text in numbers]
     good = line('"hang_time": 2.5')
-    bodies += [None, "", " ", "null", "7", '"text"', "{}", f"[{good}]", good[:-1], good + good, good + " x", good + ",5"]
-    bodies += [good + "]", good + ", 0]", f" \n{good}\t\r\n", "﻿" + good, good[:-1] + ",}", good.replace('"', "'")]
+    bodies += [None, "", " ", "null", "7", '"text"', "{}", f"[{good}]", good[:-1]]
+    bodies += [good + ending for ending in (good, " x", ",5", "]", ", 0]")]
+    bodies += [f" \n{good}\t\r\n", "\ufeff" + good, good[:-1] + ",}", good.replace('"', "'")]
     bodies += [
         '{"play_id": "", "model_version": "glove_v2", "hang_time": "late"}',
         '{"play_id": null, "model_version": "glove_v2"}',
@@ -246,4 +250,5 @@ def _column_rules() -> list[dict]:
         ("stadium", False, 0.0, 1.0, ["North Park", "South Yard", "Peña", None]),
         ("Fielder_Position", True, None, None, []),
     ]
-    return [dict(zip(("column_name", "is_required", "min_value", "max_value", "allowed_values"), rule)) for rule in rules]
+    fields = "column_name", "is_required", "min_value", "max_value", "allowed_values"
+    return [dict(zip(fields, rule)) for rule in rules]

@@ -99,7 +99,8 @@ def change_points(folder: str) -> list[dict]:
         if day is None or gains[day] <= 1e-9 + 15 * values.var():
             return []
         early = days < day
-        cut = {"change_day": day, "depth": depth, "mean_before": values[early].mean(), "mean_after": values[~early].mean()}
+        cut = {"change_day": day, "depth": depth}
+        cut |= {"mean_before": values[early].mean(), "mean_after": values[~early].mean()}
         return [cut, *cuts(days[early], values[early], depth + 1), *cuts(days[~early], values[~early], depth + 1)]
 
     found, log = [], dated_log(folder)
@@ -234,8 +235,10 @@ def _read_lines(folder: str) -> list[dict]:
         if any(members.get(name) in (None, "") for name in (PLAY, MODEL)):
             return {"status": "missing_key"}
         try:
-            return {"status": "ok"} | {name: _typed(members.get(name), kind) for name, kind in PREDICTION_FIELDS.items()}
+            values = {name: _typed(members.get(name), kind) for name, kind in PREDICTION_FIELDS.items()}
         except ValueError:
             return {"status": "bad_type"}
+        return {"status": "ok"} | values
 
-    return [line | dict.fromkeys(PREDICTION_FIELDS) | read(_parse(line["body"])) for line in load(folder, "landing_lines")]
+    blank = dict.fromkeys(PREDICTION_FIELDS)
+    return [line | blank | read(_parse(line["body"])) for line in load(folder, "landing_lines")]

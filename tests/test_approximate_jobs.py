@@ -58,7 +58,8 @@ def test_distinct_estimates_are_within_five_percent(spark, on_all_tables):
         windows = defaultdict(list)
         for row in dated_log(folder):
             day = row["day"]
-            for window in {"1 day": day, "1 week": day - timedelta(day.weekday()), "1 month": day.replace(day=1)}.items():
+            starts = {"1 day": day, "1 week": day - timedelta(day.weekday()), "1 month": day.replace(day=1)}
+            for window in starts.items():
                 windows[window].append(row)
         result = rows_of(approx_distinct_rollup(spark, folder))
         assert len(result) == 3 * len(windows)
@@ -111,8 +112,8 @@ def test_f1_intervals_agree_with_resampled_rows(spark, on_all_tables):
 
 def test_recalibration_reaches_the_least_log_loss(spark, on_all_tables):
     def check(folder):
-        models = grouped((row for row in load(folder, "inference_log") if has_score(row) and row[LABEL] in (0, 1)), MODEL)
-        result = rows_of(recalibrate_scores(spark, folder))
+        usable = [row for row in load(folder, "inference_log") if has_score(row) and row[LABEL] in (0, 1)]
+        models, result = grouped(usable, MODEL), rows_of(recalibrate_scores(spark, folder))
         assert len(result) == len(models)
         for row in result:
             p, y = matrix(models[row[MODEL],], [SCORE, LABEL]).T
@@ -134,7 +135,8 @@ def test_recalibration_reaches_the_least_log_loss(spark, on_all_tables):
 
 def test_drift_classifier_does_as_well_as_the_best_single_measurement(spark, on_all_tables):
     def check(folder):
-        plays = [row | {"is_after": row[TIME] >= datetime(2025, 5, 29)} for row in dated_log(folder) if is_complete(row)]
+        complete = filter(is_complete, dated_log(folder))
+        plays = [row | {"is_after": row[TIME] >= datetime(2025, 5, 29)} for row in complete]
         result, keys = rows_of(drift_classifier(spark, folder)), (PLAY, MODEL, TIME, "is_after")
         assert_same_rows([only(row, *keys) for row in result], [only(row, *keys) for row in plays])
         flags, scores = [row["is_after"] for row in plays], [row["drift_score"] for row in result]
@@ -151,7 +153,8 @@ def test_drift_classifier_does_as_well_as_the_best_single_measurement(spark, on_
 
 def test_cluster_centres_are_settled_and_shares_follow_from_them(spark, on_all_tables):
     def check(folder):
-        baseline, result = matrix(load(folder, "baseline_log")), grouped(rows_of(cluster_mix_drift(spark, folder)), "day")
+        baseline = matrix(load(folder, "baseline_log"))
+        result = grouped(rows_of(cluster_mix_drift(spark, folder)), "day")
         days = grouped(filter(is_complete, dated_log(folder)), "day") if len(np.unique(baseline, axis=0)) >= 8 else {}
         assert result.keys() == days.keys()
         for day, rows in result.items():
