@@ -47,6 +47,8 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("--output", metavar="PATH", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --output")
     run.add_argument("--fail-if", metavar="SQL", help=f"exit with {EXIT_CONDITION_MET} if a row meets this condition")
+    run.add_argument("--master", help="where Spark runs; by default as Spark's own settings say")
+    run.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; repeatable")
     return parser
 
 
@@ -71,7 +73,8 @@ def _parse_setting(job: Job, text: str) -> tuple[str, object]:
 def _run(job: Job, settings: dict, options: argparse.Namespace) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("modelvane").setLevel(logging.INFO)
-    result = job(build_session(), options.data_dir, **settings)
+    spark = build_session(options.master, dict(text.partition("=")[::2] for text in options.conf))
+    result = job(spark, options.data_dir, **settings)
     if options.output:
         result.write.parquet(options.output)
         result = result.sparkSession.read.schema(result.schema).parquet(options.output)

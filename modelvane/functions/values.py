@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import add, and_
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ def text_literal(text: str) -> str:
 
 def number_literal(number: float) -> str:
     """`number` as a SQL double. Long formulas are written as text, which Spark takes in a single call."""
-    return f"double('{float(number)!r}')"
+    return f"({float(number)!r}D)" if math.isfinite(number) else f"double('{float(number)}')"
 
 
 def column(value: ColumnOrName) -> Column:
@@ -47,9 +47,10 @@ def record(**fields: ColumnOrName) -> Column:
     return F.struct(*(column(value).alias(name) for name, value in fields.items()))
 
 
-def pick(options: Sequence, position: ColumnOrName) -> Column:
+def pick(options: Sequence[str] | Sequence[float], position: ColumnOrName) -> Column:
     """The constant at `position`, counted from 0; null for a null position."""
-    return F.get(F.array(*map(F.lit, options)), column(position))
+    literals = (text_literal(option) if isinstance(option, str) else number_literal(option) for option in options)
+    return F.get(F.expr(f"array({', '.join(literals)})"), column(position))
 
 
 def null(data_type: str = "double") -> Column:
@@ -61,29 +62,29 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(add, terms, F.lit(0))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions, F.lit(True))
-
-
 def holds(condition: Column) -> Column:
     """The condition as a flag that is never null."""
     return condition.eqNullSafe(True)
 
 
-def is_finite(value: ColumnOrName) -> Column:
-    """Null for null. Spark sorts NaN above infinity, so one comparison rules out both."""
-    return F.abs(column(value).cast("double")) < math.inf
+def finite_test(name: str) -> str:
+    """SQL for `is_finite`. Spark sorts NaN above infinity, so one comparison rules out both."""
+    return f"abs(double({quoted(name)})) < double('inf')"
+
+
+def is_finite(name: str) -> Column:
+    """Whether the number is neither NaN nor infinite; null for null."""
+    return F.expr(finite_test(name))
 
 
 def is_complete(columns: Sequence[str]) -> Column:
     """True if all the columns are finite."""
-    return all_of(map(is_finite, columns))
+    return F.expr(" AND ".join(map(finite_test, columns)) or "true")
 
 
-def finite(value: ColumnOrName) -> Column:
+def finite(name: str) -> Column:
     """The number as a double, or null if it is missing."""
-    number = column(value).cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    return F.expr(f"if({finite_test(name)}, double({quoted(name)}), NULL)")
 
 
 def is_numeric(field: StructField) -> bool:
@@ -111,6 +112,12 @@ def clamp(value: ColumnOrName, low: float = -math.inf, high: float = math.inf) -
     return F.when(value <= math.inf, F.greatest(F.lit(float(low)), F.least(F.lit(float(high)), value)))
 
 
+def rounded(value: ColumnOrName, decimals: int = 0) -> Column:
+    """A finite value rounded, halves upward. `round` goes through decimal text, at many times the cost."""
+    scale = 10.0**decimals
+    return F.floor(column(value) * scale + 0.5) / scale
+
+
 def linear(weights: Mapping[str, float], intercept: float = 0.0) -> Column:
     """`intercept` plus the weighted sum of the named columns."""
     terms = [f"{number_literal(weight)} * {quoted(name)}" for name, weight in weights.items()]

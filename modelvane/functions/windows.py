@@ -64,6 +64,8 @@ def window_of(time: ColumnOrName, granularity: str) -> Column:
 
 def window_by_name(time: ColumnOrName, granularity: ColumnOrName, choices: Sequence[str]) -> Column:
     """As `window_of`, for rows that each name their own granularity among `choices`."""
+    if len(choices) == 1:
+        return window_of(time, choices[0])
     return F.coalesce(*(F.when(column(granularity) == choice, window_of(time, choice)) for choice in choices))
 
 

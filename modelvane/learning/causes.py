@@ -24,7 +24,7 @@ from modelvane.functions.statistics import threshold_class
 from modelvane.functions.values import column, named, record
 from modelvane.learning.gaussian import least_squares
 from modelvane.operators.classification import is_correct
-from modelvane.operators.joins import join_on, lookup_join
+from modelvane.operators.joins import Lookup, join_on
 from modelvane.session import materialize
 
 # For each cause: the accuracy it cost, and the share of rows that show it, if a row can.
@@ -61,7 +61,7 @@ class CauseAnalysis:
         """
         yardstick = threshold_class(least_squares(baseline, self.label, self.features))
         expected, overall = self._expectations(baseline, yardstick)
-        groups = self._shortfalls(lookup_join(log, expected, self.segments).fillna(overall), yardstick)
+        groups = self._shortfalls(Lookup(expected, self.segments).join(log).fillna(overall), yardstick)
         known_models = baseline.select(self.model, F.lit(True).alias("is_known")).distinct()
         parts = [
             record(cause=F.lit(cause), accuracy_lost=F.expr(lost), affected_share=F.expr(share))

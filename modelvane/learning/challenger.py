@@ -2,63 +2,78 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelvane.functions.values import clamp, column, finite, null
+from modelvane.functions.statistics import sigmoid
+from modelvane.functions.values import clamp, column, finite, linear, null, pick
+from modelvane.operators.groups import value_counts
+from modelvane.session import run_together
 
 # Categories are hashed, so that no dictionary of them has to fit in memory.
 CATEGORY_SLOTS = 256
 
-# With this penalty a category needs dozens of rows to move the score. Numbers are scaled up so far
-# that it hardly touches them.
-_PENALTY = 10.0
-_NUMBER_SCALE = 1_000.0
+# A category's rate is drawn toward the overall one by this many imagined rows.
+_PRIOR_ROWS = 200
 
-# Each is a pass over the training rows. Later ones no longer change a prediction.
-_MAX_ITERATIONS = 25
+# The weight of the ridge penalty, in rows. It keeps the fit finite if a feature separates the labels.
+_PENALTY = 0.1
 
 
 def train_and_score(
     training: DataFrame, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], label: str, name: str
 ) -> DataFrame:
-    """Learn a 0/1 `label` from `training` and add its probability to `rows` as `name`; null if a class is absent."""
+    """Learn a 0/1 `label` from `training` and add its probability to `rows` as `name`; null if a class is absent.
+
+    The features and the fitted model are plain expressions, so scoring is a projection.
+    """
     training = training.where(column(label).isin(0, 1))
-    percentiles = (F.percentile_approx(finite(number), [0.002, 0.5, 0.998], 1_000) for number in numbers)
-    size, positives, *ranges = training.agg(F.count("*"), F.count_if(column(label) == 1), *percentiles).first()
+    percentiles = [F.percentile_approx(finite(number), [0.002, 0.5, 0.998], 1_000) for number in numbers]
+    (size, positives, *ranges), rates = run_together(
+        rows.sparkSession,
+        training.agg(F.count("*"), F.count_if(column(label) == 1), *percentiles).first,
+        lambda: _category_rates(training, categories, label),
+    )
     if positives in (0, size):
         return rows.withColumn(name, null())
-    encoded = {}
-    for position, (number, known) in enumerate(zip(numbers, ranges)):
-        encoded[f"_number{position}"] = _scaled(number, *(known or [0.0, 0.0, 0.0]))
-        encoded[f"_missing{position}"] = finite(number).isNull().cast("double")
-    hasher = FeatureHasher(inputCols=list(categories), outputCol="_categories", numFeatures=CATEGORY_SLOTS)
-    assembler = VectorAssembler(inputCols=[*encoded, "_categories"], outputCol="_features")
-
-    def with_features(frame: DataFrame) -> DataFrame:
-        return assembler.transform(hasher.transform(frame.withColumns(encoded)))
-
-    regression = LogisticRegression(
-        featuresCol="_features",
-        labelCol=label,
-        probabilityCol="_probabilities",
-        rawPredictionCol="",
-        predictionCol="",
-        regParam=_PENALTY / size,
-        standardization=False,
-        maxIter=_MAX_ITERATIONS,
-    )
-    scored = regression.fit(with_features(training)).transform(with_features(rows))
-    return scored.select(*rows.columns, vector_to_array("_probabilities")[1].alias(name))
+    scaled = [_scaled(number, *known) for number, known in zip(numbers, ranges) if known and known[0] < known[-1]]
+    gaps = [finite(number).isNull().cast("double") for number in numbers]
+    features = {f"_feature{position}": value for position, value in enumerate([*scaled, *gaps, *rates])}
+    vectors = training.select(array_to_vector(F.array(*features.values())).alias("_features"), column(label))
+    model = LogisticRegression(featuresCol="_features", labelCol=label, regParam=_PENALTY / size, tol=1e-4).fit(vectors)
+    log_odds = linear(dict(zip(features, model.coefficients.toArray())), model.intercept)
+    return rows.withColumns(features).withColumn(name, sigmoid(log_odds)).drop(*features)
 
 
 def _scaled(number: str, low: float, median: float, high: float) -> Column:
     """The distance from the median, with outliers moved onto the usual range and missing values onto the median."""
-    if low == high:
-        return F.lit(0.0)
-    return F.coalesce((clamp(finite(number), low, high) - median) / (high - low) * _NUMBER_SCALE, F.lit(0.0))
+    return F.coalesce((clamp(finite(number), low, high) - median) / (high - low), F.lit(0.0))
+
+
+def _category_rates(training: DataFrame, categories: Sequence[str], label: str) -> list[Column]:
+    """How far the label's rate in a row's category lies from the overall one; 0 for an unseen category.
+
+    A column whose rates differ no more than chance allows is left out, or the model would learn its noise.
+    """
+    if not categories:
+        return []
+    slots = {name: F.pmod(F.hash(column(name)), F.lit(CATEGORY_SLOTS)) for name in categories}
+    counts = value_counts(training, [], slots, F.sum(column(label)).alias("positives")).collect()
+    features = []
+    for name, slot in slots.items():
+        own = [row for row in counts if row.column_name == name]
+        overall = sum(row.positives for row in own) / max(1, sum(row.n for row in own))
+        offsets, scatter = [0.0] * CATEGORY_SLOTS, 0.0
+        for row in own:
+            surplus = row.positives - overall * row.n
+            offsets[row.value] = surplus / (row.n + _PRIOR_ROWS)
+            scatter += surplus**2 / row.n
+        # By chance alone, the scatter is the label's variance times a chi-squared variable.
+        if scatter > overall * (1 - overall) * (len(own) + 3 * math.sqrt(2 * len(own))):
+            features.append(pick(offsets, slot))
+    return features

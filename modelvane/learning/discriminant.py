@@ -16,15 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelvane.functions.statistics import sigmoid
-from modelvane.functions.values import column, is_complete, number_literal, quoted
+from modelvane.functions.values import clamp, column, is_complete, number_literal, quoted, rounded
 from modelvane.learning.gaussian import Gaussian
-from modelvane.session import run_together
+from modelvane.session import compiled_apart, run_together
 
 _KNOT_SHARES = [0.001, 0.05, 0.25, 0.5, 0.75, 0.95, 0.999]
 
 # Added to every variance of the normal scores, so that constant or repeated columns do no harm.
 _RIDGE = 0.001
 
+# Log-odds are given to this range and precision, which bounds the number of different scores to rank.
+_MAX_LOG_ODDS, _LOG_ODDS_DECIMALS = 36, 3
+
 
 @dataclass(frozen=True)
 class Discriminant:
@@ -50,7 +53,9 @@ class Discriminant:
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of the flag as `name`. It has no meaning on incomplete rows."""
-        return rows.withColumns(dict(self.features)).withColumn(name, sigmoid(self.log_odds)).drop(*self.features)
+        probability = sigmoid(rounded(clamp(self.log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS), _LOG_ODDS_DECIMALS))
+        with_features = compiled_apart(compiled_apart(rows).withColumns(dict(self.features)))
+        return with_features.withColumn(name, probability).drop(*self.features)
 
 
 def cross_fitted_scores(rows: DataFrame, columns: Sequence[str], flag: Column, item: str, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from modelvane.functions.statistics import logit, sigmoid, softplus
 from modelvane.functions.values import column, named, record
 from modelvane.operators.groups import apply_per_group, sums
-from modelvane.operators.joins import lookup_join
+from modelvane.operators.joins import Lookup
 from modelvane.operators.scores import label_counts
 from modelvane.session import materialize
 
@@ -105,7 +105,8 @@ def _newton_step(points: DataFrame, state: DataFrame, keys: Sequence[str]) -> Da
     taken = record(a=a, b=b, loss="loss", da=da, db=db, gain=(column("ga") * da + column("gb") * db) / 2)
     halved = record(a=fit.a, b=fit.b, loss=fit.loss, da=fit.da / 2, db=fit.db / 2, gain=fit.gain / 2)
     return (
-        lookup_join(points, state, keys, "inner")
+        Lookup(state, keys)
+        .join(points, "inner")
         .groupBy(*state.columns)
         .agg(_loss(log_odds).alias("loss"), *(F.sum(term).alias(name) for name, term in derivatives.items()))
         .withColumn("fit", F.when(column("loss") <= fit.loss, taken).otherwise(halved))

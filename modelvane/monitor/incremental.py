@@ -1,8 +1,12 @@
-"""A daily profile that is kept current by reading only the rows loaded since the last refresh."""
+"""Metrics that are kept current by reading only the rows loaded since the last refresh.
+
+The log must be append-only and grow in order of its load time. Its rows may be late by any amount.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -10,56 +14,120 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelvane.functions.values import column
-from modelvane.functions.windows import instant
-from modelvane.operators.groups import by_day
-from modelvane.operators.profile import merge_summaries, summarize, with_metrics
-from modelvane.session import materialize
+from modelvane.functions.windows import instant, utc_day
+from modelvane.monitor import metrics
+from modelvane.monitor.metrics import FINE_KEYS
+from modelvane.monitor.spec import InvalidMonitor
+from modelvane.monitor.store import Monitor
+from modelvane.operators.groups import by_day, sums
+from modelvane.operators.profile import CONTINUOUS, merge_summaries, summarize, with_metrics
+from modelvane.session import materialize, run_together
 from modelvane.sources.catalog import Table
-from modelvane.sources.partitioned import PartitionedTable
+from modelvane.sources.partitioned import RevisableTable
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 @dataclass(frozen=True)
-class IncrementalProfile:
-    """Column metrics per `day` and model, saved in `table` with the summaries behind them.
+class RunningSummary:
+    """A summary of a log in `table`: `summarize` reduces new rows, and `merge` folds that into what is stored.
 
-    New rows are summarized and merged into the days they fall on, however late. `last_load` numbers
-    the last refresh that touched a day. The log must be append-only and grow in order of `loaded_col`.
+    Only the partitions that new rows fall in are rewritten, and `last_load` numbers the refresh that
+    last did so. `settings` names what the summary depends on; when that changes, it starts afresh.
     """
 
-    table: Table
-    time_col: str
-    model_col: str
+    table: RevisableTable
     loaded_col: str
-    columns: Sequence[str]
+    summarize: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+    settings: str
 
     def refresh(self, log: DataFrame, until: str | datetime | None = None) -> None:
         """Take in the rows loaded before `until`, by default all. Rows taken in before are skipped.
 
         How far the log has been read is saved together with the rows, so a stop loses and doubles nothing.
         """
-        stored = PartitionedTable.by_day(self.table, column("day"))
-        keys, loaded = ["day", self.model_col], column(self.loaded_col)
-        stored.recover()
-        progress = stored.marks()
+        self.table.recover()
+        digest, progress = hashlib.sha256(self.settings.encode()).hexdigest(), self.table.marks()
+        if progress and progress["settings"] != digest:
+            self.table.drop()
+            progress = {}
         since = instant(progress["until"]) if progress else None
-        fresh = log.where(loaded >= F.lit(since)) if since else log
+        fresh = log.where(column(self.loaded_col) >= F.lit(since)) if since else log
         until = instant(until) if until else self._end_of(fresh) or since or _EPOCH
         if since and until <= since:
             return
         load = progress.get("loads", 0) + 1
-        added = materialize(summarize(by_day(fresh.where(loaded < F.lit(until)), self.time_col), keys, self.columns))
-
-        def as_stored(summaries: DataFrame) -> DataFrame:
-            return with_metrics(summaries).withColumn("last_load", F.lit(load))
-
-        stored.open(as_stored(added))
-        days = stored.partitions_of(added)
-        merged = merge_summaries(added.unionByName(stored.read_partitions(days).select(*added.columns)), keys)
-        stored.rewrite(as_stored(merged), days, marks={"until": until.isoformat(), "loads": load})
+        added = materialize(self.summarize(fresh.where(column(self.loaded_col) < F.lit(until))))
+        touched = self.table.partitions_of(added)
+        if since:
+            added = added.unionByName(self.table.read_partitions(touched).select(*added.columns))
+        merged = self.merge(added).withColumn("last_load", F.lit(load))
+        self.table.create(merged)
+        self.table.rewrite(merged, touched, marks={"until": until.isoformat(), "loads": load, "settings": digest})
 
     def _end_of(self, rows: DataFrame) -> datetime | None:
         """The first instant after all of these rows were loaded."""
-        latest = rows.agg(F.unix_micros(F.max(self.loaded_col))).first()[0]
+        latest = rows.agg(F.unix_micros(F.max(column(self.loaded_col)))).first()[0]
         return None if latest is None else _EPOCH + timedelta(microseconds=latest + 1)
+
+
+def daily_profile(
+    table: Table, time_col: str, model_col: str, loaded_col: str, columns: Sequence[str]
+) -> RunningSummary:
+    """Column metrics per `day` and model, saved with the summaries behind them."""
+    keys = ["day", model_col]
+    return RunningSummary(
+        RevisableTable.by_day(table, column("day")),
+        loaded_col,
+        summarize=lambda rows: summarize(by_day(rows, time_col), keys, columns),
+        merge=lambda summaries: with_metrics(merge_summaries(summaries, keys)),
+        settings=repr([time_col, model_col, loaded_col, *columns]),
+    )
+
+
+@dataclass(frozen=True)
+class IncrementalMonitor:
+    """Gives a monitor the tables of a full refresh, at the cost of reading its new rows.
+
+    Summaries and bucket counts are kept in `<table>_summaries` and `<table>_buckets`, and both metric
+    tables are derived from those. Bins must be pinned, since new rows must not move them.
+    """
+
+    monitor: Monitor
+    loaded_col: str
+
+    def take_in(self, until: str | datetime | None = None) -> None:
+        """Summarize the rows loaded before `until`, by default all, without touching the metric tables."""
+        spec, (log, baseline) = self.monitor.spec, self.monitor.inputs()
+        spec.validate(log, baseline)
+        if spec.quantiles or spec.class_scores:
+            raise InvalidMonitor("quantiles and class scores need a full refresh")
+        kinds = spec.monitored_kinds(log)
+        if free := [name for name, kind in kinds.items() if kind == CONTINUOUS and name not in spec.bounds]:
+            raise InvalidMonitor(f"an incremental refresh needs bounds for {free}")
+        grids = metrics.monitor_grids(log, spec)
+        summaries = self._running(
+            self.monitor.summaries,
+            lambda rows: metrics.fine_summaries(rows, spec),
+            lambda parts: merge_summaries(parts, FINE_KEYS),
+        )
+        buckets = self._running(
+            self.monitor.buckets,
+            lambda rows: metrics.fine_buckets(rows, spec, grids),
+            lambda parts: parts.groupBy(*FINE_KEYS, "column_name", "value").agg(*sums("n")),
+        )
+        run_together(log.sparkSession, lambda: summaries.refresh(log, until), lambda: buckets.refresh(log, until))
+
+    def refresh(self) -> None:
+        """Take in all new rows and replace both metric tables."""
+        self.take_in()
+        run_together(
+            self.monitor.namespace.spark,
+            lambda: self.monitor.refresh_profile(self.monitor.summaries.read()),
+            lambda: self.monitor.refresh_drift(self.monitor.buckets.read()),
+        )
+
+    def _running(self, table: Table, *steps: Callable[[DataFrame], DataFrame]) -> RunningSummary:
+        by_month = RevisableTable.by_month_of(table, utc_day(metrics.FINE_START))
+        return RunningSummary(by_month, self.loaded_col, *steps, settings=repr([self.monitor.spec, self.loaded_col]))

@@ -7,7 +7,8 @@ Each measure reads the log once, whatever the number of columns, slices and gran
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,20 +33,36 @@ INPUT, BASELINE, CONSECUTIVE = "INPUT", "BASELINE", "CONSECUTIVE"
 TABLE_ROW = ":table"
 
 # Raw rows are aggregated by the fine keys, and those summaries are merged by the group keys.
-_FINE_KEYS = ("_start", "_model", *SPLIT_KEYS)
-_GROUP_KEYS = ("_start", *SLICE_KEYS, "_model", "is_pooled", "granularity")
+FINE_START = "_start"
+FINE_KEYS = (FINE_START, "_model", *SPLIT_KEYS)
+_GROUP_KEYS = (FINE_START, *SLICE_KEYS, "_model", "is_pooled", "granularity")
 
 
-def profile_metrics(log: DataFrame, spec: MonitorSpec) -> DataFrame:
-    """The profile of every window, model and slice. Rows without a time are left out."""
+def fine_summaries(log: DataFrame, spec: MonitorSpec) -> DataFrame:
+    """All that the basic profile needs of a log: column summaries by the fine keys. Those of two logs merge."""
+    return _Log(log, spec).summaries(spec.monitored_kinds(log))
+
+
+def fine_buckets(log: DataFrame, spec: MonitorSpec, grids: Mapping[str, Grid]) -> DataFrame:
+    """All that drift needs of a log: bucket counts by the fine keys. Those of two logs add up."""
+    return _Log(log, spec).buckets(spec.monitored_kinds(log), grids)
+
+
+def profile_metrics(log: DataFrame, spec: MonitorSpec, summaries: DataFrame | None = None) -> DataFrame:
+    """The profile of every window, model and slice. Rows without a time are left out.
+
+    The log's `fine_summaries` may be passed in, to save reading it.
+    """
     spec.validate(log)
-    return _profile(_Log(log, spec), spec.monitored_kinds(log), INPUT)
+    summaries = fine_summaries(log, spec) if summaries is None else summaries
+    return _profile(_Log(log, spec), summaries, spec.monitored_kinds(log), INPUT)
 
 
 def baseline_profile_metrics(log: DataFrame, spec: MonitorSpec, baseline: DataFrame) -> DataFrame:
     """The profile of a baseline's slices, pooled over time and models. Its window is null."""
     spec.validate(log, baseline)
-    return _profile(_Baseline(baseline, spec), spec.monitored_kinds(log), BASELINE)
+    source, kinds = _Baseline(baseline, spec), spec.monitored_kinds(log)
+    return _profile(source, source.summaries(kinds), kinds, BASELINE)
 
 
 def monitor_grids(log: DataFrame, spec: MonitorSpec, baseline: DataFrame | None = None) -> dict[str, Grid]:
@@ -58,23 +75,30 @@ def monitor_grids(log: DataFrame, spec: MonitorSpec, baseline: DataFrame | None
 
 
 def drift_metrics(
-    log: DataFrame, spec: MonitorSpec, baseline: DataFrame | None = None, consecutive: bool = True
+    log: DataFrame,
+    spec: MonitorSpec,
+    baseline: DataFrame | None = None,
+    consecutive: bool = True,
+    buckets: DataFrame | None = None,
 ) -> DataFrame:
-    """The drift of every group from the adjacent window before it, and from the baseline if there is one."""
+    """The drift of every group from the adjacent window before it, and from the baseline if there is one.
+
+    If all bins are pinned, the log's `fine_buckets` may be passed in, to save reading it.
+    """
     if baseline is None and not consecutive:
         raise ValueError("there is nothing to compare the log with")
     spec.validate(log, baseline)
-    columns = [name for name, kind in spec.monitored_kinds(log).items() if kind != NESTED]
     grids = monitor_grids(log, spec, baseline)
     keys, on = [*_GROUP_KEYS, "column_name"], [*SLICE_KEYS, "column_name"]
-    counts = _Log(log, spec).bucket_counts(columns, grids)
+    counts = _Log(log, spec).widen(fine_buckets(log, spec, grids) if buckets is None else buckets)
     drift = None
     if baseline is not None:
         counts = counts.groupBy(*keys, "value").agg(*sums("n"))
-        expected = _Baseline(baseline, spec).bucket_counts(columns, grids).groupBy(*on, "value").agg(*sums("n"))
+        fixed = _Baseline(baseline, spec)
+        expected = fixed.widen(fixed.buckets(spec.monitored_kinds(log), grids)).groupBy(*on, "value").agg(*sums("n"))
         drift = compare_with_baseline(counts, expected, keys, on).withColumn("drift_type", F.lit(BASELINE))
     if consecutive:
-        pairs = pair_with_earlier(counts, keys, "_start", _window(spec)["end"])
+        pairs = pair_with_earlier(counts, keys, FINE_START, _window(spec)["end"])
         stepwise = compare_pairs(pairs, keys).withColumn("drift_type", F.lit(CONSECUTIVE))
         drift = stepwise if drift is None else drift.unionByName(stepwise)
     statistic, dof = column("chi_sq_statistic"), column("chi_sq_dof")
@@ -85,31 +109,37 @@ def drift_metrics(
 
 
 @dataclass(frozen=True)
-class _Baseline:
-    """Rows that form one group per slice."""
+class _Source(ABC):
+    """Rows, and the way in which they form a monitor's groups."""
 
     rows: DataFrame
     spec: MonitorSpec
 
+    @abstractmethod
+    def widen(self, summary: DataFrame) -> DataFrame:
+        """Copy a summary by the fine keys to every group that it is part of."""
+
     def split(self) -> DataFrame:
         """The rows with their fine keys, and with `_prediction` and `_label` in a type they share."""
         return self._slices.split(self._keyed().withColumns(self._classes()))
 
-    def widen(self, summary: DataFrame) -> DataFrame:
-        """Copy a summary by the fine keys to every group that it is part of."""
-        return self._slices.widen(summary).withColumns({"granularity": null("string"), "is_pooled": F.lit(True)})
+    def summaries(self, kinds: Mapping[str, str]) -> DataFrame:
+        # Accuracy is the mean of a 0/1 column, so it is summarized like one, under the table row's name.
+        rows = self.split().withColumn(TABLE_ROW, is_correct("_prediction", "_label").cast("int"))
+        return summarize(rows, FINE_KEYS, [*kinds, TABLE_ROW])
 
-    def bucket_counts(self, columns: Sequence[str], grids: Mapping[str, Grid]) -> DataFrame:
-        return self.widen(bucket_counts(self.split(), _FINE_KEYS, columns, grids))
+    def buckets(self, kinds: Mapping[str, str], grids: Mapping[str, Grid]) -> DataFrame:
+        return bucket_counts(self.split(), FINE_KEYS, [name for name in kinds if kinds[name] != NESTED], grids)
+
+    @abstractmethod
+    def _keyed(self) -> DataFrame:
+        """The rows that count, with the start of their window and their model."""
 
     @property
     def _slices(self) -> Slices:
         texts = self.spec.slice_expressions.items()
         return Slices({key: column(text) if text in self.rows.columns else F.expr(text) for key, text in texts})
 
-    def _keyed(self) -> DataFrame:
-        return self.rows.withColumns({"_start": null("timestamp_ltz"), "_model": F.lit(POOLED)})
-
     def _classes(self) -> dict[str, Column]:
         if self.spec.label_col is None:
             return {"_prediction": null("string"), "_label": null("string")}
@@ -119,14 +149,26 @@ class _Baseline:
         return {"_prediction": category(prediction), "_label": category(label)}
 
 
-@dataclass(frozen=True)
-class _Log(_Baseline):
+class _Baseline(_Source):
+    """Rows that form one group per slice."""
+
+    def widen(self, summary: DataFrame) -> DataFrame:
+        return self._slices.widen(summary).withColumns({"granularity": null("string"), "is_pooled": F.lit(True)})
+
+    def _keyed(self) -> DataFrame:
+        return self.rows.withColumns({FINE_START: null("timestamp_ltz"), "_model": F.lit(POOLED)})
+
+
+class _Log(_Source):
     """Rows that form one group per slice, window and model, and a pooled one per slice and window."""
 
     def widen(self, summary: DataFrame) -> DataFrame:
         pooled = with_pooled(self._slices.widen(summary), "_model")
-        copies = pooled.withColumn("granularity", F.explode(F.lit(self.spec.distinct_granularities)))
-        return copies.withColumn("_start", _window(self.spec)["start"])
+        granularities = self.spec.distinct_granularities
+        if len(granularities) == 1:
+            return pooled.withColumn("granularity", F.lit(granularities[0]))
+        copies = pooled.withColumn("granularity", F.explode(F.lit(granularities)))
+        return copies.withColumn(FINE_START, _window(self.spec)["start"])
 
     def _keyed(self) -> DataFrame:
         time = column(self.spec.timestamp_col)
@@ -134,31 +176,29 @@ class _Log(_Baseline):
         if isinstance(self.rows.schema[self.spec.timestamp_col].dataType, TimestampNTZType):
             time = F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), time))
         start = window_start(time, common_granularity(self.spec.distinct_granularities))
-        return dated.withColumns({"_start": start, "_model": column(self.spec.model_id_col).cast("string")})
+        return dated.withColumns({FINE_START: start, "_model": column(self.spec.model_id_col).cast("string")})
 
 
 def _window(spec: MonitorSpec) -> Column:
-    return window_by_name("_start", "granularity", spec.distinct_granularities)
+    return window_by_name(FINE_START, "granularity", spec.distinct_granularities)
 
 
 def _published_keys(spec: MonitorSpec) -> list[Column | str]:
     model = column("_model").alias(spec.model_id_col)
-    return [_window(spec).alias("window"), "granularity", model, "is_pooled", *SLICE_KEYS, "column_name"]
+    window = F.when(F.isnotnull(FINE_START), _window(spec))
+    return [window.alias("window"), "granularity", model, "is_pooled", *SLICE_KEYS, "column_name"]
 
 
-def _profile(source: _Baseline, kinds: Mapping[str, str], log_type: str) -> DataFrame:
-    # Accuracy is the mean of a 0/1 column, so it is summarized like one, under the table row's name.
-    rows = source.split().withColumn(TABLE_ROW, is_correct("_prediction", "_label").cast("int"))
-    summaries = source.widen(summarize(rows, _FINE_KEYS, [*kinds, TABLE_ROW]))
-    profile = with_metrics(merge_summaries(summaries, _GROUP_KEYS))
+def _profile(source: _Source, summaries: DataFrame, kinds: Mapping[str, str], log_type: str) -> DataFrame:
+    profile = with_metrics(merge_summaries(source.widen(summaries), _GROUP_KEYS))
     keys, extras = [*_GROUP_KEYS, "column_name"], []
     continuous = [name for name, kind in kinds.items() if kind == CONTINUOUS]
     if source.spec.quantiles and continuous:
-        sketches = source.widen(quantile_sketches(rows, _FINE_KEYS, continuous))
+        sketches = source.widen(quantile_sketches(source.split(), FINE_KEYS, continuous))
         profile = join_on(profile, estimate_quantiles(sketches, _GROUP_KEYS, source.spec.quantiles), keys, "left")
         extras.append("quantiles")
     if source.spec.class_scores:
-        profile = join_on(profile, _class_scores(source, rows), keys, "left")
+        profile = join_on(profile, _class_scores(source), keys, "left")
         extras.extend(CLASS_SCORES)
     is_table = column("column_name") == TABLE_ROW
     return profile.select(
@@ -171,9 +211,9 @@ def _profile(source: _Baseline, kinds: Mapping[str, str], log_type: str) -> Data
     )
 
 
-def _class_scores(source: _Baseline, rows: DataFrame) -> DataFrame:
-    labeled = rows.where(column(TABLE_ROW).isNotNull())
-    cells = labeled.groupBy(*_FINE_KEYS, "_prediction", "_label").agg(F.count("*").alias("n"))
+def _class_scores(source: _Source) -> DataFrame:
+    labeled = source.split().where(is_correct("_prediction", "_label").isNotNull())
+    cells = labeled.groupBy(*FINE_KEYS, "_prediction", "_label").agg(F.count("*").alias("n"))
     scores = averaged_scores(class_scores(source.widen(cells), _GROUP_KEYS, "_prediction", "_label"), _GROUP_KEYS)
     means = (record(macro=f"macro_{name}", weighted=f"weighted_{name}").alias(name) for name in CLASS_SCORES)
     return scores.select(*_GROUP_KEYS, F.lit(TABLE_ROW).alias("column_name"), *means)

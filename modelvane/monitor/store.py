@@ -11,7 +11,7 @@ from modelvane.monitor.metrics import BASELINE, baseline_profile_metrics, drift_
 from modelvane.monitor.spec import MonitorSpec
 from modelvane.session import materialize, run_together
 from modelvane.sources.catalog import Namespace, Table
-from modelvane.sources.partitioned import PartitionedTable
+from modelvane.sources.partitioned import RevisableTable
 
 
 @dataclass(frozen=True)
@@ -32,13 +32,22 @@ class Monitor:
         return self.namespace.table(self.spec.table)
 
     @property
-    def profile(self) -> PartitionedTable:
+    def profile(self) -> RevisableTable:
         return self._metric_table("profile_metrics", "log_type")
 
     @property
-    def drift(self) -> PartitionedTable:
+    def drift(self) -> RevisableTable:
         return self._metric_table("drift_metrics", "drift_type")
 
+    @property
+    def summaries(self) -> Table:
+        """Kept only by an incremental refresh, as are the `buckets`."""
+        return self._own_table("summaries")
+
+    @property
+    def buckets(self) -> Table:
+        return self._own_table("buckets")
+
     def refresh(self) -> None:
         run_together(self.namespace.spark, self.refresh_profile, self.refresh_drift)
 
@@ -47,41 +56,38 @@ class Monitor:
         self.spec.validate(rows)
         replace(self, log=self.source.replace(rows)).refresh()
 
-    def refresh_profile(self) -> DataFrame:
-        log, baseline = self._inputs()
-        rows = profile_metrics(log, self.spec)
+    def refresh_profile(self, summaries: DataFrame | None = None) -> DataFrame:
+        """Replace the profile table and return its rows."""
+        log, baseline = self.inputs()
+        rows = profile_metrics(log, self.spec, summaries)
         if baseline is not None:
             rows = rows.unionByName(baseline_profile_metrics(log, self.spec, baseline))
-        return self.profile.replace(_ready_for(self.profile, rows))
+        return _replace_all_rows(self.profile, rows)
 
-    def refresh_drift(self) -> DataFrame:
-        log, baseline = self._inputs()
-        return self.drift.replace(_ready_for(self.drift, drift_metrics(log, self.spec, baseline)))
+    def refresh_drift(self, buckets: DataFrame | None = None) -> DataFrame:
+        """Replace the drift table and return its rows."""
+        log, baseline = self.inputs()
+        return _replace_all_rows(self.drift, drift_metrics(log, self.spec, baseline, buckets=buckets))
 
     def refresh_baseline_profile(self) -> DataFrame:
         """Replace only the profile rows of the baseline, as is needed after a change to it."""
-        log, baseline = self._inputs(needs_baseline=True)
-        rows = baseline_profile_metrics(log, self.spec, baseline)
-        return self.profile.replace_partitions(_ready_for(self.profile, rows), [BASELINE])
+        log, baseline = self.inputs(needs_baseline=True)
+        return _replace_baseline_rows(self.profile, baseline_profile_metrics(log, self.spec, baseline))
 
     def refresh_baseline_drift(self) -> DataFrame:
         """Replace only the comparisons with the baseline, as is needed after a change to it."""
-        log, baseline = self._inputs(needs_baseline=True)
-        rows = drift_metrics(log, self.spec, baseline, consecutive=False)
-        return self.drift.replace_partitions(_ready_for(self.drift, rows), [BASELINE])
+        log, baseline = self.inputs(needs_baseline=True)
+        return _replace_baseline_rows(self.drift, drift_metrics(log, self.spec, baseline, consecutive=False))
 
     def delete(self, drop_source: bool = False) -> None:
         """Remove the metric tables and, only if asked, the log. Missing tables are no error."""
-        self.profile.drop()
-        self.drift.drop()
+        for table in (self.profile, self.drift, self.summaries, self.buckets):
+            table.drop()
         if drop_source:
             self.source.drop()
 
-    def _metric_table(self, suffix: str, partition_col: str) -> PartitionedTable:
-        name = f"{self.spec.name or self.spec.table}_{suffix}"
-        return PartitionedTable(self.namespace, name, partition_col, column(partition_col), gather=False)
-
-    def _inputs(self, needs_baseline: bool = False) -> tuple[DataFrame, DataFrame | None]:
+    def inputs(self, needs_baseline: bool = False) -> tuple[DataFrame, DataFrame | None]:
+        """The log, and the baseline if there is one."""
         log = self.source.read() if self.log is None else self.log
         baseline = self.baseline
         if baseline is None and self.spec.baseline_table:
@@ -90,7 +96,20 @@ class Monitor:
             raise ValueError(f"the monitor of {self.spec.table} has no baseline")
         return log, baseline
 
+    def _own_table(self, suffix: str) -> Table:
+        return self.namespace.table(f"{self.spec.name or self.spec.table}_{suffix}")
+
+    def _metric_table(self, suffix: str, partition_col: str) -> RevisableTable:
+        name = self._own_table(suffix).name
+        return RevisableTable(self.namespace, name, partition_col, column(partition_col), gather=False)
+
+
+def _replace_all_rows(table: Table, rows: DataFrame) -> DataFrame:
+    """New metrics are computed before the old ones are touched, so a refresh that fails leaves those readable."""
+    return table.replace(materialize(rows) if table.exists() else rows)
+
 
-def _ready_for(table: Table, rows: DataFrame) -> DataFrame:
-    """Compute new metrics before the old ones are touched, so a refresh that fails leaves those readable."""
-    return materialize(rows) if table.exists() else rows
+def _replace_baseline_rows(table: RevisableTable, rows: DataFrame) -> DataFrame:
+    table.create(rows)
+    table.rewrite(rows, [BASELINE])
+    return table.read_partitions([BASELINE])

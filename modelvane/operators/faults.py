@@ -47,10 +47,10 @@ class Timeline:
         )
 
 
-def shifted(value: ColumnOrName, where: Column, delta: float | Column, cap: float = math.inf) -> Column:
+def shifted(name: str, where: Column, delta: float | Column, cap: float = math.inf) -> Column:
     """Covariate drift: add `delta`, up to `cap`. A missing value stays as it is."""
-    value = column(value)
-    return F.when(where & is_finite(value), F.least(value + delta, F.lit(float(cap)))).otherwise(value)
+    value = column(name)
+    return F.when(where & is_finite(name), F.least(value + delta, F.lit(float(cap)))).otherwise(value)
 
 
 def overwritten(value: ColumnOrName, where: Column, replacement: float | None) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelvane.functions.values import column, named, null, pick
+from modelvane.functions.values import column, named, null, pick, quoted
 from modelvane.functions.windows import utc_day
 
 POOLED = ":all"
@@ -79,7 +79,7 @@ def by_day(rows: DataFrame, time_col: str) -> DataFrame:
 
 def sums(*names: str) -> list[Column]:
     """Sum each column under its own name."""
-    return [F.sum(column(name)).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in map(quoted, names)]
 
 
 def with_pooled(summary: DataFrame, model_col: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelvane.functions.values import ColumnOrName, category, column, finite, is_finite, named
+from modelvane.functions.values import category, column, finite, finite_test, named, number_literal, quoted
 from modelvane.operators.groups import value_counts
 from modelvane.operators.joins import join_on
 
@@ -24,13 +24,13 @@ class Grid:
     high: float
     bins: int = BINS
 
-    def bin(self, value: ColumnOrName) -> Column:
-        """The value's bin, counted from 0; null if the value is missing."""
-        index = F.lit(0)
+    def bin(self, name: str) -> Column:
+        """The bin of a column's value, counted from 0; null if the value is missing."""
+        index = "0"
         if self.high > self.low:
-            position = F.floor((column(value).cast("double") - self.low) / (self.high - self.low) * self.bins)
-            index = F.greatest(index, F.least(position, F.lit(self.bins - 1))).cast("int")
-        return F.when(is_finite(value), index)
+            share = f"(double({quoted(name)}) - {number_literal(self.low)}) / {number_literal(self.high - self.low)}"
+            index = f"int(greatest(0, least(floor({share} * {self.bins}), {self.bins - 1})))"
+        return F.expr(f"if({finite_test(name)}, {index}, NULL)")
 
     def edge(self, index: Column) -> Column:
         """Where bin `index` begins."""

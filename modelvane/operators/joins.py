@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
-from modelvane.functions.values import all_of, column, total
-from modelvane.session import materialize
+from modelvane.functions.values import column, quoted, total
+from modelvane.session import materialize, run_together
 
-# The largest table that `lookup_join` broadcasts, in bytes, unless this session setting says otherwise.
+# The largest table that is broadcast, in bytes, unless this session setting says otherwise.
 BROADCAST_SETTING = "spark.modelvane.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
 
@@ -24,27 +26,47 @@ MAX_SALTS = 4_096
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, left_semi or left_anti join on equally named keys, which come from `left`."""
     theirs = {key: f"_right{position}" for position, key in enumerate(keys)}
-    condition = all_of(column(key).eqNullSafe(column(other)) for key, other in theirs.items())
+    condition = F.expr(" AND ".join(f"{quoted(key)} <=> {other}" for key, other in theirs.items()) or "true")
     return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many, possibly skewed `rows` with a `table` that has one row per key.
+@dataclass(frozen=True)
+class Lookup:
+    """A `table` with one row per key, for joins with many, possibly skewed rows.
 
-    The table is measured and broadcast if it is small. Otherwise both sides are shuffled, with the
-    hot keys of `rows` salted.
+    The table is measured once and broadcast if it is small. Otherwise both sides are shuffled, with
+    the hot keys of the rows salted. It is read several times, so it should be materialized.
     """
-    table = materialize(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    if size_in_bytes(table) <= limit:
-        return join_on(rows, F.broadcast(table), keys, how)
-    return _salted_join(rows, table, keys, how, hot_keys(rows, keys), set())
+
+    table: DataFrame
+    keys: Sequence[str]
+
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether a join leaves the rows where they are."""
+        return fits_broadcast(self.table)
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        if self.is_small:
+            return join_on(rows, F.broadcast(self.table), self.keys, how)
+        return _salted_join(rows, self.table, self.keys, how, hot_keys(rows, self.keys), set())
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A `Lookup` join with a table that has yet to be computed."""
+    return Lookup(materialize(table), keys).join(rows, how)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which either side may have hot keys."""
-    hot_left = hot_keys(left, keys)
-    return _salted_join(left, right, keys, "inner", hot_left, hot_keys(right, keys) - hot_left)
+    """An inner join in which either side may have hot keys. `right` is broadcast if it is small."""
+    if fits_broadcast(right):
+        return join_on(left, F.broadcast(right), keys)
+    hot_left, hot_right = run_together(left.sparkSession, lambda: hot_keys(left, keys), lambda: hot_keys(right, keys))
+    return _salted_join(left, right, keys, "inner", hot_left, hot_right - hot_left)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    return size_in_bytes(rows) <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
 def size_in_bytes(rows: DataFrame) -> int:

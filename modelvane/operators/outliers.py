@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelvane.functions.values import column, finite, named
-from modelvane.operators.groups import MAX_TASK_ROWS, apply_per_group, largest_group, value_counts
-from modelvane.operators.joins import lookup_join
+from modelvane.operators.groups import MAX_TASK_ROWS, apply_per_group, value_counts
+from modelvane.operators.joins import Lookup
 from modelvane.session import materialize
 
 # Added to the allowed distance, so that rounding never clips a constant group.
@@ -31,15 +31,19 @@ def sigma_clip(
     """Per group and column: `n` finite values, `n_kept`, the `passes` that dropped any, and what was kept.
 
     Measurements of limited precision have few distinct values, and one task then clips a group's
-    counts. If any group has more than `max_task_rows` of them, each pass is an aggregation instead.
+    counts. If a column has more than `max_task_rows` of them in any group, each of its passes is an
+    aggregation instead.
     """
     values = {name: finite(name) for name in columns}
     groups = [*keys, "column_name"]
     counts = materialize(value_counts(rows, keys, values).where("value IS NOT NULL"))
-    if largest_group(counts, groups) <= max_task_rows:
-        return _clip_in_tasks(counts, groups, sigmas)
-    cells = rows.select(*keys, *named(values)).unpivot(list(keys), None, "column_name", "value")
-    return _clip_by_aggregation(cells.where("value IS NOT NULL"), groups, sigmas)
+    large_groups = counts.groupBy(*groups).count().where(column("count") > max_task_rows)
+    precise = large_groups.agg(F.collect_set("column_name")).first()[0]
+    ranges = _clip_in_tasks(counts.where(~column("column_name").isin(precise)), groups, sigmas)
+    if not precise:
+        return ranges
+    cells = rows.select(*keys, *named(values)).unpivot(list(keys), list(map(column, precise)), "column_name", "value")
+    return ranges.union(_clip_by_aggregation(cells.where("value IS NOT NULL"), groups, sigmas))
 
 
 def _clip_in_tasks(counts: DataFrame, groups: Sequence[str], sigmas: float) -> DataFrame:
@@ -65,12 +69,13 @@ def _clip_by_aggregation(cells: DataFrame, groups: Sequence[str], sigmas: float)
     is_outlier = F.abs(value - column("mean")) > sigmas * column("stddev") + _SLACK
     stays = value.between(column("low"), column("high")) & ~(is_outlier & (column("low") < column("high")))
     size = F.count("*")
-    open_groups = cells.groupBy(*groups).agg(*named({"n": size, "n_kept": size, "passes": F.lit(0), **kept}))
+    start = {"n": size, "n_kept": size, "passes": F.lit(0)}
+    open_groups = materialize(cells.groupBy(*groups).agg(*named(start | kept)))
     settled = []
     while True:
         dropped_any = size < F.max("n_kept")
         progress = {"n": F.max("n"), "n_kept": size, "passes": F.max("passes") + dropped_any.cast("int")}
-        clipped = lookup_join(cells, open_groups, groups, "inner").where(stays).groupBy(*groups)
+        clipped = Lookup(open_groups, groups).join(cells, "inner").where(stays).groupBy(*groups)
         state = materialize(clipped.agg(F.struct(*named(progress | kept)).alias("next"), dropped_any.alias("is_open")))
         settled.append(state.where("NOT is_open").select(*groups, "next.*"))
         open_groups = state.where("is_open").select(*groups, "next.*")

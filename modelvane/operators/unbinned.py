@@ -1,9 +1,10 @@
 """Exact Kolmogorov-Smirnov and Wasserstein distances between distributions of any size.
 
-The value axis is cut into blocks of bounded size, the same for all the distributions of a key. A
-task gets one block and, for each distribution, the count of its values below the block. From that it
-knows all the cumulative curves on its stretch of the axis. Each value is shuffled the same few times,
-however many distributions it is compared with, so a baseline is never copied per day.
+Measurements of limited precision have few distinct values, and one task then compares all the
+distributions of a key. Otherwise the value axis is cut into blocks of bounded size. A task gets one
+block and, for each distribution, the count of its values below the block; from that it knows all the
+cumulative curves on its stretch of the axis. Either way a value is shuffled the same few times, however
+many distributions it is compared with, so a baseline is never copied per day.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelvane.operators.groups import MAX_TASK_ROWS, apply_per_group, sums
+from modelvane.operators.groups import MAX_TASK_ROWS, apply_per_group, largest_group, sums
 from modelvane.operators.joins import join_on
 from modelvane.operators.ordered import BLOCK, sorted_blocks
 from modelvane.session import materialize
 
-_PER_BLOCK = "current bigint, compared bigint, n_current bigint, n_compared bigint, gap double, area double"
+_DISTANCES = (
+    "current bigint, compared bigint, n_current bigint, n_compared bigint, ks_statistic double, wasserstein double"
+)
 
 
 def cdf_distances(
@@ -32,36 +35,49 @@ def cdf_distances(
     `counts` holds, per key, counts (`n`) of finite values (`value`) for distributions that are numbered
     by `member`. It is read several times. A pair of members is left out unless both have values.
     """
-    cores = counts.sparkSession.sparkContext.defaultParallelism
-    blocks = sorted_blocks(counts, [*keys, "value"], max(cores, math.ceil(counts.count() / max_task_rows)))
 
-    def compare(block: pd.DataFrame) -> list[tuple]:
+    def compare_all(counted: pd.DataFrame) -> list[tuple]:
+        members = pd.DataFrame({"below": 0, "total": counted.groupby("member")["n"].sum()})
+        return _compare_stretch(counted, members, [], pairs)
+
+    def compare_block(block: pd.DataFrame) -> list[tuple]:
         is_entry = block["total"].notna()
-        entries, counted = block[is_entry].set_index("member"), block[~is_entry].sort_values("value")
-        inside = dict(list(counted.groupby("member")))
-        places, curves = {}, {}
-        for member, entry in entries[["below", "total"]].iterrows():
-            own = inside.get(member, counted[:0])
-            places[member] = own["value"].to_numpy()
-            curves[member] = np.cumsum(np.append(entry.below, own["n"])) / entry.total
-        ends, results = entries[["start", "end"]].iloc[0], []
-        for pair in filter(lambda pair: set(pair) <= curves.keys(), pairs):
-            steps = np.unique(np.concatenate([ends, *(places[member] for member in pair)]))
-            first, second = (curves[member][np.searchsorted(places[member], steps, "right")] for member in pair)
-            # The block's end belongs to the next block, whose values there are not known here.
-            gaps = np.abs(first - second)[:-1]
-            totals = (int(entries.at[member, "total"]) for member in pair)
-            results.append((*pair, *totals, gaps.max(initial=0), gaps @ np.diff(steps)))
-        return results
-
-    with_entries = blocks.unionByName(_entries(blocks, keys), allowMissingColumns=True)
+        members = block[is_entry].set_index("member")
+        return _compare_stretch(block[~is_entry], members, members[["start", "end"]].iloc[0], pairs)
+
+    if largest_group(counts, keys) <= max_task_rows:
+        return apply_per_group(counts, keys, compare_all, _DISTANCES)
+    tasks = max(counts.sparkSession.sparkContext.defaultParallelism, math.ceil(counts.count() / max_task_rows))
+    blocks = sorted_blocks(counts, [*keys, "value"], tasks)
+    with_entries = blocks.unionByName(_entries(blocks, keys), allowMissingColumns=True).repartitionById(tasks, BLOCK)
     return (
-        apply_per_group(with_entries, [*keys, BLOCK], compare, _PER_BLOCK)
+        apply_per_group(with_entries, [*keys, BLOCK], compare_block, _DISTANCES)
         .groupBy(*keys, "current", "compared", "n_current", "n_compared")
-        .agg(F.max("gap").alias("ks_statistic"), F.sum("area").alias("wasserstein"))
+        .agg(F.max("ks_statistic").alias("ks_statistic"), *sums("wasserstein"))
     )
 
 
+def _compare_stretch(
+    counted: pd.DataFrame, members: pd.DataFrame, ends: Sequence[float], pairs: Sequence[tuple[int, int]]
+) -> list[tuple]:
+    """Each pair's greatest gap and area on one stretch of the axis. `members` holds their `below` and `total`."""
+    inside = dict(list(counted[["member", "value", "n"]].sort_values("value").groupby("member")))
+    places, curves = {}, {}
+    for member, below, total in members[["below", "total"]].itertuples():
+        own = inside.get(member, counted[:0])
+        places[member] = own["value"].to_numpy()
+        curves[member] = np.cumsum(np.append(below, own["n"])) / total
+    results = []
+    for pair in (pair for pair in pairs if set(pair) <= curves.keys()):
+        steps = np.unique(np.concatenate([ends, *(places[member] for member in pair)]))
+        first, second = (curves[member][np.searchsorted(places[member], steps, "right")] for member in pair)
+        # The end belongs to the next stretch, whose values there are not known here.
+        gaps = np.abs(first - second)[:-1]
+        totals = (int(members.at[member, "total"]) for member in pair)
+        results.append((*pair, *totals, gaps.max(initial=0), gaps @ np.diff(steps)))
+    return results
+
+
 def _entries(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per block and member: where the block starts and ends, and the member's values `below` it and in `total`."""
     span = F.min("value").alias("first"), F.max("value").alias("last")

@@ -31,7 +31,7 @@ class ColumnRule:
         value = column(field.name)
         fault = F.when(value.isNull(), F.lit("missing" if self.is_required else None).cast("string"))
         if is_floating(field):
-            fault = fault.when(~is_finite(value), "not_finite")
+            fault = fault.when(~is_finite(field.name), "not_finite")
         if is_numeric(field) and _is_set(self.min_value):
             fault = fault.when(value < self.min_value, "low")
         if is_numeric(field) and _is_set(self.max_value):

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelvane.functions.statistics import sigmoid
+from modelvane.functions.values import rounded
 from modelvane.functions.windows import instant
 from modelvane.monitor import Monitor, MonitorSpec
 from modelvane.operators.groups import by_day
@@ -86,4 +87,4 @@ def catch_log_odds(hang_time: str, start_distance: str) -> Column:
 
 def reported_score(log_odds: Column) -> Column:
     """A probability as the scoring service logs it. Classes are cut from this value, not the exact one."""
-    return F.round(sigmoid(log_odds), 4)
+    return rounded(sigmoid(log_odds), 4)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from modelvane.functions.draws import Draws
 from modelvane.functions.statistics import threshold_class
-from modelvane.functions.values import clamp, format_id, holds, linear
+from modelvane.functions.values import clamp, format_id, holds, linear, rounded
 from modelvane.operators import faults
 from modelvane.operators.faults import Timeline
 from modelvane.plans.catch_model import LABEL, MODEL, PLAY, PREDICTION, SCORE, TIME, catch_log_odds, reported_score
+from modelvane.session import compiled_apart
 from modelvane.sources.tables import PUBLISHED_FIELDS
 
 TIMELINE = Timeline("2025-05-07", days=35, change_day=22, bad_day=28)
@@ -72,18 +73,19 @@ def synthetic_log(spark: SparkSession, rows: int, timeline: Timeline = TIMELINE,
     """A labelled log of `rows` plays. It is a projection of their numbers, so any size needs no shuffle."""
     tasks = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
     draws, is_late = Draws("id", seed), F.col("is_late")
-    plays = with_flight(timeline.spread(spark.range(rows, numPartitions=tasks), draws, TIME, MODEL), draws)
+    plays = timeline.spread(spark.range(rows, numPartitions=tasks), draws, TIME, MODEL)
+    plays = compiled_apart(with_flight(plays, draws))
     truth = catch_log_odds("hang", "start_distance")
     carry = linear({"speed": 3.2, "angle": 1.5}, intercept=-3.2 * 40) + draws.normal("carry", sd=25)
     logged = {
         PLAY: play_key("id"),
-        "launch_speed": F.round(faults.shifted("speed", is_late, SPEED_SHIFT, SPEED_CAP), 1),
-        "launch_angle": F.round("angle", 1),
-        "hang_time": F.round("hang", 2),
-        "spray_angle": F.round(clamp(draws.normal("spray", sd=20), -50, 50), 1),
-        "hit_distance": F.round(clamp(carry, 50, 450)),
+        "launch_speed": rounded(faults.shifted("speed", is_late, SPEED_SHIFT, SPEED_CAP), 1),
+        "launch_angle": rounded("angle", 1),
+        "hang_time": rounded("hang", 2),
+        "spray_angle": rounded(clamp(draws.normal("spray", sd=20), -50, 50), 1),
+        "hit_distance": rounded(clamp(carry, 50, 450)),
         "fielder_position": F.col("position"),
-        "fielder_start_distance": F.round("start_distance", 1),
+        "fielder_start_distance": rounded("start_distance", 1),
         "stadium": draws.category("stadium", STADIUMS),
         SCORE: reported_score(faults.biased(truth, is_late, SCORE_BIAS) + draws.normal("score", sd=SCORE_NOISE)),
         LABEL: faults.flipped(threshold_class(truth, 0.0), draws.chance("label", LABEL_NOISE)),

@@ -13,7 +13,7 @@ from modelvane.session import materialize, run_together
 from modelvane.sources import json_lines
 from modelvane.sources.catalog import Namespace
 from modelvane.sources.merges import LabelMerge, RowMerge
-from modelvane.sources.partitioned import PartitionedTable
+from modelvane.sources.partitioned import AppendOnlyTable, RevisableTable
 from modelvane.sources.tables import PREDICTION_FIELDS, SCHEMAS, read_table
 
 
@@ -25,7 +25,7 @@ def ingest_landing_lines(
     Lines that are already saved are skipped. Returns every saved line with its status and values.
     """
     namespace, lines = Namespace.open(spark, catalog, schema), _parsed_lines(spark, data_dir)
-    landed = PartitionedTable.by_day_of(namespace.table("landed_plays"), LOADED)
+    landed = AppendOnlyTable.by_day_of(namespace.table("landed_plays"), LOADED)
     _, rejected = run_together(
         spark, lambda: landed.append_new(_usable(lines), ["line_id"]), lambda: _set_aside(lines, namespace)
     )
@@ -41,7 +41,7 @@ def upsert_landed_plays(
     The latest usable line of a play and model version replaces all their rows, or is inserted.
     """
     namespace, lines = Namespace.open(spark, catalog, schema), _parsed_lines(spark, data_dir)
-    merge = RowMerge(PartitionedTable.by_day_of(namespace.table("merged_log"), TIME), [PLAY, MODEL], LOADED)
+    merge = RowMerge(RevisableTable.by_day_of(namespace.table("merged_log"), TIME), [PLAY, MODEL], LOADED)
     run_together(spark, lambda: merge.start(read_table(spark, data_dir, LOG)), lambda: _set_aside(lines, namespace))
     merge.apply(_usable(lines).withColumnRenamed("line_id", "correction_id"))
     action = F.col("merge_action").alias("action")
@@ -97,7 +97,7 @@ def merge_late_labels(
     Updates for plays that the log lacks are listed in `unmatched_label_updates`.
     """
     namespace = Namespace.open(spark, catalog, schema)
-    merge = LabelMerge(PartitionedTable.by_day_of(namespace.table("relabeled_log"), TIME), PLAY, LABEL)
+    merge = LabelMerge(RevisableTable.by_day_of(namespace.table("relabeled_log"), TIME), PLAY, LABEL)
     merge.start(read_table(spark, data_dir, LOG))
     namespace.table("unmatched_label_updates").replace(merge.apply(read_table(spark, data_dir, "label_updates")))
     return merge.log.read().select(PLAY, MODEL, LOADED, F.col("logged_label").alias("old_label"), LABEL, "update_id")
@@ -116,7 +116,7 @@ def _usable(lines: DataFrame) -> DataFrame:
 
 
 def _set_aside(lines: DataFrame, namespace: Namespace) -> DataFrame:
-    quarantine = PartitionedTable.by_day_of(namespace.table("rejected_lines"), "received_at")
+    quarantine = AppendOnlyTable.by_day_of(namespace.table("rejected_lines"), "received_at")
     bad = lines.where(F.col("status") != json_lines.OK)
     quarantine.append_new(bad.select(*SCHEMAS["landing_lines"], "status"), ["line_id"])
     return quarantine.read()

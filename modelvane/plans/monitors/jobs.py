@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from modelvane.functions.values import column, named
 from modelvane.monitor import Monitor, MonitorSpec, alerts, history
 from modelvane.monitor.fleet import Fleet
-from modelvane.monitor.incremental import IncrementalProfile
+from modelvane.monitor.incremental import IncrementalMonitor, daily_profile
 from modelvane.monitor.metrics import CONSECUTIVE, TABLE_ROW
 from modelvane.operators.groups import SLICE_KEYS
 from modelvane.operators.profile import METRICS
+from modelvane.operators.validation import pinned_grids
 from modelvane.plans.catch_model import (
     ACCURACY_THRESHOLD,
     BASELINE_LOG,
@@ -124,12 +125,37 @@ def incremental_refresh(
     run on a named schema needs no cutoffs: it resumes where the last one ended.
     """
     table = Namespace.open(spark, catalog, schema).table(f"{LOG}_daily_profile")
-    profile, log = IncrementalProfile(table, TIME, MODEL, LOADED, CONTINUOUS), read_table(spark, data_dir, LOG)
+    profile, log = daily_profile(table, TIME, MODEL, LOADED, CONTINUOUS), read_table(spark, data_dir, LOG)
     for until in (*cutoffs, None):
         profile.refresh(log, until)
     return table.read().select("day", MODEL, "column_name", *METRICS, "last_load")
 
 
+def incremental_drift_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    catalog: str | None = None,
+    schema: str | None = None,
+    cutoffs: Sequence[str] = (),
+) -> DataFrame:
+    """Keep a monitor's profile and drift tables current from the rows loaded since its last run.
+
+    The bins are pinned by the column rules, and a continuous column without a range there is left
+    out. `cutoffs` split a long backfill into loads that are saved one by one. Returns the drift.
+    """
+    grids = pinned_grids(read_table(spark, data_dir, "column_rules"), CONTINUOUS)
+    bounds = {name: (grid.low, grid.high) for name, grid in grids.items()}
+    unpinned = [name for name in CONTINUOUS if name not in bounds]
+    spec = replace(DAILY_MONITOR, name=f"{LOG}_pinned", bounds=bounds, exclude=unpinned)
+    incremental = IncrementalMonitor(open_monitor(spark, data_dir, spec, catalog, schema), LOADED)
+    for until in cutoffs:
+        incremental.take_in(until)
+    incremental.refresh()
+    drift = history.flat_windows(incremental.monitor.drift.read())
+    return drift.select("window_start", *_group(spec), "n_current", "n_compared", "js_distance")
+
+
 def model_quality_history(
     spark: SparkSession, data_dir: str, *, catalog: str | None = None, schema: str | None = None
 ) -> DataFrame:

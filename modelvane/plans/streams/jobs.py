@@ -39,7 +39,7 @@ from modelvane.plans.catch_model import (
 )
 from modelvane.session import materialize
 from modelvane.sources.catalog import Namespace
-from modelvane.sources.partitioned import PartitionedTable
+from modelvane.sources.partitioned import AppendOnlyTable, RevisableTable
 from modelvane.sources.tables import read_stream, read_table
 from modelvane.streaming.bursts import maintaining_bursts
 from modelvane.streaming.drift import maintaining_drift
@@ -59,7 +59,7 @@ def stream_ingest_once(
 ) -> DataFrame:
     """Append each prediction to `streamed_log` once, although it is delivered several times."""
     records = read_stream(spark, data_dir, LOG, files_per_batch).drop(LOADED)
-    table = PartitionedTable.by_day_of(Namespace.open(spark, catalog, schema).table("streamed_log"), TIME)
+    table = AppendOnlyTable.by_day_of(Namespace.open(spark, catalog, schema).table("streamed_log"), TIME)
     drain(appending_once(records, table))
     return table.read().select(*records.columns)
 
@@ -74,7 +74,7 @@ def stream_daily_profile(
 ) -> DataFrame:
     """Keep daily column profiles per model version current in `live_profile`, so a bad batch shows at once."""
     metrics = profile(by_day(read_stream(spark, data_dir, LOG, files_per_batch), TIME), ["day", MODEL], MONITORED)
-    table = PartitionedTable.by_month_of(Namespace.open(spark, catalog, schema).table("live_profile"), F.col("day"))
+    table = RevisableTable.by_month_of(Namespace.open(spark, catalog, schema).table("live_profile"), F.col("day"))
     drain(upserting(metrics, table, ["day", MODEL, "column_name"]))
     return table.read().select(*metrics.columns)
 
@@ -98,7 +98,7 @@ def stream_accuracy_alerts(
         .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window, correct)")
     )
     table = Namespace.open(spark, catalog, schema).table("live_accuracy_alerts")
-    drain(upserting(verdicts, PartitionedTable.by_month_of(table, utc_day("window_start")), ["window_start", MODEL]))
+    drain(upserting(verdicts, RevisableTable.by_month_of(table, utc_day("window_start")), ["window_start", MODEL]))
     return table.read().select(*verdicts.columns)
 
 

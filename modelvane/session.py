@@ -16,6 +16,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 MAX_CONCURRENT_STEPS = 8
 
+# More partitions than any table has.
+_ANY_PARTITIONS = 2**30
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM interprets longer methods, which is several times slower than Spark's fallback.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -53,6 +58,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """Keep the code generated for `rows` apart from that of later steps. Nothing is shuffled or merged.
+
+    Spark fuses a chain of projections into one method, and the JVM only interprets a very long one.
+    """
+    return rows.coalesce(_ANY_PARTITIONS)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:

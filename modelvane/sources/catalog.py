@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from modelvane.functions.values import quoted, text_literal
 from modelvane.session import shared_folder
 
-_MARKS_PROPERTY = "modelvane.marks"
-
 
 @dataclass(frozen=True)
 class Namespace:
@@ -99,17 +96,14 @@ class Table:
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self}")
 
-    def marks(self) -> dict:
-        """Progress notes kept in the table's properties, such as how far a log has been read."""
-        if not self.exists():
-            return {}
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self}").collect())
-        return json.loads(properties.get(_MARKS_PROPERTY, "{}"))
-
-    def set_marks(self, marks: Mapping) -> None:
-        text = text_literal(json.dumps(marks))
-        self.spark.sql(f"ALTER TABLE {self} SET TBLPROPERTIES ('{_MARKS_PROPERTY}' = {text})")
-
     def _create(self, schema: StructType, layout: str = "") -> None:
         columns = schema.toNullable().toDDL()
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self} ({columns}) USING parquet {layout}")
+        try:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self} ({columns}) USING parquet {layout}")
+        except PySparkException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            raise FileExistsError(
+                f"{self} has files, but the catalog does not list it. To come back to a named schema in "
+                "a later session, use a catalog that outlives the session, such as a Hive metastore."
+            ) from error

@@ -1,7 +1,7 @@
 """Strict reading of JSON lines.
 
-`from_json` turns numbers into text, accepts quoted numbers and cannot say why a line failed. Lines
-are therefore parsed once into Spark's VARIANT type, which keeps the kind of every value.
+`from_json` reads values fast, but turns numbers into text and cannot say why a line failed. Lines are
+therefore judged on Spark's VARIANT type, which keeps the kind of every value.
 """
 
 from __future__ import annotations
@@ -10,15 +10,25 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
-from modelvane.functions.values import all_of, column, named
-from modelvane.session import materialize
+from modelvane.functions.values import column, named, quoted
+from modelvane.session import compiled_apart, materialize
 
 OK, MALFORMED, MISSING_KEY, BAD_TYPE = "ok", "malformed", "missing_key", "bad_type"
 
 # The JSON kind of a value, by the first letters of its VARIANT type. All others are numbers.
 _KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 
+# For each type of column, the first letters of the VARIANT types that it takes.
+_VARIANT_TYPES = {
+    "string": "'STRING'",
+    "timestamp": "'STRING'",
+    "int": "'BIGINT'",
+    "bigint": "'BIGINT'",
+    "double": "'BIGINT', 'DECIMAL', 'DOUBLE'",
+}
+
 # An ISO 8601 date and time, with optional seconds and a mandatory zone.
 _ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
@@ -44,20 +54,30 @@ def read_records(lines: DataFrame, body_col: str, fields: Mapping[str, str], req
     The status is the first that applies: 'malformed', 'missing_key' (a required field is absent, null
     or empty), 'bad_type' (a field holds another kind of value), else 'ok'.
     """
-    kind_col = {name: f"_kind{position}" for position, name in enumerate(fields)}
-    typed = (
-        parse_objects(lines, body_col)
-        .withColumns({name: _part(f'$["{name}"]') for name in fields})
-        .withColumns({kind_col[name]: F.coalesce(F.schema_of_variant(column(name)), F.lit("VOID")) for name in fields})
-        .withColumns({name: _typed(column(name), column(kind_col[name]), fields[name]) for name in fields})
+    if unknown := sorted(set(fields.values()) - _VARIANT_TYPES.keys()):
+        raise ValueError(f"JSON fields cannot be read as {unknown}")
+    as_variants = StructType([StructField(name, VariantType()) for name in fields])
+    as_values = ", ".join(f"{quoted(name)} {kind.replace('timestamp', 'string')}" for name, kind in fields.items())
+    parsed = parse_objects(lines, body_col).withColumns(
+        {"object": F.col("object").try_cast(as_variants), "_values": F.from_json(column(body_col), as_values)}
     )
-    is_absent = {name: column(kind_col[name]) == "VOID" for name in fields}
-    has_keys = all_of(~is_absent[name] & ~column(name).cast("string").eqNullSafe("") for name in required)
-    is_well_typed = all_of(is_absent[name] | column(name).isNotNull() for name in fields)
-    status = F.when(F.isnull("object"), MALFORMED).when(~has_keys, MISSING_KEY).when(~is_well_typed, BAD_TYPE)
+    times = {name: _iso_instant(column(name)) for name, kind in fields.items() if kind == "timestamp"}
+    typed = compiled_apart(parsed).select(*lines.columns, "object", "_values.*").withColumns(times)
+
+    def is_absent(name: str) -> str:
+        return f"(object.{quoted(name)} IS NULL OR is_variant_null(object.{quoted(name)}))"
+
+    def is_read(name: str) -> str:
+        variant_type = f"left(schema_of_variant(object.{quoted(name)}), 7)"
+        return f"({quoted(name)} IS NOT NULL AND {variant_type} IN ({_VARIANT_TYPES[fields[name]]}))"
+
+    lacks_key = " OR ".join(f"{is_absent(name)} OR string(object.{quoted(name)}) = ''" for name in required)
+    is_well_typed = " AND ".join(f"({is_absent(name)} OR {is_read(name)})" for name in fields)
+    status = F.when(F.isnull("object"), MALFORMED).when(F.expr(lacks_key or "false"), MISSING_KEY)
+    judged = typed.withColumn("status", status.when(F.expr(is_well_typed), OK).otherwise(BAD_TYPE))
     is_ok = F.col("status") == OK
     values = named({name: F.when(is_ok, column(name)) for name in fields})
-    return typed.withColumn("status", status.otherwise(OK)).select(*lines.columns, "status", *values)
+    return compiled_apart(judged).select(*lines.columns, "status", *values)
 
 
 def field_inventory(lines: DataFrame, body_col: str, time_col: str) -> DataFrame:
@@ -88,21 +108,6 @@ def _part(path: str) -> Column:
     return F.try_variant_get("object", path, "variant")
 
 
-def _typed(value: Column, variant_type: Column, data_type: str) -> Column:
-    """A VARIANT as `data_type`; null if it is of another kind or out of range."""
-    if data_type == "timestamp":
-        return _iso_instant(_typed(value, variant_type, "string"))
-    if data_type == "string":
-        fits = variant_type == "STRING"
-    elif data_type in ("int", "bigint"):
-        fits = variant_type == "BIGINT"
-    elif data_type == "double":
-        fits = variant_type.isin("BIGINT", "DOUBLE") | variant_type.startswith("DECIMAL")
-    else:
-        raise ValueError(f"JSON fields cannot be read as {data_type}")
-    return F.when(fits, value.try_cast(data_type))
-
-
 def _iso_instant(text: Column) -> Column:
-    with_seconds = F.regexp_replace(F.translate(text, ",", "."), r"(T\d\d:\d\d)(?!:)", "$1:00")
+    with_seconds = F.regexp_replace(F.replace(text, F.lit(","), F.lit(".")), r"(T\d\d:\d\d)(?!:)", "$1:00")
     return F.when(text.rlike(_ISO_TIME), with_seconds.try_cast("timestamp_ltz"))

@@ -7,17 +7,17 @@ merging the same ones twice, or in batches in any order, leaves the same values.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelvane.functions.values import column, named, null, record
 from modelvane.operators.deliveries import latest_per_key
-from modelvane.operators.joins import join_on, lookup_join
+from modelvane.operators.joins import Lookup, join_on, lookup_join
 from modelvane.operators.verdicts import verdict, winning_verdicts
 from modelvane.session import materialize
-from modelvane.sources.partitioned import PartitionedTable
+from modelvane.sources.partitioned import RevisableTable
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class RowMerge:
     started with) and `correction_id`.
     """
 
-    log: PartitionedTable
+    log: RevisableTable
     keys: Sequence[str]
     time_col: str
 
@@ -46,7 +46,7 @@ class RowMerge:
             "stored_version": F.max(version),
             "was_logged": F.bool_or(column("merge_action") != "inserted"),
         }
-        matching = lookup_join(self.log.read(), winners.select(*self.keys), self.keys, "left_semi")
+        matching = Lookup(winners.select(*self.keys), self.keys).join(self.log.read(), "left_semi")
         changes = materialize(
             join_on(winners, matching.groupBy(*self.keys).agg(*named(per_key)), self.keys, "left")
             .where(F.isnull("stored_version") | (version > column("stored_version")))
@@ -56,8 +56,9 @@ class RowMerge:
         touched = {row[0] for row in changes.select(F.explode(involved)).distinct().collect()}
         if touched:
             before = self.log.read_partitions(touched).drop(self.log.partition_col)
-            kept = lookup_join(before, changes.select(*self.keys), self.keys, "left_anti")
-            self.log.rewrite(kept.unionByName(changes.select(*before.columns)), touched)
+            kept = _joined_in_place(self.log, before, Lookup(changes.select(*self.keys), self.keys), "left_anti")
+            merged = kept.unionByName(self.log.gathered(changes.select(*before.columns)))
+            replace(self.log, gather=False).rewrite(merged, touched)
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ class LabelMerge:
     The log gets three columns: `logged_label`, and the winner's `labeled_at` and `update_id`.
     """
 
-    log: PartitionedTable
+    log: RevisableTable
     key: str
     label_col: str
 
@@ -79,20 +80,25 @@ class LabelMerge:
     def apply(self, verdicts: DataFrame) -> DataFrame:
         """Merge `verdicts` (key, label, `labeled_at`, `update_id`) and return those whose key is unknown."""
         self.log.recover()
-        winners = materialize(winning_verdicts(verdicts, self.key, self.label_col))
+        winners = Lookup(materialize(winning_verdicts(verdicts, self.key, self.label_col)), [self.key])
         held = verdict(self.label_col)
-        is_newer = column("verdict") > held
         found = materialize(
-            lookup_join(self.log.read(), winners, [self.key], "inner")
+            winners.join(self.log.read(), "inner")
             .groupBy(self.key, self.log.partition_col)
-            .agg(F.bool_or(is_newer).alias("changes"))
+            .agg(F.bool_or(column("verdict") > held).alias("changes"))
         )
         touched = {row[0] for row in found.where("changes").select(self.log.partition_col).distinct().collect()}
         if touched:
             standing = F.greatest("verdict", held)
-            merged = lookup_join(self.log.read_partitions(touched), winners, [self.key]).withColumns(
+            merged = _joined_in_place(self.log, self.log.read_partitions(touched), winners, "left").withColumns(
                 {self.label_col: standing.label, "labeled_at": standing.labeled_at, "update_id": standing.update_id}
             )
-            self.log.rewrite(merged.drop("verdict"), touched)
-        unknown = join_on(winners.select(self.key), found.select(self.key), [self.key], "left_anti")
+            replace(self.log, gather=False).rewrite(merged, touched)
+        unknown = join_on(winners.table.select(self.key), found.select(self.key), [self.key], "left_anti")
         return lookup_join(verdicts, unknown, [self.key], "left_semi")
+
+
+def _joined_in_place(log: RevisableTable, stored: DataFrame, lookup: Lookup, how: str) -> DataFrame:
+    """Stored rows, still together by partition after the join. With few corrections they are never shuffled."""
+    joined = lookup.join(stored, how)
+    return joined if lookup.is_small else log.gathered(joined)

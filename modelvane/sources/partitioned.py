@@ -1,10 +1,16 @@
-"""Changing a large table a few partitions at a time, in steps that are safe to repeat after a stop."""
+"""Changing a large table a few partitions at a time, in steps that are safe to repeat after a stop.
+
+A table must have only one writer at a time.
+"""
 
 from __future__ import annotations
 
+import json
+import re
 import secrets
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +22,9 @@ from modelvane.sources.catalog import Table
 
 UNDATED = "undated"
 
+# Partition names that are the same in a folder's name.
+_PLAIN_NAME = re.compile(r"[\w+.-]+", re.ASCII)
+
 
 @dataclass(frozen=True)
 class PartitionedTable(Table):
@@ -30,16 +39,16 @@ class PartitionedTable(Table):
     gather: bool = True
 
     @classmethod
-    def by_day(cls, table: Table, day: Column, partition_col: str = "partition_day") -> PartitionedTable:
+    def by_day(cls, table: Table, day: Column, partition_col: str = "partition_day") -> Self:
         return cls(table.namespace, table.name, partition_col, F.coalesce(day.cast("string"), F.lit(UNDATED)))
 
     @classmethod
-    def by_day_of(cls, table: Table, time_col: str) -> PartitionedTable:
+    def by_day_of(cls, table: Table, time_col: str) -> Self:
         """One partition per UTC day of a timestamp: the layout for logs."""
         return cls.by_day(table, utc_day(time_col))
 
     @classmethod
-    def by_month_of(cls, table: Table, day: Column) -> PartitionedTable:
+    def by_month_of(cls, table: Table, day: Column) -> Self:
         """One partition per month, named for its first day: the layout for small metric tables."""
         return cls.by_day(table, F.trunc(day, "month"), "partition_month")
 
@@ -51,88 +60,61 @@ class PartitionedTable(Table):
         return {row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self}").collect()}
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        return self.read().where(column(self.partition_col).isin(sorted(partitions)))
+        return self.read().where(self._is_among(partitions))
 
-    def open(self, like: DataFrame) -> None:
-        """Get ready for changes: create the table if it is missing and finish an interrupted rewrite."""
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({quoted(self.partition_col)})"
-        self._create(self._arranged(like).schema, layout)
-        self.recover()
+    def create(self, like: DataFrame) -> None:
+        """Create the table, with the columns of `like`, if it is missing."""
+        columns = like.withColumn(self.partition_col, self.partition_of).schema
+        self._create(columns, f"PARTITIONED BY ({quoted(self.partition_col)})")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace rows and schema, and return the saved rows."""
         if self.exists():
             # Lets Spark refuse rows that are read from this table, before anything is dropped.
             super().replace(rows.limit(0))
-        self.drop()
-        self.open(rows)
-        self._overwrite(self._arranged(rows))
+            self.drop()
+        self.create(rows)
+        self._arranged(rows).write.insertInto(str(self))
         return self.read()
 
-    def fill_once(self, rows: DataFrame) -> None:
-        """Save the table's first rows. A finished fill is left alone, and an interrupted one is redone."""
-        if not self.marks().get("filled"):
-            self.replace(rows)
-            self.set_marks({"filled": True})
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows shuffled to their partition. Unlike `repartition`, rebalancing splits a large one over many tasks."""
+        return rows.withColumn("_home", self.partition_of).hint("rebalance", "_home").drop("_home")
 
-    def drop(self) -> None:
-        self._staged.drop()
-        super().drop()
+    def location(self) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self}").collect()
+        return {row.col_name: row.data_type for row in details}["Location"]
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
-        """Make `rows` the content of `partitions`, for rows that can be computed again from elsewhere."""
-        self.open(rows)
-        self._drop_partitions(partitions)
-        self._overwrite(self._arranged(rows))
-        return self.read_partitions(partitions)
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows with their partition, in the order and the types of the table's columns."""
+        rows = (self.gathered(rows) if self.gather else rows).withColumn(self.partition_col, self.partition_of)
+        schema = self.spark.table(str(self)).schema
+        return rows.selectExpr(*map(quoted, schema.names)).to(schema)
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str], marks: Mapping | None = None) -> None:
-        """Make `rows` the content of `partitions`, for rows that are derived from those partitions.
+    def _is_among(self, partitions: Collection[str]) -> Column:
+        names = ", ".join(map(text_literal, sorted(partitions)))
+        return F.expr(f"{quoted(self.partition_col)} IN ({names})" if partitions else "false")
 
-        Overwriting Parquet is not atomic, and here the old rows are the only source of the new ones.
-        So the new rows are first saved in a staging table, which is marked complete and then copied
-        in. `marks` take effect if and only if the rows do. Call `recover` or `open` before reading
-        the rows to be rewritten.
-        """
-        self._staged.replace(self._arranged(rows))
-        self._staged.set_marks({"partitions": sorted(partitions), "marks": marks})
-        self.recover()
+    def _spec(self, partition: str) -> str:
+        return f"PARTITION ({quoted(self.partition_col)} = {text_literal(partition)})"
 
-    def recover(self) -> None:
-        """Finish a rewrite whose rows were staged completely, and discard one whose rows were not."""
-        if not self._staged.exists():
-            return
-        if rewrite := self._staged.marks():
-            rows = self._staged.read()
-            self._overwrite(rows)
-            self._drop_partitions(set(rewrite["partitions"]) - self.partitions_of(rows))
-            if rewrite["marks"] is not None:
-                self.set_marks(rewrite["marks"])
-            self._staged.set_marks({})
-        self._staged.drop()
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert `rows`, replacing stored rows with the same unique key. The key must fix the partition."""
-        self.open(rows)
-        partitions = self.partitions_of(rows)
-        if partitions & self.stored_partitions():
-            kept = join_on(self.read_partitions(partitions), rows.select(*keys), keys, "left_anti")
-            self.rewrite(rows.unionByName(kept.select(*rows.columns)), partitions)
-        elif partitions:
-            self._overwrite(self._arranged(rows))
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+class AppendOnlyTable(PartitionedTable):
+    """A partitioned table that takes each row once."""
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str], partitions: set[str] | None = None) -> None:
         """Append those of `rows` whose unique key is not stored yet. The key must fix the partition.
 
-        Only the partitions that `rows` fall in are searched. They are registered first, so files
-        left there by an interrupted append are seen and their rows are not added again.
+        Only the `partitions` that the rows fall in are searched; a caller who knows them saves a pass.
+        They are registered first, so files left there by an interrupted append are seen and their
+        rows are not added again.
         """
-        self.open(rows)
-        partitions = self.partitions_of(rows)
+        self.create(rows)
+        partitions = self.partitions_of(rows) if partitions is None else partitions
         if not partitions:
             return
         seen_before = partitions & self.stored_partitions()
-        self.spark.sql(f"ALTER TABLE {self} ADD IF NOT EXISTS {' '.join(self._specs(partitions))}")
+        self.spark.sql(f"ALTER TABLE {self} ADD IF NOT EXISTS {' '.join(map(self._spec, partitions))}")
         if seen_before:
             # The semi join lets Spark probe with a small batch instead of shuffling the stored rows.
             stored = self.read_partitions(seen_before).select(*keys)
@@ -141,25 +123,83 @@ class PartitionedTable(Table):
         writer = self._arranged(rows).write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self.location(), mode="append", partitionBy=self.partition_col)
 
-    def location(self) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self}").collect()
-        return {row.col_name: row.data_type for row in details}["Location"]
 
-    @property
-    def _staged(self) -> Table:
-        return self.beside("staged_rewrite")
+class RevisableTable(PartitionedTable):
+    """A partitioned table whose partitions can be replaced by rows that are derived from them.
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows with their partition. Unlike `repartition`, rebalancing splits a large one over many tasks."""
-        rows = rows.withColumn(self.partition_col, self.partition_of)
-        return rows.hint("rebalance", self.partition_col) if self.gather else rows
+    Call `recover` before reading the rows or the marks that a rewrite builds on.
+    """
+
+    def fill_once(self, rows: DataFrame) -> None:
+        """Save the table's first rows. A finished fill is left alone, and an interrupted one is redone."""
+        if not self.marks().get("filled"):
+            self.replace(rows)
+            self._note(marks={"filled": True})
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        rows.select(*map(column, self.read().columns)).write.insertInto(str(self), overwrite=True)
+    def marks(self) -> dict:
+        """Progress that was saved together with the rows, such as how far a log has been read."""
+        return self._noted("marks")
 
-    def _drop_partitions(self, partitions: Collection[str]) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Collection[str], marks: Mapping | None = None) -> None:
+        """Make `rows` the content of `partitions`. It is an error if a row belongs in another one.
+
+        Overwriting Parquet is not atomic, and the old rows may be the only source of the new ones. So
+        the rows are written to new folders, and only then does the catalog swap the partitions over.
+        After a stop and `recover`, either all rows and the `marks` have taken effect, or none.
+        """
+        if not all(map(_PLAIN_NAME.fullmatch, [self.partition_col, *partitions])):
+            raise ValueError(f"partitions of {self} may be named only with letters, digits and _+.-")
+        revision = secrets.token_hex(8)
         if partitions:
-            self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS {', '.join(self._specs(partitions))}")
+            stray = F.raise_error(f"a row lies outside the rewritten partitions of {self}")
+            placed = self._arranged(rows).withColumn(
+                "_revision", F.when(self._is_among(partitions), revision).otherwise(stray)
+            )
+            placed.write.parquet(self._revisions(), mode="append", partitionBy=[self.partition_col, "_revision"])
+        swap = {"partitions": sorted(partitions), "revision": revision, "is_vacant": False}
+        self._note(swap=swap, **({} if marks is None else {"marks": marks}))
+        self._finish(swap)
+
+    def recover(self) -> None:
+        """Finish a rewrite that was stopped after all its rows had been written."""
+        if swap := self._noted("swap"):
+            self._finish(swap)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], partitions: set[str] | None = None) -> None:
+        """Insert `rows`, replacing stored rows with the same unique key. The key must fix the partition."""
+        self.recover()
+        partitions = self.partitions_of(rows) if partitions is None else partitions
+        if partitions & self.stored_partitions():
+            kept = join_on(self.read_partitions(partitions), rows.select(*keys), keys, "left_anti")
+            rows = rows.unionByName(kept.select(*rows.columns))
+        self.rewrite(rows, partitions)
+
+    def _finish(self, swap: Mapping) -> None:
+        if swap["partitions"]:
+            # Dropping a partition deletes its files, so it must not be repeated once the new ones are in.
+            if not swap["is_vacant"]:
+                self._drop_partitions(swap["partitions"])
+                self._note(swap={**swap, "is_vacant": True})
+            self._add_partitions(swap["partitions"], swap["revision"])
+        self._note(swap={})
+
+    def _drop_partitions(self, partitions: Collection[str]) -> None:
+        self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS {', '.join(map(self._spec, partitions))}")
+
+    def _add_partitions(self, partitions: Collection[str], revision: str) -> None:
+        root = self._revisions()
+        folders = {name: f"{root}/{self.partition_col}={name}/_revision={revision}" for name in partitions}
+        specs = (f"{self._spec(name)} LOCATION {text_literal(folder)}" for name, folder in folders.items())
+        self.spark.sql(f"ALTER TABLE {self} ADD IF NOT EXISTS {' '.join(specs)}")
+
+    def _revisions(self) -> str:
+        return f"{self.location()}/revisions"
+
+    def _note(self, **notes: Mapping) -> None:
+        """Save notes in the table's properties, all in one step."""
+        pairs = (f"'modelvane.{name}' = {text_literal(json.dumps(note))}" for name, note in notes.items())
+        self.spark.sql(f"ALTER TABLE {self} SET TBLPROPERTIES ({', '.join(pairs)})")
 
-    def _specs(self, partitions: Collection[str]) -> list[str]:
-        return [f"PARTITION ({quoted(self.partition_col)} = {text_literal(name)})" for name in sorted(partitions)]
+    def _noted(self, name: str) -> dict:
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self}").collect()) if self.exists() else {}
+        return json.loads(properties.get(f"modelvane.{name}", "{}"))

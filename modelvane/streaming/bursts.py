@@ -13,7 +13,7 @@ from modelvane.functions.values import column, named
 from modelvane.functions.windows import time_slot, utc_day
 from modelvane.operators.groups import sums
 from modelvane.sources.catalog import Table
-from modelvane.sources.partitioned import PartitionedTable
+from modelvane.sources.partitioned import RevisableTable
 from modelvane.streaming.sinks import cached, each_batch
 
 
@@ -47,10 +47,10 @@ def maintaining_bursts(
 ) -> DataStreamWriter:
     """Keep one row per burst in `table`: `first_at`, `last_at` and the additive `counts`.
 
-    The table is partitioned by the day a burst ends, so a batch reopens only the days within its
-    reach. The batch's number is saved with the rows, and a replayed batch is skipped.
+    The table is partitioned by the day a burst ends, and a batch rewrites only the days with bursts
+    within its reach. Its number is saved with the rows, and a replayed batch is skipped.
     """
-    bursts = PartitionedTable.by_day_of(table, "last_at")
+    bursts = RevisableTable.by_day_of(table, "last_at")
     events = events.where(column(time_col).isNotNull())
 
     def write(batch: DataFrame, number: int) -> None:
@@ -58,13 +58,28 @@ def maintaining_bursts(
         if bursts.marks().get("batch") == number:
             return
         with cached(burst_pieces(batch, keys, time_col, gap, counts)) as pieces:
-            earliest = F.timestamp_seconds(F.unix_seconds(F.min("first_at")) - gap.total_seconds())
-            first_day = pieces.agg(utc_day(earliest).cast("string")).first()[0]
-            if first_day is None:
+            near = pieces.select(F.explode(_days_covered(gap))).distinct().collect()
+            if not near:
                 return
-            days = {day for day in bursts.stored_partitions() if day >= first_day}
-            reopened = bursts.read_partitions(days).select(*pieces.columns)
-            bursts.rewrite(join_pieces(pieces.union(reopened), keys, gap, list(counts)), days, {"batch": number})
+            days = _with_longer_bursts(bursts, {day.isoformat() for (day,) in near})
+            reopened = pieces.union(bursts.read_partitions(days).select(*pieces.columns))
+            bursts.rewrite(join_pieces(reopened, keys, gap, list(counts)), days, {"batch": number})
 
-    bursts.open(burst_pieces(events, keys, time_col, gap, counts))
+    bursts.create(burst_pieces(events, keys, time_col, gap, counts))
     return each_batch(events, bursts, write)
+
+
+def _days_covered(margin: timedelta = timedelta(0)) -> Column:
+    """The UTC days that a piece touches when it is widened by `margin` at both ends."""
+    first = F.timestamp_seconds(F.unix_seconds("first_at") - int(margin.total_seconds()))
+    last = F.timestamp_seconds(F.unix_seconds("last_at") + int(margin.total_seconds()))
+    return F.sequence(utc_day(first), utc_day(last))
+
+
+def _with_longer_bursts(bursts: RevisableTable, days: set[str]) -> set[str]:
+    """Add the later days on which a stored burst ends that runs through one of `days`."""
+    later = {day for day in bursts.stored_partitions() if day > min(days)} - days
+    if not later:
+        return days
+    runs_through = F.arrays_overlap(_days_covered().cast("array<string>"), F.lit(sorted(days)))
+    return days | bursts.partitions_of(bursts.read_partitions(later).where(runs_through))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from modelvane.functions.values import column
 from modelvane.sources.catalog import Table
-from modelvane.sources.partitioned import PartitionedTable
+from modelvane.sources.partitioned import RevisableTable
 from modelvane.streaming.sinks import cached, each_batch
 
 
@@ -27,24 +27,27 @@ def maintaining_drift(
     returns rows with the unique `keys`, and needs for a day that day and the `lookback` days before
     it. So a batch revises only the days that it touches and the `lookback` days after them.
     """
-    drift = PartitionedTable.by_month_of(table, column("day"))
-    stored = PartitionedTable.by_month_of(table.beside("counts"), column("day"))
+    drift = RevisableTable.by_month_of(table, column("day"))
+    stored = RevisableTable.by_month_of(table.beside("counts"), column("day"))
     count_keys = [name for name in counts.columns if name != "n"]
 
     def write(batch: DataFrame, _: int) -> None:
         with cached(batch) as changed:
-            stored.upsert(changed, count_keys)
-            revised = _widened({row.day for row in changed.select("day").distinct().collect()}, lookback)
+            days = {row.day for row in changed.select("day").distinct().collect()}
+            stored.upsert(changed, count_keys, _months(days))
+        revised = _widened(days, lookback)
         needed = _widened(revised, -lookback)
-        months = {day.replace(day=1).isoformat() for day in needed}
-        compared = compare(stored.read_partitions(months).where(column("day").isin(needed)))
-        with cached(compared.where(column("day").isin(revised))) as rows:
-            drift.upsert(rows, keys)
+        compared = compare(stored.read_partitions(_months(needed)).where(column("day").isin(needed)))
+        drift.upsert(compared.where(column("day").isin(revised)), keys, _months(revised))
 
-    stored.open(counts)
-    drift.open(compare(stored.read()))
+    stored.create(counts)
+    drift.create(compare(stored.read()))
     return each_batch(counts, drift, write)
 
 
+def _months(days: set[date]) -> set[str]:
+    return {day.replace(day=1).isoformat() for day in days}
+
+
 def _widened(days: set[date], reach: int) -> set[date]:
     return {day + timedelta(step) for day in days for step in range(min(reach, 0), max(reach, 0) + 1)}

@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from modelvane.functions.windows import micros_between, time_slot
 from modelvane.operators.joins import balanced_join
 from modelvane.session import run_together
 from modelvane.sources.catalog import Table
-from modelvane.sources.partitioned import PartitionedTable
+from modelvane.sources.partitioned import AppendOnlyTable
 from modelvane.streaming.sinks import cached, each_batch
 
 
@@ -34,14 +35,13 @@ class FollowUp:
     reply_time: str
     limit: timedelta
 
-    def join(self, events: DataFrame, replies: DataFrame) -> DataFrame:
+    def join(self, events: DataFrame, replies: DataFrame, fewer_events: bool = False) -> DataFrame:
         """All matches. A time slot in the join key keeps a busy key's distant rows from being compared."""
         slot = time_slot(self.reply_time, self.limit)
-        candidates = balanced_join(
-            events.withColumn("_slot", time_slot(self.event_time, self.limit)),
-            replies.withColumn("_slot", F.explode(F.array(slot, slot - 1))),
-            [self.key, "_slot"],
-        )
+        events = events.withColumn("_slot", time_slot(self.event_time, self.limit))
+        replies = replies.withColumn("_slot", F.explode(F.array(slot, slot - 1)))
+        larger, smaller = (replies, events) if fewer_events else (events, replies)
+        candidates = balanced_join(larger, smaller, [self.key, "_slot"])
         waited = micros_between(self.event_time, self.reply_time)
         return candidates.where(waited.between(0, self.limit // timedelta(microseconds=1))).drop("_slot")
 
@@ -60,29 +60,37 @@ def appending_matches(
     """
     events = events.where(column(rule.key).isNotNull() & column(rule.event_time).isNotNull())
     replies = replies.where(column(rule.key).isNotNull() & column(rule.reply_time).isNotNull())
-    matches = PartitionedTable.by_day_of(table, rule.event_time)
-    seen_events = PartitionedTable.by_day_of(table.beside("events"), rule.event_time)
-    seen_replies = PartitionedTable.by_day_of(table.beside("replies"), rule.reply_time)
+    matches = AppendOnlyTable.by_day_of(table, rule.event_time)
+    seen_events = AppendOnlyTable.by_day_of(table.beside("events"), rule.event_time)
+    seen_replies = AppendOnlyTable.by_day_of(table.beside("replies"), rule.reply_time)
     reach = math.ceil(rule.limit / timedelta(days=1))
 
+    def take_in(new_events: DataFrame, new_replies: DataFrame) -> None:
+        event_days, reply_days = run_together(
+            table.spark, lambda: seen_events.partitions_of(new_events), lambda: seen_replies.partitions_of(new_replies)
+        )
+        found = [rule.join(new_events, new_replies)]
+        if later_days := _stored_days(seen_replies, event_days, range(reach + 1)):
+            old_replies = seen_replies.read_partitions(later_days).select(*replies.columns)
+            found.append(rule.join(new_events, old_replies, fewer_events=True))
+        if earlier_days := _stored_days(seen_events, reply_days, range(-reach, 1)):
+            found.append(rule.join(seen_events.read_partitions(earlier_days).select(*events.columns), new_replies))
+        # A row that is delivered again is both new and old, so its matches are found twice.
+        rows = finish(reduce(DataFrame.unionByName, found).distinct() if len(found) > 1 else found[0])
+        matches.append_new(rows, rows.columns, event_days | earlier_days)
+        run_together(
+            table.spark,
+            lambda: seen_events.append_new(new_events, events.columns, event_days),
+            lambda: seen_replies.append_new(new_replies, replies.columns, reply_days),
+        )
+
     def write(batch: DataFrame, _: int) -> None:
         with cached(_side(batch, "event")) as new_events, cached(_side(batch, "reply")) as new_replies:
-            found = rule.join(new_events, new_replies)
-            if days := _stored_days(seen_replies, seen_events.partitions_of(new_events), range(reach + 1)):
-                found = found.union(rule.join(new_events, seen_replies.read_partitions(days).select(*replies.columns)))
-            if days := _stored_days(seen_events, seen_replies.partitions_of(new_replies), range(-reach, 1)):
-                found = found.union(rule.join(seen_events.read_partitions(days).select(*events.columns), new_replies))
-            with cached(finish(found.distinct())) as rows:
-                matches.append_new(rows, rows.columns)
-            run_together(
-                table.spark,
-                lambda: seen_events.append_new(new_events, events.columns),
-                lambda: seen_replies.append_new(new_replies, replies.columns),
-            )
-
-    seen_events.open(events)
-    seen_replies.open(replies)
-    matches.open(finish(events.join(replies, rule.key)))
+            take_in(new_events, new_replies)
+
+    seen_events.create(events)
+    seen_replies.create(replies)
+    matches.create(finish(events.join(replies, rule.key)))
     tagged = events.select(F.struct("*").alias("event")).unionByName(
         replies.select(F.struct("*").alias("reply")), allowMissingColumns=True
     )
@@ -93,7 +101,7 @@ def _side(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.isnotnull(name)).select(f"{name}.*").distinct()
 
 
-def _stored_days(table: PartitionedTable, days: set[str], offsets: Sequence[int]) -> set[str]:
+def _stored_days(table: AppendOnlyTable, days: set[str], offsets: Sequence[int]) -> set[str]:
     """The table's partitions that lie one of `offsets` days from any of `days`."""
     wanted = {date.fromisoformat(day).toordinal() + offset for day in days for offset in offsets}
     return {day for day in table.stored_partitions() if date.fromisoformat(day).toordinal() in wanted}

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from modelvane.sources.partitioned import PartitionedTable
+from modelvane.sources.partitioned import AppendOnlyTable, PartitionedTable, RevisableTable
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -25,18 +25,18 @@ def each_batch(stream: DataFrame, table: PartitionedTable, write: Callable[[Data
     return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
 
 
-def upserting(stream: DataFrame, table: PartitionedTable, keys: Sequence[str]) -> DataStreamWriter:
+def upserting(stream: DataFrame, table: RevisableTable, keys: Sequence[str]) -> DataStreamWriter:
     """Keep the latest version of each row of a streaming aggregate in `table`."""
 
     def write(batch: DataFrame, _: int) -> None:
         with cached(batch) as rows:
             table.upsert(rows, keys)
 
-    table.open(stream)
+    table.create(stream)
     return each_batch(stream, table, write)
 
 
-def appending_once(stream: DataFrame, table: PartitionedTable) -> DataStreamWriter:
+def appending_once(stream: DataFrame, table: AppendOnlyTable) -> DataStreamWriter:
     """Append each distinct row to `table` once, however far apart its copies arrive.
 
     `dropDuplicates` would keep a second copy of the whole log as state, and send all copies of a row
@@ -44,10 +44,9 @@ def appending_once(stream: DataFrame, table: PartitionedTable) -> DataStreamWrit
     """
 
     def write(batch: DataFrame, _: int) -> None:
-        with cached(batch.distinct()) as rows:
-            table.append_new(rows, rows.columns)
+        table.append_new(batch.distinct(), batch.columns, table.partitions_of(batch))
 
-    table.open(stream)
+    table.create(stream)
     return each_batch(stream, table, write)
 
 

@@ -1,3 +1,8 @@
+import re
+import runpy
+from pathlib import Path
+from unittest.mock import Mock
+
 import pytest
 
 from modelvane.cli import EXIT_CONDITION_MET, main
@@ -5,8 +10,12 @@ from modelvane.plans import all_jobs
 
 
 @pytest.fixture(autouse=True)
-def shared_session(spark, monkeypatch):
-    monkeypatch.setattr("modelvane.cli.build_session", lambda: spark)
+def build_session(spark, monkeypatch):
+    """Hands out the tests' own session, with its settings unchanged."""
+    builder = Mock(return_value=spark)
+    for module in ("cli", "session"):
+        monkeypatch.setattr(f"modelvane.{module}.build_session", builder)
+    return builder
 
 
 def test_every_job_is_listed_and_described(capsys):
@@ -29,6 +38,18 @@ def test_exit_code_tells_whether_a_row_meets_the_condition(sample_dir):
     assert main([*command, "max_ts IS NULL"]) == 0
 
 
+def test_spark_settings_reach_the_session(sample_dir, build_session):
+    assert main(["run", "preview_log", sample_dir, "--master", "yarn", "--conf", "spark.app.name=a=b"]) == 0
+    build_session.assert_called_once_with("yarn", {"spark.app.name": "a=b"})
+
+
+def test_the_readme_example_raises_the_accuracy_alert(tmp_path):
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    (tmp_path / "example.py").write_text(example, encoding="utf-8")
+    assert runpy.run_path(str(tmp_path / "example.py"))["verdicts"].where("alert = 'accuracy'").first().triggered
+
+
 def test_an_unknown_setting_is_refused(sample_dir, capsys):
     with pytest.raises(SystemExit):
         main(["run", "preview_log", sample_dir, "limit=5"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from modelvane.functions.windows import DAY, MONTH, WEEK, instant
 from modelvane.monitor import InvalidMonitor, Monitor, MonitorSpec, alerts, history
+from modelvane.monitor.incremental import IncrementalMonitor
 from modelvane.monitor.metrics import drift_metrics, profile_metrics
 from modelvane.session import small_table
 from tests.support.tables import assert_same_rows, rows_of
@@ -111,6 +112,31 @@ def test_a_baseline_must_have_the_monitored_columns(spark):
         SPEC.validate(log, log.withColumn("region", F.lit(1)))
 
 
+def test_incremental_refresh_reads_only_new_rows_and_equals_a_full_one(spark, namespace):
+    def loaded(day, *rows):
+        return loans(spark, *rows).withColumn("loaded", F.lit(instant(f"2025-02-{day:02}")))
+
+    def assert_equals_full_refresh(spec, read):
+        monitor = Monitor(namespace, spec, read, baseline=first)
+        IncrementalMonitor(monitor, "loaded").refresh()
+        full = Monitor(namespace, replace(spec, name="full"), first.union(second), baseline=first)
+        full.refresh()
+        assert_same_rows(monitor.profile.read(), full.profile.read())
+        assert_same_rows(monitor.drift.read(), full.drift.read())
+        full.delete()
+
+    first = loaded(1, (5, {}), (6, {"amount": 9.0}), (6, {"region": None}))
+    second = loaded(2, (5, {"guess": 0}), (7, {"model": "m2", "amount": math.nan}))
+    spec = replace(SPEC, slices=["region"], granularities=(DAY, WEEK), bounds={"net.amount": (0, 10)})
+    IncrementalMonitor(Monitor(namespace, spec, first), "loaded").take_in()
+    assert_equals_full_refresh(spec, second)
+    assert_equals_full_refresh(replace(spec, slices=["guess"], bins=2), first.union(second))
+    with pytest.raises(InvalidMonitor, match="needs bounds"):
+        IncrementalMonitor(Monitor(namespace, SPEC, first), "loaded").refresh()
+    Monitor(namespace, spec).delete()
+    assert not spark.catalog.listTables(namespace.schema)
+
+
 def test_life_of_a_monitor(spark, namespace):
     monitor = Monitor(namespace, replace(SPEC, baseline_table="usual", quantiles=[0.5], columns=["net.amount"]))
     namespace.table("usual").replace(loans(spark, (1, {})))

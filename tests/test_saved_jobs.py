@@ -13,7 +13,7 @@ from modelvane.plans.ingest import jobs as ingest
 from modelvane.plans.logs import jobs as logs
 from modelvane.plans.models import jobs as models
 from modelvane.plans.monitors import jobs as monitors
-from modelvane.sources.partitioned import PartitionedTable
+from modelvane.sources.partitioned import RevisableTable
 from modelvane.sources.tables import PUBLISHED_FIELDS, SCHEMAS
 from tests.support import brute_force
 from tests.support.faults import stopping_at
@@ -53,7 +53,7 @@ def test_invalid_monitors_are_reported_and_the_others_saved(spark, namespace, sa
 
 def test_incremental_refresh_resumes_and_leaves_untouched_days_alone(spark, namespace, awkward_dir, tmp_path):
     job = monitors.incremental_refresh
-    with stopping_at(PartitionedTable, "_overwrite", call=2, after=True):
+    with stopping_at(RevisableTable, "_drop_partitions", call=2, after=True):
         job(spark, awkward_dir, schema=namespace.schema)
     files = set(job(spark, awkward_dir, schema=namespace.schema).inputFiles())
     assert set(job(spark, awkward_dir, schema=namespace.schema).inputFiles()) == files
@@ -62,12 +62,19 @@ def test_incremental_refresh_resumes_and_leaves_untouched_days_alone(spark, name
     late_row = log[0] | {TIME: datetime(2025, 5, 20), LOADED: datetime(2026, 1, 1)}
     grown = write_tables(tmp_path, inference_log=[*log, late_row])
     profile = job(spark, grown, schema=namespace.schema, cutoffs=())
-    rewritten = {Path(urlparse(name).path).parent.name for name in set(profile.inputFiles()) ^ files}
+    rewritten = {Path(urlparse(name).path).parents[1].name for name in set(profile.inputFiles()) ^ files}
     assert rewritten == {"partition_day=2025-05-20"}
     expected = [row | {"last_load": 4} if row["day"].day == 20 else row for row in run_sql(grown, equivalent_sql(job))]
     assert_same_rows(profile, expected)
 
 
+def test_incremental_drift_does_not_depend_on_loads_or_stops(spark, namespace, awkward_dir):
+    job, settings = monitors.incremental_drift_refresh, {"schema": namespace.schema, "cutoffs": ["2025-05-29"]}
+    with stopping_at(RevisableTable, "_drop_partitions", call=3, after=True):
+        job(spark, awkward_dir, **settings)
+    assert_same_rows(job(spark, awkward_dir, **settings), run_sql(awkward_dir, equivalent_sql(job)))
+
+
 def test_no_landing_line_is_saved_twice(spark, namespace, awkward_dir, tmp_path):
     lines = load(awkward_dir, "landing_lines")
     ingest.ingest_landing_lines(spark, write_tables(tmp_path, landing_lines=lines[::2]), schema=namespace.schema)
@@ -83,7 +90,7 @@ def test_no_landing_line_is_saved_twice(spark, namespace, awkward_dir, tmp_path)
 def test_merges_ignore_order_repeats_and_stops(spark, namespace, awkward_dir, tmp_path, job, corrections):
     log, rows = load(awkward_dir, LOG), load(awkward_dir, corrections)
     even, odd = (write_tables(tmp_path / str(at), inference_log=log, **{corrections: rows[at::2]}) for at in (0, 1))
-    with stopping_at(PartitionedTable, "_drop_partitions"):
+    with stopping_at(RevisableTable, "_drop_partitions"):
         job(spark, odd, schema=namespace.schema)
     files = job(spark, even, schema=namespace.schema).inputFiles()
     merged = job(spark, odd, schema=namespace.schema)

@@ -7,7 +7,7 @@ import pytest
 from modelvane.plans import equivalent_sql
 from modelvane.plans.catch_model import LOG, TIME
 from modelvane.plans.streams import jobs
-from modelvane.sources.partitioned import PartitionedTable
+from modelvane.sources.partitioned import AppendOnlyTable, RevisableTable
 from modelvane.sources.tables import SCHEMAS
 from tests.support.faults import stopping_at
 from tests.support.tables import assert_same_rows, load, rows_of, run_sql, write_file
@@ -20,12 +20,12 @@ STREAMED = (LOG, "label_updates")
     ("job", "method", "call"),
     [
         (jobs.stream_ingest_once, "append_new", 2),
-        (jobs.stream_daily_profile, "_overwrite", 2),
+        (jobs.stream_daily_profile, "_drop_partitions", 2),
         (jobs.stream_accuracy_alerts, "upsert", 2),
         (jobs.stream_prediction_drift, "upsert", 3),
-        (jobs.stream_baseline_drift, "_overwrite", 4),
+        (jobs.stream_baseline_drift, "_add_partitions", 4),
         (jobs.stream_label_join, "append_new", 5),
-        (jobs.stream_fault_bursts, "_overwrite", 2),
+        (jobs.stream_fault_bursts, "_drop_partitions", 2),
     ],
 )
 def test_stream_survives_a_stop_and_takes_in_late_files(spark, namespace, awkward_dir, tmp_path, job, method, call):
@@ -38,7 +38,7 @@ def test_stream_survives_a_stop_and_takes_in_late_files(spark, namespace, awkwar
         write_file(tmp_path / f"{table}.parquet", table, load(awkward_dir, table))
     deliver(0)
     deliver(1)
-    with stopping_at(PartitionedTable, method, call, after=True):
+    with stopping_at(AppendOnlyTable if method == "append_new" else RevisableTable, method, call, after=True):
         job(spark, str(tmp_path), schema=namespace.schema, files_per_batch=1)
     deliver(2)
     result = job(spark, str(tmp_path), schema=namespace.schema, files_per_batch=1)
@@ -54,6 +54,9 @@ def test_a_late_reading_joins_bursts_across_midnight(spark, namespace, tmp_path)
 
     assert deliver(-30, 90, 151) == [1, 1, 1]
     assert deliver(30) == [1, 3]
+    # A burst of five days, whose start a late reading moves while its end lies out of that reading's reach.
+    assert deliver(*range(3_600, 10_800, 60)) == [1, 3, 120]
+    assert deliver(3_540) == [1, 3, 121]
 
 
 def test_a_late_row_revises_the_drift_of_the_next_day_in_another_month(spark, namespace, tmp_path):

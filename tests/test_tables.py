@@ -9,16 +9,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from modelvane.session import small_table
-from modelvane.sources.catalog import Namespace, Table
-from modelvane.sources.partitioned import PartitionedTable
+from modelvane.sources.catalog import Namespace
+from modelvane.sources.partitioned import AppendOnlyTable, RevisableTable
 from tests.support.faults import stopping_at
 
 
 @pytest.fixture
 def table(spark, namespace):
+    return filled(RevisableTable, namespace)
+
+
+def filled(kind, namespace):
     """Two rows on 1 January, one on the 2nd and one without a day."""
-    table = PartitionedTable.by_day(namespace.table("counts"), F.make_date(F.lit(2025), F.lit(1), "day"))
-    table.replace(counts(spark, (1, "a", 1), (1, None, 1), (2, "a", 1), (None, "a", 1)))
+    table = kind.by_day(namespace.table("counts"), F.make_date(F.lit(2025), F.lit(1), "day"))
+    table.replace(counts(namespace.spark, (1, "a", 1), (1, None, 1), (2, "a", 1), (None, "a", 1)))
     return table
 
 
@@ -61,18 +65,18 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, table):
 
 
 @pytest.mark.parametrize(
-    ("owner", "method", "call", "takes_effect"),
+    ("method", "call", "takes_effect"),
     [
-        (Table, "set_marks", 1, False),
-        (PartitionedTable, "_overwrite", 1, True),
-        (PartitionedTable, "_drop_partitions", 1, True),
-        (Table, "set_marks", 2, True),
-        (Table, "drop", 1, True),
+        ("_note", 1, False),
+        ("_drop_partitions", 1, True),
+        ("_note", 2, True),
+        ("_add_partitions", 1, True),
+        ("_note", 3, True),
     ],
 )
-def test_a_stopped_rewrite_takes_effect_wholly_or_not_at_all(spark, table, owner, method, call, takes_effect):
+def test_a_stopped_rewrite_takes_effect_wholly_or_not_at_all(spark, table, method, call, takes_effect):
     before, days = contents(table), {"2025-01-01", "2025-01-02"}
-    with stopping_at(owner, method, call):
+    with stopping_at(RevisableTable, method, call):
         table.rewrite(table.read_partitions(days).where("day = 1").withColumn("n", F.col("n") + 1), days, {"step": 1})
     table.recover()
     after = [(1, "a", 2), (1, None, 2), (None, "a", 1)]
@@ -80,12 +84,35 @@ def test_a_stopped_rewrite_takes_effect_wholly_or_not_at_all(spark, table, owner
     assert [found.name for found in spark.catalog.listTables(table.namespace.schema)] == ["counts"]
 
 
-def test_append_sees_the_files_of_a_stopped_append_and_ignores_uncommitted_ones(spark, table):
+def test_rewrites_leave_no_superseded_files(spark, table):
+    for n in (5, 6):
+        table.upsert(counts(spark, (1, "a", n)), ["day", "name"])
+    assert len(list(folder_of(table).rglob("*.parquet"))) == len(table.read().inputFiles()) == 3
+
+
+def test_a_rewrite_refuses_rows_of_other_partitions(spark, table):
+    before = contents(table)
+    with pytest.raises(Exception, match="outside the rewritten partitions"):
+        table.rewrite(counts(spark, (1, "a", 7), (2, "a", 7)), {"2025-01-01"})
+    assert contents(table) == before
+
+
+def test_files_of_a_table_that_the_catalog_forgot_are_left_alone(spark, namespace):
+    orphan = Path(urlparse(namespace.location()).path) / "forgotten" / "part-0.parquet"
+    orphan.parent.mkdir()
+    orphan.touch()
+    with pytest.raises(FileExistsError, match="catalog that outlives the session"):
+        namespace.table("forgotten").replace(spark.range(3))
+    assert orphan.exists()
+
+
+def test_append_sees_the_files_of_a_stopped_append_and_ignores_uncommitted_ones(spark, namespace):
+    table = filled(AppendOnlyTable, namespace)
     # What a killed write leaves behind: the finished files of a task whose job was never committed.
     leftover = folder_of(table) / "_temporary/0/task_20250101_0001_m_000000" / folder_of(table, "2025-01-02").name
     shutil.copytree(folder_of(table, "2025-01-02"), leftover)
     rows = counts(spark, (1, None, 9), (3, "a", 9), (None, "b", 9))
-    with stopping_at(PartitionedTable, "append_new", after=True):
+    with stopping_at(AppendOnlyTable, "append_new", after=True):
         table.append_new(rows.where("day = 3"), ["day", "name"])
     table.append_new(rows, ["day", "name"])
     assert contents(table) == [(1, "a", 1), (1, None, 1), (2, "a", 1), (3, "a", 9), (None, "a", 1), (None, "b", 9)]
