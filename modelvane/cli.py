@@ -42,7 +42,7 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job")
     for command in (describe, run):
         command.add_argument("job", choices=job_names, metavar="JOB")
-    run.add_argument("data_dir", metavar="DATA_DIR", help="the folder that holds the input tables")
+    run.add_argument("data_dir", metavar="DATA_DIR", help="the folder of the input tables, or catalog:SCHEMA")
     run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="text as it is, anything else as JSON")
     run.add_argument("--output", metavar="PATH", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --output")

@@ -42,7 +42,7 @@ class Discriminant:
         rows = rows.where(is_complete(columns) & flag.isNotNull())
         knots = rows.agg(*(F.percentile_approx(column(name), _KNOT_SHARES, 2_000) for name in columns)).first()
         features = {f"_score{at}": _normal_score(name, knots[at] or []) for at, name in enumerate(columns)}
-        scored = rows.withColumns({**features, "_flag": flag})
+        scored = compiled_apart(rows).withColumns({**features, "_flag": flag})
         classes = Gaussian.fit_classes(scored, list(features), column("_flag"))
         if len(classes) < 2 or min(fit.n for fit in classes.values()) <= len(columns):
             return cls({}, F.lit(0.0))

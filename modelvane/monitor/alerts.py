@@ -23,10 +23,12 @@ BELOW, ABOVE = "below", "above"
 TABLE_METRICS = ("count", "accuracy_score")
 
 
-def is_beyond(value: ColumnOrName, direction: str | Column, threshold: float | Column) -> Column:
-    """Whether `value` lies strictly 'below' or 'above' the threshold; null for null, NaN or another direction."""
+def is_beyond(value: ColumnOrName, direction: str, threshold: float | Column) -> Column:
+    """Whether `value` lies strictly 'below' or 'above' the threshold; null if either is null or NaN."""
+    if direction not in (BELOW, ABOVE):
+        raise ValueError(f"the direction must be {BELOW!r} or {ABOVE!r}, not {direction!r}")
     value, threshold = F.nanvl(column(value), null()), F.nanvl(F.lit(threshold), null())
-    return F.when(F.lit(direction) == BELOW, value < threshold).when(F.lit(direction) == ABOVE, value > threshold)
+    return value < threshold if direction == BELOW else value > threshold
 
 
 def evaluate(values: DataFrame, value_col: str, direction: str, threshold: float) -> DataFrame:
@@ -91,12 +93,14 @@ def backtest(profile: DataFrame, rules: DataFrame, numeric_cols: Sequence[str],
         {"column_name": F.when(is_known, name).otherwise(TABLE_ROW), "metric": F.when(is_known, metric)}
     )
     value = F.when(direction == BELOW, column("lowest")).when(direction == ABOVE, column("highest"))
+    reading, threshold = F.round(value, 9), column("threshold")
+    verdicts = (F.when(direction == way, is_beyond(reading, way, threshold)) for way in (BELOW, ABOVE))
     return join_on(targets, extremes, ["column_name", "metric"]).select(
         "rule_name",
         "window_start",
         value.alias("value"),
         "threshold",
-        is_beyond(F.round(value, 9), direction, column("threshold")).alias("triggered"),
+        F.coalesce(*verdicts).alias("triggered"),
         (column("window_start") == models.agg(F.max("window_start")).scalar()).alias("is_latest"),
     )
 

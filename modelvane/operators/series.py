@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelvane.functions.values import column, named, record
+from modelvane.functions.values import column, named, null
 from modelvane.operators.groups import apply_per_group
 from modelvane.session import materialize
 
@@ -26,18 +26,18 @@ def gaps(days: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     `gap_kind` is 'leading' or 'trailing' for a run at an end of that calendar, else 'inner'.
     """
-    days = materialize(days.select(*keys, "day"))
-    first, last = days.agg(F.min("day")).scalar(), days.agg(F.max("day")).scalar()
-    in_order = Window.partitionBy(*keys).orderBy("day")
-    neighbours = days.withColumns({"previous": F.lag("day").over(in_order), "next": F.lead("day").over(in_order)})
-    before = record(
-        first_day=F.coalesce(F.date_add("previous", 1), first),
-        last_day=F.date_sub("day", 1),
-        gap_kind=F.when(F.isnull("previous"), "leading").otherwise("inner"),
-    )
-    after = record(first_day=F.date_add("day", 1), last_day=F.when(F.isnull("next"), last), gap_kind=F.lit("trailing"))
+    series = materialize(days.groupBy(*keys).agg(F.sort_array(F.collect_set("day")).alias("seen")))
+    first, last = series.agg(F.min(F.array_min("seen"))).scalar(), series.agg(F.max(F.array_max("seen"))).scalar()
+    # Each seen day beside the next, with a null beyond either end.
+    before, after = F.array_prepend("seen", null("date")), F.array_append("seen", null("date"))
+    gap = {
+        "first_day": F.coalesce(F.date_add("before", 1), first),
+        "last_day": F.coalesce(F.date_sub("after", 1), last),
+        "gap_kind": F.when(F.isnull("before"), "leading").when(F.isnull("after"), "trailing").otherwise("inner"),
+    }
     return (
-        neighbours.select(*keys, F.inline(F.array(before, after)))
+        series.select(*keys, F.inline(F.arrays_zip(before, after)).alias("before", "after"))
+        .withColumns(gap)
         .select(*keys, "first_day", "last_day", _days_spanned(), "gap_kind")
         .where("days > 0")
     )

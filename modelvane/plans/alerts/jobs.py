@@ -1,4 +1,7 @@
-"""Alerts: evaluating, backtesting, grouping and explaining them."""
+"""Alerts: evaluating, backtesting, grouping and explaining them.
+
+With `refresh` off, an alert is evaluated on the metric table that the schema already holds.
+"""
 
 from __future__ import annotations
 
@@ -45,10 +48,12 @@ def accuracy_alert(
     *,
     catalog: str | None = None,
     schema: str | None = None,
+    refresh: bool = True,
     threshold: float = ACCURACY_THRESHOLD,
 ) -> DataFrame:
     """Refresh the profile table, and alert if the weakest model's accuracy on the latest day is too low."""
-    profile = open_monitor(spark, data_dir, DAILY_MONITOR, catalog, schema).refresh_profile()
+    monitor = open_monitor(spark, data_dir, DAILY_MONITOR, catalog, schema)
+    profile = monitor.refresh_profile() if refresh else monitor.profile.read()
     return alerts.evaluate(alerts.latest_accuracy(profile), "latest_accuracy", alerts.BELOW, threshold)
 
 
@@ -58,6 +63,7 @@ def prediction_drift_alert(
     *,
     catalog: str | None = None,
     schema: str | None = None,
+    refresh: bool = True,
     column: str = PREDICTION,
     threshold: float = DRIFT_THRESHOLD,
 ) -> DataFrame:
@@ -67,7 +73,8 @@ def prediction_drift_alert(
     """
     if column not in DAILY_MONITOR.columns:
         raise ValueError(f"column {column!r} is not monitored")
-    drift = open_monitor(spark, data_dir, DAILY_MONITOR, catalog, schema).refresh_drift()
+    monitor = open_monitor(spark, data_dir, DAILY_MONITOR, catalog, schema)
+    drift = monitor.refresh_drift() if refresh else monitor.drift.read()
     return alerts.evaluate(alerts.latest_drift(drift, column), "js_distance", alerts.ABOVE, threshold).select(
         "window_start",
         F.col("js_distance").alias(f"{column}_js_distance"),
@@ -84,13 +91,15 @@ def baseline_drift_alert(
     *,
     catalog: str | None = None,
     schema: str | None = None,
+    refresh: bool = True,
     threshold: float = DRIFT_THRESHOLD,
 ) -> DataFrame:
     """Refresh the comparisons with the baseline, and alert on each column that is far from it on the latest day.
 
     A day-over-day alert falls silent one day after a lasting shift. This one stays on until the shift ends.
     """
-    drift = open_monitor(spark, data_dir, BASELINE_MONITOR, catalog, schema).refresh_baseline_drift()
+    monitor = open_monitor(spark, data_dir, BASELINE_MONITOR, catalog, schema)
+    drift = monitor.refresh_baseline_drift() if refresh else monitor.drift.read()
     return alerts.evaluate(alerts.latest_baseline_drift(drift), "js_distance", alerts.ABOVE, threshold)
 
 

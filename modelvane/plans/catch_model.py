@@ -38,6 +38,7 @@ VALID_RANGES = {
 # The two faults of a bad batch. Here NaN is neither null nor negative.
 NO_HANG_TIME = "hang_time IS NULL"
 NEGATIVE_ANGLE = "launch_angle < 0"
+BATCH_FAULTS = {"hang_time_nulls": NO_HANG_TIME, "bad_launch_angle": NEGATIVE_ANGLE}
 
 ACCURACY_THRESHOLD = 0.85
 DRIFT_THRESHOLD = 0.10
@@ -67,19 +68,6 @@ def played_since(moment: str) -> Column:
     return F.col(TIME) >= F.lit(instant(moment))
 
 
-def count_where(condition: str) -> Column:
-    return F.count_if(F.expr(condition))
-
-
-def fault_counts() -> dict[str, Column]:
-    """The aggregates that show a bad batch."""
-    return {
-        "n": F.count("*"),
-        "hang_time_nulls": count_where(NO_HANG_TIME),
-        "bad_launch_angle": count_where(NEGATIVE_ANGLE),
-    }
-
-
 def catch_log_odds(hang_time: str, start_distance: str) -> Column:
     """How likely a catch is: a ball that hangs longer and lands nearer the fielder is easier."""
     return 0.5 + 1.4 * (F.col(hang_time) - 2.8) - 0.09 * (F.col(start_distance) - 26)

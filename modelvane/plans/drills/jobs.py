@@ -50,6 +50,7 @@ def generate_inference_log(
     *,
     catalog: str | None = None,
     schema: str | None = None,
+    table: str = "synthetic_log",
     rows: int | None = None,
     start: str = TIMELINE.start,
     days: int = TIMELINE.days,
@@ -57,14 +58,14 @@ def generate_inference_log(
     bad_day: int = TIMELINE.bad_day,
     seed: int = 0,
 ) -> DataFrame:
-    """Build, save and validate `synthetic_log`, with a sensor shift, a biased rollout and a bad batch in it.
+    """Build, save and validate a test log with a sensor shift, a biased rollout and a bad batch in it.
 
     By default it is as large as the real log, so that a monitor is tried at its real load.
     """
     rows = read_table(spark, data_dir, LOG).count() if rows is None else rows
-    table = Namespace.open(spark, catalog, schema).table("synthetic_log")
-    publish(scenario.synthetic_log(spark, rows, Timeline(start, days, change_day, bad_day), seed), table)
-    return table.read()
+    target = Namespace.open(spark, catalog, schema).table(table)
+    publish(scenario.synthetic_log(spark, rows, Timeline(start, days, change_day, bad_day), seed), target)
+    return target.read()
 
 
 def add_synthetic_columns(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:

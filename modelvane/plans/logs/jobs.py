@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelvane.functions.values import finite, holds, named
-from modelvane.functions.windows import DAY, window_start
+from modelvane.operators import reports
 from modelvane.operators.classification import accuracy
 from modelvane.operators.deliveries import delays
-from modelvane.operators.groups import SLICE_KEYS, Slices, by_day
+from modelvane.operators.groups import SLICE_KEYS, SPLIT_KEYS, Slices, by_day
 from modelvane.operators.series import gaps
 from modelvane.plans.catch_model import (
     ACCURACY_THRESHOLD,
+    BATCH_FAULTS,
     CONTINUOUS,
     LABEL,
     LOADED,
@@ -21,9 +22,8 @@ from modelvane.plans.catch_model import (
     PREDICTION,
     TIME,
     daily_log,
-    fault_counts,
 )
-from modelvane.plans.logs.publishing import health_aggregates, publish, trend_aggregates
+from modelvane.plans.logs.publishing import HEALTH_FAULTS, TREND_MEANS, publish
 from modelvane.session import materialize
 from modelvane.sources.catalog import Namespace
 from modelvane.sources.tables import PUBLISHED_FIELDS, read_table
@@ -45,7 +45,7 @@ def publish_inference_log(
 
 def log_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the whole log in one row: null hang times, negative launch angles and the time range."""
-    return read_table(spark, data_dir, LOG).agg(*named(health_aggregates()))
+    return reports.table_health(read_table(spark, data_dir, LOG), TIME, HEALTH_FAULTS)
 
 
 def preview_log(spark: SparkSession, data_dir: str, *, rows: int = 20) -> DataFrame:
@@ -58,8 +58,7 @@ def daily_model_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows without a time form a null day.
     """
-    days = read_table(spark, data_dir, LOG).groupBy(window_start(TIME, DAY).alias("day"), MODEL)
-    return days.agg(F.count("*").alias("n"), *named(trend_aggregates())).orderBy("day", MODEL)
+    return reports.daily_trend(read_table(spark, data_dir, LOG), TIME, MODEL, TREND_MEANS)
 
 
 def daily_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +66,7 @@ def daily_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows without a time form a null day.
     """
-    days = read_table(spark, data_dir, LOG).groupBy(window_start(TIME, DAY).alias("day"))
-    return days.agg(*named(fault_counts())).orderBy("day")
+    return reports.daily_quality(read_table(spark, data_dir, LOG), TIME, BATCH_FAULTS)
 
 
 def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +76,8 @@ def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of days on which the whole log, a model, a stadium or a sensor was silent."""
-    active = Slices.of(MODEL, "stadium", "sensor_id").totals(daily_log(spark, data_dir), ["day"], {"n": F.count("*")})
+    series = Slices.of(MODEL, "stadium", "sensor_id")
+    active = series.widen(series.split(daily_log(spark, data_dir)).select("day", *SPLIT_KEYS).distinct())
     return gaps(active.where("slice_key IS NULL OR slice_value IS NOT NULL"), SLICE_KEYS)
 
 

@@ -4,48 +4,36 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelvane.functions.values import named
-from modelvane.operators.classification import is_correct
 from modelvane.operators.groups import sums
-from modelvane.plans.catch_model import LABEL, MODEL, NEGATIVE_ANGLE, NO_HANG_TIME, PREDICTION, TIME, count_where
+from modelvane.operators.reports import health_aggregates, model_summary
+from modelvane.plans.catch_model import LABEL, MODEL, NEGATIVE_ANGLE, NO_HANG_TIME, PREDICTION, TIME
 from modelvane.sources.catalog import Table
 
 logger = logging.getLogger(__name__)
 
-
-def trend_aggregates() -> dict[str, Column]:
-    """Means for a reader's eye. They skip nulls, but NaN and infinities show."""
-    return {
-        "avg_launch_speed": F.round(F.avg("launch_speed"), 1),
-        "pred_catch_rate": F.round(F.avg(PREDICTION), 3),
-        "actual_catch_rate": F.round(F.avg(LABEL), 3),
-    }
-
-
-def health_aggregates() -> dict[str, Column]:
-    return {
-        "hang_time_nulls": count_where(NO_HANG_TIME),
-        "neg_launch_angle": count_where(NEGATIVE_ANGLE),
-        "min_ts": F.min(TIME),
-        "max_ts": F.max(TIME),
-    }
+# The means that show a sensor shift and a biased model, with their decimals.
+TREND_MEANS = {
+    "avg_launch_speed": ("launch_speed", 1),
+    "pred_catch_rate": (PREDICTION, 3),
+    "actual_catch_rate": (LABEL, 3),
+}
+HEALTH_FAULTS = {"hang_time_nulls": NO_HANG_TIME, "neg_launch_angle": NEGATIVE_ANGLE}
 
 
 def publish(log: DataFrame, table: Table) -> DataFrame:
     """Replace `table` by `log`, validate the saved rows, and return the findings per model.
 
-    The findings are saved as `<table>_validation`. Their `accuracy` counts a row without label or
-    prediction as wrong. It is an error if the table does not hold as many rows as the log.
+    The findings are saved as `<table>_validation`. It is an error if the table does not hold as many
+    rows as the log.
     """
-    size = F.count("*")
-    accuracy = F.round(F.count_if(is_correct(PREDICTION, LABEL)) / size, 3)
-    aggregates = {"rows": size, "accuracy": accuracy, **trend_aggregates(), **health_aggregates()}
-    findings = table.beside("validation").replace(table.replace(log).groupBy(MODEL).agg(*named(aggregates)))
+    health = health_aggregates(TIME, HEALTH_FAULTS)
+    summary = model_summary(table.replace(log), MODEL, PREDICTION, LABEL, TREND_MEANS, *health)
+    findings = table.beside("validation").replace(summary)
     time_range = F.min("min_ts").cast("string").alias("from"), F.max("max_ts").cast("string").alias("to")
-    overall = findings.agg(*sums("rows", "hang_time_nulls", "neg_launch_angle"), *time_range).first()
+    overall = findings.agg(*sums("rows", *HEALTH_FAULTS), *time_range).first()
     logger.info("published %s: %s", table, overall.asDict())
     if (saved := overall.rows or 0) != (expected := log.count()):
         raise RuntimeError(f"{table} holds {saved} rows instead of {expected}")

@@ -128,7 +128,8 @@ def drift_classifier(
         scored = rows.withColumn("drift_score", null())
     table = Namespace.open(spark, catalog, schema).table("drift_scores")
     saved = table.replace(scored.select(PLAY, MODEL, TIME, is_after.alias("is_after"), "drift_score"))
-    quality = score_quality(saved.withColumn("period", F.col("is_after").cast("int")), [], "drift_score", "period")
+    periods = saved.withColumns({"change": F.lit(change), "period": F.col("is_after").cast("int")})
+    quality = score_quality(periods, ["change"], "drift_score", "period")
     logger.info("drift as ROC area: %s", table.beside("report").replace(quality).first().roc_auc)
     return saved
 

@@ -1,4 +1,7 @@
-"""Refreshing, reading, rebuilding and deleting monitors."""
+"""Refreshing, reading, rebuilding and deleting monitors.
+
+With `refresh` off, a history is read from the metric table that the schema already holds.
+"""
 
 from __future__ import annotations
 
@@ -157,19 +160,21 @@ def incremental_drift_refresh(
 
 
 def model_quality_history(
-    spark: SparkSession, data_dir: str, *, catalog: str | None = None, schema: str | None = None
+    spark: SparkSession, data_dir: str, *, catalog: str | None = None, schema: str | None = None, refresh: bool = True
 ) -> DataFrame:
     """Refresh the profile table and read from it each model version's daily accuracy and volume."""
-    profile = open_monitor(spark, data_dir, DAILY_MONITOR, catalog, schema).refresh_profile()
+    monitor = open_monitor(spark, data_dir, DAILY_MONITOR, catalog, schema)
+    profile = monitor.refresh_profile() if refresh else monitor.profile.read()
     return history.quality_history(profile, MODEL)
 
 
 def class_score_history(
-    spark: SparkSession, data_dir: str, *, catalog: str | None = None, schema: str | None = None
+    spark: SparkSession, data_dir: str, *, catalog: str | None = None, schema: str | None = None, refresh: bool = True
 ) -> DataFrame:
     """Refresh the profile table with class scores, and read from it each model's daily precision, recall and F1."""
-    spec = replace(DAILY_MONITOR, class_scores=True)
-    return history.class_score_history(open_monitor(spark, data_dir, spec, catalog, schema).refresh_profile(), MODEL)
+    monitor = open_monitor(spark, data_dir, replace(DAILY_MONITOR, class_scores=True), catalog, schema)
+    profile = monitor.refresh_profile() if refresh else monitor.profile.read()
+    return history.class_score_history(profile, MODEL)
 
 
 def profile_change_history(
@@ -178,13 +183,15 @@ def profile_change_history(
     *,
     catalog: str | None = None,
     schema: str | None = None,
+    refresh: bool = True,
     spec: MonitorSpec = BASELINE_MONITOR,
 ) -> DataFrame:
     """Refresh the profile table and read from it which way each model's and slice's metrics moved, and how far.
 
     Every day is set against the day before and the baseline. With `quantiles` in the settings, so are those.
     """
-    profile = open_monitor(spark, data_dir, spec, catalog, schema).refresh_profile()
+    monitor = open_monitor(spark, data_dir, spec, catalog, schema)
+    profile = monitor.refresh_profile() if refresh else monitor.profile.read()
     return history.profile_changes(profile, spec.model_id_col, spec.granularities[0])
 
 
@@ -194,10 +201,12 @@ def column_profile_history(
     *,
     catalog: str | None = None,
     schema: str | None = None,
+    refresh: bool = True,
     columns: Sequence[str] = ("launch_speed", PREDICTION, "hang_time", "launch_angle"),
 ) -> DataFrame:
     """Refresh the profile table and read from it the daily count, null share, mean and range of some columns."""
-    profile = open_monitor(spark, data_dir, DAILY_MONITOR, catalog, schema).refresh_profile()
+    monitor = open_monitor(spark, data_dir, DAILY_MONITOR, catalog, schema)
+    profile = monitor.refresh_profile() if refresh else monitor.profile.read()
     return history.profile_history(profile, MODEL, columns)
 
 
@@ -207,10 +216,12 @@ def drift_history(
     *,
     catalog: str | None = None,
     schema: str | None = None,
+    refresh: bool = True,
     columns: Sequence[str] = ("launch_speed", PREDICTION, SCORE, "fielder_position"),
 ) -> DataFrame:
     """Refresh the drift table and read from it the day-over-day drift of some columns."""
-    drift = open_monitor(spark, data_dir, DAILY_MONITOR, catalog, schema).refresh_drift()
+    monitor = open_monitor(spark, data_dir, DAILY_MONITOR, catalog, schema)
+    drift = monitor.refresh_drift() if refresh else monitor.drift.read()
     return history.drift_history(drift, MODEL, columns)
 
 

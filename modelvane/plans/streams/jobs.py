@@ -19,10 +19,12 @@ from modelvane.operators.classification import is_correct, outcome_counts
 from modelvane.operators.groups import SLICE_KEYS, SPLIT_KEYS, Slices, by_day
 from modelvane.operators.histograms import bucket_counts
 from modelvane.operators.profile import profile
+from modelvane.operators.reports import fault_counts
 from modelvane.operators.validation import pinned_grids
 from modelvane.plans.catch_model import (
     ACCURACY_THRESHOLD,
     BASELINE_LOG,
+    BATCH_FAULTS,
     CONTINUOUS,
     DRIFT_THRESHOLD,
     LABEL,
@@ -30,12 +32,9 @@ from modelvane.plans.catch_model import (
     LOG,
     MODEL,
     MONITORED,
-    NEGATIVE_ANGLE,
-    NO_HANG_TIME,
     PLAY,
     PREDICTION,
     TIME,
-    fault_counts,
 )
 from modelvane.session import materialize
 from modelvane.sources.catalog import Namespace
@@ -44,7 +43,7 @@ from modelvane.sources.tables import read_stream, read_table
 from modelvane.streaming.bursts import maintaining_bursts
 from modelvane.streaming.drift import maintaining_drift
 from modelvane.streaming.matching import FollowUp, appending_matches
-from modelvane.streaming.sinks import appending_once, drain, upserting
+from modelvane.streaming.sinks import appending_once, drain, small_state_session, upserting
 
 DRIFT_MEASURES = ("n_current", "n_compared", "js_distance")
 
@@ -73,7 +72,7 @@ def stream_daily_profile(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep daily column profiles per model version current in `live_profile`, so a bad batch shows at once."""
-    metrics = profile(by_day(read_stream(spark, data_dir, LOG, files_per_batch), TIME), ["day", MODEL], MONITORED)
+    metrics = profile(_log_to_aggregate(spark, data_dir, files_per_batch), ["day", MODEL], MONITORED)
     table = RevisableTable.by_month_of(Namespace.open(spark, catalog, schema).table("live_profile"), F.col("day"))
     drain(upserting(metrics, table, ["day", MODEL, "column_name"]))
     return table.read().select(*metrics.columns)
@@ -91,7 +90,7 @@ def stream_accuracy_alerts(
     """Keep each model's accuracy over 24 hours, sliding by 6, and its alert current in `live_accuracy_alerts`."""
     accuracy = F.try_divide("correct", "labeled")
     verdicts = (
-        read_stream(spark, data_dir, LOG, files_per_batch)
+        _log_to_aggregate(spark, data_dir, files_per_batch)
         .groupBy(F.window(TIME, "24 hours", "6 hours"), MODEL)
         .agg(*named(outcome_counts(PREDICTION, LABEL)))
         .withColumns({"accuracy_score": accuracy, "triggered": accuracy < threshold})
@@ -112,7 +111,7 @@ def stream_prediction_drift(
     threshold: float = DRIFT_THRESHOLD,
 ) -> DataFrame:
     """Keep the day-over-day prediction drift alert, overall and per stadium, current in `live_prediction_drift`."""
-    log = by_day(read_stream(spark, data_dir, LOG, files_per_batch), TIME).where(F.isnotnull(PREDICTION))
+    log = _log_to_aggregate(spark, data_dir, files_per_batch).where(F.isnotnull(PREDICTION))
     stadiums, keys = Slices.of("stadium"), ["day", *SLICE_KEYS]
 
     def compare(counts: DataFrame) -> DataFrame:
@@ -145,7 +144,7 @@ def stream_baseline_drift(
         drift = divergence.compare_with_baseline(counts, baseline, keys, ["column_name"])
         return drift.where("js_distance IS NOT NULL").select(*keys, *DRIFT_MEASURES)
 
-    log = by_day(read_stream(spark, data_dir, LOG, files_per_batch), TIME)
+    log = _log_to_aggregate(spark, data_dir, files_per_batch)
     table = Namespace.open(spark, catalog, schema).table("live_baseline_drift")
     drain(maintaining_drift(bucket_counts(log, ["day", MODEL], list(grids), grids), table, keys, compare))
     return table.read().select(*keys, *DRIFT_MEASURES)
@@ -186,7 +185,13 @@ def stream_fault_bursts(
 ) -> DataFrame:
     """Group each sensor's faulty readings into `live_fault_bursts`, to show when a bad batch began and ended."""
     log = read_stream(spark, data_dir, LOG, files_per_batch)
-    faulty = log.where(f"sensor_id IS NOT NULL AND ({NO_HANG_TIME} OR {NEGATIVE_ANGLE})")
-    table, counts = Namespace.open(spark, catalog, schema).table("live_fault_bursts"), fault_counts()
+    faulty = log.where("sensor_id IS NOT NULL").where(" OR ".join(BATCH_FAULTS.values()))
+    counts = {"n": F.count("*"), **fault_counts(BATCH_FAULTS)}
+    table = Namespace.open(spark, catalog, schema).table("live_fault_bursts")
     drain(maintaining_bursts(faulty, table, ["sensor_id"], TIME, timedelta(minutes=gap_minutes), counts))
     return table.read().select("sensor_id", "first_at", "last_at", *counts)
+
+
+def _log_to_aggregate(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    """The stream of the log's dated rows with their `day`, for a query that keeps aggregates as state."""
+    return by_day(read_stream(small_state_session(spark), data_dir, LOG, files_per_batch), TIME)

@@ -62,22 +62,22 @@ def read_records(lines: DataFrame, body_col: str, fields: Mapping[str, str], req
         {"object": F.col("object").try_cast(as_variants), "_values": F.from_json(column(body_col), as_values)}
     )
     times = {name: _iso_instant(column(name)) for name, kind in fields.items() if kind == "timestamp"}
-    typed = compiled_apart(parsed).select(*lines.columns, "object", "_values.*").withColumns(times)
-
-    def is_absent(name: str) -> str:
-        return f"(object.{quoted(name)} IS NULL OR is_variant_null(object.{quoted(name)}))"
-
-    def is_read(name: str) -> str:
-        variant_type = f"left(schema_of_variant(object.{quoted(name)}), 7)"
-        return f"({quoted(name)} IS NOT NULL AND {variant_type} IN ({_VARIANT_TYPES[fields[name]]}))"
-
-    lacks_key = " OR ".join(f"{is_absent(name)} OR string(object.{quoted(name)}) = ''" for name in required)
-    is_well_typed = " AND ".join(f"({is_absent(name)} OR {is_read(name)})" for name in fields)
+    found = {name: f"coalesce(left(schema_of_variant(object.{quoted(name)}), 7), 'VOID')" for name in fields}
+    typed = (
+        compiled_apart(parsed)
+        .select(*lines.columns, "object", "_values.*", F.array(*map(F.expr, found.values())).alias("_found"))
+        .withColumns(times)
+    )
+    lacks_key = " OR ".join(f"coalesce(string(object.{quoted(name)}), '') = ''" for name in required)
+    is_well_typed = " AND ".join(
+        f"(_found[{at}] = 'VOID' OR (_found[{at}] IN ({_VARIANT_TYPES[kind]}) AND {quoted(name)} IS NOT NULL))"
+        for at, (name, kind) in enumerate(fields.items())
+    )
     status = F.when(F.isnull("object"), MALFORMED).when(F.expr(lacks_key or "false"), MISSING_KEY)
-    judged = typed.withColumn("status", status.when(F.expr(is_well_typed), OK).otherwise(BAD_TYPE))
+    judged = compiled_apart(typed).withColumn("status", status.when(F.expr(is_well_typed), OK).otherwise(BAD_TYPE))
     is_ok = F.col("status") == OK
     values = named({name: F.when(is_ok, column(name)) for name in fields})
-    return compiled_apart(judged).select(*lines.columns, "status", *values)
+    return judged.select(*lines.columns, "status", *values)
 
 
 def field_inventory(lines: DataFrame, body_col: str, time_col: str) -> DataFrame:

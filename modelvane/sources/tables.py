@@ -1,12 +1,18 @@
 """The input tables: `<data_dir>/<name>.parquet`, each a single file or a folder of files.
 
-Schemas are declared, so opening a table reads no file and a stream sees what a batch job sees.
+With `catalog:<schema>` in place of a folder, they are that schema's tables instead. So one job can read
+what another has saved.
+
+Schemas are declared, so opening a table reads no file and a stream sees what a batch job sees. A
+declared column that a table lacks is null.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+CATALOG_PREFIX = "catalog:"
+
 PUBLISHED_FIELDS = {
     "play_id": "string",
     "event_timestamp": "timestamp",
@@ -96,13 +102,22 @@ def schema_of(name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if data_dir.startswith(CATALOG_PREFIX):
+        return _as_declared(spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"), name)
     return spark.read.schema(schema_of(name)).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table's files as a stream; files added later are picked up."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        raise ValueError("a stream needs a folder, since it would count the rows of a rewritten table again")
     reader = spark.readStream.schema(schema_of(name))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes only a folder or a pattern. This pattern matches a single file as well.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    sources = {field: field if field in rows.columns else "NULL" for field in SCHEMAS[name]}
+    return rows.selectExpr(*(f"CAST({sources[field]} AS {kind}) AS {field}" for field, kind in SCHEMAS[name].items()))

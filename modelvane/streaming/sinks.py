@@ -5,11 +5,27 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from modelvane.sources.partitioned import AppendOnlyTable, PartitionedTable, RevisableTable
 
+MAX_STATE_PARTITIONS = 64
+
+
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which to read a stream whose state is a small aggregate.
+
+    Such a stream runs without adaptive execution, and each batch writes files for every shuffle
+    partition. A number that is sized for shuffling a whole log would swamp the batch.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", min(spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS))
+    session.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+    return session
+
 
 def drain(writer: DataStreamWriter) -> None:
     """Process all data that has arrived, then stop."""

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from examples.bad_rollout import walk_through
 from modelvane.cli import EXIT_CONDITION_MET, main
 from modelvane.plans import all_jobs
 
@@ -50,6 +51,15 @@ def test_the_readme_example_raises_the_accuracy_alert(tmp_path):
     assert runpy.run_path(str(tmp_path / "example.py"))["verdicts"].where("alert = 'accuracy'").first().triggered
 
 
+def test_the_walkthrough_finds_the_planted_days(spark, capsys, setting):
+    setting("spark.sql.session.timeZone", "UTC")
+    walk_through(spark, rows=60_000)
+    sections = dict(re.findall(r"^(\w.*)\n((?:[+|].*\n)+)", capsys.readouterr().out, re.MULTILINE))
+    assert set(re.findall(r"2025-\d\d-\d\d", sections["When the steps happened"])) == {"2025-05-29"}
+    assert set(re.findall(r"2025-\d\d-\d\d", sections["It sees the bad batch"])) == {"2025-06-04"}
+    assert "true" in sections["The accuracy alert fires"]
+
+
 def test_an_unknown_setting_is_refused(sample_dir, capsys):
     with pytest.raises(SystemExit):
         main(["run", "preview_log", sample_dir, "limit=5"])

@@ -9,6 +9,7 @@ from modelvane.plans.catch_model import LOG, TIME
 from modelvane.plans.streams import jobs
 from modelvane.sources.partitioned import AppendOnlyTable, RevisableTable
 from modelvane.sources.tables import SCHEMAS
+from modelvane.streaming.sinks import MAX_STATE_PARTITIONS, small_state_session
 from tests.support.faults import stopping_at
 from tests.support.tables import assert_same_rows, load, rows_of, run_sql, write_file
 
@@ -45,6 +46,15 @@ def test_stream_survives_a_stop_and_takes_in_late_files(spark, namespace, awkwar
     assert_same_rows(result, run_sql(awkward_dir, equivalent_sql(job)))
 
 
+def test_state_is_not_spread_over_the_partitions_of_a_large_shuffle(spark, setting):
+    setting("spark.sql.shuffle.partitions", "5000")
+    setting("spark.example.option", "kept")
+    session = small_state_session(spark)
+    assert int(session.conf.get("spark.sql.shuffle.partitions")) <= MAX_STATE_PARTITIONS
+    assert session.conf.get("spark.example.option") == "kept"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_late_reading_joins_bursts_across_midnight(spark, namespace, tmp_path):
     def deliver(*minutes):
         rows = [{"sensor_id": 1, TIME: datetime(2025, 6, 2) + timedelta(minutes=minute)} for minute in minutes]
