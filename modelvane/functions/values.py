@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import add
+from operator import add, and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,8 +23,8 @@ def quoted(name: str) -> str:
 
 
 def text_literal(text: str) -> str:
-    """`text` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """`text` as a SQL string literal, in which Spark substitutes no `${variable}`."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def number_literal(number: float) -> str:
@@ -62,6 +62,14 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(add, terms, F.lit(0))
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
 def holds(condition: Column) -> Column:
     """The condition as a flag that is never null."""
     return condition.eqNullSafe(True)

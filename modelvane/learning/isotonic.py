@@ -7,7 +7,8 @@ parallel, and only the pools that remain are pooled per group.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -34,15 +35,19 @@ def fit_pools(
 
     def pool_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, group in batch.groupby(list(keys), dropna=False):
-                yield pd.DataFrame([(*key, *pool) for pool in _pooled(group)], columns=batch.columns)
+            groups = groupby(batch.itertuples(index=False, name=None), lambda row: row[: len(keys)])
+            merged = [(*key, *pool) for key, group in groups for pool in _pooled(row[len(keys) :] for row in group)]
+            yield pd.DataFrame(merged, columns=batch.columns)
+
+    def pool_group(group: pd.DataFrame) -> list[tuple]:
+        return _pooled(group.sort_values("low")[list(_POOL)].itertuples(index=False, name=None))
 
     # Rates that rise are distinct fractions, so n rows leave at most about n^(2/3) pools.
     before = math.inf
     while max_task_rows < (size := largest_group(pools, keys)) < before:
         ranges = pools.repartitionByRange(*keys, "low").sortWithinPartitions(*keys, "low")
         pools, before = materialize(ranges.mapInPandas(pool_ranges, pools.schema)), size
-    return apply_per_group(pools, keys, _pooled, ", ".join(f"{name} {kind}" for name, kind in _POOL.items()))
+    return apply_per_group(pools, keys, pool_group, ", ".join(f"{name} {kind}" for name, kind in _POOL.items()))
 
 
 def with_rate(rows: DataFrame, pools: DataFrame, keys: Sequence[str], score: str, name: str) -> DataFrame:
@@ -60,10 +65,10 @@ def with_rate(rows: DataFrame, pools: DataFrame, keys: Sequence[str], score: str
     return asof_merge(rows, pieces.withColumnRenamed("since", score), keys, score).withColumn(name, fitted).drop("step")
 
 
-def _pooled(pools: pd.DataFrame) -> list[tuple]:
-    """Merge neighbours until the rates rise strictly. Rates are compared as exact fractions."""
+def _pooled(pools: Iterable[tuple]) -> list[tuple]:
+    """Merge ordered neighbours until the rates rise strictly. Rates are compared as exact fractions."""
     merged: list[tuple] = []
-    for low, high, positives, n in pools.sort_values("low")[list(_POOL)].itertuples(index=False):
+    for low, high, positives, n in pools:
         while merged and merged[-1][2] * n >= positives * merged[-1][3]:
             low, _, earlier_positives, earlier_n = merged.pop()
             positives, n = positives + earlier_positives, n + earlier_n

@@ -22,7 +22,7 @@ from modelvane.monitor.spec import MonitorSpec
 from modelvane.operators.classification import CLASS_SCORES, averaged_scores, class_scores, is_correct
 from modelvane.operators.divergence import compare_pairs, compare_with_baseline, pair_with_earlier
 from modelvane.operators.groups import POOLED, SLICE_KEYS, SPLIT_KEYS, Slices, sums, with_pooled
-from modelvane.operators.histograms import Grid, bucket_counts, fit_grids
+from modelvane.operators.histograms import Grid, bucket_counts, extremes_of, fit_grids
 from modelvane.operators.joins import join_on
 from modelvane.operators.profile import CONTINUOUS, NESTED, merge_summaries, summarize, with_metrics
 from modelvane.operators.sketches import estimate_quantiles, quantile_sketches
@@ -65,10 +65,16 @@ def baseline_profile_metrics(log: DataFrame, spec: MonitorSpec, baseline: DataFr
     return _profile(source, source.summaries(kinds), kinds, BASELINE)
 
 
-def monitor_grids(log: DataFrame, spec: MonitorSpec, baseline: DataFrame | None = None) -> dict[str, Grid]:
-    """One grid per continuous column: pinned, or between the extremes of dated log rows and the baseline."""
+def monitor_grids(
+    log: DataFrame, spec: MonitorSpec, baseline: DataFrame | None = None, summaries: DataFrame | None = None
+) -> dict[str, Grid]:
+    """One grid per continuous column: pinned, or between the extremes of dated log rows and the baseline.
+
+    The log's `fine_summaries` may be passed in, to save reading it.
+    """
     free = [name for name, kind in spec.monitored_kinds(log).items() if kind == CONTINUOUS and name not in spec.bounds]
-    values = log.where(column(spec.timestamp_col).isNotNull()).select(*map(column, free))
+    dated = log.where(column(spec.timestamp_col).isNotNull())
+    values = dated.select(*map(column, free)) if summaries is None else extremes_of(summaries, free)
     if baseline is not None:
         values = values.unionByName(baseline.select(*map(column, free)))
     return fit_grids(values, free, spec.bins) | {name: Grid(*ends, spec.bins) for name, ends in spec.bounds.items()}

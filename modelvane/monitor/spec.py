@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from modelvane.functions.windows import DAY, GRANULARITIES
-from modelvane.operators.histograms import BINS
+from modelvane.operators.histograms import BINS, Grid
 from modelvane.operators.profile import CATEGORICAL, CONTINUOUS, column_kinds
 
 # The metric tables' own columns, which the model id column must not be named like.
@@ -74,6 +74,10 @@ class MonitorSpec:
     def class_cols(self) -> list[str]:
         return [self.prediction_col] if self.label_col is None else [self.prediction_col, self.label_col]
 
+    def pinned_to(self, grids: Mapping[str, Grid]) -> MonitorSpec:
+        """These settings with the ranges of `grids` as their bounds."""
+        return replace(self, bounds={name: (grid.low, grid.high) for name, grid in grids.items()})
+
     def monitored_kinds(self, log: DataFrame) -> dict[str, str]:
         """The kind of each monitored column."""
         kinds = column_kinds(log.schema, self.exclude, {**dict.fromkeys(self.class_cols, CATEGORICAL), **self.kinds})

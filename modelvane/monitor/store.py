@@ -7,7 +7,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from modelvane.functions.values import column
-from modelvane.monitor.metrics import BASELINE, baseline_profile_metrics, drift_metrics, profile_metrics
+from modelvane.monitor import metrics
+from modelvane.monitor.metrics import BASELINE
 from modelvane.monitor.spec import MonitorSpec
 from modelvane.session import materialize, run_together
 from modelvane.sources.catalog import Namespace, Table
@@ -49,7 +50,16 @@ class Monitor:
         return self._own_table("buckets")
 
     def refresh(self) -> None:
-        run_together(self.namespace.spark, self.refresh_profile, self.refresh_drift)
+        """Replace both metric tables, in two scans of the log: the profile's ranges give drift its bins."""
+        log, baseline = self.inputs()
+        self.spec.validate(log, baseline)
+        summaries = materialize(metrics.fine_summaries(log, self.spec))
+
+        def refresh_drift() -> None:
+            grids = metrics.monitor_grids(log, self.spec, baseline, summaries)
+            replace(self, spec=self.spec.pinned_to(grids)).refresh_drift()
+
+        run_together(self.namespace.spark, lambda: self.refresh_profile(summaries), refresh_drift)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Replace the log's rows and schema and refresh, so that the history matches the new rows."""
@@ -59,25 +69,25 @@ class Monitor:
     def refresh_profile(self, summaries: DataFrame | None = None) -> DataFrame:
         """Replace the profile table and return its rows."""
         log, baseline = self.inputs()
-        rows = profile_metrics(log, self.spec, summaries)
+        rows = metrics.profile_metrics(log, self.spec, summaries)
         if baseline is not None:
-            rows = rows.unionByName(baseline_profile_metrics(log, self.spec, baseline))
+            rows = rows.unionByName(metrics.baseline_profile_metrics(log, self.spec, baseline))
         return _replace_all_rows(self.profile, rows)
 
     def refresh_drift(self, buckets: DataFrame | None = None) -> DataFrame:
         """Replace the drift table and return its rows."""
         log, baseline = self.inputs()
-        return _replace_all_rows(self.drift, drift_metrics(log, self.spec, baseline, buckets=buckets))
+        return _replace_all_rows(self.drift, metrics.drift_metrics(log, self.spec, baseline, buckets=buckets))
 
     def refresh_baseline_profile(self) -> DataFrame:
         """Replace only the profile rows of the baseline, as is needed after a change to it."""
         log, baseline = self.inputs(needs_baseline=True)
-        return _replace_baseline_rows(self.profile, baseline_profile_metrics(log, self.spec, baseline))
+        return _replace_baseline_rows(self.profile, metrics.baseline_profile_metrics(log, self.spec, baseline))
 
     def refresh_baseline_drift(self) -> DataFrame:
         """Replace only the comparisons with the baseline, as is needed after a change to it."""
         log, baseline = self.inputs(needs_baseline=True)
-        return _replace_baseline_rows(self.drift, drift_metrics(log, self.spec, baseline, consecutive=False))
+        return _replace_baseline_rows(self.drift, metrics.drift_metrics(log, self.spec, baseline, consecutive=False))
 
     def delete(self, drop_source: bool = False) -> None:
         """Remove the metric tables and, only if asked, the log. Missing tables are no error."""

@@ -9,11 +9,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelvane.functions.values import ColumnOrName, column, record
+from modelvane.functions.values import ColumnOrName, column, named, record
 from modelvane.operators.groups import Slices, sums
 
 CLASS_SCORES = ("precision", "recall", "f1")
 
+# Up to this many models get a column each when they are compared, which saves a shuffle of all items.
+MAX_PIVOTED_MODELS = 32
+
 
 def is_correct(prediction: ColumnOrName, label: ColumnOrName) -> Column:
     """Null unless the row has both."""
@@ -120,7 +123,13 @@ def f1_intervals(
 
 
 def paired_outcomes(
-    rows: DataFrame, item: str, model: str, delivered_at: str, prediction: str, label: str
+    rows: DataFrame,
+    item: str,
+    model: str,
+    delivered_at: str,
+    prediction: str,
+    label: str,
+    max_pivoted: int = MAX_PIVOTED_MODELS,
 ) -> DataFrame:
     """For every two models, how they fared on the items that both scored, with McNemar's statistic.
 
@@ -129,15 +138,9 @@ def paired_outcomes(
     """
     correct = is_correct(prediction, label)
     # The time with a lowest bit for "wrong": its maximum is the latest delivery, and wrong wins a tie.
-    stamped = F.unix_micros(column(delivered_at)) * 2 + (~correct).cast("int")
-    outcomes = (
-        rows.where(correct.isNotNull())
-        .groupBy(item, model)
-        .agg((F.max(stamped) % 2 == 0).alias("is_right"))
-        .groupBy(item)
-        .agg(F.sort_array(F.collect_list(record(model=model, is_right="is_right"))).alias("pattern"))
-    )
-    patterns = outcomes.where(F.size("pattern") > 1).groupBy("pattern").agg(F.count("*").alias("n"))
+    stamp = F.unix_micros(column(delivered_at)) * 2 + (~correct).cast("int")
+    deliveries = rows.where(correct.isNotNull()).select(column(item), column(model), stamp)
+    patterns = _outcome_patterns(deliveries.toDF("item", "model", "stamp"), max_pivoted)
     pairs = patterns.withColumn("a", F.explode("pattern")).withColumn("b", F.explode("pattern"))
     a, b = F.col("a.is_right"), F.col("b.is_right")
     cells = {"both_right": a & b, "only_a_right": a & ~b, "only_b_right": ~a & b, "both_wrong": ~a & ~b}
@@ -148,3 +151,17 @@ def paired_outcomes(
         .agg(*sums("n"), *(F.sum(cell.cast("int") * column("n")).alias(name) for name, cell in cells.items()))
         .withColumn("mcnemar_statistic", F.try_divide((only_a - only_b) ** 2, only_a + only_b))
     )
+
+
+def _outcome_patterns(deliveries: DataFrame, max_pivoted: int) -> DataFrame:
+    """Items (`n`) per `pattern`: the list of the models that scored an item, each with `is_right`."""
+    models = [row.model for row in deliveries.select("model").distinct().take(max_pivoted + 1)]
+    if not 0 < len(models) <= max_pivoted:
+        outcomes = deliveries.groupBy("item", "model").agg((F.max("stamp") % 2 == 0).alias("is_right"))
+        pattern = F.sort_array(F.collect_list(F.struct("model", "is_right"))).alias("pattern")
+        return outcomes.groupBy("item").agg(pattern).groupBy("pattern").agg(F.count("*").alias("n"))
+    latest = (F.max(F.when(column("model") == model, column("stamp"))) for model in models)
+    is_right = {f"_right{position}": stamp % 2 == 0 for position, stamp in enumerate(latest)}
+    counts = deliveries.groupBy("item").agg(*named(is_right)).groupBy(*is_right).agg(F.count("*").alias("n"))
+    outcomes = F.array(*(record(model=F.lit(model), is_right=name) for model, name in zip(models, is_right)))
+    return counts.select(F.filter(outcomes, lambda outcome: outcome.is_right.isNotNull()).alias("pattern"), "n")

@@ -45,11 +45,10 @@ def fit_grids(rows: DataFrame, columns: Sequence[str], bins: int = BINS) -> dict
     return {name: Grid(low or 0.0, high or 0.0, bins) for name, (low, high) in zip(columns, extremes)}
 
 
-def grids_of_summaries(summaries: DataFrame, columns: Sequence[str], bins: int = BINS) -> dict[str, Grid]:
-    """As `fit_grids`, from the `min` and `max` of profile summaries instead of another scan."""
+def extremes_of(summaries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A few rows with the same ranges as those behind profile summaries, to fit grids without another scan."""
     extremes = summaries.select("column_name", F.explode(F.array("min", "max")).alias("value"))
-    own = {name: F.when(column("column_name") == name, column("value")) for name in columns}
-    return fit_grids(extremes.select(*named(own)), columns, bins)
+    return extremes.select(*named({name: F.when(column("column_name") == name, column("value")) for name in columns}))
 
 
 def buckets(schema: StructType, columns: Sequence[str], grids: Mapping[str, Grid]) -> dict[str, Column]:

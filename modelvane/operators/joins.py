@@ -15,7 +15,7 @@ from modelvane.session import materialize, run_together
 
 # The largest table that is broadcast, in bytes, unless this session setting says otherwise.
 BROADCAST_SETTING = "spark.modelvane.broadcastBytes"
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 
 # A key is hot from this share of a table's rows on, so there are at most 1,000 hot keys.
 HOT_SHARE = 0.001
@@ -95,8 +95,9 @@ def _salted_join(
     hot_left: Collection[int],
     hot_right: Collection[int],
 ) -> DataFrame:
+    # `right` was measured to be large. The hint keeps Spark from broadcasting it on a low estimate.
     if not hot_left and not hot_right:
-        return join_on(left, right, keys, how)
+        return join_on(left, right.hint("merge"), keys, how)
     # Several salts per partition, or their hashes would fall unevenly.
     salts = min(MAX_SALTS, 8 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
@@ -108,7 +109,7 @@ def _salted_join(
         copies = F.when(key.isin(sorted(repeated)), every).otherwise(F.array("_salt"))
         return rows.withColumn("_salt", own).withColumn("_salt", F.explode(copies))
 
-    sides = salted(left, hot_left, hot_right), salted(right, hot_right, hot_left)
+    sides = salted(left, hot_left, hot_right), salted(right, hot_right, hot_left).hint("merge")
     return join_on(*sides, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -124,9 +124,10 @@ def _rake_in_tasks(cells: DataFrame, keys: Sequence[str], steps: Sequence[str])
         effective_n = min((weight @ n) ** 2 / (weight**2 @ n), n.sum())
         return [(n.sum(), correct.sum() / n.sum(), (weight @ correct) / (weight @ n), effective_n)]
 
-    as_text = cells.withColumns({margin: column(margin).cast("string") for margin in steps})
+    # As bytes, values stay exact: pandas rounds large integers beside nulls, and cuts text at a NUL.
+    as_bytes = cells.withColumns({margin: column(margin).cast("string").cast("binary") for margin in set(steps)})
     returns = "n bigint, accuracy double, weighted_accuracy double, effective_n double"
-    return apply_per_group(as_text, keys, rake, returns)
+    return apply_per_group(as_bytes, keys, rake, returns)
 
 
 def _rake_by_aggregation(cells: DataFrame, keys: Sequence[str], steps: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelvane.operators.groups import MAX_TASK_ROWS, apply_per_group, largest_group, sums
+from modelvane.operators.groups import MAX_TASK_ROWS, apply_per_group, sums
 from modelvane.operators.joins import join_on
 from modelvane.operators.ordered import BLOCK, sorted_blocks
 from modelvane.session import materialize
@@ -45,9 +45,10 @@ def cdf_distances(
         members = block[is_entry].set_index("member")
         return _compare_stretch(block[~is_entry], members, members[["start", "end"]].iloc[0], pairs)
 
-    if largest_group(counts, keys) <= max_task_rows:
+    largest, size = counts.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    if not size or largest <= max_task_rows:
         return apply_per_group(counts, keys, compare_all, _DISTANCES)
-    tasks = max(counts.sparkSession.sparkContext.defaultParallelism, math.ceil(counts.count() / max_task_rows))
+    tasks = max(counts.sparkSession.sparkContext.defaultParallelism, math.ceil(size / max_task_rows))
     blocks = sorted_blocks(counts, [*keys, "value"], tasks)
     with_entries = blocks.unionByName(_entries(blocks, keys), allowMissingColumns=True).repartitionById(tasks, BLOCK)
     return (

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from modelvane.functions.values import column, is_finite, is_floating, is_numeric
+from modelvane.functions.values import any_of, column, holds, is_finite, is_floating, is_numeric, total
 from modelvane.operators.histograms import Grid
+from modelvane.session import compiled_apart
 
 
 @dataclass(frozen=True)
@@ -26,19 +27,21 @@ class ColumnRule:
     max_value: float | None = None
     allowed_values: Sequence[str | None] | None = None
 
-    def fault(self, field: StructField) -> Column:
-        """The first fault that applies to a value, or null."""
-        value = column(field.name)
-        fault = F.when(value.isNull(), F.lit("missing" if self.is_required else None).cast("string"))
+    def checks(self, field: StructField) -> dict[str, Column]:
+        """The faults that a value can have, in order of precedence, each with its condition."""
+        value, checks = column(field.name), {}
+        if self.is_required:
+            checks["missing"] = value.isNull()
         if is_floating(field):
-            fault = fault.when(~is_finite(field.name), "not_finite")
+            checks["not_finite"] = ~is_finite(field.name)
         if is_numeric(field) and _is_set(self.min_value):
-            fault = fault.when(value < self.min_value, "low")
+            checks["low"] = value < self.min_value
         if is_numeric(field) and _is_set(self.max_value):
-            fault = fault.when(value > self.max_value, "high")
+            checks["high"] = value > self.max_value
         if isinstance(field.dataType, StringType) and self.allowed_values is not None:
-            fault = fault.when(~value.isin([text for text in self.allowed_values if text is not None]), "not_allowed")
-        return fault
+            allowed = [text for text in self.allowed_values if text is not None]
+            checks["not_allowed"] = value.isNotNull() & ~value.isin(allowed)
+        return checks
 
     def grid(self) -> Grid | None:
         """Bins between the bounds, if they are finite and apart."""
@@ -63,10 +66,15 @@ def pinned_grids(rules: DataFrame, columns: Sequence[str]) -> dict[str, Grid]:
 
 def split_by_rules(rows: DataFrame, rules: Sequence[ColumnRule]) -> tuple[DataFrame, DataFrame]:
     """The clean rows, and the faulty ones with `n_faults` and `faults` ('column:fault,...')."""
-    faults = [F.concat(F.lit(f"{rule.column_name}:"), rule.fault(rows.schema[rule.column_name])) for rule in rules]
-    n_faults = sum((fault.isNotNull().cast("int") for fault in faults), F.lit(0))
-    faulty = rows.withColumns({"n_faults": n_faults, "faults": F.concat_ws(",", *faults)})
-    return rows.where(n_faults == 0), faulty.where("n_faults > 0")
+    checks = {rule.column_name: rule.checks(rows.schema[rule.column_name]) for rule in rules}
+    is_faulty = any_of(met for own in checks.values() for met in own.values())
+    faults = [
+        F.coalesce(*(F.when(met, f"{name}:{fault}") for fault, met in own.items()))
+        for name, own in checks.items()
+        if own
+    ]
+    found = {"n_faults": total(fault.isNotNull().cast("int") for fault in faults), "faults": F.concat_ws(",", *faults)}
+    return rows.where(~holds(is_faulty)), compiled_apart(rows.where(is_faulty)).withColumns(found)
 
 
 def _is_set(bound: float | None) -> bool:

@@ -11,7 +11,7 @@ from modelvane.monitor.metrics import BASELINE, CONSECUTIVE
 from modelvane.operators import divergence, moments
 from modelvane.operators.deliveries import latest_per_key, turnover
 from modelvane.operators.groups import SLICE_KEYS, SPLIT_KEYS, Slices, largest_group, value_counts
-from modelvane.operators.histograms import bucket_counts, fit_grids, grids_of_summaries
+from modelvane.operators.histograms import bucket_counts, extremes_of, fit_grids
 from modelvane.operators.joins import join_on
 from modelvane.operators.ordered import MAX_PACKED_STEPS, asof_join, with_previous
 from modelvane.operators.profile import profile, summarize, with_metrics
@@ -88,7 +88,8 @@ def model_version_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare inputs, scores and predictions between model versions, which drift within a version never shows."""
     log = read_table(spark, data_dir, LOG)
     summaries = materialize(with_metrics(summarize(log, [MODEL], MONITORED)))
-    counts = materialize(bucket_counts(log, [MODEL], MONITORED, grids_of_summaries(summaries, CONTINUOUS)))
+    grids = fit_grids(extremes_of(summaries, CONTINUOUS), CONTINUOUS)
+    counts = materialize(bucket_counts(log, [MODEL], MONITORED, grids))
     pairs = divergence.compare_members(counts, ["column_name"], MODEL, "model_a", "model_b")
     for side in "ab":
         means = summaries.selectExpr(f"{MODEL} AS model_{side}", "column_name", f"avg AS avg_{side}")

@@ -130,7 +130,8 @@ def drift_classifier(
     saved = table.replace(scored.select(PLAY, MODEL, TIME, is_after.alias("is_after"), "drift_score"))
     periods = saved.withColumns({"change": F.lit(change), "period": F.col("is_after").cast("int")})
     quality = score_quality(periods, ["change"], "drift_score", "period")
-    logger.info("drift as ROC area: %s", table.beside("report").replace(quality).first().roc_auc)
+    if report := table.beside("report").replace(quality).first():
+        logger.info("drift as ROC area: %s", report.roc_auc)
     return saved
 
 

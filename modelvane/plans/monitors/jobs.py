@@ -148,9 +148,8 @@ def incremental_drift_refresh(
     out. `cutoffs` split a long backfill into loads that are saved one by one. Returns the drift.
     """
     grids = pinned_grids(read_table(spark, data_dir, "column_rules"), CONTINUOUS)
-    bounds = {name: (grid.low, grid.high) for name, grid in grids.items()}
-    unpinned = [name for name in CONTINUOUS if name not in bounds]
-    spec = replace(DAILY_MONITOR, name=f"{LOG}_pinned", bounds=bounds, exclude=unpinned)
+    unpinned = [name for name in CONTINUOUS if name not in grids]
+    spec = replace(DAILY_MONITOR.pinned_to(grids), name=f"{LOG}_pinned", exclude=unpinned)
     incremental = IncrementalMonitor(open_monitor(spark, data_dir, spec, catalog, schema), LOADED)
     for until in cutoffs:
         incremental.take_in(until)

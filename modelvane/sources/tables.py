@@ -103,7 +103,9 @@ def schema_of(name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if data_dir.startswith(CATALOG_PREFIX):
-        return _as_declared(spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"), name)
+        table = f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"
+        spark.catalog.refreshTable(table)
+        return _as_declared(spark.table(table), name)
     return spark.read.schema(schema_of(name)).parquet(f"{data_dir}/{name}.parquet")
 
 

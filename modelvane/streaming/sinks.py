@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,7 +22,9 @@ def small_state_session(spark: SparkSession) -> SparkSession:
     """
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # Settings of the whole application cannot be set on a session, and need not be.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     session.conf.set("spark.sql.shuffle.partitions", min(spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS))
     session.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
     return session

@@ -6,12 +6,13 @@ import pytest
 
 from modelvane.session import build_session, run_together
 from modelvane.sources.catalog import Namespace
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import awkward_tables, degenerate_tables
 from tests.support.tables import write_tables
 
 
 def pytest_addoption(parser):
     parser.addoption("--tables", action="append", help="check the jobs on this folder instead of the usual ones")
+    parser.addoption("--degenerate", action="store_true", help="also check the jobs on constant and extreme tables")
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +25,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving, since no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -41,9 +43,10 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dirs(request, tmp_path_factory, sample_dir, awkward_dir):
-    """The sample tables, tables full of odd rows, and tables without rows."""
-    chosen = request.config.getoption("--tables", None)
-    return chosen or [sample_dir, awkward_dir, write_tables(tmp_path_factory.mktemp("empty"))]
+    """The sample tables, tables full of odd rows, tables without rows and, on request, degenerate ones."""
+    variants = {"empty": {}} | (degenerate_tables() if request.config.getoption("--degenerate", False) else {})
+    made_up = [write_tables(tmp_path_factory.mktemp(name), **tables) for name, tables in variants.items()]
+    return request.config.getoption("--tables", None) or [sample_dir, awkward_dir, *made_up]
 
 
 @pytest.fixture

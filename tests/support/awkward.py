@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import math
 import random
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -26,6 +27,14 @@ LOG_DAYS += [datetime(2025, 6, day) for day in (1, 4, 5, 6)]
 RARE_DAYS = [datetime(1969, 12, 31), datetime(1970, 1, 1)]
 BASELINE_DAYS = [datetime(2025, 4, day) for day in (21, 22, 23, 25, 26)]
 
+CONSTANTS = {"launch_speed": 88.1, "hang_time": None, "spray_angle": math.nan, "actual_caught": None, "stadium": None}
+EXTREMES = {
+    "hit_distance": [1e15, -1e12],
+    "predicted_caught": [2**31 - 1, -(2**31)],
+    "event_timestamp": [datetime(1899, 12, 31, 23), datetime(2100, 3, 1)],
+    "stadium": ["it's", "a\\b", "x" * 5_000, ":all", "null", "${a}", "\0"],
+}
+
 
 def awkward_tables(seed: int = 1, size: int = 1_200) -> dict[str, list[dict]]:
     rng = random.Random(seed)
@@ -43,6 +52,30 @@ def awkward_tables(seed: int = 1, size: int = 1_200) -> dict[str, list[dict]]:
     }
 
 
+def degenerate_tables() -> dict[str, dict[str, list[dict]]]:
+    """Named variants of the awkward tables in which something is absent, constant or extreme throughout."""
+    rng = random.Random(5)
+
+    def changed(seed: int, size: int, change: Callable[[dict], dict]) -> dict[str, list[dict]]:
+        tables = awkward_tables(seed, size)
+        return tables | {log: [row | change(row) for row in tables[log]] for log in ("inference_log", "baseline_log")}
+
+    def extreme(_: dict) -> dict:
+        rare = {name: rng.choice(values) for name, values in EXTREMES.items() if rng.random() < 0.02 * len(values)}
+        return rare | {"spray_angle": rng.gauss(0, 1e-12)}
+
+    few = awkward_tables(2, 300)
+    return {
+        "few_rows": {name: rows[:9] for name, rows in few.items()},
+        "copies": few | {"inference_log": few["inference_log"][:1] * 200},
+        "log_only": {"inference_log": few["inference_log"]},
+        "no_log": few | {"inference_log": []},
+        "undated": changed(3, 300, lambda _: {"event_timestamp": None}),
+        "constant": changed(4, 400, lambda _: CONSTANTS),
+        "extreme": changed(8, 900, extreme),
+    }
+
+
 def _moment(rng: random.Random, days: list[datetime]) -> datetime:
     day = rng.choice(days)
     return day + (rng.choice(TIMES_OF_DAY) if rng.random() < 0.3 else timedelta(minutes=rng.randrange(1440)))

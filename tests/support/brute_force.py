@@ -166,13 +166,14 @@ def impute_hang_time(folder: str) -> list[dict]:
 
 def anomaly_scores(folder: str) -> list[dict]:
     known = matrix(load(folder, "baseline_log"))
-    is_regular = len(known) > 6 and np.linalg.matrix_rank(np.cov(known.T)) == 6
-    mean, precision = (known.mean(axis=0), np.linalg.inv(np.cov(known.T))) if is_regular else (None, None)
+    is_regular = len(known) > 6 and np.ptp(known, axis=0).all() and np.linalg.matrix_rank(np.corrcoef(known.T)) == 6
+    if is_regular:
+        mean, spread, precision = known.mean(axis=0), known.std(axis=0, ddof=1), np.linalg.inv(np.corrcoef(known.T))
     scores = []
     for row in load(folder, "inference_log"):
         score = {"distance_sq": None, "is_anomaly": None}
         if is_regular and is_complete(row):
-            offset = matrix([row])[0] - mean
+            offset = (matrix([row])[0] - mean) / spread
             score = {"distance_sq": offset @ precision @ offset, "is_anomaly": offset @ precision @ offset > 22.458}
         scores.append(only(row, PLAY, MODEL, LOADED) | score)
     return scores

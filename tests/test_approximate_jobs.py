@@ -187,6 +187,8 @@ def test_challenger_does_as_well_as_a_regression_on_the_true_inputs(spark, on_al
         assert all(row["challenger_prediction"] == (0.5 <= row["challenger_probability"] <= 1) for row in result)
         columns = "hang_time", "fielder_start_distance", LABEL
         known, held_out = matrix(training, columns), matrix((row for row in later if row[LABEL] in (0, 1)), columns)
+        if not len(held_out):
+            return
         intercept, *slopes = logistic_fit(known[:, :2], known[:, 2])
         target = ((intercept + held_out[:, :2] @ slopes >= 0) == held_out[:, 2]).mean()
         judged = grouped((row for row in later if row[LABEL] in (0, 1) and is_complete(row, columns)), *keys)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelvane.functions.statistics import chi_squared_pvalue, logit, sigmoid, threshold_class
-from modelvane.functions.values import clamp, format_id, null, text_literal
+from modelvane.functions.values import clamp, format_id, null, number_literal, rounded, text_literal
 from modelvane.functions.windows import DAY, HOUR, MONTH, WEEK, instant, window_of
 from tests.support.tables import rows_of
 
@@ -56,6 +56,16 @@ def test_chi_squared_tail_agrees_with_closed_forms(spark):
     assert tails[-1] == pytest.approx(0.5, abs=0.001)
 
 
+def test_rounding_takes_halves_upward_and_gives_the_nearest_double(spark):
+    cases = [(F.lit(0.125), 2), (F.lit(88.349), 1), (F.lit(-0.04), 1), (F.lit(0.49996), 4), (null(), 1)]
+    assert repr(evaluate(spark, *(rounded(*case) for case in cases))) == "[0.13, 88.3, 0.0, 0.5, None]"
+
+
+def test_number_literals_are_exact(spark):
+    numbers = [0.1, -2.5e-300, 1.7976931348623157e308, -math.inf, 3]
+    assert evaluate(spark, *(F.expr(f"0D -{number_literal(number)}") for number in numbers)) == [-n for n in numbers]
+
+
 def test_text_literals_survive_quotes_and_backslashes(spark):
-    text = "it's a \\ \"path\"\\'"
+    text = "it's a \\ \"${path}\"\\'"
     assert evaluate(spark, F.expr(text_literal(text))) == [text]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelvane.learning import isotonic, platt
-from modelvane.operators.classification import is_correct
+from modelvane.operators.classification import is_correct, paired_outcomes
 from modelvane.operators.divergence import compare_pairs, pair_with_earlier
 from modelvane.operators.joins import BROADCAST_SETTING, balanced_join, hot_keys, join_on, lookup_join, size_in_bytes
 from modelvane.operators.ordered import asof_join, asof_merge, running_total, with_previous
@@ -23,7 +23,7 @@ from modelvane.operators.sketches import (
     quantile_sketches,
 )
 from modelvane.operators.unbinned import cdf_distances
-from modelvane.plans.catch_model import BASELINE_LOG, LABEL, LOG, MODEL, PREDICTION, SCORE, SLICE_COLS
+from modelvane.plans.catch_model import BASELINE_LOG, LABEL, LOADED, LOG, MODEL, PLAY, PREDICTION, SCORE, SLICE_COLS
 from modelvane.session import small_table
 from modelvane.sources.tables import read_table
 from tests.support.tables import assert_same_rows, rows_of
@@ -68,6 +68,12 @@ def test_salted_lookup_spreads_the_hot_key_and_changes_no_row(skewed, no_broadca
     assert busiest_task_share(joined) < 0.33 < 0.5 < busiest_task_share(join_on(skewed, table, ["key"], how))
 
 
+def test_a_table_measured_as_large_is_never_broadcast_on_an_estimate(skewed, setting, capsys):
+    setting(BROADCAST_SETTING, "1000")
+    lookup_join(skewed, skewed.groupBy("key").count(), ["key"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_balanced_join_spreads_the_hot_keys_of_both_sides(spark, no_broadcast):
     ids = spark.range(8_000, numPartitions=16)
     left = ids.selectExpr("if(id % 4 > 0, 4, id) AS key", "id AS a")
@@ -156,6 +162,11 @@ def test_raking_by_aggregation_equals_raking_in_tasks(spark, awkward_dir):
     assert_same_rows(raked_accuracy(*arguments, max_task_rows=0), raked_accuracy(*arguments))
 
 
+def test_comparing_many_models_equals_comparing_them_in_columns(spark, awkward_dir):
+    arguments = read_table(spark, awkward_dir, LOG), PLAY, MODEL, LOADED, PREDICTION, LABEL
+    assert_same_rows(paired_outcomes(*arguments, max_pivoted=2), paired_outcomes(*arguments))
+
+
 def test_pooling_ranges_first_changes_no_isotonic_fit(spark, sample_dir):
     arguments = read_table(spark, sample_dir, LOG), [MODEL], SCORE, LABEL
     assert_same_rows(isotonic.fit_pools(*arguments, max_task_rows=5), isotonic.fit_pools(*arguments))

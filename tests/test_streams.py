@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import SparkSession
 
 from modelvane.plans import equivalent_sql
 from modelvane.plans.catch_model import LOG, TIME
@@ -49,7 +50,7 @@ def test_stream_survives_a_stop_and_takes_in_late_files(spark, namespace, awkwar
 def test_state_is_not_spread_over_the_partitions_of_a_large_shuffle(spark, setting):
     setting("spark.sql.shuffle.partitions", "5000")
     setting("spark.example.option", "kept")
-    session = small_state_session(spark)
+    session = small_state_session(SparkSession.builder.config("spark.executor.cores", "3").getOrCreate())
     assert int(session.conf.get("spark.sql.shuffle.partitions")) <= MAX_STATE_PARTITIONS
     assert session.conf.get("spark.example.option") == "kept"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
