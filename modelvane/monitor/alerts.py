@@ -15,13 +15,18 @@ from modelvane.functions.windows import DAY
 from modelvane.monitor.history import OVERALL, windows_of
 from modelvane.monitor.metrics import BASELINE, CONSECUTIVE, TABLE_ROW
 from modelvane.monitor.store import Monitor
-from modelvane.operators.joins import join_on
+from modelvane.operators.groups import SLICE_KEYS
+from modelvane.operators.joins import join_on, lookup_join
+from modelvane.operators.ordered import running_total
 from modelvane.operators.profile import METRICS
 
 BELOW, ABOVE = "below", "above"
 
 TABLE_METRICS = ("count", "accuracy_score")
 
+# With fewer values on a side, the p-value of a chi-squared test cannot be trusted.
+MIN_TESTED_ROWS = 20
+
 
 def is_beyond(value: ColumnOrName, direction: str, threshold: float | Column) -> Column:
     """Whether `value` lies strictly 'below' or 'above' the threshold; null if either is null or NaN."""
@@ -61,6 +66,31 @@ def latest_baseline_drift(drift: DataFrame, granularity: str = DAY) -> DataFrame
     return latest.select("window_start", "column_name", "n_current", "js_distance")
 
 
+def significant_drift(
+    drift: DataFrame, model_col: str, column_name: str, false_share: float = 0.05, granularity: str = DAY
+) -> DataFrame:
+    """The groups in which a categorical column moved more from the window before than chance explains.
+
+    With many slices, some small p-values are luck. So each window's `tests` share one cutoff, set such
+    that about `false_share` of its findings are false at most (Benjamini and Hochberg 1995).
+    """
+    tested = (
+        windows_of(drift, granularity)
+        .where((column("column_name") == column_name) & (column("drift_type") == CONSECUTIVE))
+        .where(f"chi_squared_test.dof > 0 AND least(n_current, n_compared) >= {MIN_TESTED_ROWS}")
+        .select("window_start", column(model_col), *SLICE_KEYS, "n_current", "js_distance", "chi_squared_test.pvalue")
+    )
+    pvalue, window = column("pvalue"), ["window_start"]
+    ranked = running_total(tested.groupBy(*window, "pvalue").count(), window, "pvalue", "count", "place")
+    cutoffs = (
+        ranked.join(tested.groupBy(*window).agg(F.count("*").alias("tests")), window)
+        .where(pvalue <= false_share * column("place") / column("tests"))
+        .groupBy(*window, "tests")
+        .agg(F.max(pvalue).alias("cutoff"))
+    )
+    return lookup_join(tested, cutoffs, window, "inner").where("pvalue <= cutoff").drop("cutoff")
+
+
 def standard_alerts(monitor: Monitor, min_accuracy: float, max_drift: float) -> DataFrame:
     """Two rows, 'accuracy' and 'prediction_drift', for the latest window of the monitor's first granularity."""
     granularity = monitor.spec.granularities[0]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelvane.functions.values import category, column, finite, finite_test, named, number_literal, quoted
+from modelvane.functions.values import category, column, finite, finite_test, named, number_literal, pick, quoted
 from modelvane.operators.groups import value_counts
 from modelvane.operators.joins import join_on
 
@@ -32,6 +32,10 @@ class Grid:
             index = f"int(greatest(0, least(floor({share} * {self.bins}), {self.bins - 1})))"
         return F.expr(f"if({finite_test(name)}, {index}, NULL)")
 
+    def label(self, name: str) -> Column:
+        """The bin as text. Looking it up is cheaper than formatting it for every row."""
+        return pick([str(index) for index in range(self.bins)], self.bin(name))
+
     def edge(self, index: Column) -> Column:
         """Where bin `index` begins."""
         return index * float(self.high - self.low) / self.bins + self.low
@@ -53,7 +57,7 @@ def extremes_of(summaries: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def buckets(schema: StructType, columns: Sequence[str], grids: Mapping[str, Grid]) -> dict[str, Column]:
     """Each column's bucket as text: its bin if it has a grid, else its value. Null if missing."""
-    return {name: grids[name].bin(name).cast("string") if name in grids else category(schema[name]) for name in columns}
+    return {name: grids[name].label(name) if name in grids else category(schema[name]) for name in columns}
 
 
 def bucket_counts(

@@ -1,4 +1,4 @@
-"""Quality of a binary classifier's probabilities, on rows with a score from 0 to 1 and a label of 0 or 1."""
+"""Quality of a classifier's probabilities. For two classes, rows need a score from 0 to 1 and a label of 0 or 1."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelvane.functions.values import column
+from modelvane.functions.values import all_of, column, total
 from modelvane.operators.ordered import running_total
 
 # In the log loss, the probability of the true label is raised to this floor.
@@ -35,18 +35,41 @@ def score_quality(rows: DataFrame, keys: Sequence[str], score: str, label: str)
     def mean(if_positive: Column, if_negative: Column) -> Column:
         return F.sum(positives * if_positive + negatives * if_negative) / F.sum(positives + negatives)
 
-    def surprise(probability: Column) -> Column:
-        return -F.ln(F.greatest(probability, F.lit(SMALLEST_PROBABILITY)))
-
     pairs_won = F.sum(positives * (column("negatives_upto") - negatives / 2))
     return ranked.groupBy(*keys).agg(
         F.sum(positives + negatives).alias("n"),
-        mean(surprise(p), surprise(1 - p)).alias("log_loss"),
+        mean(_surprise(p), _surprise(1 - p)).alias("log_loss"),
         mean((1 - p) ** 2, p**2).alias("brier_score"),
         F.try_divide(pairs_won, F.sum(positives).cast("double") * F.sum(negatives)).alias("roc_auc"),
     )
 
 
+def multiclass_score_quality(
+    rows: DataFrame, keys: Sequence[str], scores: str, label: str, classes: Sequence[str]
+) -> DataFrame:
+    """Per group: `n`, `log_loss`, `brier_score`, `top2_accuracy` and the `mean_confidence` in the top class.
+
+    `scores` is a list in the order of `classes`. A row counts if it has a score from 0 to 1 for each
+    class, and one of them as its label. A tie for second place is no hit.
+    """
+    each = [F.get(column(scores), position) for position in range(len(classes))]
+    is_scored = (F.size(column(scores)) == len(classes)) & all_of(score.between(0.0, 1.0) for score in each)
+    of_label = F.coalesce(*(F.when(column(label) == name, score) for name, score in zip(classes, each)))
+    own = column("_own_score")
+    return (
+        rows.where(is_scored & column(label).isin(list(classes)))
+        .withColumn("_own_score", of_label)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(_surprise(own)).alias("log_loss"),
+            F.avg(total(score * score for score in each) - 2 * own + 1).alias("brier_score"),
+            F.avg((total((score >= own).cast("int") for score in each) <= 2).cast("int")).alias("top2_accuracy"),
+            F.avg(F.array_max(column(scores))).alias("mean_confidence"),
+        )
+    )
+
+
 def calibration_bands(rows: DataFrame, keys: Sequence[str], score: str, label: str, bands: int = 10) -> DataFrame:
     """Mean score against observed rate per score band, with the group's expected calibration error."""
     band = F.least(F.floor(column(score) * bands), F.lit(bands - 1)).cast("int").alias("band")
@@ -89,3 +112,7 @@ def sweep_cutoffs(rows: DataFrame, keys: Sequence[str], score: str, label: str)
     return dense.select(
         *keys, "cutoff_percent", *(F.coalesce(count, F.lit(0)).alias(name) for name, count in outcomes.items())
     ).withColumns({"accuracy": F.expr("(tp + tn) / (tp + fp + fn + tn)"), "is_best": F.row_number().over(merit) == 1})
+
+
+def _surprise(probability: Column) -> Column:
+    return -F.ln(F.greatest(probability, F.lit(SMALLEST_PROBABILITY)))

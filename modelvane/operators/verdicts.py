@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelvane.functions.values import column, record
+from modelvane.functions.windows import utc_day
 from modelvane.operators.joins import lookup_join
 
 
@@ -45,6 +46,26 @@ def overturned_verdicts(verdicts: DataFrame, key: str, label_col: str, source_co
 
 def with_final_label(log: DataFrame, verdicts: DataFrame, key: str, label_col: str) -> DataFrame:
     """Add `final_label`: that of the winning verdict, or the logged one if there is no verdict."""
-    final = F.when(F.isnull("verdict"), column(label_col)).otherwise(F.col("verdict.label"))
     judged = lookup_join(log, winning_verdicts(verdicts, key, label_col), [key])
-    return judged.withColumn("final_label", final).drop("verdict")
+    return judged.withColumn("final_label", _standing_label(label_col)).drop("verdict")
+
+
+def with_known_labels(log: DataFrame, verdicts: DataFrame, key: str, label_col: str, days: Column) -> DataFrame:
+    """A copy of each row for every UTC date in its list `days`, as `known_on`, with the `known_label` at its end.
+
+    Verdicts are reduced to each day's winner first, so even a disputed key has only a short list of them.
+    """
+    daily = verdicts.groupBy(key, utc_day("labeled_at")).agg(F.max(verdict(label_col)).alias("verdict"))
+    lists = daily.groupBy(key).agg(F.collect_list("verdict").alias("verdicts"))
+    standing = F.array_max(F.filter("verdicts", lambda given: utc_day(given.labeled_at) <= F.col("known_on")))
+    return (
+        lookup_join(log, lists, [key])
+        .withColumn("known_on", F.explode(days))
+        .withColumn("verdict", standing)
+        .withColumn("known_label", _standing_label(label_col))
+        .drop("verdicts", "verdict")
+    )
+
+
+def _standing_label(label_col: str) -> Column:
+    return F.when(F.isnull("verdict"), column(label_col)).otherwise(F.col("verdict.label"))

@@ -103,6 +103,24 @@ def baseline_drift_alert(
     return alerts.evaluate(alerts.latest_baseline_drift(drift), "js_distance", alerts.ABOVE, threshold)
 
 
+def significant_drift_alert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    catalog: str | None = None,
+    schema: str | None = None,
+    refresh: bool = True,
+    false_share: float = 0.05,
+) -> DataFrame:
+    """Refresh the drift table, and list the days, models and slices whose predictions moved beyond chance.
+
+    A fixed threshold on the distance fires on tiny slices every day. This allows for their size and number.
+    """
+    monitor = open_monitor(spark, data_dir, DAILY_MONITOR, catalog, schema)
+    drift = monitor.refresh_drift() if refresh else monitor.drift.read()
+    return alerts.significant_drift(drift, MODEL, PREDICTION, false_share)
+
+
 def backtest_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the table of alert rules on every day, to see what fires now and how often each would have."""
     log = read_table(spark, data_dir, LOG)

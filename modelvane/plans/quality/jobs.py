@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelvane.functions.values import finite
-from modelvane.functions.windows import HOUR, MICROS_PER_SECOND, SECONDS, micros_between
+from modelvane.functions.windows import HOUR, MICROS_PER_SECOND, SECONDS, micros_between, utc_day
 from modelvane.operators import classification, scores, segments
 from modelvane.operators.classification import accuracy, is_correct
 from modelvane.operators.groups import SLICE_KEYS, Slices, by_day
 from modelvane.operators.quantiles import percentiles
-from modelvane.operators.verdicts import overturned_verdicts, with_final_label, with_first_verdict
+from modelvane.operators.verdicts import overturned_verdicts, with_final_label, with_first_verdict, with_known_labels
 from modelvane.plans.catch_model import (
     ACCURACY_THRESHOLD,
     BASELINE_LOG,
@@ -33,6 +35,9 @@ from modelvane.sources.tables import read_table
 
 HIT_TYPE_GROUPS = ("day", "model_id", *SLICE_KEYS)
 
+# The classes of the hit-type models, in the order of their `class_scores`.
+HIT_TYPES = ("grounder", "liner", "fly", "popup", "bunt")
+
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each pairing of label and prediction per day, model version and slice, to see which error grows."""
@@ -66,6 +71,12 @@ def daily_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.score_quality(daily_log(spark, data_dir), ["day", MODEL], SCORE, LABEL)
 
 
+def class_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily log loss, Brier score, top-2 accuracy and confidence of the hit-type models, from their class scores."""
+    log = by_day(read_table(spark, data_dir, "trajectory_log"), "scored_at")
+    return scores.multiclass_score_quality(log, ["day", "model_id"], "class_scores", "actual_type", HIT_TYPES)
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model version's errors at every score cutoff, and the cutoff with the highest accuracy."""
     return scores.sweep_cutoffs(read_table(spark, data_dir, LOG), [MODEL], SCORE, LABEL)
@@ -116,6 +127,28 @@ def restated_accuracy(spark: SparkSession, data_dir: str, *, threshold: float =
     )
 
 
+def accuracy_as_known(
+    spark: SparkSession, data_dir: str, *, waits: Sequence[int] = (0, 1, 3, 7), threshold: float = ACCURACY_THRESHOLD
+) -> DataFrame:
+    """Replay each day's accuracy alert on the rows and verdicts known at its end, and `waits` days later.
+
+    This shows how long to wait before an alert can be trusted, and what it said at the time.
+    """
+    days = F.array(*(F.date_add("day", wait) for wait in sorted(set(waits))))
+    log = with_known_labels(daily_log(spark, data_dir), read_table(spark, data_dir, "label_updates"), PLAY, LABEL, days)
+    score = accuracy(PREDICTION, "known_label")
+    return (
+        log.where(utc_day(LOADED) <= F.col("known_on"))
+        .groupBy("day", MODEL, F.date_diff("known_on", "day").alias("days_waited"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count(is_correct(PREDICTION, "known_label")).alias("labeled"),
+            score.alias("accuracy_score"),
+            (score < threshold).alias("triggered"),
+        )
+    )
+
+
 def label_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hours each day's plays waited for their first verdict, to tell when its accuracy has settled.
 

@@ -19,6 +19,8 @@ STADIUMS = ["North Park"] * 6 + ["South Yard"] * 3 + ["north park", "North Park
 POSITIONS = ["CF"] * 4 + ["LF"] * 3 + ["SS", "SS", "cf", "", None]
 MODELS = ["glove_v1"] * 5 + ["glove_v2"] * 4 + ["Glove_v1", "\U0001f9e4", "\uff47love"]
 SENSORS = [7] * 4 + [8, 9, 10, -3, 2**62, None]
+CLASS_SCORES = [None, [], [None], [0.2, 0.8], [0.2] * 5, [0.1] * 6, [1.0, 0.0, 0.0, 0.0, 0.0]]
+CLASS_SCORES += [[0.1, 0.3, 0.5, 0.1, last] for last in (0.0, 0.05, 0.3, None, math.nan, 1.5)]
 TIMES_OF_DAY = [timedelta(0), timedelta(hours=1), timedelta(hours=2, microseconds=1), timedelta(1, microseconds=-1)]
 
 # Both sides of the rollout, of the last load and of a month's end, with gaps; and the days around the epoch.
@@ -204,7 +206,7 @@ def _trajectories(rng: random.Random, size: int) -> list[dict]:
             "is_night": rng.choice([None, True, False]),
             "surface": rng.choice([None, "", "grass", "grass", "Grass"]),
             "weather": rng.choice([None, {"temp_c": None, "wind_kph": None}, {"temp_c": 20.0, "wind_kph": math.nan}]),
-            "class_scores": rng.choice([None, [], [None], [0.2, 0.8]]),
+            "class_scores": rng.choice(CLASS_SCORES),
             "scout_note": rng.choice([None] * 30 + ["", "two\nlines ", "\U0001f9e4" * 12]),
             "predicted_type": rng.choice([None, "fly", "fly", "liner", "popup"]),
             "actual_type": rng.choice([None, "fly", "fly", "liner", "Fly", "bunt"]),

@@ -83,6 +83,19 @@ def test_accuracy_alert_is_strict_and_never_falls_back_to_an_earlier_day(spark,
     assert (alert.latest_accuracy, alert.triggered) == (accuracy, triggered)
 
 
+def test_significant_drift_allows_for_the_size_and_number_of_slices(spark):
+    # Of 100 guesses on each of two days, 50 and then this many are 1. The tiny region flips entirely.
+    ones = {"moved": 85, "lucky": 65, **{f"calm {number}": 48 for number in range(20)}}
+    rows = [(day, {"region": "tiny", "guess": day - 1}) for day in (1, 2) for _ in range(10)]
+    for region, later in ones.items():
+        for day, count in ((1, 50), (2, later)):
+            rows += [(day, {"region": region, "guess": int(number < count)}) for number in range(100)]
+    drift = drift_metrics(loans(spark, *rows), replace(SPEC, slices=["region"], columns=["guess"]))
+    suspects = {row.slice_value for row in drift.where("chi_squared_test.pvalue < 0.05").collect()}
+    assert suspects == {"moved", "lucky", "tiny"}
+    assert {row.slice_value for row in alerts.significant_drift(drift, "model name", "guess").collect()} == {"moved"}
+
+
 @pytest.mark.parametrize(
     ("change", "problem"),
     [
