@@ -34,6 +34,16 @@ def threshold_class(score: ColumnOrName, cutoff: float = 0.5) -> Column:
     return (column(score) >= cutoff).cast("int")
 
 
+def variance(value: Column) -> Column:
+    """The aggregate population variance. It is exactly 0 for a constant, where Spark's can keep a trace of rounding."""
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_pop(value))
+
+
+def sample_stddev(value: Column) -> Column:
+    """The aggregate sample standard deviation; null with fewer than two values."""
+    return F.sqrt(F.try_divide(variance(value) * F.count(value), F.count(value) - 1))
+
+
 def jensen_shannon_term(p: Column, q: Column) -> Column:
     """What a bucket with shares `p` and `q` adds to the base-2 Jensen-Shannon divergence (Lin 1991).
 

@@ -90,8 +90,8 @@ def daily_profile(
 class IncrementalMonitor:
     """Gives a monitor the tables of a full refresh, at the cost of reading its new rows.
 
-    Summaries and bucket counts are kept in `<table>_summaries` and `<table>_buckets`, and both metric
-    tables are derived from those. Bins must be pinned, since new rows must not move them.
+    Column summaries and bucket counts are kept in tables of their own, and both metric tables are
+    derived from those. Bins must be pinned, since new rows must not move them.
     """
 
     monitor: Monitor

@@ -43,11 +43,11 @@ class Monitor:
     @property
     def summaries(self) -> Table:
         """Kept only by an incremental refresh, as are the `buckets`."""
-        return self._own_table("summaries")
+        return self.profile.beside("summaries")
 
     @property
     def buckets(self) -> Table:
-        return self._own_table("buckets")
+        return self.drift.beside("buckets")
 
     def refresh(self) -> None:
         """Replace both metric tables, in two scans of the log: the profile's ranges give drift its bins."""
@@ -64,6 +64,8 @@ class Monitor:
     def rebuild(self, rows: DataFrame) -> None:
         """Replace the log's rows and schema and refresh, so that the history matches the new rows."""
         self.spec.validate(rows)
+        for stale in (self.summaries, self.buckets):
+            stale.drop()
         replace(self, log=self.source.replace(rows)).refresh()
 
     def refresh_profile(self, summaries: DataFrame | None = None) -> DataFrame:
@@ -106,11 +108,8 @@ class Monitor:
             raise ValueError(f"the monitor of {self.spec.table} has no baseline")
         return log, baseline
 
-    def _own_table(self, suffix: str) -> Table:
-        return self.namespace.table(f"{self.spec.name or self.spec.table}_{suffix}")
-
     def _metric_table(self, suffix: str, partition_col: str) -> RevisableTable:
-        name = self._own_table(suffix).name
+        name = f"{self.spec.name or self.spec.table}_{suffix}"
         return RevisableTable(self.namespace, name, partition_col, column(partition_col), gather=False)
 
 
@@ -121,5 +120,6 @@ def _replace_all_rows(table: Table, rows: DataFrame) -> DataFrame:
 
 def _replace_baseline_rows(table: RevisableTable, rows: DataFrame) -> DataFrame:
     table.create(rows)
+    table.recover()
     table.rewrite(rows, [BASELINE])
     return table.read_partitions([BASELINE])

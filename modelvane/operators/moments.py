@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelvane.functions.statistics import variance
 from modelvane.functions.values import column, finite, pick, record
 from modelvane.operators.groups import per_column
 from modelvane.operators.joins import join_on
@@ -18,7 +19,7 @@ def column_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     """Per group and column with finite values: their `n`, `mean` and population `variance`."""
 
     def aggregates(_: str, value: Column) -> dict[str, Column]:
-        return {"n": F.count(value), "mean": F.avg(value), "variance": _variance(value)}
+        return {"n": F.count(value), "mean": F.avg(value), "variance": variance(value)}
 
     return per_column(rows, keys, {name: finite(name) for name in columns}, aggregates).where("n > 0")
 
@@ -27,9 +28,9 @@ def merge_moments(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pool `column_moments` into coarser groups: the variance within the parts plus that between them."""
     moments = materialize(moments)
     pooled = moments.groupBy(*keys).agg(F.expr("sum(n * mean) / sum(n) AS pooled_mean"))
-    variance = F.expr("sum(n * (variance + pow(mean - pooled_mean, 2))) / sum(n) AS variance")
+    spread = F.expr("sum(n * (variance + pow(mean - pooled_mean, 2))) / sum(n) AS variance")
     merged = join_on(moments, pooled, keys).groupBy(*keys)
-    return merged.agg(F.sum("n").alias("n"), F.max("pooled_mean").alias("mean"), variance)
+    return merged.agg(F.sum("n").alias("n"), F.max("pooled_mean").alias("mean"), spread)
 
 
 def compare_means(moments: DataFrame, baseline: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -52,7 +53,7 @@ def correlations(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     names_a, names_b = zip(*combinations(columns, 2))
     points = F.array(*(record(x=a, y=b) for a, b in zip(names_a, names_b)))
     x, y = F.expr("if(_point.y IS NULL, NULL, _point.x)"), F.expr("if(_point.x IS NULL, NULL, _point.y)")
-    correlation = F.try_divide(F.covar_pop(x, y), F.sqrt(_variance(x)) * F.sqrt(_variance(y)))
+    correlation = F.try_divide(F.covar_pop(x, y), F.sqrt(variance(x)) * F.sqrt(variance(y)))
     return (
         rows.withColumns(values)
         .select(*keys, F.posexplode(points).alias("_pair", "_point"))
@@ -61,8 +62,3 @@ def correlations(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
         .withColumns({"column_a": pick(names_a, "_pair"), "column_b": pick(names_b, "_pair")})
         .select(*keys, "column_a", "column_b", "n", "correlation")
     )
-
-
-def _variance(value: Column) -> Column:
-    """Exactly 0 for a constant, where merging partial aggregates can leave a trace of rounding."""
-    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_pop(value))

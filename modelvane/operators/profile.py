@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType, VariantType
 
+from modelvane.functions.statistics import sample_stddev
 from modelvane.functions.values import category, column, finite, is_numeric, null, percent
 from modelvane.operators.groups import per_column, sums, value_counts
 
@@ -92,7 +93,7 @@ def profile_by_kind(rows: DataFrame, keys: Sequence[str], kinds: Mapping[str, st
     )
 
     def aggregates(name: str, value: Column) -> dict[str, Column]:
-        moments = {"avg": F.avg(value), "min": F.min(value), "max": F.max(value), "stddev": F.stddev_samp(value)}
+        moments = {"avg": F.avg(value), "min": F.min(value), "max": F.max(value), "stddev": sample_stddev(value)}
         counts = {"kind": F.lit(kinds[name]), "rows": F.count("*"), "count": F.count(value)}
         return counts | (moments if kinds[name] == CONTINUOUS else dict.fromkeys(moments, null()))
 

@@ -39,8 +39,9 @@ class PartitionedTable(Table):
     gather: bool = True
 
     @classmethod
-    def by_day(cls, table: Table, day: Column, partition_col: str = "partition_day") -> Self:
-        return cls(table.namespace, table.name, partition_col, F.coalesce(day.cast("string"), F.lit(UNDATED)))
+    def by_day(cls, table: Table, day: Column) -> Self:
+        """One partition per date, and one for the rows without."""
+        return cls(table.namespace, table.name, "partition_day", F.coalesce(day.cast("string"), F.lit(UNDATED)))
 
     @classmethod
     def by_day_of(cls, table: Table, time_col: str) -> Self:
@@ -50,7 +51,8 @@ class PartitionedTable(Table):
     @classmethod
     def by_month_of(cls, table: Table, day: Column) -> Self:
         """One partition per month, named for its first day: the layout for small metric tables."""
-        return cls.by_day(table, F.trunc(day, "month"), "partition_month")
+        month = F.trunc(day, "month").cast("string")
+        return cls(table.namespace, table.name, "partition_month", month, gather=False)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which `rows` belong."""
@@ -149,6 +151,8 @@ class RevisableTable(PartitionedTable):
         """
         if not all(map(_PLAIN_NAME.fullmatch, [self.partition_col, *partitions])):
             raise ValueError(f"partitions of {self} may be named only with letters, digits and _+.-")
+        if self._noted("swap"):
+            raise RuntimeError(f"an earlier rewrite of {self} must be recovered first")
         revision = secrets.token_hex(8)
         if partitions:
             stray = F.raise_error(f"a row lies outside the rewritten partitions of {self}")

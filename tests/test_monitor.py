@@ -150,6 +150,16 @@ def test_incremental_refresh_reads_only_new_rows_and_equals_a_full_one(spark, na
     assert not spark.catalog.listTables(namespace.schema)
 
 
+def test_a_rebuilt_log_is_taken_in_afresh(spark, namespace):
+    monitor = Monitor(namespace, replace(SPEC, columns=["guess"]))
+    monitor.source.replace(loans(spark, (9, {})))
+    IncrementalMonitor(monitor, "at").take_in()
+    monitor.rebuild(loans(spark, (2, {})))
+    IncrementalMonitor(monitor, "at").refresh()
+    (day,) = rows_of(history.quality_history(monitor.profile.read(), "model name"))
+    assert day["window_start"] == datetime(2025, 1, 2)
+
+
 def test_life_of_a_monitor(spark, namespace):
     monitor = Monitor(namespace, replace(SPEC, baseline_table="usual", quantiles=[0.5], columns=["net.amount"]))
     namespace.table("usual").replace(loans(spark, (1, {})))

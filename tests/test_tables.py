@@ -84,6 +84,13 @@ def test_a_stopped_rewrite_takes_effect_wholly_or_not_at_all(spark, table, metho
     assert [found.name for found in spark.catalog.listTables(table.namespace.schema)] == ["counts"]
 
 
+def test_a_half_finished_swap_blocks_further_rewrites(spark, table):
+    with stopping_at(RevisableTable, "_add_partitions"):
+        table.rewrite(counts(spark, (1, "a", 7)), {"2025-01-01"})
+    with pytest.raises(RuntimeError, match="recovered first"):
+        table.rewrite(counts(spark, (2, "a", 7)), {"2025-01-02"})
+
+
 def test_rewrites_leave_no_superseded_files(spark, table):
     for n in (5, 6):
         table.upsert(counts(spark, (1, "a", n)), ["day", "name"])
