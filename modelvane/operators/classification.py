@@ -92,7 +92,9 @@ def f1_intervals(
     """
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
-    def interval(group_seed: int, n: int, tp: int, errors: int) -> np.ndarray:
+    def interval(group_seed: int, n: int, tp: int, errors: int) -> np.ndarray | None:
+        if n < min_rows:
+            return None
         shares = np.array([tp, errors, n - tp - errors]) / n
         drawn_tp, drawn_errors, _ = np.random.default_rng(group_seed).multinomial(n, shares, resamples).T
         return np.quantile(2 * drawn_tp / np.maximum(2 * drawn_tp + drawn_errors, 1), tails, method="inverted_cdf")
@@ -101,7 +103,7 @@ def f1_intervals(
     def intervals(groups: pd.DataFrame) -> pd.Series:
         return pd.Series([interval(*group) for group in groups.itertuples(index=False)])
 
-    predicted, actual, n, tp = map(column, (prediction, label, "n", "tp"))
+    predicted, actual, tp, bounds = map(column, (prediction, label, "tp", "bounds"))
     counts = (
         rows.where(predicted.isin(0, 1) & actual.isin(0, 1))
         .groupBy(*keys)
@@ -112,7 +114,6 @@ def f1_intervals(
         )
     )
     group_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1)
-    bounds = F.when(n >= min_rows, column("bounds"))
     return counts.withColumn("bounds", intervals(F.struct(group_seed, "n", "tp", "errors"))).select(
         *keys,
         "n",

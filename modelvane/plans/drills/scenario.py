@@ -16,6 +16,15 @@ from modelvane.sources.tables import PUBLISHED_FIELDS
 
 TIMELINE = Timeline("2025-05-07", days=35, change_day=22, bad_day=28)
 
+# A ball's true flight: the mean and deviation of each normal draw, the weights of derived values, and
+# the ranges that outliers are moved into. The fielder's start distance is lognormal.
+ANGLE = (25, 12)
+SPEED, SPEED_RANGE = (88, 12), (50, 120)
+HANG, HANG_WEIGHTS, HANG_RANGE = (0, 0.4), {"angle": 0.06, "speed": 0.015}, (1, 7)
+SPRAY, SPRAY_RANGE = (0, 20), (-50, 50)
+CARRY, CARRY_WEIGHTS, CARRY_RANGE = (-3.2 * 40, 25), {"speed": 3.2, "angle": 1.5}, (50, 450)
+START_DISTANCE, START_DISTANCE_CAP = (3.2, 0.5), 130
+
 # Percent of plays per fielder position, and per invented stadium.
 POSITIONS = {"CF": 22, "LF": 20, "RF": 20, "SS": 10, "2B": 8, "3B": 7, "1B": 7, "P": 3, "C": 3}
 STADIUMS = {
@@ -43,11 +52,11 @@ def play_key(number: str) -> Column:
 
 def with_flight(rows: DataFrame, draws: Draws) -> DataFrame:
     """Add a ball's true `angle`, `speed` and `hang`, and its fielder's `start_distance` and `position`."""
-    launch = {"angle": draws.normal("angle", 25, 12), "speed": clamp(draws.normal("speed", 88, 12), 50, 120)}
+    launch = {"angle": draws.normal("angle", *ANGLE), "speed": clamp(draws.normal("speed", *SPEED), *SPEED_RANGE)}
     return rows.withColumns(launch).withColumns(
         {
-            "hang": clamp(linear({"angle": 0.06, "speed": 0.015}) + draws.normal("hang", sd=0.4), 1, 7),
-            "start_distance": draws.lognormal("start_distance", 3.2, 0.5, cap=130),
+            "hang": clamp(linear(HANG_WEIGHTS) + draws.normal("hang", *HANG), *HANG_RANGE),
+            "start_distance": draws.lognormal("start_distance", *START_DISTANCE, START_DISTANCE_CAP),
             "position": draws.category("position", POSITIONS),
         }
     )
@@ -76,14 +85,14 @@ def synthetic_log(spark: SparkSession, rows: int, timeline: Timeline = TIMELINE,
     plays = timeline.spread(spark.range(rows, numPartitions=tasks), draws, TIME, MODEL)
     plays = compiled_apart(with_flight(plays, draws))
     truth = catch_log_odds("hang", "start_distance")
-    carry = linear({"speed": 3.2, "angle": 1.5}, intercept=-3.2 * 40) + draws.normal("carry", sd=25)
+    carry = linear(CARRY_WEIGHTS) + draws.normal("carry", *CARRY)
     logged = {
         PLAY: play_key("id"),
         "launch_speed": rounded(faults.shifted("speed", is_late, SPEED_SHIFT, SPEED_CAP), 1),
         "launch_angle": rounded("angle", 1),
         "hang_time": rounded("hang", 2),
-        "spray_angle": rounded(clamp(draws.normal("spray", sd=20), -50, 50), 1),
-        "hit_distance": rounded(clamp(carry, 50, 450)),
+        "spray_angle": rounded(clamp(draws.normal("spray", *SPRAY), *SPRAY_RANGE), 1),
+        "hit_distance": rounded(clamp(carry, *CARRY_RANGE)),
         "fielder_position": F.col("position"),
         "fielder_start_distance": rounded("start_distance", 1),
         "stadium": draws.category("stadium", STADIUMS),

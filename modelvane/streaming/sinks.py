@@ -26,7 +26,6 @@ def small_state_session(spark: SparkSession) -> SparkSession:
         with suppress(AnalysisException):
             session.conf.set(key, value)
     session.conf.set("spark.sql.shuffle.partitions", min(spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS))
-    session.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
     return session
 
 

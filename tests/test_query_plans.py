@@ -6,11 +6,13 @@ from dataclasses import replace
 import pytest
 
 from modelvane.functions.windows import GRANULARITIES
+from modelvane.learning.discriminant import cross_fitted_scores
 from modelvane.monitor.metrics import drift_metrics, profile_metrics
 from modelvane.plans import all_jobs
-from modelvane.plans.catch_model import DAILY_MONITOR, LOG
+from modelvane.plans.catch_model import DAILY_MONITOR, LOG, MEASUREMENTS, PLAY, ROLLOUT, played_since
 from modelvane.plans.drills.scenario import synthetic_log
-from modelvane.sources.tables import read_table
+from modelvane.sources.json_lines import read_records
+from modelvane.sources.tables import PREDICTION_FIELDS, read_table
 
 
 @pytest.fixture
@@ -19,8 +21,8 @@ def plan_of(capsys, setting):
     setting("spark.sql.adaptive.enabled", "false")
     setting("spark.sql.maxMetadataStringLength", "1000")
 
-    def explain(rows):
-        rows.explain()
+    def explain(rows, mode="simple"):
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -61,3 +63,14 @@ def test_job_scans_once_and_only_the_columns_it_needs(spark, sample_dir, plan_of
 
 def test_synthetic_log_needs_no_shuffle(spark, plan_of):
     assert "Exchange" not in plan_of(synthetic_log(spark, 10**12))
+
+
+def test_long_projections_stay_short_enough_for_the_jvm_to_compile(spark, sample_dir, plan_of):
+    log, lines = read_table(spark, sample_dir, LOG), read_table(spark, sample_dir, "landing_lines")
+    for rows in (
+        synthetic_log(spark, 1_000),
+        read_records(lines, "body", PREDICTION_FIELDS, [PLAY]),
+        cross_fitted_scores(log, MEASUREMENTS, played_since(ROLLOUT), PLAY, "score").select("score"),
+        drift_metrics(log, DAILY_MONITOR),
+    ):
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < 8_000
