@@ -1,6 +1,7 @@
 """Metrics that are kept current by reading only the rows loaded since the last refresh.
 
-The log must be append-only and grow in order of its load time. Its rows may be late by any amount.
+The log must be append-only, and a row must be there by the time that a refresh reads past its load time.
+Its event time may lie any distance back.
 """
 
 from __future__ import annotations

@@ -1,5 +1,8 @@
+"""The command line, and the examples that the documentation gives."""
+
 import re
 import runpy
+from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,6 +11,7 @@ import pytest
 from examples.bad_rollout import walk_through
 from modelvane.cli import EXIT_CONDITION_MET, main
 from modelvane.plans import all_jobs
+from tests.support.tables import rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -44,11 +48,16 @@ def test_spark_settings_reach_the_session(sample_dir, build_session):
     build_session.assert_called_once_with("yarn", {"spark.app.name": "a=b"})
 
 
-def test_the_readme_example_raises_the_accuracy_alert(tmp_path):
+def test_the_readme_examples_find_the_rollout(spark, tmp_path):
     readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
     (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
     (tmp_path / "example.py").write_text(example, encoding="utf-8")
-    assert runpy.run_path(str(tmp_path / "example.py"))["verdicts"].where("alert = 'accuracy'").first().triggered
+    names = runpy.run_path(str(tmp_path / "example.py"))
+    assert names["verdicts"].where("alert = 'accuracy'").first().triggered
+    names["namespace"].make_current()
+    (query,) = re.findall(r"```sql\n(.*?)```", readme, re.DOTALL)
+    top = rows_of(spark.sql(query))[0]
+    assert (top["day"], top["column_name"]) == (datetime(2025, 5, 29), "caught_probability")
 
 
 def test_the_walkthrough_finds_the_planted_days(spark, capsys, setting):
