@@ -7,7 +7,7 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from modelvane.plans import Job, all_jobs
 from modelvane.session import build_session
@@ -15,13 +15,19 @@ from modelvane.session import build_session
 EXIT_CONDITION_MET = 3
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    jobs = all_jobs()
-    parser = _parser(list(jobs))
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] | None = None,
+    program: str = "modelvane",
+    purpose: str = "Monitor a model's inference log.",
+) -> int:
+    """Run the command line, by default for the monitoring jobs, and return its exit code."""
+    jobs = jobs or all_jobs()
+    parser = _parser(list(jobs), program, purpose)
     options = parser.parse_args(arguments)
     if options.command == "list":
         for name, job in sorted(jobs.items()):
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return 0
     job = jobs[options.job]
     if options.command == "describe":
@@ -34,8 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return _run(job, settings, options)
 
 
-def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="modelvane", description="Monitor a model's inference log.")
+def _parser(job_names: Sequence[str], program: str, purpose: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     describe = commands.add_parser("describe", help="show what a job does and its settings")

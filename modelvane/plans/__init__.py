@@ -20,6 +20,7 @@ import pkgutil
 import re
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -30,9 +31,13 @@ def all_jobs() -> dict[str, Job]:
     """Every job by name: the public functions of each topic's `jobs` module."""
     topics = [found.name for found in pkgutil.iter_modules(__path__) if found.ispkg]
     modules = [importlib.import_module(f"{__name__}.{topic}.jobs") for topic in topics]
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines."""
     return {
         name: value
-        for module in modules
         for name, value in vars(module).items()
         if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -43,7 +48,8 @@ def equivalent_sql(job: Job) -> str | None:
 
     One SQL file may read from another by its name; that one is then put in front as a common table expression.
     """
-    files = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+    folders = Path(__file__).parent, Path(inspect.getfile(job)).parent
+    files = {path.stem: path for path in (*folders[0].rglob("*.sql"), *folders[1].glob("*.sql"))}
     needed: dict[str, str] = {}
 
     def include(name: str) -> None:

@@ -3,8 +3,8 @@
 With `catalog:<schema>` in place of a folder, they are that schema's tables instead. So one job can read
 what another has saved.
 
-Schemas are declared, so opening a table reads no file and a stream sees what a batch job sees. A
-declared column that a table lacks is null.
+A batch job reads a table of any name with the columns that it really has, and fails if one that it needs
+is absent. The schemas below say what the jobs expect. Only streams and raw JSON lines are read by them.
 """
 
 from __future__ import annotations
@@ -105,8 +105,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if data_dir.startswith(CATALOG_PREFIX):
         table = f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"
         spark.catalog.refreshTable(table)
-        return _as_declared(spark.table(table), name)
-    return spark.read.schema(schema_of(name)).parquet(f"{data_dir}/{name}.parquet")
+        return spark.table(table)
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -118,8 +118,3 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes only a folder or a pattern. This pattern matches a single file as well.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
-
-
-def _as_declared(rows: DataFrame, name: str) -> DataFrame:
-    sources = {field: field if field in rows.columns else "NULL" for field in SCHEMAS[name]}
-    return rows.selectExpr(*(f"CAST({sources[field]} AS {kind}) AS {field}" for field, kind in SCHEMAS[name].items()))
