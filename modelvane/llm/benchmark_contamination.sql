@@ -14,7 +14,8 @@ items AS (
     SELECT id, words, least(len(words), 10) AS width FROM split WHERE kind = 'item' AND len(words) > 0
 ),
 item_windows AS (
-    SELECT id, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+    SELECT id,
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM items
 ),
 document_windows AS (

@@ -92,7 +92,8 @@ class Mix:
 
     def _targets(self, measured: DataFrame) -> DataFrame:
         """Each source's `source_size` and `target`."""
-        weights = self.weights.where(finite("weight") > 0).groupBy("source").agg(F.sum(finite("weight")).alias("weight"))
+        weight = finite("weight")
+        weights = self.weights.where(weight > 0).groupBy("source").agg(F.sum(weight).alias("weight"))
         sizes = measured.groupBy("source").agg(F.sum("mass").alias("source_size"))
         sources = materialize(join_on(sizes, weights.hint("merge"), ["source"], "left").fillna({"weight": 0.0}))
         cap = F.col("source_size") * float(self.max_epochs)

@@ -45,7 +45,8 @@ def test_equals_brute_force_on_texts_full_of_repeats_and_near_misses(spark, sett
 
     rng = random.Random(window)
     items = [*enumerate(chatter(size) for size in (4, 5, 6, 8, 9, 10, 11, 40, 200))]
-    items += [(20, "a " * 30), (21, "X"), (22, "one, two"), (23, None), (24, "?!"), (None, "12345"), items[6], (30, items[6][1])]
+    items += [(20, "a " * 30), (21, "X"), (22, "one, two"), (23, None), (24, "?!"), (None, "12345")]
+    items += [items[6], (30, items[6][1])]
     rows = [*enumerate([*(chatter(rng.randint(0, 300)) for _ in range(60)), "a " * 50, *ODD_TEXTS])]
     rows += [(None, items[7][1]), (None, "clean"), rows[0], (1, items[6][1])]
     if is_large:
@@ -79,7 +80,7 @@ def test_very_long_texts(spark):
 
 
 def test_contaminated_rows_go_and_all_others_stay(spark):
-    rows = [(1, "the secret answer"), (1, "clean"), (None, "Secret; ANSWER"), (None, None), (2, "secret"), (2, "secret")]
+    rows = [(1, "the secret answer"), (1, "clean"), (None, "Secret; ANSWER"), (None, None), *[(2, "secret")] * 2]
     items = with_clashing_columns(benchmark(spark, [(1, "secret answer")]), "doc_id", "hash")
     kept = drop_contaminated(with_clashing_columns(documents(spark, rows)), items)
     assert_same_rows(kept.select("doc_id", "text"), documents(spark, [rows[1], *rows[3:]]).select("doc_id", "text"))

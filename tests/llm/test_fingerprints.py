@@ -11,8 +11,10 @@ PAIRS = "doc_id bigint, a string, b string, i int, j int"
 
 
 def brute_force(text):
-    hashes = (sum(ord(each) * pow(base, at, prime) for at, each in enumerate(text)) % prime for base, prime in zip(BASES, PRIMES))
-    return "".join(f"{number:08x}" for number in (len(text), *hashes))
+    def polynomial(base, prime):
+        return sum(ord(each) * pow(base, at, prime) for at, each in enumerate(text)) % prime
+
+    return "".join(f"{number:08x}" for number in (len(text), *map(polynomial, BASES, PRIMES)))
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +23,8 @@ def cases():
     rng = random.Random(1)
     texts = ["".join(rng.choices("aaaaaa😀\x00", k=rng.randint(0, 40))) for _ in range(150)] + ODD_TEXTS
     positions = [None, -3, 1_000, *range(30)]
-    return [(rng.choice(texts), text, *rng.choices(positions, k=2)) for text in texts] + [(text, text, 0, 0) for text in texts]
+    drawn = [(rng.choice(texts), text, *rng.choices(positions, k=2)) for text in texts]
+    return drawn + [(text, text, 0, 0) for text in texts]
 
 
 def values(spark, cases, expression):

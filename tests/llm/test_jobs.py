@@ -23,16 +23,15 @@ def corpus_dirs(spark, sample_dir, tmp_path_factory):
     rng = random.Random(1)
     item = prose(rng, 25)
     rows = [(number, f"Menu\n{prose(rng, 30)}\n\n Sign in \r", "en", None) for number in range(100, 108)]
-    rows += [*enumerate(ODD_TEXTS), (None, item, None), (50, f"{item}!"), (50, f"{item}!"), (50, "Two words, MIT license")]
+    rows += [*enumerate(ODD_TEXTS), (None, item, None), *[(50, f"{item}!")] * 2, (50, "Two words, MIT license")]
     urls = [None, "", "example.com/en/", "HTTP://WWW.Example.com/en/?a=://b", "ftp://example.com", "://net/es/#x"]
+    pages = small_table(spark, [*enumerate(urls), (None, urls[3]), (1, "")], "page_id bigint, url string")
     tables = {
         "documents": with_clashing_columns(documents(spark, rows), *OUTPUT_NAMES),
         "benchmark": small_table(
             spark, [(2, item), (10, item), (3, "two words"), (4, None), (None, "x")], "item_id bigint, text string"
         ),
-        "pages": with_clashing_columns(
-            small_table(spark, [*enumerate(urls), (None, urls[3]), (1, "")], "page_id bigint, url string"), *OUTPUT_NAMES
-        ),
+        "pages": with_clashing_columns(pages, *OUTPUT_NAMES),
     }
     odd, empty = tmp_path_factory.mktemp("odd_corpus"), tmp_path_factory.mktemp("empty_corpus")
     for name, table in tables.items():
@@ -54,7 +53,8 @@ def test_job_returns_every_row_and_equals_its_sql(spark, corpus_dirs, name):
     table, key = ("pages", "page_id") if name == "url_verdicts" else ("documents", "doc_id")
     for folder in corpus_dirs:
         result = JOBS[name](spark, folder).toArrow()
-        assert_same_rows(result.select([key]).to_pylist(), pq.read_table(f"{folder}/{table}.parquet", columns=[key]).to_pylist())
+        ids = pq.read_table(f"{folder}/{table}.parquet", columns=[key])
+        assert_same_rows(result.select([key]).to_pylist(), ids.to_pylist())
         if query := equivalent_sql(JOBS[name]):
             assert_same_rows(result.to_pylist(), run_sql(folder, query))
 
@@ -70,6 +70,6 @@ def test_row_by_row_jobs_read_two_columns_once_and_do_not_shuffle(spark, sample_
 
 
 def test_jobs_run_from_the_command_line(spark, sample_dir, tmp_path):
-    arguments = ["run", "token_counts", sample_dir, "limit=5", "--output", f"{tmp_path}/counts", "--fail-if", "over_limit"]
-    assert main(arguments, JOBS) == 3
+    arguments = ["run", "token_counts", sample_dir, "limit=5", "--output", f"{tmp_path}/counts"]
+    assert main([*arguments, "--fail-if", "over_limit"], JOBS) == 3
     assert pq.read_table(tmp_path / "counts").column_names == ["doc_id", "n_bytes", "n_tokens", "over_limit"]

@@ -9,7 +9,14 @@ from modelvane.llm.license_automata import Automaton
 from modelvane.llm.license_templates import GRANTS, MENTIONS
 from modelvane.llm.licenses import license_score, scan_licenses
 from modelvane.llm.words import Words
-from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, by_id, documents, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashing_columns_survive,
+    by_id,
+    documents,
+    with_clashing_columns,
+    words_of,
+)
 
 APACHE_HEADER = """
  * Licensed under the Apache License, Version 2.0 (the "License");
@@ -39,7 +46,8 @@ def filled_in(template, with_optional):
 
 def test_real_headers_get_their_license_and_a_high_score(spark):
     texts = [APACHE_HEADER, LGPL_HEADER, "Licensed under CC BY-NC-SA 4.0.", "We prefer the MIT license.", "none"]
-    assert labels(spark, texts) == [{"apache", "apache-2.0"}, {"lgpl-2.1"}, {"cc-by", "cc-by-nc", "cc-by-nc-sa"}, {"mit"}, set()]
+    expected = [{"apache", "apache-2.0"}, {"lgpl-2.1"}, {"cc-by", "cc-by-nc", "cc-by-nc-sa"}, {"mit"}, set()]
+    assert labels(spark, texts) == expected
     scored = scan_licenses(documents(spark, texts)).withColumn("score", license_score())
     assert by_id(scored, "score") == [1, 1, 0.2, 0.1, 0]
 
@@ -81,7 +89,8 @@ def test_job_counts_every_mention(spark, tmp_path):
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     for text, row in zip(texts, jobs.license_labels(spark, str(tmp_path)).orderBy("doc_id").collect(), strict=True):
         words, phrases = words_of(text), [(label, words_of(phrase)) for label, phrase in MENTIONS]
-        places = {at: label for label, phrase in phrases for at in range(len(words)) if words[at : at + len(phrase)] == phrase}
+        starts = range(len(words))
+        places = {at: label for label, phrase in phrases for at in starts if words[at : at + len(phrase)] == phrase}
         ends = min(places, default=None), max(places, default=None)
         assert tuple(row[1:6]) == (len(words), len(places), *ends, ",".join(sorted(set(places.values()))))
         assert set(places.values()) <= set(row.labels.split(",")) and (0 < row.score <= 1) == bool(row.labels)
@@ -89,7 +98,14 @@ def test_job_counts_every_mention(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "template",
-    ["", "a <<beginOptional>> b", "a <<endOptional>>", "a <<other>>", '<<var;match=".{1,2}">> a', "<<beginOptional>>a<<endOptional>>"],
+    [
+        "",
+        "a <<beginOptional>> b",
+        "a <<endOptional>>",
+        "a <<other>>",
+        '<<var;match=".{1,2}">> a',
+        "<<beginOptional>>a<<endOptional>>",
+    ],
 )
 def test_faulty_templates_are_refused(template):
     with pytest.raises(ValueError, match="markup|closed|begin with wording"):

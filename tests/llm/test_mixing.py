@@ -90,7 +90,8 @@ def test_sizes_of_odd_and_long_texts(spark):
 
 
 def test_the_mixed_corpus_with_odd_ids_weights_and_columns(spark):
-    rows = [(1, "a b", "en", None), (1, "a b", "de", None), (None, "c", "en", "x"), (2, "d", "en", "y"), (3, "e", "en", "z")]
+    rows = [(1, "a b", "en", None), (1, "a b", "de", None), (None, "c", "en", "x")]
+    rows += [(2, "d", "en", "y"), (3, "e", "en", "z")]
     recipe = weights(spark, (None, 1.0), (None, 1.0), ("x", 1.0), ("y", math.nan), ("absent", 5.0))
     mix, docs = Mix(recipe, budget=9, max_epochs=2), with_clashing_columns(documents(spark, rows), "epoch")
     assert sorted(row.copies for row in mix.manifest(docs).collect()) == [0, 0, 2, 2, 2]

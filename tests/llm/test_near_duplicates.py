@@ -131,14 +131,15 @@ def test_null_and_repeated_ids_go_by_their_text(spark):
     classes = Counter(map(tuple, near_duplicate_classes(docs).collect()))
     assert classes == {(7, 7, 5): 3, (None, 7, 5): 1, (9, 7, 5): 1, (7, 7, 1): 1, (None, None, 2): 2}
     kept = drop_near_duplicates(with_clashing_columns(docs))
-    assert Counter((row.doc_id, row.text) for row in kept.collect()) == {(7, first): 1, (7, second): 1, (None, third): 1}
+    assert Counter(row[:2] for row in kept.collect()) == {(7, first): 1, (7, second): 1, (None, third): 1}
     assert_clashing_columns_survive(kept)
     assert_same_rows(kept.select(docs.columns), drop_near_duplicates(docs.repartition(2, "lang")))
 
 
 def test_the_smallest_id_of_each_class_stays(spark, families):
     texts, expected = families
-    assert sorted(row.doc_id for row in drop_near_duplicates(documents(spark, texts)).collect()) == sorted(set(expected))
+    kept = drop_near_duplicates(documents(spark, texts))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(set(expected))
 
 
 def test_tables_without_rows_or_words(spark):

@@ -58,8 +58,10 @@ def test_one_trie_and_several_equal_brute_force(spark, max_trie_bytes):
 
 def test_odd_rules_and_a_very_long_url(spark):
     entries = [("A.org", None, "allow"), ("a.org", "", "block"), (None, "/private", "block"), ("org", "/", "maybe")]
-    urls = ["http://a.org", "http://b.org/private-notes", "http://b.org/", f"http://{'x.' * 500_000}a.org{'/y' * 500_000}"]
-    assert by_id(judge_urls(pages(spark, urls), rules(spark, entries)), "verdict") == ["block", "block", "allow", "block"]
+    urls = ["http://a.org", "http://b.org/private-notes", "http://b.org/"]
+    urls.append(f"http://{'x.' * 500_000}a.org{'/y' * 500_000}")
+    judged = judge_urls(pages(spark, urls), rules(spark, entries))
+    assert by_id(judged, "verdict") == ["block", "block", "allow", "block"]
 
 
 def test_clashing_columns_and_empty_tables(spark):
