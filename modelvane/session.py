@@ -16,6 +16,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 MAX_CONCURRENT_STEPS = 8
 
+# The size in bytes that Spark assumes for rows of which it knows nothing.
+_UNKNOWN_SIZE = 2**63 - 1
+
 # More partitions than any table has.
 _ANY_PARTITIONS = 2**30
 
@@ -54,8 +57,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, for results that are read twice or iterated on."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    saved = rows.checkpoint()
+    execution = saved._jdf.queryExecution()
+    if int(str(execution.analyzed().stats().sizeInBytes())) <= _UNKNOWN_SIZE:
+        return saved
+    # A checkpoint inherits its plan's estimated size, which every join multiplies. In a loop, the digits of that
+    # number double with each round, until planning never ends. So an absurd estimate is left behind.
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), saved._jdf.schema(), False), spark)
 
 
 def compiled_apart(rows: DataFrame) -> DataFrame:

@@ -67,6 +67,14 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark, rows):
     assert_same_rows(saved, rows)
 
 
+def test_the_estimated_size_does_not_grow_without_bound_in_a_loop(spark):
+    state = spark.range(10)
+    for _ in range(7):
+        state = materialize(state.join(state.toDF("other"), F.expr("id = other")).select("id"))
+    assert state.count() == 10
+    assert int(str(state._jdf.queryExecution().analyzed().stats().sizeInBytes())) < 2**63
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         shared_folder(cluster_session({}))
