@@ -38,6 +38,7 @@ from modelvane.plans.drills.scenario import TIMELINE
 from modelvane.plans.logs.publishing import publish
 from modelvane.session import materialize
 from modelvane.sources.catalog import Namespace
+from modelvane.sources.partitioned import PartitionedTable
 from modelvane.sources.tables import read_table
 
 # The middle of the baseline's two weeks.
@@ -63,9 +64,9 @@ def generate_inference_log(
     By default it is as large as the real log, so that a monitor is tried at its real load.
     """
     rows = read_table(spark, data_dir, LOG).count() if rows is None else rows
-    target = Namespace.open(spark, catalog, schema).table(table)
+    target = PartitionedTable.by_day_of(Namespace.open(spark, catalog, schema).table(table), TIME)
     publish(scenario.synthetic_log(spark, rows, Timeline(start, days, change_day, bad_day), seed), target)
-    return target.read()
+    return target.read().drop(target.partition_col)
 
 
 def add_synthetic_columns(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:

@@ -9,11 +9,12 @@ from modelvane.functions.values import named
 from modelvane.operators import validation
 from modelvane.operators.deliveries import latest_per_key
 from modelvane.plans.catch_model import LABEL, LOADED, LOG, MODEL, PLAY, PREDICTION, TIME
-from modelvane.session import materialize, run_together
+from modelvane.plans.ingest.landing import land_lines
+from modelvane.session import run_together
 from modelvane.sources import json_lines
 from modelvane.sources.catalog import Namespace
-from modelvane.sources.merges import LabelMerge, RowMerge
-from modelvane.sources.partitioned import AppendOnlyTable, RevisableTable
+from modelvane.sources.merges import merge_labels, merge_rows
+from modelvane.sources.partitioned import RevisableTable
 from modelvane.sources.tables import PREDICTION_FIELDS, SCHEMAS, read_table
 
 
@@ -24,28 +25,24 @@ def ingest_landing_lines(
 
     Lines that are already saved are skipped. Returns every saved line with its status and values.
     """
-    namespace, lines = Namespace.open(spark, catalog, schema), _parsed_lines(spark, data_dir)
-    landed = AppendOnlyTable.by_day_of(namespace.table("landed_plays"), LOADED)
-    _, rejected = run_together(
-        spark, lambda: landed.append_new(_usable(lines), ["line_id"]), lambda: _set_aside(lines, namespace)
-    )
-    saved = landed.read().withColumn("status", F.lit(json_lines.OK)).unionByName(rejected, allowMissingColumns=True)
+    landed, rejected = land_lines(read_table(spark, data_dir, "landing_lines"), Namespace.open(spark, catalog, schema))
+    saved = landed.withColumn("status", F.lit(json_lines.OK)).unionByName(rejected, allowMissingColumns=True)
     return saved.select("line_id", "status", *PREDICTION_FIELDS)
 
 
 def upsert_landed_plays(
     spark: SparkSession, data_dir: str, *, catalog: str | None = None, schema: str | None = None
 ) -> DataFrame:
-    """Merge newly landed and corrected predictions into `merged_log`, which starts as a copy of the log.
+    """Merge newly landed and corrected predictions into `merged_log`, a corrected copy of the log.
 
     The latest usable line of a play and model version replaces all their rows, or is inserted.
     """
-    namespace, lines = Namespace.open(spark, catalog, schema), _parsed_lines(spark, data_dir)
-    merge = RowMerge(RevisableTable.by_day_of(namespace.table("merged_log"), TIME), [PLAY, MODEL], LOADED)
-    run_together(spark, lambda: merge.start(read_table(spark, data_dir, LOG)), lambda: _set_aside(lines, namespace))
-    merge.apply(_usable(lines).withColumnRenamed("line_id", "correction_id"))
+    namespace = Namespace.open(spark, catalog, schema)
+    landed, _ = land_lines(read_table(spark, data_dir, "landing_lines"), namespace)
+    merged, log = RevisableTable.by_day_of(namespace.table("merged_log"), TIME), read_table(spark, data_dir, LOG)
+    merge_rows(merged, log, landed.withColumnRenamed("line_id", "correction_id"), [PLAY, MODEL], LOADED)
     action = F.col("merge_action").alias("action")
-    return merge.log.read().select(PLAY, MODEL, action, TIME, "hang_time", "hit_distance", PREDICTION, LABEL, LOADED)
+    return merged.read().select(PLAY, MODEL, action, TIME, "hang_time", "hit_distance", PREDICTION, LABEL, LOADED)
 
 
 def landing_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,31 +89,12 @@ def compact_redeliveries(
 def merge_late_labels(
     spark: SparkSession, data_dir: str, *, catalog: str | None = None, schema: str | None = None
 ) -> DataFrame:
-    """Merge late, corrected and withdrawn labels into `relabeled_log`, which starts as a copy of the log.
+    """Merge late, corrected and withdrawn labels into `relabeled_log`, a corrected copy of the log.
 
     Updates for plays that the log lacks are listed in `unmatched_label_updates`.
     """
     namespace = Namespace.open(spark, catalog, schema)
-    merge = LabelMerge(RevisableTable.by_day_of(namespace.table("relabeled_log"), TIME), PLAY, LABEL)
-    merge.start(read_table(spark, data_dir, LOG))
-    namespace.table("unmatched_label_updates").replace(merge.apply(read_table(spark, data_dir, "label_updates")))
-    return merge.log.read().select(PLAY, MODEL, LOADED, F.col("logged_label").alias("old_label"), LABEL, "update_id")
-
-
-def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line with its status and values, parsed once. Only bad lines keep their body."""
-    raw = read_table(spark, data_dir, "landing_lines")
-    lines = json_lines.read_records(raw, "body", PREDICTION_FIELDS, required=[PLAY, MODEL])
-    return materialize(lines.withColumn("body", F.when(F.col("status") != json_lines.OK, F.col("body"))))
-
-
-def _usable(lines: DataFrame) -> DataFrame:
-    good = lines.where(F.col("status") == json_lines.OK)
-    return good.select(*PREDICTION_FIELDS, F.col("received_at").alias(LOADED), "line_id")
-
-
-def _set_aside(lines: DataFrame, namespace: Namespace) -> DataFrame:
-    quarantine = AppendOnlyTable.by_day_of(namespace.table("rejected_lines"), "received_at")
-    bad = lines.where(F.col("status") != json_lines.OK)
-    quarantine.append_new(bad.select(*SCHEMAS["landing_lines"], "status"), ["line_id"])
-    return quarantine.read()
+    merged, log = RevisableTable.by_day_of(namespace.table("relabeled_log"), TIME), read_table(spark, data_dir, LOG)
+    unknown = merge_labels(merged, log, read_table(spark, data_dir, "label_updates"), PLAY, LABEL, watched=[LOADED])
+    namespace.table("unmatched_label_updates").replace(unknown)
+    return merged.read().select(PLAY, MODEL, LOADED, F.col("logged_label").alias("old_label"), LABEL, "update_id")

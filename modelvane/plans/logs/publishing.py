@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from modelvane.operators.groups import sums
 from modelvane.operators.reports import health_aggregates, model_summary
 from modelvane.plans.catch_model import LABEL, MODEL, NEGATIVE_ANGLE, NO_HANG_TIME, PREDICTION, TIME
 from modelvane.sources.catalog import Table
+from modelvane.sources.partitioned import PartitionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -27,14 +29,19 @@ def publish(log: DataFrame, table: Table) -> DataFrame:
     """Replace `table` by `log`, validate the saved rows, and return the findings per model.
 
     The findings are saved as `<table>_validation`. It is an error if the table does not hold as many
-    rows as the log.
+    rows as were written to it.
     """
+    if isinstance(table, PartitionedTable) and table.gather:
+        # Rows are counted behind the shuffle, where a task that runs again is not counted again.
+        log, table = table.gathered(log), replace(table, gather=False)
+    written = Observation()
+    log = log.observe(written, F.count("*").alias("rows"))
     health = health_aggregates(TIME, HEALTH_FAULTS)
     summary = model_summary(table.replace(log), MODEL, PREDICTION, LABEL, TREND_MEANS, *health)
     findings = table.beside("validation").replace(summary)
     time_range = F.min("min_ts").cast("string").alias("from"), F.max("max_ts").cast("string").alias("to")
     overall = findings.agg(*sums("rows", *HEALTH_FAULTS), *time_range).first()
     logger.info("published %s: %s", table, overall.asDict())
-    if (saved := overall.rows or 0) != (expected := log.count()):
+    if (saved := overall.rows or 0) != (expected := written.get.get("rows", 0)):
         raise RuntimeError(f"{table} holds {saved} rows instead of {expected}")
     return findings

@@ -38,7 +38,7 @@ from modelvane.plans.catch_model import (
 )
 from modelvane.session import materialize
 from modelvane.sources.catalog import Namespace
-from modelvane.sources.partitioned import AppendOnlyTable, RevisableTable
+from modelvane.sources.partitioned import RevisableTable, TimeOrderedTable
 from modelvane.sources.tables import read_stream, read_table
 from modelvane.streaming.bursts import maintaining_bursts
 from modelvane.streaming.drift import maintaining_drift
@@ -58,7 +58,7 @@ def stream_ingest_once(
 ) -> DataFrame:
     """Append each prediction to `streamed_log` once, although it is delivered several times."""
     records = read_stream(spark, data_dir, LOG, files_per_batch).drop(LOADED)
-    table = AppendOnlyTable.by_day_of(Namespace.open(spark, catalog, schema).table("streamed_log"), TIME)
+    table = TimeOrderedTable.by_day_of(Namespace.open(spark, catalog, schema).table("streamed_log"), TIME)
     drain(appending_once(records, table))
     return table.read().select(*records.columns)
 

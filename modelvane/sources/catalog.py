@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import re
+import secrets
 import uuid
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import dropwhile
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from modelvane.functions.values import quoted, text_literal
 from modelvane.session import shared_folder
+from modelvane.sources.manifest import Manifest
+
+_TABLE_NAME = re.compile(r"\w+", re.ASCII)
+
+# The table property that tells which version of the manifest the catalog has caught up with.
+_VERSION = "modelvane.version"
 
 
 @dataclass(frozen=True)
@@ -50,13 +59,18 @@ class Namespace:
     def table(self, name: str) -> Table:
         return Table(self, name)
 
+    @cached_property
     def location(self) -> str:
         return dict(self.spark.sql(f"DESCRIBE SCHEMA {self}").collect())["Location"]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A managed Parquet table, which need not exist yet."""
+    """A managed Parquet table, which need not exist yet. It must have only one writer at a time.
+
+    Every change first writes new folders, then names them in the table's `Manifest`, and only then has the
+    catalog drop the old ones. So after a stop at any point, a change has taken effect wholly or not at all.
+    """
 
     namespace: Namespace
     name: str
@@ -73,37 +87,105 @@ class Table:
         return Table(self.namespace, f"{self.name}_{suffix}")
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(str(self))
+        """Whether there is such a table. One that the catalog has forgotten is listed again."""
+        if self._is_listed():
+            return True
+        if manifest := self._manifest():
+            self._register(manifest)
+        return manifest is not None
 
     def read(self) -> DataFrame:
-        """The rows as they are now, also if another session wrote them."""
-        self.spark.catalog.refreshTable(str(self))
+        """The rows as they are now, also if another session or an earlier process wrote them."""
+        if self.exists():
+            self.spark.catalog.refreshTable(str(self))
         return self.spark.table(str(self))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace rows and schema, and return the saved rows.
+    def marks(self) -> Mapping:
+        """Progress that was saved together with the rows, such as how far a log has been read."""
+        manifest = self.recover()
+        return manifest.marks if manifest else {}
 
-        The table is registered before its files are written, so a stop leaves no folder without an
-        owner to block the next attempt. Spark refuses rows that are read from this very table.
-        """
-        if self.exists():
-            rows.limit(0).write.saveAsTable(str(self), format="parquet", mode="overwrite")
-        else:
-            self._create(rows.schema)
-        rows.write.insertInto(str(self), overwrite=True)
+    def location(self) -> str:
+        return self._location_of("")
+
+    def replace(self, rows: DataFrame, marks: Mapping | None = None) -> DataFrame:
+        """Replace rows, schema and marks, and return the saved rows. They may be derived from the old ones."""
+        if not _TABLE_NAME.fullmatch(self.name):
+            raise ValueError(f"a table may be named only with letters, digits and _, not {self.name!r}")
+        written = self._write(rows, secrets.token_hex(8))
+        self._catch_up(self._commit(replace(written, marks=marks or {})))
         return self.read()
 
     def drop(self) -> None:
+        """Drop the table with its manifest, and with whatever stopped writes have left beside it."""
+        if self.recover():
+            self.spark.sql(f"ALTER TABLE {self} SET LOCATION {text_literal(self._folder)}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self}")
 
-    def _create(self, schema: StructType, layout: str = "") -> None:
-        columns = schema.toNullable().toDDL()
-        try:
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self} ({columns}) USING parquet {layout}")
-        except PySparkException as error:
-            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
-                raise
-            raise FileExistsError(
-                f"{self} has files, but the catalog does not list it. To come back to a named schema in "
-                "a later session, use a catalog that outlives the session, such as a Hive metastore."
-            ) from error
+    def recover(self) -> Manifest | None:
+        """Finish a change that was stopped after its manifest had been saved, and return the manifest."""
+        manifest = self._manifest()
+        if manifest and self._listed_version() != str(manifest.version):
+            self._catch_up(manifest)
+        return manifest
+
+    @property
+    def _folder(self) -> str:
+        # Not the catalog's own choice of folder, which has to be empty whenever the table is listed again.
+        return f"{self.namespace.location}/{self.name.lower()}.table"
+
+    def _manifest(self) -> Manifest | None:
+        return Manifest.load(self.spark, self._folder) if _TABLE_NAME.fullmatch(self.name) else None
+
+    def _commit(self, manifest: Manifest) -> Manifest:
+        return manifest.save(self.spark, self._folder)
+
+    def _write(self, rows: DataFrame, generation: str) -> Manifest:
+        rows.write.parquet(f"{self._folder}/{generation}")
+        return Manifest(generation, rows.schema.toNullable().toDDL())
+
+    def _catch_up(self, manifest: Manifest) -> None:
+        """Bring the catalog in line. Dropping deletes files, so only what lies outside the manifest is dropped."""
+        if self._is_listed():
+            if not self.location().endswith(manifest.generation):
+                self.spark.sql(f"DROP TABLE {self}")
+            elif manifest.partition_col:
+                listed = (row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self}").collect())
+                self._drop_partitions(manifest, [name for name in listed if not self._is_current(manifest, name)])
+        self._register(manifest)
+
+    def _register(self, manifest: Manifest) -> None:
+        layout = f"PARTITIONED BY ({quoted(manifest.partition_col)})" if manifest.partition_col else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self} ({manifest.columns}) USING parquet {layout}")
+        self.spark.sql(f"ALTER TABLE {self} SET LOCATION {text_literal(f'{self._folder}/{manifest.generation}')}")
+        self._add_partitions(manifest, manifest.partitions)
+
+    def _drop_partitions(self, manifest: Manifest, names: Collection[str]) -> None:
+        if names:
+            self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS {', '.join(_spec(manifest, name) for name in names)}")
+
+    def _add_partitions(self, manifest: Manifest, names: Collection[str]) -> None:
+        """The last step of every change, after which the catalog is at the manifest's version."""
+        folders = {name: f"{self._folder}/{manifest.generation}/{manifest.partitions[name]}" for name in names}
+        if specs := [f"{_spec(manifest, name)} LOCATION {text_literal(folder)}" for name, folder in folders.items()]:
+            self.spark.sql(f"ALTER TABLE {self} ADD IF NOT EXISTS {' '.join(specs)}")
+        self.spark.sql(f"ALTER TABLE {self} SET TBLPROPERTIES ('{_VERSION}' = '{manifest.version}')")
+
+    def _is_listed(self) -> bool:
+        return self.spark.catalog.tableExists(str(self))
+
+    def _listed_version(self) -> str | None:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self}").collect()).get(_VERSION) if self._is_listed() else None
+
+    def _is_current(self, manifest: Manifest, name: str) -> bool:
+        folder = manifest.partitions.get(name)
+        return folder is not None and self._location_of(_spec(manifest, name)).endswith(folder)
+
+    def _location_of(self, partition_spec: str) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self} {partition_spec}").collect()
+        below_columns = dropwhile(lambda row: not row.col_name.startswith("# Detailed"), details)
+        return next((row.data_type for row in below_columns if row.col_name == "Location"), "")
+
+
+def _spec(manifest: Manifest, partition: str) -> str:
+    return f"PARTITION ({quoted(manifest.partition_col)} = {text_literal(partition)})"

@@ -19,8 +19,9 @@ OK, MALFORMED, MISSING_KEY, BAD_TYPE = "ok", "malformed", "missing_key", "bad_ty
 # The JSON kind of a value, by the first letters of its VARIANT type. All others are numbers.
 _KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 
-# An ISO 8601 date and time, with optional seconds and a mandatory zone.
+# An ISO 8601 date and time in the extended and in the basic form, with optional seconds and a mandatory zone.
 _ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_BASIC_ISO_TIME = r"^\d{8}T\d{4}(\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
 def parse_objects(lines: DataFrame, body_col: str) -> DataFrame:
@@ -104,5 +105,6 @@ def _typed(value: Column, variant_type: Column, data_type: str) -> Column:
 
 
 def _iso_instant(text: Column) -> Column:
-    with_seconds = F.regexp_replace(F.replace(text, F.lit(","), F.lit(".")), r"(T\d\d:\d\d)(?!:)", "$1:00")
-    return F.when(text.rlike(_ISO_TIME), with_seconds.try_cast("timestamp_ltz"))
+    with_seconds = F.regexp_replace(F.replace(text, F.lit(","), F.lit(".")), r"(T\d\d:?\d\d)(?=[Z+-])", "$1:00")
+    extended = F.regexp_replace(with_seconds, r"^(\d{4})(\d\d)(\d\dT\d\d)(\d\d):?", "$1-$2-$3:$4:")
+    return F.when(text.rlike(f"{_ISO_TIME}|{_BASIC_ISO_TIME}"), extended.try_cast("timestamp_ltz"))

@@ -1,104 +1,167 @@
-"""Merging corrections into a stored log. Only the partitions that change are rewritten.
+"""Keeping a corrected copy of a log, in which only the days that change are rewritten.
 
-A merged row records which correction it came from. A correction is applied only if it is newer, so
-merging the same ones twice, or in batches in any order, leaves the same values.
+The copy always equals the log as it is now with the winning correction of each key applied. The winners are
+kept in `<table>_corrections`. So the log may grow between merges, and merging the same corrections twice, or in
+batches in any order, leaves the same rows.
+
+A merge first joins just the log's keys with the winners and sums up a digest of each day. Only the days whose
+digest differs from the saved one are then read in full, and their rows are shuffled once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelvane.functions.values import column, named, null, record
+from modelvane.functions.values import column
 from modelvane.operators.deliveries import latest_per_key
+from modelvane.operators.groups import sums
 from modelvane.operators.joins import Lookup, join_on, lookup_join
-from modelvane.operators.verdicts import verdict, winning_verdicts
-from modelvane.session import materialize
-from modelvane.sources.partitioned import RevisableTable
+from modelvane.operators.verdicts import verdict
+from modelvane.session import materialize, small_table
+from modelvane.sources.catalog import Table
+from modelvane.sources.partitioned import RevisableTable, is_among
 
+# When the corrections are too many to broadcast, a task joins and writes about this many rows of one day.
+ROWS_PER_TASK = 2_000_000
 
-@dataclass(frozen=True)
-class RowMerge:
-    """Inserts and replaces whole rows by `keys`. Among corrections, the latest `time_col` wins, then the highest id.
+# A key is spread over all tasks of its day if it would fill one alone and has this share of the rewritten rows.
+_HOT_SHARE = 1e-5
 
-    The log gets two columns: `merge_action` ('kept', 'updated' or 'inserted', against the rows it
-    started with) and `correction_id`.
-    """
 
-    log: RevisableTable
-    keys: Sequence[str]
-    time_col: str
-
-    def start(self, rows: DataFrame) -> None:
-        """Save `rows` as the log, unless an earlier run has done so."""
-        self.log.fill_once(rows.withColumns({"merge_action": F.lit("kept"), "correction_id": null("bigint")}))
-
-    def apply(self, corrections: DataFrame) -> None:
-        """`corrections` have the log's own columns and a `correction_id`. Each replaces all rows of its key."""
-        self.log.recover()
-        version = F.when(F.isnotnull("correction_id"), record(time=self.time_col, id="correction_id"))
-        winners = materialize(latest_per_key(corrections, self.keys, [self.time_col, "correction_id"]))
-        per_key = {
-            "stored_in": F.collect_set(self.log.partition_col),
-            "stored_version": F.max(version),
-            "was_logged": F.bool_or(column("merge_action") != "inserted"),
-        }
-        matching = Lookup(winners.select(*self.keys), self.keys).join(self.log.read(), "left_semi")
-        changes = materialize(
-            join_on(winners, matching.groupBy(*self.keys).agg(*named(per_key)), self.keys, "left")
-            .where(F.isnull("stored_version") | (version > column("stored_version")))
-            .withColumn("merge_action", F.when(column("was_logged"), "updated").otherwise("inserted"))
-        )
-        involved = F.array_append(F.coalesce("stored_in", F.array()), self.log.partition_of)
-        touched = {row[0] for row in changes.select(F.explode(involved)).distinct().collect()}
-        if touched:
-            before = self.log.read_partitions(touched).drop(self.log.partition_col)
-            kept = _joined_in_place(self.log, before, Lookup(changes.select(*self.keys), self.keys), "left_anti")
-            merged = kept.unionByName(self.log.gathered(changes.select(*before.columns)))
-            replace(self.log, gather=False).rewrite(merged, touched)
+def merge_rows(
+    target: RevisableTable, log: DataFrame, corrections: DataFrame, keys: Sequence[str], loaded_col: str
+) -> None:
+    """Save in `target` the log with all rows of a key replaced by its winning correction, or that added.
 
+    `corrections` have the log's own columns and a `correction_id`. The one loaded last wins, then the highest
+    id. The copy has two more columns: `merge_action` ('kept', 'updated' or 'inserted') and `correction_id`.
+    """
+    winners = _standing(target, corrections, keys, [loaded_col, "correction_id"])
+    overlay = _Overlay(target, log, winners.select(*keys, F.struct("correction_id").alias("correction")), [loaded_col])
+    logged = overlay.matches.select(*keys, F.lit("updated").alias("merge_action")).distinct()
+    replacements = join_on(winners, logged.hint("merge"), keys, "left").fillna({"merge_action": "inserted"})
+    overlay.save(lambda rows: rows.where("correction IS NULL").withColumn("merge_action", F.lit("kept")), replacements)
 
-@dataclass(frozen=True)
-class LabelMerge:
-    """Sets `label_col` on all rows of a `key` from verdicts, of which the latest wins; a null withdraws it.
 
-    The log gets three columns: `logged_label`, and the winner's `labeled_at` and `update_id`.
+def merge_labels(
+    target: RevisableTable, log: DataFrame, verdicts: DataFrame, key: str, label_col: str, watched: Sequence[str]
+) -> DataFrame:
+    """Save in `target` the log with each key's label set by its latest verdict, and return those on unknown keys.
+
+    `verdicts` have the key, the label, `labeled_at` and `update_id`; a null label withdraws the logged one. The
+    copy has three more columns: `logged_label`, and the winner's `labeled_at` and `update_id`. `watched` names
+    the columns, such as its load time, by which a row differs from one whose place it has taken in the log.
     """
+    order = ["labeled_at", "update_id"]
+    winners = _standing(target, verdicts.select(key, label_col, *order), [key], order)
+    overlay = _Overlay(target, log, winners.select(key, verdict(label_col).alias("correction")), watched)
+    label = F.when(F.isnull("correction"), column(label_col)).otherwise(F.col("correction.label"))
+    changes = {"logged_label": column(label_col), label_col: label}
+    changes |= {name: F.col("correction")[name] for name in order}
+    overlay.save(lambda rows: rows.withColumns(changes))
+    unknown = join_on(winners.select(key), overlay.matches.select(key).hint("merge"), [key], "left_anti")
+    return lookup_join(verdicts, unknown, [key], "left_semi")
+
+
+def _standing(target: Table, corrections: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Save and return each key's winner among these corrections and all earlier ones."""
+    table = target.beside("corrections")
+    if table.recover():
+        corrections = corrections.unionByName(table.read(), allowMissingColumns=True)
+    return table.replace(latest_per_key(corrections, keys, order))
 
-    log: RevisableTable
-    key: str
-    label_col: str
-
-    def start(self, rows: DataFrame) -> None:
-        """Save `rows` as the log, unless an earlier run has done so."""
-        audit = {"logged_label": column(self.label_col), "labeled_at": null("timestamp"), "update_id": null("bigint")}
-        self.log.fill_once(rows.withColumns(audit))
-
-    def apply(self, verdicts: DataFrame) -> DataFrame:
-        """Merge `verdicts` (key, label, `labeled_at`, `update_id`) and return those whose key is unknown."""
-        self.log.recover()
-        winners = Lookup(materialize(winning_verdicts(verdicts, self.key, self.label_col)), [self.key])
-        held = verdict(self.label_col)
-        found = materialize(
-            winners.join(self.log.read(), "inner")
-            .groupBy(self.key, self.log.partition_col)
-            .agg(F.bool_or(column("verdict") > held).alias("changes"))
-        )
-        touched = {row[0] for row in found.where("changes").select(self.log.partition_col).distinct().collect()}
-        if touched:
-            standing = F.greatest("verdict", held)
-            merged = _joined_in_place(self.log, self.log.read_partitions(touched), winners, "left").withColumns(
-                {self.label_col: standing.label, "labeled_at": standing.labeled_at, "update_id": standing.update_id}
-            )
-            replace(self.log, gather=False).rewrite(merged, touched)
-        unknown = join_on(winners.table.select(self.key), found.select(self.key), [self.key], "left_anti")
-        return lookup_join(verdicts, unknown, [self.key], "left_semi")
-
-
-def _joined_in_place(log: RevisableTable, stored: DataFrame, lookup: Lookup, how: str) -> DataFrame:
-    """Stored rows, still together by partition after the join. With few corrections they are never shuffled."""
-    joined = lookup.join(stored, how)
-    return joined if lookup.is_small else log.gathered(joined)
+
+@dataclass(frozen=True)
+class _Overlay:
+    """A log, and `winners` with their keys and the struct `correction`, which are to be saved together in `target`."""
+
+    target: RevisableTable
+    log: DataFrame
+    winners: DataFrame
+    watched: Sequence[str]
+
+    @property
+    def matches(self) -> DataFrame:
+        """Each winner once for every day on which the log has its key, with the number `n` of those rows."""
+        return self._survey.where("correction IS NOT NULL")
+
+    def save(self, corrected: Callable[[DataFrame], DataFrame], added: DataFrame | None = None) -> None:
+        """Bring the target to the `corrected` rows, which are given their `correction`, and the `added` ones."""
+        day, parts = self.target.partition_col, self._survey.select(self.target.partition_col, "n", "digest")
+        if added is not None:
+            added = materialize(added).withColumn(day, self.target.partition_of)
+            parts = parts.union(added.select(day, F.lit(0), _digest(*map(column, added.columns))))
+        days = parts.groupBy(day).agg(*sums("n", "digest")).collect()
+        marks = {"columns": self.log.schema.simpleString(), "days": {name: f"{n}:{digest}" for name, n, digest in days}}
+
+        saved = self.target.marks()
+        before = saved["days"] if saved.get("columns") == marks["columns"] else None
+        touched = {name for name, _ in marks["days"].items() ^ (before or {}).items()}
+        if before is not None and not touched:
+            return
+        rows = corrected(self._joined({name: n for name, n, _ in days if name in touched})).drop("correction")
+        if added is not None:
+            rows = rows.unionByName(self.target.gathered(added.where(is_among(day, touched))), allowMissingColumns=True)
+        in_place = replace(self.target, gather=False)
+        if before is None:
+            in_place.replace(rows, marks)
+        else:
+            in_place.rewrite(rows, touched, marks)
+
+    @cached_property
+    def _lookup(self) -> Lookup:
+        return Lookup(self.winners, self.winners.drop("correction").columns)
+
+    @property
+    def _dated_log(self) -> DataFrame:
+        """A log that is laid out like the target keeps its partition column, so that untouched days are skipped."""
+        day = self.target.partition_col
+        return self.log if day in self.log.columns else self.log.withColumn(day, self.target.partition_of)
+
+    @cached_property
+    def _survey(self) -> DataFrame:
+        """The rows (`n`) and their `digest`, per day and corrected key, and per day for all other keys together."""
+        day, keys = self.target.partition_col, self._lookup.keys
+        joined = self._lookup.join(self._dated_log.select(day, *keys, F.xxhash64(*keys, *self.watched).alias("_row")))
+        corrected_keys = (F.when(F.isnotnull("correction"), column(key)).alias(key) for key in keys)
+        digest = F.sum(_digest(F.col("_row"), F.col("correction"))).alias("digest")
+        return materialize(joined.groupBy(day, *corrected_keys, "correction").agg(F.count("*").alias("n"), digest))
+
+    def _joined(self, sizes: Mapping[str, int]) -> DataFrame:
+        """The log's rows of these days with their `correction`, gathered by day in a single shuffle."""
+        day, keys = self.target.partition_col, self._lookup.keys
+        rows = self._dated_log.where(is_among(day, sizes))
+        if self._lookup.is_small:
+            return self.target.gathered(self._lookup.join(rows))
+
+        # Each day gets tasks of its own, so the shuffle of the join also gathers the rows for the write.
+        counts = [math.ceil(n / ROWS_PER_TASK) for n in sizes.values()]
+        tasks = zip(sizes, accumulate(counts, initial=0), counts)
+        calendar = F.broadcast(small_table(rows.sparkSession, tasks, f"{day} string, _first int, _count int"))
+        least_hot = max(ROWS_PER_TASK, _HOT_SHARE * sum(sizes.values()))
+        hot = self.matches.where(F.col("n") > least_hot).agg(F.collect_set(F.xxhash64(*keys))).first()[0]
+
+        def dealt(side: DataFrame, if_hot: Column) -> DataFrame:
+            offsets = F.when(F.xxhash64(*keys).isin(hot), if_hot).otherwise(F.array(F.pmod(F.hash(*keys), "_count")))
+            placed = side.join(calendar, day).withColumn("_task", F.explode(offsets))
+            placed = placed.withColumn("_task", F.col("_task") + F.col("_first")).drop("_first", "_count")
+            return placed.repartitionById(max(1, sum(counts)), "_task")
+
+        matches = dealt(self.matches.drop("n", "digest"), F.sequence(F.lit(0), F.col("_count") - 1)).drop(day)
+        theirs = {key: f"_match{position}" for position, key in enumerate(["_task", *keys])}
+        is_match = [F.col("_task") == F.col("_match0"), *(column(key).eqNullSafe(F.col(theirs[key])) for key in keys)]
+        rows = dealt(rows, F.array(F.spark_partition_id() % F.col("_count")))
+        joined = rows.join(matches.withColumnsRenamed(theirs).hint("merge"), is_match, "left")
+        return joined.drop("_task", *theirs.values())
+
+
+def _digest(*values: Column) -> Column:
+    """A hash whose sum over any number of rows cannot overflow."""
+    return F.xxhash64(*values).cast("decimal(38, 0)")

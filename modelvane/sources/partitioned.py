@@ -1,25 +1,27 @@
-"""Changing a large table a few partitions at a time, in steps that are safe to repeat after a stop.
-
-A table must have only one writer at a time.
-"""
+"""Changing a large table a few partitions at a time, in steps that are safe to repeat after a stop."""
 
 from __future__ import annotations
 
-import json
 import re
 import secrets
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelvane.functions.values import quoted, text_literal
-from modelvane.functions.windows import utc_day
+from modelvane.functions.windows import time_slot, utc_day
 from modelvane.operators.joins import join_on
 from modelvane.sources.catalog import Table
+from modelvane.sources.manifest import Manifest, folder_entries
+from modelvane.sources.spans import Spans
+
+DAY_COL, MONTH_COL, MINUTE_COL = "partition_day", "partition_month", "partition_minute"
 
+# The partition of the rows without a time.
 UNDATED = "undated"
 
 # Partition names that are the same in a folder's name.
@@ -41,7 +43,7 @@ class PartitionedTable(Table):
     @classmethod
     def by_day(cls, table: Table, day: Column) -> Self:
         """One partition per date, and one for the rows without."""
-        return cls(table.namespace, table.name, "partition_day", F.coalesce(day.cast("string"), F.lit(UNDATED)))
+        return cls(table.namespace, table.name, DAY_COL, partition_name(day))
 
     @classmethod
     def by_day_of(cls, table: Table, time_col: str) -> Self:
@@ -51,159 +53,164 @@ class PartitionedTable(Table):
     @classmethod
     def by_month_of(cls, table: Table, day: Column) -> Self:
         """One partition per month, named for its first day: the layout for small metric tables."""
-        month = F.trunc(day, "month").cast("string")
-        return cls(table.namespace, table.name, "partition_month", month, gather=False)
+        return cls(table.namespace, table.name, MONTH_COL, partition_name(F.trunc(day, "month")), gather=False)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which `rows` belong."""
         return {row[0] for row in rows.select(self.partition_of).distinct().collect()}
 
     def stored_partitions(self) -> set[str]:
-        return {row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self}").collect()}
+        return set(self.folders())
+
+    def folders(self) -> Mapping[str, str]:
+        """The folder of each partition. It changes whenever the partition is replaced."""
+        manifest = self.recover()
+        partitions = manifest.partitions if manifest else {}
+        return {name: f"{manifest.generation}/{folder}" for name, folder in partitions.items()}
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        return self.read().where(self._is_among(partitions))
+        return self.read().where(is_among(self.partition_col, partitions))
 
     def create(self, like: DataFrame) -> None:
         """Create the table, with the columns of `like`, if it is missing."""
-        columns = like.withColumn(self.partition_col, self.partition_of).schema
-        self._create(columns, f"PARTITIONED BY ({quoted(self.partition_col)})")
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace rows and schema, and return the saved rows."""
-        if self.exists():
-            # Lets Spark refuse rows that are read from this table, before anything is dropped.
-            super().replace(rows.limit(0))
-            self.drop()
-        self.create(rows)
-        self._arranged(rows).write.insertInto(str(self))
-        return self.read()
+        if not self.exists():
+            self.replace(self.spark.createDataFrame([], like.schema).limit(0))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Rows shuffled to their partition. Unlike `repartition`, rebalancing splits a large one over many tasks."""
         return rows.withColumn("_home", self.partition_of).hint("rebalance", "_home").drop("_home")
 
-    def location(self) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self}").collect()
-        return {row.col_name: row.data_type for row in details}["Location"]
+    def _write(self, rows: DataFrame, generation: str) -> Manifest:
+        folder, placed = f"{self._folder}/{generation}", self._placed(rows)
+        placed.write.parquet(folder, partitionBy=self.partition_col)
+        partitions = {name.partition("=")[2]: name for name in folder_entries(self.spark, folder) if "=" in name}
+        self._check_names(partitions)
+        return Manifest(generation, placed.schema.toNullable().toDDL(), self.partition_col, partitions)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Rows as they are written, with their partition."""
+        return (self.gathered(rows) if self.gather else rows).withColumn(self.partition_col, self.partition_of)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rows with their partition, in the order and the types of the table's columns."""
-        rows = (self.gathered(rows) if self.gather else rows).withColumn(self.partition_col, self.partition_of)
         schema = self.spark.table(str(self)).schema
-        return rows.selectExpr(*map(quoted, schema.names)).to(schema)
+        return self._placed(rows).selectExpr(*map(quoted, schema.names)).to(schema)
 
-    def _is_among(self, partitions: Collection[str]) -> Column:
-        names = ", ".join(map(text_literal, sorted(partitions)))
-        return F.expr(f"{quoted(self.partition_col)} IN ({names})" if partitions else "false")
+    def _current(self) -> Manifest:
+        if (manifest := self.recover()) is None:
+            raise ValueError(f"{self} was not saved by this library, so it cannot be changed in parts")
+        return manifest
 
-    def _spec(self, partition: str) -> str:
-        return f"PARTITION ({quoted(self.partition_col)} = {text_literal(partition)})"
+    def _check_names(self, partitions: Collection[str]) -> None:
+        if not all(map(_PLAIN_NAME.fullmatch, [self.partition_col, *partitions])):
+            raise ValueError(f"partitions of {self} may be named only with letters, digits and _+.-")
 
 
 class AppendOnlyTable(PartitionedTable):
-    """A partitioned table that takes each row once."""
+    """A partitioned table whose rows never change."""
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], partitions: set[str] | None = None) -> None:
-        """Append those of `rows` whose unique key is not stored yet. The key must fix the partition.
+    def append(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Add rows. A caller who knows the `partitions` that they fall in saves a pass.
 
-        Only the `partitions` that the rows fall in are searched; a caller who knows them saves a pass.
-        They are registered first, so files left there by an interrupted append are seen and their
-        rows are not added again.
+        The partitions are listed before their files are written, so that no file is left out after a stop.
         """
         self.create(rows)
+        manifest = self._current()
         partitions = self.partitions_of(rows) if partitions is None else partitions
-        if not partitions:
-            return
-        seen_before = partitions & self.stored_partitions()
-        self.spark.sql(f"ALTER TABLE {self} ADD IF NOT EXISTS {' '.join(map(self._spec, partitions))}")
-        if seen_before:
+        self._check_names(partitions)
+        if new := {name: f"{self.partition_col}={name}" for name in partitions if name not in manifest.partitions}:
+            self._add_partitions(self._commit(replace(manifest, partitions={**manifest.partitions, **new})), new)
+        if partitions:
+            # An attempt id of its own keeps this write from committing the task files of a killed one.
+            writer = self._arranged(rows).write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+            writer.parquet(f"{self._folder}/{manifest.generation}", mode="append", partitionBy=self.partition_col)
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str], partitions: Collection[str] | None = None) -> None:
+        """Append those of `rows` whose unique key is not stored yet, so that it can be repeated after a stop.
+
+        The key must fix the partition, since only the `partitions` that the rows fall in are searched.
+        """
+        partitions = self.partitions_of(rows) if partitions is None else partitions
+        if not self.stored_partitions().isdisjoint(partitions):
             # The semi join lets Spark probe with a small batch instead of shuffling the stored rows.
-            stored = self.read_partitions(seen_before).select(*keys)
+            stored = self._stored_near(partitions).select(*keys)
             rows = join_on(rows, join_on(stored, rows.select(*keys), keys, "left_semi"), keys, "left_anti")
-        # An attempt id of its own keeps this write from committing the task files of a killed one.
-        writer = self._arranged(rows).write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self.location(), mode="append", partitionBy=self.partition_col)
+        self.append(rows, partitions)
 
+    def _stored_near(self, partitions: Collection[str]) -> DataFrame:
+        return self.read_partitions(partitions)
 
-class RevisableTable(PartitionedTable):
-    """A partitioned table whose partitions can be replaced by rows that are derived from them.
 
-    Call `recover` before reading the rows or the marks that a rewrite builds on.
+@dataclass(frozen=True)
+class TimeOrderedTable(AppendOnlyTable):
+    """An append-only log by day whose files are sorted by minute, so that a small batch reads little of a day.
+
+    The minute is a column of its own, because Parquet keeps no statistics on Spark's default timestamps.
     """
 
-    def fill_once(self, rows: DataFrame) -> None:
-        """Save the table's first rows. A finished fill is left alone, and an interrupted one is redone."""
-        if not self.marks().get("filled"):
-            self.replace(rows)
-            self._note(marks={"filled": True})
+    minute_of: Column | None = field(default=None, compare=False)
+
+    @classmethod
+    def by_day_of(cls, table: Table, time_col: str) -> Self:
+        return replace(super().by_day_of(table, time_col), minute_of=time_slot(time_col, timedelta(minutes=1)))
+
+    def spans_of(self, rows: DataFrame) -> Spans:
+        ends = rows.groupBy(self.partition_of).agg(F.min(self.minute_of), F.max(self.minute_of))
+        return Spans({day: (first, last) for day, first, last in ends.collect()})
+
+    def read_spans(self, spans: Spans) -> DataFrame:
+        return self.read_partitions(spans).where(spans.cover(MINUTE_COL)).drop(self.partition_col, MINUTE_COL)
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str], partitions: Spans | None = None) -> None:
+        """As for any append-only table, but the key must fix the time, and only those minutes are searched."""
+        super().append_new(rows, keys, self.spans_of(rows) if partitions is None else partitions)
 
-    def marks(self) -> dict:
-        """Progress that was saved together with the rows, such as how far a log has been read."""
-        return self._noted("marks")
+    def _stored_near(self, partitions: Spans) -> DataFrame:
+        return self.read_spans(partitions)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        placed = super()._placed(rows.withColumn(MINUTE_COL, self.minute_of))
+        return placed.sortWithinPartitions(self.partition_col, MINUTE_COL)
+
+
+class RevisableTable(PartitionedTable):
+    """A partitioned table whose partitions can be replaced by rows that are derived from them.
+
+    After a stop, the rows that a rewrite builds on are current only once `recover` or `marks` has been called.
+    """
 
     def rewrite(self, rows: DataFrame, partitions: Collection[str], marks: Mapping | None = None) -> None:
         """Make `rows` the content of `partitions`. It is an error if a row belongs in another one.
 
-        Overwriting Parquet is not atomic, and the old rows may be the only source of the new ones. So
-        the rows are written to new folders, and only then does the catalog swap the partitions over.
-        After a stop and `recover`, either all rows and the `marks` have taken effect, or none.
+        The rows and the `marks` take effect together.
         """
-        if not all(map(_PLAIN_NAME.fullmatch, [self.partition_col, *partitions])):
-            raise ValueError(f"partitions of {self} may be named only with letters, digits and _+.-")
-        if self._noted("swap"):
-            raise RuntimeError(f"an earlier rewrite of {self} must be recovered first")
-        revision = secrets.token_hex(8)
+        self._check_names(partitions)
+        manifest, revision = self._current(), secrets.token_hex(8)
         if partitions:
             stray = F.raise_error(f"a row lies outside the rewritten partitions of {self}")
-            placed = self._arranged(rows).withColumn(
-                "_revision", F.when(self._is_among(partitions), revision).otherwise(stray)
-            )
-            placed.write.parquet(self._revisions(), mode="append", partitionBy=[self.partition_col, "_revision"])
-        swap = {"partitions": sorted(partitions), "revision": revision, "is_vacant": False}
-        self._note(swap=swap, **({} if marks is None else {"marks": marks}))
-        self._finish(swap)
-
-    def recover(self) -> None:
-        """Finish a rewrite that was stopped after all its rows had been written."""
-        if swap := self._noted("swap"):
-            self._finish(swap)
+            own_revision = F.when(is_among(self.partition_col, partitions), revision).otherwise(stray)
+            writer = self._arranged(rows).withColumn("_revision", own_revision).write
+            folder = f"{self._folder}/{manifest.generation}/revisions"
+            writer.parquet(folder, mode="append", partitionBy=[self.partition_col, "_revision"])
+        folders = {name: f"revisions/{self.partition_col}={name}/_revision={revision}" for name in partitions}
+        marks = manifest.marks if marks is None else marks
+        manifest = self._commit(replace(manifest, partitions={**manifest.partitions, **folders}, marks=marks))
+        self._drop_partitions(manifest, partitions)
+        self._add_partitions(manifest, partitions)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], partitions: set[str] | None = None) -> None:
         """Insert `rows`, replacing stored rows with the same unique key. The key must fix the partition."""
-        self.recover()
         partitions = self.partitions_of(rows) if partitions is None else partitions
         if partitions & self.stored_partitions():
             kept = join_on(self.read_partitions(partitions), rows.select(*keys), keys, "left_anti")
             rows = rows.unionByName(kept.select(*rows.columns))
         self.rewrite(rows, partitions)
 
-    def _finish(self, swap: Mapping) -> None:
-        if swap["partitions"]:
-            # Dropping a partition deletes its files, so it must not be repeated once the new ones are in.
-            if not swap["is_vacant"]:
-                self._drop_partitions(swap["partitions"])
-                self._note(swap={**swap, "is_vacant": True})
-            self._add_partitions(swap["partitions"], swap["revision"])
-        self._note(swap={})
-
-    def _drop_partitions(self, partitions: Collection[str]) -> None:
-        self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS {', '.join(map(self._spec, partitions))}")
-
-    def _add_partitions(self, partitions: Collection[str], revision: str) -> None:
-        root = self._revisions()
-        folders = {name: f"{root}/{self.partition_col}={name}/_revision={revision}" for name in partitions}
-        specs = (f"{self._spec(name)} LOCATION {text_literal(folder)}" for name, folder in folders.items())
-        self.spark.sql(f"ALTER TABLE {self} ADD IF NOT EXISTS {' '.join(specs)}")
-
-    def _revisions(self) -> str:
-        return f"{self.location()}/revisions"
-
-    def _note(self, **notes: Mapping) -> None:
-        """Save notes in the table's properties, all in one step."""
-        pairs = (f"'modelvane.{name}' = {text_literal(json.dumps(note))}" for name, note in notes.items())
-        self.spark.sql(f"ALTER TABLE {self} SET TBLPROPERTIES ({', '.join(pairs)})")
-
-    def _noted(self, name: str) -> dict:
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self}").collect()) if self.exists() else {}
-        return json.loads(properties.get(f"modelvane.{name}", "{}"))
+
+def partition_name(day: Column) -> Column:
+    return F.coalesce(day.cast("string"), F.lit(UNDATED))
+
+
+def is_among(partition_col: str, partitions: Collection[str]) -> Column:
+    names = ", ".join(map(text_literal, sorted(partitions)))
+    return F.expr(f"{quoted(partition_col)} IN ({names})" if partitions else "false")

@@ -1,7 +1,7 @@
 """The input tables: `<data_dir>/<name>.parquet`, each a single file or a folder of files.
 
-With `catalog:<schema>` in place of a folder, they are that schema's tables instead. So one job can read
-what another has saved.
+With `catalog:[<catalog>.]<schema>` in place of a folder, they are that schema's tables instead. So one job
+can read what another has saved.
 
 A batch job reads a table of any name with the columns that it really has, and fails if one that it needs
 is absent. The schemas below say what the jobs expect. Only streams and raw JSON lines are read by them.
@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from modelvane.sources.catalog import Namespace
+
 CATALOG_PREFIX = "catalog:"
 
 PUBLISHED_FIELDS = {
@@ -102,10 +104,12 @@ def schema_of(name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table `name` of `data_dir`. A name with a slash in it is the path of Parquet data elsewhere."""
+    if "/" in name:
+        return spark.read.parquet(name)
     if data_dir.startswith(CATALOG_PREFIX):
-        table = f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"
-        spark.catalog.refreshTable(table)
-        return spark.table(table)
+        catalog, _, schema = data_dir.removeprefix(CATALOG_PREFIX).replace("`", "").rpartition(".")
+        return Namespace.open(spark, catalog or None, schema).table(name).read()
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -1,16 +1,15 @@
 """Joining two streams on a key within a time limit, when either side may arrive first, however late.
 
 Spark's stream-stream join could never drop state here, and would hold all rows of a hot key in one
-task. Instead each side is saved in a day-partitioned table, and a batch is joined with the days of
-the other side that are within its reach.
+task. Instead each side is saved in time order, and a batch is joined with the minutes of the other
+side that are within its reach.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -22,7 +21,7 @@ from modelvane.functions.windows import micros_between, time_slot
 from modelvane.operators.joins import balanced_join
 from modelvane.session import run_together
 from modelvane.sources.catalog import Table
-from modelvane.sources.partitioned import AppendOnlyTable
+from modelvane.sources.partitioned import TimeOrderedTable
 from modelvane.streaming.sinks import cached, each_batch
 
 
@@ -60,28 +59,26 @@ def appending_matches(
     """
     events = events.where(column(rule.key).isNotNull() & column(rule.event_time).isNotNull())
     replies = replies.where(column(rule.key).isNotNull() & column(rule.reply_time).isNotNull())
-    matches = AppendOnlyTable.by_day_of(table, rule.event_time)
-    seen_events = AppendOnlyTable.by_day_of(table.beside("events"), rule.event_time)
-    seen_replies = AppendOnlyTable.by_day_of(table.beside("replies"), rule.reply_time)
-    reach = math.ceil(rule.limit / timedelta(days=1))
+    matches = TimeOrderedTable.by_day_of(table, rule.event_time)
+    seen_events = TimeOrderedTable.by_day_of(table.beside("events"), rule.event_time)
+    seen_replies = TimeOrderedTable.by_day_of(table.beside("replies"), rule.reply_time)
 
     def take_in(new_events: DataFrame, new_replies: DataFrame) -> None:
-        event_days, reply_days = run_together(
-            table.spark, lambda: seen_events.partitions_of(new_events), lambda: seen_replies.partitions_of(new_replies)
+        event_spans, reply_spans = run_together(
+            table.spark, lambda: seen_events.spans_of(new_events), lambda: seen_replies.spans_of(new_replies)
         )
         found = [rule.join(new_events, new_replies)]
-        if later_days := _stored_days(seen_replies, event_days, range(reach + 1)):
-            old_replies = seen_replies.read_partitions(later_days).select(*replies.columns)
-            found.append(rule.join(new_events, old_replies, fewer_events=True))
-        if earlier_days := _stored_days(seen_events, reply_days, range(-reach, 1)):
-            found.append(rule.join(seen_events.read_partitions(earlier_days).select(*events.columns), new_replies))
+        if later := event_spans.reaching(rule.limit).on_days(seen_replies.stored_partitions()):
+            found.append(rule.join(new_events, seen_replies.read_spans(later), fewer_events=True))
+        if earlier := reply_spans.reaching(-rule.limit).on_days(seen_events.stored_partitions()):
+            found.append(rule.join(seen_events.read_spans(earlier), new_replies))
         # A row that is delivered again is both new and old, so its matches are found twice.
-        rows = finish(reduce(DataFrame.unionByName, found).distinct() if len(found) > 1 else found[0])
-        matches.append_new(rows, rows.columns, event_days | earlier_days)
+        with cached(finish(reduce(DataFrame.unionByName, found).distinct() if len(found) > 1 else found[0])) as rows:
+            matches.append_new(rows, rows.columns)
         run_together(
             table.spark,
-            lambda: seen_events.append_new(new_events, events.columns, event_days),
-            lambda: seen_replies.append_new(new_replies, replies.columns, reply_days),
+            lambda: seen_events.append_new(new_events, events.columns, event_spans),
+            lambda: seen_replies.append_new(new_replies, replies.columns, reply_spans),
         )
 
     def write(batch: DataFrame, _: int) -> None:
@@ -99,9 +96,3 @@ def appending_matches(
 
 def _side(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.isnotnull(name)).select(f"{name}.*").distinct()
-
-
-def _stored_days(table: AppendOnlyTable, days: set[str], offsets: Sequence[int]) -> set[str]:
-    """The table's partitions that lie one of `offsets` days from any of `days`."""
-    wanted = {date.fromisoformat(day).toordinal() + offset for day in days for offset in offsets}
-    return {day for day in table.stored_partitions() if date.fromisoformat(day).toordinal() in wanted}

@@ -9,9 +9,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from modelvane.sources.partitioned import AppendOnlyTable, PartitionedTable, RevisableTable
+from modelvane.sources.partitioned import PartitionedTable, RevisableTable, TimeOrderedTable
 
-MAX_STATE_PARTITIONS = 64
+# The number of partitions of a stream's state. Its checkpoint keeps the number that it first started with.
+STATE_PARTITIONS_SETTING = "spark.modelvane.statePartitions"
+STATE_PARTITIONS = 8
 
 
 def small_state_session(spark: SparkSession) -> SparkSession:
@@ -25,7 +27,7 @@ def small_state_session(spark: SparkSession) -> SparkSession:
         # Settings of the whole application cannot be set on a session, and need not be.
         with suppress(AnalysisException):
             session.conf.set(key, value)
-    session.conf.set("spark.sql.shuffle.partitions", min(spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS))
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get(STATE_PARTITIONS_SETTING, str(STATE_PARTITIONS)))
     return session
 
 
@@ -54,7 +56,7 @@ def upserting(stream: DataFrame, table: RevisableTable, keys: Sequence[str]) ->
     return each_batch(stream, table, write)
 
 
-def appending_once(stream: DataFrame, table: AppendOnlyTable) -> DataStreamWriter:
+def appending_once(stream: DataFrame, table: TimeOrderedTable) -> DataStreamWriter:
     """Append each distinct row to `table` once, however far apart its copies arrive.
 
     `dropDuplicates` would keep a second copy of the whole log as state, and send all copies of a row
@@ -62,7 +64,7 @@ def appending_once(stream: DataFrame, table: AppendOnlyTable) -> DataStreamWrite
     """
 
     def write(batch: DataFrame, _: int) -> None:
-        table.append_new(batch.distinct(), batch.columns, table.partitions_of(batch))
+        table.append_new(batch.distinct(), batch.columns, table.spans_of(batch))
 
     table.create(stream)
     return each_batch(stream, table, write)

@@ -10,7 +10,7 @@ from modelvane.plans.catch_model import LOG, TIME
 from modelvane.plans.streams import jobs
 from modelvane.sources.partitioned import AppendOnlyTable, RevisableTable
 from modelvane.sources.tables import SCHEMAS
-from modelvane.streaming.sinks import MAX_STATE_PARTITIONS, small_state_session
+from modelvane.streaming.sinks import STATE_PARTITIONS, STATE_PARTITIONS_SETTING, small_state_session
 from tests.support.faults import stopping_at
 from tests.support.tables import assert_same_rows, load, rows_of, run_sql, write_file
 
@@ -25,7 +25,7 @@ STREAMED = (LOG, "label_updates")
         (jobs.stream_daily_profile, "_drop_partitions", 2),
         (jobs.stream_accuracy_alerts, "upsert", 2),
         (jobs.stream_prediction_drift, "upsert", 3),
-        (jobs.stream_baseline_drift, "_add_partitions", 4),
+        (jobs.stream_baseline_drift, "_add_partitions", 6),
         (jobs.stream_label_join, "append_new", 5),
         (jobs.stream_fault_bursts, "_drop_partitions", 2),
     ],
@@ -51,9 +51,11 @@ def test_state_is_not_spread_over_the_partitions_of_a_large_shuffle(spark, setti
     setting("spark.sql.shuffle.partitions", "5000")
     setting("spark.example.option", "kept")
     session = small_state_session(SparkSession.builder.config("spark.executor.cores", "3").getOrCreate())
-    assert int(session.conf.get("spark.sql.shuffle.partitions")) <= MAX_STATE_PARTITIONS
+    assert int(session.conf.get("spark.sql.shuffle.partitions")) == STATE_PARTITIONS
     assert session.conf.get("spark.example.option") == "kept"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    setting(STATE_PARTITIONS_SETTING, "200")
+    assert small_state_session(spark).conf.get("spark.sql.shuffle.partitions") == "200"
 
 
 def test_a_late_reading_joins_bursts_across_midnight(spark, namespace, tmp_path):

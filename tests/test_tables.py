@@ -1,16 +1,17 @@
 """Catalog tables, and that every way of changing one can be repeated after a stop."""
 
 import shutil
+from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from modelvane.session import small_table
-from modelvane.sources.catalog import Namespace
-from modelvane.sources.partitioned import AppendOnlyTable, RevisableTable
+from modelvane.sources.catalog import Namespace, Table
+from modelvane.sources.partitioned import AppendOnlyTable, RevisableTable, TimeOrderedTable
+from modelvane.sources.spans import Spans
 from tests.support.faults import stopping_at
 
 
@@ -47,14 +48,59 @@ def test_names_are_trimmed_and_a_schema_is_created_once(spark):
         Namespace.open(spark, schema=" ")
 
 
-def test_replace_changes_the_schema_but_refuses_the_table_as_its_own_source(spark, namespace, table):
+def test_replace_changes_the_schema_and_may_read_the_table_itself(spark, namespace, table):
     plain = namespace.table("plain")
+    spark.range(3).write.saveAsTable(str(plain))
+    assert plain.replace(counts(spark, (1, "a", 1), (2, None, 1))).columns == ["day", "name", "n"]
+    for target, size in ((plain, 1), (table, 3)):
+        assert target.replace(target.read().where("name = 'a'")).count() == size
+        assert len(list(folder_of(target).parent.rglob("*.parquet"))) == len(target.read().inputFiles())
+
+
+def test_a_failed_replace_leaves_the_old_rows(spark, namespace, table):
+    plain, before = namespace.table("plain"), contents(table)
+    plain.replace(table.read())
+    for target in (plain, table):
+        with pytest.raises(Exception, match="unreadable"):
+            target.replace(counts(spark, (1, "a", 1)).withColumn("n", F.raise_error("unreadable").cast("int")))
+        assert contents(target) == before
+
+
+@pytest.mark.parametrize(
+    ("method", "takes_effect"),
+    [("_commit", False), ("_catch_up", True), ("_register", True), ("_add_partitions", True)],
+)
+def test_a_stopped_replace_takes_effect_wholly_or_not_at_all(spark, table, method, takes_effect):
+    before = contents(table)
+    with stopping_at(Table, method):
+        table.replace(counts(spark, (9, "z", 9)), {"step": 1})
+    assert (table.marks(), contents(table)) == (({"step": 1}, [(9, "z", 9)]) if takes_effect else ({}, before))
+
+
+@pytest.mark.parametrize("keeps_checksum", [True, False])
+def test_a_half_written_manifest_leaves_the_version_before_it(spark, table, keeps_checksum):
+    before, folder = contents(table), folder_of(table).parent
+    with stopping_at(Table, "_commit", after=True):
+        table.rewrite(counts(spark, (1, "a", 7)), {"2025-01-01"}, {"step": 1})
+    # Cut short on purpose.
+    (folder / "_manifest_odd.json").write_bytes((folder / "_manifest_odd.json").read_bytes()[:40])
+    if not keeps_checksum:
+        (folder / "._manifest_odd.json.crc").write_bytes(b"")
+    assert (table.marks(), contents(table)) == ({}, before)
+
+
+def test_a_dropped_table_stays_gone(spark, namespace, table):
+    plain, folder = namespace.table("plain"), folder_of(table).parent
     plain.replace(spark.range(3))
-    assert plain.replace(counts(spark, (1, "a", 1))).columns == ["day", "name", "n"]
-    for target, size in ((plain, 1), (table, 4)):
-        with pytest.raises(AnalysisException):
-            target.replace(target.read().where("n > 0"))
-        assert target.read().count() == size
+    spark.sql(f"DROP TABLE {plain}")
+    table.drop()
+    assert not (plain.exists() or table.exists() or folder.exists())
+    assert plain.replace(spark.range(2)).count() == 2
+
+
+def test_a_name_cannot_lead_out_of_the_schema(spark, namespace):
+    with pytest.raises(ValueError, match="named only with"):
+        namespace.table("../elsewhere").replace(spark.range(3))
 
 
 def test_upsert_rewrites_only_the_partitions_it_touches(spark, table):
@@ -67,11 +113,9 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, table):
 @pytest.mark.parametrize(
     ("method", "call", "takes_effect"),
     [
-        ("_note", 1, False),
+        ("_commit", 1, False),
         ("_drop_partitions", 1, True),
-        ("_note", 2, True),
         ("_add_partitions", 1, True),
-        ("_note", 3, True),
     ],
 )
 def test_a_stopped_rewrite_takes_effect_wholly_or_not_at_all(spark, table, method, call, takes_effect):
@@ -84,11 +128,19 @@ def test_a_stopped_rewrite_takes_effect_wholly_or_not_at_all(spark, table, metho
     assert [found.name for found in spark.catalog.listTables(table.namespace.schema)] == ["counts"]
 
 
-def test_a_half_finished_swap_blocks_further_rewrites(spark, table):
-    with stopping_at(RevisableTable, "_add_partitions"):
+@pytest.mark.parametrize("method", ["_drop_partitions", "_add_partitions"])
+def test_a_rewrite_finishes_the_stopped_one_before_it(spark, table, method):
+    with stopping_at(RevisableTable, method):
         table.rewrite(counts(spark, (1, "a", 7)), {"2025-01-01"})
-    with pytest.raises(RuntimeError, match="recovered first"):
-        table.rewrite(counts(spark, (2, "a", 7)), {"2025-01-02"})
+    table.rewrite(counts(spark, (2, "a", 7)), {"2025-01-02"})
+    assert contents(table) == [(1, "a", 7), (2, "a", 7), (None, "a", 1)]
+
+
+def test_recovery_never_drops_a_current_partition(spark, table):
+    table.rewrite(counts(spark, (1, "a", 7)), {"2025-01-01"})
+    spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES ('modelvane.version')")
+    table.recover()
+    assert contents(table) == [(1, "a", 7), (2, "a", 1), (None, "a", 1)]
 
 
 def test_rewrites_leave_no_superseded_files(spark, table):
@@ -104,13 +156,23 @@ def test_a_rewrite_refuses_rows_of_other_partitions(spark, table):
     assert contents(table) == before
 
 
-def test_files_of_a_table_that_the_catalog_forgot_are_left_alone(spark, namespace):
-    orphan = Path(urlparse(namespace.location()).path) / "forgotten" / "part-0.parquet"
-    orphan.parent.mkdir()
-    orphan.touch()
-    with pytest.raises(FileExistsError, match="catalog that outlives the session"):
-        namespace.table("forgotten").replace(spark.range(3))
-    assert orphan.exists()
+def test_a_small_batch_reads_little_of_a_stored_day(spark, namespace):
+    table = TimeOrderedTable.by_day_of(namespace.table("events"), "at")
+    events = spark.range(400_000).select("id", F.timestamp_seconds(F.col("id") * 7_919 % 86_400).alias("at"))
+    table.append_new(events, ["id"])
+    near = table.read_spans(table.spans_of(events.where("id = 5")))
+    assert 5 in {row.id for row in near.collect()}
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+    table.append_new(events.where("id = 5").union(events.where("id = 6").withColumn("id", -F.col("id"))), ["id"])
+    assert table.read().count() == 400_001
+
+
+def test_spans_reach_across_midnight():
+    spans = Spans({"1970-01-02": (1_450, 1_460), "undated": (None, None)})
+    earlier = spans.reaching(-timedelta(minutes=19.5))
+    assert earlier.minutes == {"1970-01-01": (1_430, 1_439), "1970-01-02": (1_440, 1_460)}
+    assert spans.reaching(timedelta(days=1)).minutes == {"1970-01-02": (1_450, 2_879), "1970-01-03": (2_880, 2_900)}
 
 
 def test_append_sees_the_files_of_a_stopped_append_and_ignores_uncommitted_ones(spark, namespace):
