@@ -37,12 +37,9 @@ _CAUSES = {
     "unexplained": ("if(is_known, control_shortfall - yardstick_shortfall, 0)", "NULL"),
 }
 
-# A segment's expected accuracy is drawn toward the overall one by this many imagined rows.
+# An estimate from few rows is drawn toward a broader one, which counts as this many imagined rows.
 _PRIOR_ROWS = 20
 
-# With fewer controls than this, a group borrows those of all its model's days.
-_MIN_CONTROLS = 30
-
 
 @dataclass(frozen=True)
 class CauseAnalysis:
@@ -57,7 +54,8 @@ class CauseAnalysis:
     def rank(self, log: DataFrame, baseline: DataFrame, threshold: float) -> DataFrame:
         """For each day and model below `threshold`, one row per `cause`, ranked by `accuracy_lost`.
 
-        The log needs `day`, `final_label`, `is_faulty` and `is_recalibrated`.
+        The log needs `day`, `final_label`, `is_faulty` and `is_recalibrated`. `controls` counts the rows on which
+        the later causes rest.
         """
         yardstick = threshold_class(least_squares(baseline, self.label, self.features))
         expected, overall = self._expectations(baseline, yardstick)
@@ -71,7 +69,7 @@ class CauseAnalysis:
         return (
             join_on(groups.where(column("accuracy") < threshold), known_models, [self.model], "left")
             .withColumn("baseline_accuracy", F.lit(overall["expected"]))
-            .select("day", self.model, "n", "accuracy", "baseline_accuracy", F.inline(F.array(*parts)))
+            .select("day", self.model, "n", "controls", "accuracy", "baseline_accuracy", F.inline(F.array(*parts)))
             .withColumn("rank", F.row_number().over(by_loss))
         )
 
@@ -114,7 +112,7 @@ class CauseAnalysis:
         sizes = {"n": F.count("*"), "sound": F.count_if(is_sound), "controls": F.count_if(is_control)}
         groups = log.where(correct.isNotNull()).groupBy("day", self.model)
         groups = groups.agg(*named(sizes), *(F.avg(value).alias(name) for name, value in means.items()))
-        on_controls = {name: self._own_or_borrowed(name) for name in ("control_shortfall", "yardstick_shortfall")}
+        on_controls = {name: self._steadied(name) for name in ("control_shortfall", "yardstick_shortfall")}
         # What cannot be compared is not blamed: without any controls, recalibration gets nothing.
         return groups.withColumns(on_controls).withColumns(
             {
@@ -124,7 +122,13 @@ class CauseAnalysis:
             }
         )
 
-    def _own_or_borrowed(self, mean: str) -> Column:
-        all_days, controls = Window.partitionBy(self.model), column("controls")
-        borrowed = F.try_divide(F.sum(controls * column(mean)).over(all_days), F.sum(controls).over(all_days))
-        return F.coalesce(F.when((controls >= _MIN_CONTROLS) | (controls == column("sound")), column(mean)), borrowed)
+    def _steadied(self, mean: str) -> Column:
+        """A day's mean over its controls, drawn toward that of the model's days up to it.
+
+        The pull is as strong as the share of sound rows that the controls must stand in for.
+        """
+        so_far, controls = Window.partitionBy(self.model).orderBy("day"), column("controls")
+        own = F.coalesce(controls * column(mean), F.lit(0.0))
+        earlier = F.try_divide(F.sum(own).over(so_far), F.sum(controls).over(so_far))
+        pull = _PRIOR_ROWS * (1 - F.coalesce(F.try_divide(controls, "sound"), F.lit(0.0)))
+        return F.when(pull == 0, column(mean)).otherwise((own + pull * earlier) / (controls + pull))

@@ -11,12 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelvane.functions.statistics import sigmoid
-from modelvane.functions.values import clamp, column, finite, linear, null, pick
+from modelvane.functions.values import clamp, column, finite, linear, null
 from modelvane.operators.groups import value_counts
-from modelvane.session import run_together
-
-# Categories are hashed, so that no dictionary of them has to fit in memory.
-CATEGORY_SLOTS = 256
+from modelvane.operators.joins import Lookup
+from modelvane.session import materialize, run_together
 
 # A category's rate is drawn toward the overall one by this many imagined rows.
 _PRIOR_ROWS = 200
@@ -30,7 +28,7 @@ def train_and_score(
 ) -> DataFrame:
     """Learn a 0/1 `label` from `training` and add its probability to `rows` as `name`; null if a class is absent.
 
-    The features and the fitted model are plain expressions, so scoring is a projection.
+    Each category enters by its own rate of the label, so a column may have any number of them.
     """
     training = training.where(column(label).isin(0, 1))
     percentiles = [F.percentile_approx(finite(number), [0.002, 0.5, 0.998], 1_000) for number in numbers]
@@ -43,11 +41,14 @@ def train_and_score(
         return rows.withColumn(name, null())
     scaled = [_scaled(number, *known) for number, known in zip(numbers, ranges) if known and known[0] < known[-1]]
     gaps = [finite(number).isNull().cast("double") for number in numbers]
-    features = {f"_feature{position}": value for position, value in enumerate([*scaled, *gaps, *rates])}
+    for lookup in rates.values():
+        training, rows = lookup.join(training), lookup.join(rows)
+    offsets = [F.coalesce(offset, F.lit(0.0)) for offset in rates]
+    features = {f"_feature{position}": value for position, value in enumerate([*scaled, *gaps, *offsets])}
     vectors = training.select(array_to_vector(F.array(*features.values())).alias("_features"), column(label))
     model = LogisticRegression(featuresCol="_features", labelCol=label, regParam=_PENALTY / size, tol=1e-4).fit(vectors)
     log_odds = linear(dict(zip(features, model.coefficients.toArray())), model.intercept)
-    return rows.withColumns(features).withColumn(name, sigmoid(log_odds)).drop(*features)
+    return rows.withColumns(features).withColumn(name, sigmoid(log_odds)).drop(*features, *rates)
 
 
 def _scaled(number: str, low: float, median: float, high: float) -> Column:
@@ -55,25 +56,22 @@ def _scaled(number: str, low: float, median: float, high: float) -> Column:
     return F.coalesce((clamp(finite(number), low, high) - median) / (high - low), F.lit(0.0))
 
 
-def _category_rates(training: DataFrame, categories: Sequence[str], label: str) -> list[Column]:
-    """How far the label's rate in a row's category lies from the overall one; 0 for an unseen category.
+def _category_rates(training: DataFrame, categories: Sequence[str], label: str) -> dict[str, Lookup]:
+    """For each column, a table of how far the label's rate in each category lies from the overall one, by its name.
 
     A column whose rates differ no more than chance allows is left out, or the model would learn its noise.
     """
     if not categories:
-        return []
-    slots = {name: F.pmod(F.hash(column(name)), F.lit(CATEGORY_SLOTS)) for name in categories}
-    counts = value_counts(training, [], slots, F.sum(column(label)).alias("positives")).collect()
-    features = []
-    for name, slot in slots.items():
-        own = [row for row in counts if row.column_name == name]
-        overall = sum(row.positives for row in own) / max(1, sum(row.n for row in own))
-        offsets, scatter = [0.0] * CATEGORY_SLOTS, 0.0
-        for row in own:
-            surplus = row.positives - overall * row.n
-            offsets[row.value] = surplus / (row.n + _PRIOR_ROWS)
-            scatter += surplus**2 / row.n
+        return {}
+    values = {name: column(name).cast("string") for name in categories}
+    counts, rates = materialize(value_counts(training, [], values, F.sum(column(label)).alias("positives"))), {}
+    overall = counts.agg(F.try_divide(F.sum("positives"), F.sum("n"))).first()[0] or 0.0
+    surplus = F.col("positives") - overall * F.col("n")
+    for position, name in enumerate(categories):
+        own, offset = counts.where(F.col("column_name") == name), f"_offset{position}"
+        size, scatter = own.agg(F.count("*"), F.sum(surplus**2 / F.col("n"))).first()
         # By chance alone, the scatter is the label's variance times a chi-squared variable.
-        if scatter > overall * (1 - overall) * (len(own) + 3 * math.sqrt(2 * len(own))):
-            features.append(pick(offsets, slot))
-    return features
+        if size and scatter > overall * (1 - overall) * (size + 3 * math.sqrt(2 * size)):
+            value = F.col("value").cast(training.schema[name].dataType).alias(name)
+            rates[offset] = Lookup(own.select(value, (surplus / (F.col("n") + _PRIOR_ROWS)).alias(offset)), [name])
+    return rates

@@ -6,6 +6,7 @@ and skew. The classes are then told apart by their means, spreads and correlatio
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelvane.functions.statistics import sigmoid
-from modelvane.functions.values import clamp, column, is_complete, number_literal, quoted, rounded
+from modelvane.functions.values import column, is_complete, number_literal, quoted
 from modelvane.learning.gaussian import Gaussian
 from modelvane.session import compiled_apart, run_together
 
@@ -25,9 +26,6 @@ _KNOT_SHARES = [0.001, 0.05, 0.25, 0.5, 0.75, 0.95, 0.999]
 # Added to every variance of the normal scores, so that constant or repeated columns do no harm.
 _RIDGE = 0.001
 
-# Log-odds are given to this range and precision, which bounds the number of different scores to rank.
-_MAX_LOG_ODDS, _LOG_ODDS_DECIMALS = 36, 3
-
 
 @dataclass(frozen=True)
 class Discriminant:
@@ -38,24 +36,24 @@ class Discriminant:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], flag: Column) -> Discriminant:
-        """Learn where `flag` is true from the complete rows. If a class has hardly any, the odds are even."""
+        """Learn where `flag` is true from the complete rows. If a class has none, only the sizes tell the odds."""
         rows = rows.where(is_complete(columns) & flag.isNotNull())
         knots = rows.agg(*(F.percentile_approx(column(name), _KNOT_SHARES, 2_000) for name in columns)).first()
         features = {f"_score{at}": _normal_score(name, knots[at] or []) for at, name in enumerate(columns)}
         scored = compiled_apart(rows).withColumns({**features, "_flag": flag})
         classes = Gaussian.fit_classes(scored, list(features), column("_flag"))
-        if len(classes) < 2 or min(fit.n for fit in classes.values()) <= len(columns):
-            return cls({}, F.lit(0.0))
+        if len(classes) < 2:
+            n_false, n_true = (classes[value].n if value in classes else 0 for value in (False, True))
+            return cls({}, F.lit(math.log((n_true + 1) / (n_false + 1))))
         negative, positive = _regularized(classes[False], classes[True])
         volume_ratio = np.linalg.det(negative.covariance) / np.linalg.det(positive.covariance)
         offset = np.log(positive.n / negative.n) + np.log(volume_ratio) / 2
-        return cls(features, (negative.distance_sq() - positive.distance_sq()) / 2 + float(offset))
+        return cls(features, (negative.model_distance_sq() - positive.model_distance_sq()) / 2 + float(offset))
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of the flag as `name`. It has no meaning on incomplete rows."""
-        probability = sigmoid(rounded(clamp(self.log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS), _LOG_ODDS_DECIMALS))
         with_features = compiled_apart(compiled_apart(rows).withColumns(dict(self.features)))
-        return with_features.withColumn(name, probability).drop(*self.features)
+        return with_features.withColumn(name, sigmoid(self.log_odds)).drop(*self.features)
 
 
 def cross_fitted_scores(rows: DataFrame, columns: Sequence[str], flag: Column, item: str, name: str) -> DataFrame:

@@ -86,8 +86,11 @@ class Gaussian:
         """The squared Mahalanobis distance under the sample covariance; null if singular or incomplete."""
         if self.is_singular:
             return null()
-        sample_stddev = self.stddev * math.sqrt(self.n / (self.n - 1))
-        whitening = np.tril(np.linalg.inv(np.linalg.cholesky(self.correlation))) / sample_stddev
+        return self.model_distance_sq() * ((self.n - 1) / self.n)
+
+    def model_distance_sq(self) -> Column:
+        """The same under the covariance as it is, which must not be singular."""
+        whitening = np.tril(np.linalg.inv(np.linalg.cholesky(self.correlation))) / self.stddev
         distance = total(self.centred(weights) ** 2 for weights in whitening)
         # NaN can only come from an overflow, for a row that is immeasurably far away.
         return F.when(is_complete(self.columns), F.nanvl(distance, F.lit(math.inf)))

@@ -7,17 +7,20 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelvane.functions.values import column, finite, named
-from modelvane.operators.groups import MAX_TASK_ROWS, apply_per_group, value_counts
+from modelvane.functions.values import column, finite, record
+from modelvane.operators.groups import MAX_TASK_ROWS, apply_per_group, sums, value_counts
 from modelvane.operators.joins import Lookup
 from modelvane.session import materialize
 
 # Added to the allowed distance, so that rounding never clips a constant group.
 _SLACK = 1e-9
 
+# The values within this share of the allowed distance are summed up as one cell.
+_CORE = 0.75
+
 _RESULT = "n bigint, n_kept bigint, passes int, mean double, stddev double, low double, high double"
 
 
@@ -32,7 +35,7 @@ def sigma_clip(
 
     Measurements of limited precision have few distinct values, and one task then clips a group's
     counts. If a column has more than `max_task_rows` of them in any group, each of its passes is an
-    aggregation instead.
+    aggregation over the counts of its outer values instead. Either way the rows are read once.
     """
     values = {name: finite(name) for name in columns}
     groups = [*keys, "column_name"]
@@ -42,8 +45,7 @@ def sigma_clip(
     ranges = _clip_in_tasks(counts.where(~column("column_name").isin(precise)), groups, sigmas)
     if not precise:
         return ranges
-    cells = rows.select(*keys, *named(values)).unpivot(list(keys), list(map(column, precise)), "column_name", "value")
-    return ranges.union(_clip_by_aggregation(cells.where("value IS NOT NULL"), groups, sigmas))
+    return ranges.union(_clip_by_aggregation(counts.where(column("column_name").isin(precise)), groups, sigmas))
 
 
 def _clip_in_tasks(counts: DataFrame, groups: Sequence[str], sigmas: float) -> DataFrame:
@@ -62,22 +64,56 @@ def _clip_in_tasks(counts: DataFrame, groups: Sequence[str], sigmas: float) -> D
     return apply_per_group(counts, groups, clip, _RESULT)
 
 
-def _clip_by_aggregation(cells: DataFrame, groups: Sequence[str], sigmas: float) -> DataFrame:
-    """The kept values are always those from `low` to `high`, so one row per group is all the state."""
+def _clip_by_aggregation(counts: DataFrame, groups: Sequence[str], sigmas: float) -> DataFrame:
+    """The kept values are always those from `low` to `high`, so one row per group is all the state.
+
+    Passes run on cells: one for a group's core and one for each value beyond it. The counts are read again only
+    when a pass would cut into a core.
+    """
     value = column("value")
-    kept = {"mean": F.avg(value), "stddev": F.stddev_pop(value), "low": F.min(value), "high": F.max(value)}
-    is_outlier = F.abs(value - column("mean")) > sigmas * column("stddev") + _SLACK
-    stays = value.between(column("low"), column("high")) & ~(is_outlier & (column("low") < column("high")))
-    size = F.count("*")
-    start = {"n": size, "n_kept": size, "passes": F.lit(0)}
-    open_groups = materialize(cells.groupBy(*groups).agg(*named(start | kept)))
-    settled = []
+    single = record(n="n", mean=value, variance=F.lit(0.0), low=value, high=value)
+    singles = counts.select(*groups, single.alias("cell"))
+    start = counts.groupBy(*groups).agg(*sums("n"), (F.sum(value * column("n")) / F.sum("n")).alias("mean"))
+    first = Lookup(materialize(start), groups).join(singles).groupBy(*groups)
+    open_groups = materialize(first.agg(_kept_state(F.lit(0)).alias("next")).select(*groups, "next.*"))
+
+    cells, settled = None, []
     while True:
-        dropped_any = size < F.max("n_kept")
-        progress = {"n": F.max("n"), "n_kept": size, "passes": F.max("passes") + dropped_any.cast("int")}
-        clipped = Lookup(open_groups, groups).join(cells, "inner").where(stays).groupBy(*groups)
-        state = materialize(clipped.agg(F.struct(*named(progress | kept)).alias("next"), dropped_any.alias("is_open")))
-        settled.append(state.where("NOT is_open").select(*groups, "next.*"))
-        open_groups = state.where("is_open").select(*groups, "next.*")
+        state = Lookup(open_groups, groups)
+        is_cut = (F.col("cell.low") < F.col("cell.high")) & ~_is_within(sigmas)
+        if cells is None or not state.join(cells, "inner").where(is_cut).isEmpty():
+            kept, is_core = state.join(singles, "inner").where(_is_within(sigmas)), _is_within(_CORE * sigmas)
+            folded = kept.groupBy(*groups, F.when(~is_core, F.col("cell.low"))).agg(_merged_cell().alias("cell"))
+            cells = materialize(folded.select(*groups, "cell"))
+        dropped_any = F.sum("cell.n") < F.max("n_kept")
+        clipped = state.join(cells, "inner").where(_is_within(sigmas)).groupBy(*groups)
+        after = _kept_state(F.max("passes") + dropped_any.cast("int")).alias("next")
+        passed = materialize(clipped.agg(after, dropped_any.alias("is_open")))
+        settled.append(passed.where("NOT is_open").select(*groups, "next.*"))
+        open_groups = passed.where("is_open").select(*groups, "next.*")
         if open_groups.isEmpty():
             return reduce(DataFrame.union, settled)
+
+
+def _is_within(sigmas: float) -> Column:
+    """Whether all of a cell is still kept, and lies within this many standard deviations of the mean."""
+    cell, mean, low, high = map(column, ("cell", "mean", "low", "high"))
+    distance = F.greatest(F.abs(cell.low - mean), F.abs(cell.high - mean))
+    return (cell.low >= low) & (cell.high <= high) & ((distance <= sigmas * column("stddev") + _SLACK) | (low == high))
+
+
+def _merged_cell() -> Column:
+    """The aggregate of cells. Moments are taken about the group's last mean, which keeps them accurate."""
+    cell, n = column("cell"), F.sum("cell.n")
+    offset = cell.mean - column("mean")
+    shift = F.sum(cell.n * offset) / n
+    variance = F.greatest(F.sum(cell.n * (cell.variance + offset * offset)) / n - shift * shift, F.lit(0.0))
+    low, high = F.min(cell.low), F.max(cell.high)
+    mean = F.when(low < high, F.max("mean") + shift).otherwise(low)
+    return record(n=n, mean=mean, variance=F.when(low < high, variance).otherwise(0.0), low=low, high=high)
+
+
+def _kept_state(passes: Column) -> Column:
+    kept = _merged_cell()
+    sizes = {"n": F.max("n"), "n_kept": kept.n, "passes": passes}
+    return record(**sizes, mean=kept.mean, stddev=F.sqrt(kept.variance), low=kept.low, high=kept.high)

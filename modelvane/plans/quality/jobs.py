@@ -11,8 +11,9 @@ from modelvane.functions.values import finite
 from modelvane.functions.windows import HOUR, MICROS_PER_SECOND, SECONDS, micros_between, utc_day
 from modelvane.operators import classification, scores, segments
 from modelvane.operators.classification import accuracy, is_correct
-from modelvane.operators.groups import SLICE_KEYS, Slices, by_day
-from modelvane.operators.quantiles import percentiles
+from modelvane.operators.groups import SLICE_KEYS, Slices, by_day, sums
+from modelvane.operators.joins import lookup_join
+from modelvane.operators.ordered import running_total
 from modelvane.operators.verdicts import overturned_verdicts, with_final_label, with_first_verdict, with_known_labels
 from modelvane.plans.catch_model import (
     ACCURACY_THRESHOLD,
@@ -156,14 +157,16 @@ def label_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = with_first_verdict(daily_log(spark, data_dir), read_table(spark, data_dir, "label_updates"), PLAY, LABEL)
     waits = log.withColumn("hours", micros_between(TIME, "first_labeled_at") / (SECONDS[HOUR] * MICROS_PER_SECOND))
-    waits = materialize(waits.select("day", "hours", LABEL))
-    counts = waits.groupBy("day").agg(
-        F.count("*").alias("n"),
-        F.count("hours").alias("judged_rows"),
-        F.count_if(F.isnull("hours") & F.isnull(LABEL)).alias("waiting_rows"),
-    )
-    typical = percentiles(waits, ["day"], ["hours"], {"p50_hours": 0.5, "p90_hours": 0.9}, interpolate=False)
-    return counts.join(typical.drop("column_name", "n"), "day", "left")
+    sizes = F.count("*").alias("n"), F.count_if(F.isnull("hours") & F.isnull(LABEL)).alias("waiting_rows")
+    waits = materialize(waits.groupBy("day", "hours").agg(*sizes))
+    judged_rows = F.expr("sum(if(hours IS NULL, 0, n)) AS judged_rows")
+    counts = waits.groupBy("day").agg(*sums("n"), judged_rows, *sums("waiting_rows"))
+    judged = waits.where("hours IS NOT NULL").select("day", "hours", "n")
+    ranked = running_total(judged, ["day"], "hours", "n", "upto")
+    ranked = lookup_join(ranked, counts.select("day", "judged_rows"), ["day"])
+    reached = (f"min(if(upto * 10 >= judged_rows * {tenths}, hours, NULL)) AS p{tenths}0_hours" for tenths in (5, 9))
+    typical = ranked.groupBy("day").agg(*map(F.expr, reached))
+    return counts.join(typical, "day", "left")
 
 
 def label_source_reliability(spark: SparkSession, data_dir: str) -> DataFrame:

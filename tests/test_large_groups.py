@@ -156,6 +156,13 @@ def test_clipping_by_aggregation_equals_clipping_in_tasks(spark):
     assert_same_rows(clipped, sigma_clip(rows, ["g"], ["x"]))
 
 
+def test_clipping_by_aggregation_follows_bounds_that_cut_into_the_core(spark):
+    rows = spark.range(400).selectExpr("id % 2 AS g", "if(id % 2 = 0, pow(1.03, id), 1e9 + tan(id)) AS x")
+    clipped = rows_of(sigma_clip(rows, ["g"], ["x"], max_task_rows=0))
+    assert min(row["passes"] for row in clipped) > 3
+    assert_same_rows(clipped, sigma_clip(rows, ["g"], ["x"]), tolerance=1e-7)
+
+
 def test_raking_by_aggregation_equals_raking_in_tasks(spark, awkward_dir):
     log, baseline = read_table(spark, awkward_dir, LOG), read_table(spark, awkward_dir, BASELINE_LOG)
     arguments = log, baseline, [MODEL], SLICE_COLS, is_correct(PREDICTION, LABEL), 2
