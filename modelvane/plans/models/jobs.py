@@ -14,8 +14,12 @@ from modelvane.learning.challenger import train_and_score
 from modelvane.learning.clusters import Clusters
 from modelvane.learning.discriminant import cross_fitted_scores
 from modelvane.learning.gaussian import Gaussian, least_squares
+from modelvane.learning.logistic import logistic_probability
 from modelvane.operators.classification import accuracy, is_correct
+from modelvane.operators.deliveries import latest_per_key
 from modelvane.operators.groups import by_day, has_distinct
+from modelvane.operators.ordered import asof_join
+from modelvane.operators.quantile_mapping import map_quantiles
 from modelvane.operators.scores import score_quality
 from modelvane.plans.catch_model import (
     BASELINE_LOG,
@@ -36,7 +40,7 @@ from modelvane.plans.catch_model import (
     played_since,
     reported_score,
 )
-from modelvane.session import small_table
+from modelvane.session import materialize, small_table
 from modelvane.sources.catalog import Namespace
 from modelvane.sources.tables import read_table
 
@@ -82,6 +86,57 @@ def impute_hang_time(
     return repaired.where(is_filled | is_missing).select(PLAY, MODEL, LOADED, filled)
 
 
+def correct_sensor_shift(
+    spark: SparkSession, data_dir: str, *, catalog: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """Undo a sensor recalibration: map the launch speeds under each firmware onto the baseline's distribution.
+
+    A row's firmware is that of its sensor's latest calibration by then. The log is saved as `speed_corrected_log`,
+    where `is_corrected` marks the new speeds and `logged_speed` keeps the old ones. Rows without a firmware or a
+    finite speed stay as they are.
+    """
+    dated = read_table(spark, data_dir, "sensor_calibrations").where("calibrated_at IS NOT NULL")
+    calibrations = latest_per_key(dated, ["sensor_id", "calibrated_at"], ["calibration_id"])
+    steps = materialize(calibrations.select("sensor_id", F.unix_micros("calibrated_at").alias("_at"), "firmware"))
+    # A row without a time is put before every calibration.
+    log = read_table(spark, data_dir, LOG).withColumn("_at", F.coalesce(F.unix_micros(TIME), F.lit(-(2**63))))
+    log = asof_join(log, steps, ["sensor_id"], "_at").withColumn("firmware", F.col("step.firmware")).drop("step", "_at")
+
+    mapped = map_quantiles(log, ["firmware"], "launch_speed", read_table(spark, data_dir, BASELINE_LOG), "_mapped")
+    repair = {
+        "launch_speed": F.coalesce("_mapped", "launch_speed"),
+        "logged_speed": F.col("launch_speed"),
+        "is_corrected": F.isnotnull("_mapped"),
+    }
+    table = Namespace.open(spark, catalog, schema).table("speed_corrected_log")
+    speeds = "logged_speed AS launch_speed", "firmware", "is_corrected", "launch_speed AS corrected_speed"
+    return table.replace(mapped.withColumns(repair).drop("_mapped")).selectExpr(PLAY, MODEL, LOADED, *speeds)
+
+
+def concept_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the baseline how catches follow from the measurements, and test each day and model against that.
+
+    While the world is unchanged, the actual rate stays near the expected one and the Brier score near the
+    baseline's. If only the predicted rate strays, the model is at fault.
+    """
+    is_usable = is_complete(MEASUREMENTS) & F.col(LABEL).isin(0, 1)
+    baseline = read_table(spark, data_dir, BASELINE_LOG).where(is_usable)
+    probability, q = logistic_probability(baseline, LABEL, MEASUREMENTS), F.col("_probability")
+    brier_score = F.avg((q - F.col(LABEL)) ** 2)
+    (usual,) = baseline.withColumn("_probability", probability).agg(brier_score).first()
+    metrics = {
+        "n": F.count("*"),
+        "actual_rate": F.avg(LABEL),
+        "pred_catch_rate": F.avg(PREDICTION),
+        "expected_rate": F.avg(q),
+        "brier_score": brier_score,
+        "expected_brier": F.avg(q * (1 - q)),
+        "baseline_brier": F.lit(usual).cast("double"),
+    }
+    plays = daily_log(spark, data_dir).where(is_usable).withColumn("_probability", probability)
+    return plays.groupBy("day", MODEL).agg(*named(metrics))
+
+
 def anomaly_scores(spark: SparkSession, data_dir: str, *, cutoff: float = ANOMALY_CUTOFF) -> DataFrame:
     """Score each row's distance from the baseline's joint spread, to find combinations that range checks miss."""
     usual = Gaussian.fit(read_table(spark, data_dir, BASELINE_LOG), MEASUREMENTS)
