@@ -9,7 +9,8 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 
-from modelvane.plans import Job, all_jobs
+from modelvane.monitor import commands as monitor_commands
+from modelvane.plans import Job, all_jobs, jobs_of
 from modelvane.session import build_session
 
 EXIT_CONDITION_MET = 3
@@ -22,7 +23,7 @@ def main(
     purpose: str = "Monitor a model's inference log.",
 ) -> int:
     """Run the command line, by default for the monitoring jobs, and return its exit code."""
-    jobs = jobs or all_jobs()
+    jobs = jobs or all_jobs() | jobs_of(monitor_commands)
     parser = _parser(list(jobs), program, purpose)
     options = parser.parse_args(arguments)
     if options.command == "list":
@@ -33,11 +34,14 @@ def main(
     if options.command == "describe":
         print(inspect.getdoc(job), "", *(f"  {setting}" for setting in _settings_of(job).values()), sep="\n")
         return 0
+    n_folders = len(inspect.signature(job).parameters) - len(_settings_of(job)) - 1
+    folders, assignments = options.inputs[:n_folders], options.inputs[n_folders:]
     try:
-        settings = dict(_parse_setting(job, text) for text in options.settings)
+        settings = dict(_parse_setting(job, text) for text in assignments)
+        inspect.signature(job).bind(None, *folders, **settings)
     except (TypeError, ValueError) as problem:
         parser.error(str(problem))
-    return _run(job, settings, options)
+    return _run(lambda spark: job(spark, *folders, **settings), options)
 
 
 def _parser(job_names: Sequence[str], program: str, purpose: str) -> argparse.ArgumentParser:
@@ -48,8 +52,13 @@ def _parser(job_names: Sequence[str], program: str, purpose: str) -> argparse.Ar
     run = commands.add_parser("run", help="run a job")
     for command in (describe, run):
         command.add_argument("job", choices=job_names, metavar="JOB")
-    run.add_argument("data_dir", metavar="DATA_DIR", help="the folder of the input tables, or catalog:SCHEMA")
-    run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="text as it is, anything else as JSON")
+    run.add_argument(
+        "inputs",
+        nargs="*",
+        metavar="[DATA_DIR] NAME=VALUE",
+        help="the folder of the input tables or catalog:SCHEMA, if the job reads any; then its settings, "
+        "text as it is and anything else as JSON",
+    )
     run.add_argument("--output", metavar="PATH", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --output")
     run.add_argument("--fail-if", metavar="SQL", help=f"exit with {EXIT_CONDITION_MET} if a row meets this condition")
@@ -76,11 +85,11 @@ def _parse_setting(job: Job, text: str) -> tuple[str, object]:
     return name, json.loads(value)
 
 
-def _run(job: Job, settings: dict, options: argparse.Namespace) -> int:
+def _run(job: Job, options: argparse.Namespace) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("modelvane").setLevel(logging.INFO)
     spark = build_session(options.master, dict(text.partition("=")[::2] for text in options.conf))
-    result = job(spark, options.data_dir, **settings)
+    result = job(spark)
     if options.output:
         result.write.parquet(options.output)
         result = result.sparkSession.read.schema(result.schema).parquet(options.output)

@@ -103,6 +103,10 @@ def is_floating(field: StructField) -> bool:
     return isinstance(field.dataType, DoubleType | FloatType)
 
 
+def is_present(field: StructField) -> Column:
+    return (finite(field.name) if is_floating(field) else column(field.name)).isNotNull()
+
+
 def category(field: StructField) -> Column:
     """The column's exact value as text, or null if it is missing. Adding 0 merges -0.0 with 0.0."""
     value = finite(field.name) + 0.0 if is_floating(field) else column(field.name)

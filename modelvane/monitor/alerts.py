@@ -6,10 +6,12 @@ Comparisons are strict. Without data a verdict is null, not false: silence is no
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelvane.functions.exact_tests import fisher_pvalue
 from modelvane.functions.values import ColumnOrName, column, named, null, record
 from modelvane.functions.windows import DAY
 from modelvane.monitor.history import OVERALL, windows_of
@@ -19,13 +21,14 @@ from modelvane.operators.groups import SLICE_KEYS
 from modelvane.operators.joins import join_on, lookup_join
 from modelvane.operators.ordered import running_total
 from modelvane.operators.profile import METRICS
+from modelvane.session import materialize
 
 BELOW, ABOVE = "below", "above"
 
 TABLE_METRICS = ("count", "accuracy_score")
 
-# With fewer values on a side, the p-value of a chi-squared test cannot be trusted.
-MIN_TESTED_ROWS = 20
+# The default thresholds: on accuracy, and on the Jensen-Shannon distance.
+MIN_ACCURACY, MAX_DRIFT = 0.85, 0.10
 
 
 def is_beyond(value: ColumnOrName, direction: str, threshold: float | Column) -> Column:
@@ -71,14 +74,23 @@ def significant_drift(
 ) -> DataFrame:
     """The groups in which a categorical column moved more from the window before than chance explains.
 
-    With many slices, some small p-values are luck. So each window's `tests` share one cutoff, set such
-    that about `false_share` of its findings are false at most (Benjamini and Hochberg 1995).
+    Groups of every size are tested: by Fisher's exact test where two categories occur, and else by the
+    chi-squared test, which overstates the evidence of a few rows. `test` says which. With many slices, some
+    small p-values are luck. So each window's `tests` share one cutoff, set such that about `false_share` of its
+    findings are false at most (Benjamini and Hochberg 1995).
     """
-    tested = (
+    is_exact, counts = F.col("chi_squared_test.dof") == 1, F.col("mode_counts")
+    exact = fisher_pvalue(counts.current, column("n_current"), counts.compared, column("n_compared"))
+    outcome = {
+        "test": F.when(is_exact, "exact").otherwise("chi_squared"),
+        "pvalue": F.when(is_exact, exact).otherwise(F.col("chi_squared_test.pvalue")),
+    }
+    measures = "n_current", "n_compared", "js_distance"
+    tested = materialize(
         windows_of(drift, granularity)
         .where((column("column_name") == column_name) & (column("drift_type") == CONSECUTIVE))
-        .where(f"chi_squared_test.dof > 0 AND least(n_current, n_compared) >= {MIN_TESTED_ROWS}")
-        .select("window_start", column(model_col), *SLICE_KEYS, "n_current", "js_distance", "chi_squared_test.pvalue")
+        .where("chi_squared_test.dof > 0")
+        .select("window_start", column(model_col), *SLICE_KEYS, *measures, *named(outcome))
     )
     pvalue, window = column("pvalue"), ["window_start"]
     ranked = running_total(tested.groupBy(*window, "pvalue").count(), window, "pvalue", "count", "place")
@@ -91,14 +103,27 @@ def significant_drift(
     return lookup_join(tested, cutoffs, window, "inner").where("pvalue <= cutoff").drop("cutoff")
 
 
-def standard_alerts(monitor: Monitor, min_accuracy: float, max_drift: float) -> DataFrame:
-    """Two rows, 'accuracy' and 'prediction_drift', for the latest window of the monitor's first granularity."""
-    granularity = monitor.spec.granularities[0]
+def standard_alerts(monitor: Monitor, min_accuracy: float = MIN_ACCURACY, max_drift: float = MAX_DRIFT) -> DataFrame:
+    """The verdicts on the latest window of the monitor's first granularity, from its saved metrics.
+
+    There is one row for 'accuracy', one for 'prediction_drift' if it has a prediction, and if it has a baseline
+    one for the 'baseline_drift' of each column.
+    """
+    granularity, prediction, drift = monitor.spec.granularities[0], monitor.spec.prediction_col, monitor.drift.read()
+
+    def verdicts(alert: str, rows: DataFrame, name: Column, value: str, direction: str, threshold: float) -> DataFrame:
+        readings = rows.select(F.lit(alert), name, "window_start", value)
+        return evaluate(readings.toDF("alert", "column_name", "window_start", "value"), "value", direction, threshold)
+
     accuracy = latest_accuracy(monitor.profile.read(), granularity)
-    drift = latest_drift(monitor.drift.read(), monitor.spec.prediction_col, granularity=granularity)
-    accuracy = accuracy.selectExpr("'accuracy' AS alert", "window_start", "latest_accuracy AS value")
-    drift = drift.selectExpr("'prediction_drift' AS alert", "window_start", "js_distance AS value")
-    return evaluate(accuracy, "value", BELOW, min_accuracy).union(evaluate(drift, "value", ABOVE, max_drift))
+    found = [verdicts("accuracy", accuracy, F.lit(TABLE_ROW), "latest_accuracy", BELOW, min_accuracy)]
+    if prediction:
+        stepwise = latest_drift(drift, prediction, granularity)
+        found.append(verdicts("prediction_drift", stepwise, F.lit(prediction), "js_distance", ABOVE, max_drift))
+    if monitor.spec.baseline_table or monitor.baseline is not None:
+        lasting = latest_baseline_drift(drift, granularity)
+        found.append(verdicts("baseline_drift", lasting, column("column_name"), "js_distance", ABOVE, max_drift))
+    return reduce(DataFrame.union, found)
 
 
 def backtest(profile: DataFrame, rules: DataFrame, numeric_cols: Sequence[str], granularity: str = DAY) -> DataFrame:

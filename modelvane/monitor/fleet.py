@@ -10,8 +10,8 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -27,15 +27,21 @@ from modelvane.sources.catalog import Namespace
 
 logger = logging.getLogger(__name__)
 
-# Each monitor is planned on its own. More settings than this are surely not typed by hand.
-MAX_MONITORS = 10_000
-
 _QUALITY_SCHEMA = (
     "monitor_name string, granularity string, window_start timestamp, model_id string, "
     "slice_key string, slice_value string, count bigint, accuracy_score double"
 )
 
 
+@dataclass(frozen=True)
+class MonitoredLog:
+    """A log that settings may name, with its keys and its free text, which have no distribution."""
+
+    rows: DataFrame
+    key_cols: Sequence[str] = ()
+    text_cols: Sequence[str] = ()
+
+
 @dataclass
 class Fleet:
     """The valid monitors by name, and the reason why each of the others is not."""
@@ -45,26 +51,24 @@ class Fleet:
     rejected: dict[str, str] = field(default_factory=dict)
 
     @classmethod
-    def from_settings(cls, namespace: Namespace, settings: DataFrame, logs: Mapping[str, DataFrame]) -> Fleet:
-        """Check each row of `settings` against the table that it names among `logs`."""
-        rows = settings.take(MAX_MONITORS + 1)
-        if len(rows) > MAX_MONITORS:
-            raise ValueError(f"more than {MAX_MONITORS} monitors; refresh them in several runs")
+    def from_settings(
+        cls, namespace: Namespace, settings: DataFrame, logs: Mapping[str, MonitoredLog], data_dir: str | None = None
+    ) -> Fleet:
+        """Check each row of `settings` against the table that it names among `logs`, which lie in `data_dir`."""
         fleet = cls(namespace)
-        for row in rows:
+        for row in settings.toLocalIterator():
             try:
-                fleet.monitors[row.monitor_name] = _monitor(namespace, row, logs)
+                fleet.monitors[row.monitor_name] = _monitor(namespace, row, logs, data_dir)
             except InvalidMonitor as problem:
                 logger.warning("skipping monitor %r: %s", row.monitor_name, problem)
                 fleet.rejected[row.monitor_name] = str(problem)
         return fleet
 
-    def refresh(self, with_drift: bool = True) -> None:
-        """Replace each valid monitor's metric tables, and the table `rejected_monitors`."""
+    def refresh(self) -> None:
+        """Save each valid monitor's definition and both its metric tables, and the table `rejected_monitors`."""
         reasons = small_table(self.namespace.spark, self.rejected.items(), "monitor_name string, reason string")
         self.namespace.table("rejected_monitors").replace(reasons)
-        steps = [monitor.refresh if with_drift else monitor.refresh_profile for monitor in self.monitors.values()]
-        run_together(self.namespace.spark, *steps)
+        run_together(self.namespace.spark, *(monitor.refresh for monitor in self.monitors.values()))
 
     def quality(self) -> DataFrame:
         """Rows and accuracy per monitor, window, model and slice, from the saved profiles."""
@@ -76,10 +80,11 @@ class Fleet:
         return quality
 
 
-def _monitor(namespace: Namespace, row: Row, logs: Mapping[str, DataFrame]) -> Monitor:
+def _monitor(namespace: Namespace, row: Row, logs: Mapping[str, MonitoredLog], data_dir: str | None) -> Monitor:
     if row.table_name not in logs:
         raise InvalidMonitor(f"unknown table {row.table_name!r}")
-    log = logs[row.table_name]
+    roles = logs[row.table_name]
+    log = roles.rows
     spec = MonitorSpec(
         table=row.table_name,
         timestamp_col=row.timestamp_col,
@@ -89,6 +94,8 @@ def _monitor(namespace: Namespace, row: Row, logs: Mapping[str, DataFrame]) -> M
         granularities=row.granularities or (),
         slices=row.slice_cols or (),
         name=_table_prefix(row.monitor_name),
+        key_cols=[name for name in roles.key_cols if name in log.columns],
+        text_cols=[name for name in roles.text_cols if name in log.columns],
     )
     for name in (spec.model_id_col, *spec.class_cols, *spec.slices):
         if name not in log.columns:
@@ -96,21 +103,23 @@ def _monitor(namespace: Namespace, row: Row, logs: Mapping[str, DataFrame]) -> M
         if not isinstance(log.schema[name].dataType, StringType | IntegralType | BooleanType):
             raise InvalidMonitor(f"column {name!r} is not text, integer or boolean")
     spec.validate(log)
-    return Monitor(namespace, spec, log, _baseline(row, spec, logs))
+    baseline = _baseline(row, spec, logs)
+    spec = spec if baseline is None else replace(spec, baseline_table=row.baseline_table)
+    return Monitor(namespace, spec, log, baseline, data_dir)
 
 
-def _baseline(row: Row, spec: MonitorSpec, logs: Mapping[str, DataFrame]) -> DataFrame | None:
+def _baseline(row: Row, spec: MonitorSpec, logs: Mapping[str, MonitoredLog]) -> DataFrame | None:
     """A baseline only adds comparisons, so the monitor runs without one that does not fit."""
     if row.baseline_table is None:
         return None
     try:
         if row.baseline_table not in logs:
             raise InvalidMonitor(f"unknown table {row.baseline_table!r}")
-        spec.validate(logs[row.table_name], logs[row.baseline_table])
+        spec.validate(logs[row.table_name].rows, logs[row.baseline_table].rows)
     except InvalidMonitor as problem:
         logger.warning("monitor %r runs without its baseline: %s", row.monitor_name, problem)
         return None
-    return logs[row.baseline_table]
+    return logs[row.baseline_table].rows
 
 
 def _table_prefix(monitor_name: str) -> str:

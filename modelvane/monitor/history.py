@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelvane.functions.values import column
+from modelvane.functions.values import column, named
 from modelvane.functions.windows import DAY
 from modelvane.monitor.metrics import BASELINE, CONSECUTIVE, INPUT, TABLE_ROW
 from modelvane.operators.classification import CLASS_SCORES
@@ -36,6 +36,25 @@ def quality_history(profile: DataFrame, model_col: str, granularity: str = DAY)
     return models.select("window_start", "window_end", column(model_col), "accuracy_score", "count")
 
 
+def overview(profile: DataFrame) -> DataFrame:
+    """Volume and accuracy per window, over all models and slices."""
+    windows = flat_windows(profile.where(f"column_name = '{TABLE_ROW}' AND log_type = '{INPUT}' AND {OVERALL}"))
+    keys = "granularity", "window_start"
+    return windows.select(*keys, "count", "accuracy_score").orderBy(*keys)
+
+
+def percentile_history(profile: DataFrame, model_col: str, names: Sequence[str], shifts: Sequence[str]) -> DataFrame:
+    """The saved percentiles under their `names`, unsliced, and how far some have moved since the window before."""
+    keys = ["granularity", "window_start", model_col, "is_pooled", "column_name"]
+    current = flat_windows(profile.where(f"log_type = '{INPUT}' AND slice_key IS NULL AND quantiles IS NOT NULL"))
+    earlier = current.withColumn("window_start", column("window_end"))
+    paired = join_on(current, earlier.select(*map(column, keys), F.col("quantiles").alias("before")), keys, "left")
+    values = {name: F.col("quantiles")[position] for position, name in enumerate(names)}
+    moves = {f"{name}_shift": values[name] - F.col("before")[names.index(name)] for name in shifts}
+    history = paired.select(*map(column, keys), F.col("count").alias("n"), *named(values | moves))
+    return history.drop("is_pooled").orderBy("column_name", "window_start")
+
+
 def class_score_history(profile: DataFrame, model_col: str, granularity: str = DAY) -> DataFrame:
     """Macro and weighted class scores per window and model with labels, for a monitor that keeps them."""
     means = [F.col(f"{name}.{mean}").alias(f"{mean}_{name}") for name in CLASS_SCORES for mean in ("macro", "weighted")]
@@ -73,8 +92,7 @@ def side_by_side(profile: DataFrame, model_col: str, wanted: Mapping[str, tuple[
 def profile_changes(profile: DataFrame, model_col: str, granularity: str = DAY) -> DataFrame:
     """How far each group's metrics moved against the window before it and against the baseline's slice."""
     deltas = {name: f"{name} - compared.{name} AS {name}_delta" for name in _CHANGING_METRICS}
-    if "quantiles" in profile.columns:
-        deltas["quantiles"] = "zip_with(quantiles, compared.quantiles, (own, other) -> own - other) AS quantile_deltas"
+    deltas["quantiles"] = "zip_with(quantiles, compared.quantiles, (own, other) -> own - other) AS quantile_deltas"
     on_slice = [*SLICE_KEYS, "column_name"]
     on_group = ["window_start", model_col, "is_pooled", *on_slice]
     compared = F.struct(*deltas).alias("compared")

@@ -1,76 +1,98 @@
 """Metrics that are kept current by reading only the rows loaded since the last refresh.
 
-The log must be append-only, and a row must be there by the time that a refresh reads past its load time.
-Its event time may lie any distance back.
+The log must be append-only. A row's event time may lie any distance back. So may its load time: a row that turns
+up at or before the latest load time already seen is noticed by the log's row count, and its day is read again.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelvane.functions.values import column
+from modelvane.functions.values import column, holds
 from modelvane.functions.windows import instant, utc_day
 from modelvane.monitor import metrics
-from modelvane.monitor.metrics import FINE_KEYS
-from modelvane.monitor.spec import InvalidMonitor
+from modelvane.monitor.revision import Revision
+from modelvane.monitor.spec import MonitorSpec
 from modelvane.monitor.store import Monitor
-from modelvane.operators.groups import by_day, sums
-from modelvane.operators.profile import CONTINUOUS, merge_summaries, summarize, with_metrics
+from modelvane.monitor.tallies import FINE_START, Tallies
+from modelvane.operators.groups import by_day
+from modelvane.operators.histograms import fit_grids
+from modelvane.operators.profile import merge_summaries, summarize, with_metrics
 from modelvane.session import materialize, run_together
 from modelvane.sources.catalog import Table
-from modelvane.sources.partitioned import RevisableTable
+from modelvane.sources.partitioned import UNDATED, RevisableTable, partition_name
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+@dataclass(frozen=True)
+class Progress:
+    """What has been read of a log: the latest load time seen, in microseconds, and the rows in all and per day."""
+
+    settings: str
+    load: int = 0
+    latest: int | None = None
+    n_rows: int = 0
+    days: Mapping[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class RunningSummary:
     """A summary of a log in `table`: `summarize` reduces new rows, and `merge` folds that into what is stored.
 
-    Only the partitions that new rows fall in are rewritten, and `last_load` numbers the refresh that
-    last did so. `settings` names what the summary depends on; when that changes, it starts afresh.
+    The table is partitioned by the `day` of the log's rows. Only the days that new rows fall on are rewritten,
+    and `last_load` numbers the refresh that last did so. `settings` names what the summary depends on; when
+    that changes, it starts afresh.
     """
 
     table: RevisableTable
     loaded_col: str
+    day: Column
     summarize: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
     settings: str
 
-    def refresh(self, log: DataFrame, until: str | datetime | None = None) -> None:
-        """Take in the rows loaded before `until`, by default all. Rows taken in before are skipped.
+    def refresh(self, log: DataFrame, until: str | datetime | None = None, load: int | None = None) -> None:
+        """Take in the rows loaded before `until`, by default all, as number `load`, by default the next.
 
-        How far the log has been read is saved together with the rows, so a stop loses and doubles nothing.
+        The progress tells what was really read, whatever `until` says. It is saved together with the rows, so a
+        stop loses and doubles nothing. Without new rows nothing is written.
         """
-        self.table.recover()
-        digest, progress = hashlib.sha256(self.settings.encode()).hexdigest(), self.table.marks()
-        if progress and progress["settings"] != digest:
-            self.table.drop()
-            progress = {}
-        since = instant(progress["until"]) if progress else None
-        fresh = log.where(column(self.loaded_col) >= F.lit(since)) if since else log
-        until = instant(until) if until else self._end_of(fresh) or since or _EPOCH
-        if since and until <= since:
+        digest, saved = hashlib.sha256(self.settings.encode()).hexdigest(), self.table.marks()
+        resumes = saved.get("settings") == digest
+        progress = Progress(**saved) if resumes else Progress(digest)
+        loaded, day = column(self.loaded_col), partition_name(self.day)
+        if until is not None:
+            if progress.latest is not None and instant(until).timestamp() <= progress.latest / 1e6:
+                return
+            log = log.where(loaded < F.lit(instant(until)))
+        is_new = loaded.isNotNull() if progress.latest is None else loaded > F.timestamp_micros(F.lit(progress.latest))
+        per_day = log.where(is_new).groupBy(day).agg(F.count("*"), F.unix_micros(F.max(loaded)))
+        arrivals, n_rows = run_together(log.sparkSession, per_day.collect, log.count)
+        new, latest = {name: n for name, n, _ in arrivals}, max((at for *_, at in arrivals), default=progress.latest)
+
+        grown = {}
+        if n_rows != progress.n_rows + sum(new.values()):
+            old_rows = log.where(~holds(is_new)).groupBy(day).count().collect()
+            grown = {name: n for name, n in old_rows if n > progress.days.get(name, 0)}
+        if resumes and n_rows == progress.n_rows and not new:
             return
-        load = progress.get("loads", 0) + 1
-        added = materialize(self.summarize(fresh.where(column(self.loaded_col) < F.lit(until))))
-        touched = self.table.partitions_of(added)
-        if since:
-            added = added.unionByName(self.table.read_partitions(touched).select(*added.columns))
-        merged = self.merge(added).withColumn("last_load", F.lit(load))
-        self.table.create(merged)
-        self.table.rewrite(merged, touched, marks={"until": until.isoformat(), "loads": load, "settings": digest})
+        days = Counter({**progress.days, **grown}) + Counter(new)
+        progress = Progress(digest, load or progress.load + 1, latest, n_rows, dict(days))
 
-    def _end_of(self, rows: DataFrame) -> datetime | None:
-        """The first instant after all of these rows were loaded."""
-        latest = rows.agg(F.unix_micros(F.max(column(self.loaded_col)))).first()[0]
-        return None if latest is None else _EPOCH + timedelta(microseconds=latest + 1)
+        parts = self.summarize(log.where(is_new | day.isin(*grown) if grown else is_new))
+        if resumes:
+            parts = parts.unionByName(self.table.read_partitions(new.keys() - grown).select(*parts.columns))
+        merged = self.merge(materialize(parts)).withColumn("last_load", F.lit(progress.load))
+        if resumes:
+            self.table.rewrite(merged, {*new, *grown} - {UNDATED}, asdict(progress))
+        else:
+            self.table.replace(merged, asdict(progress))
 
 
 def daily_profile(
@@ -81,6 +103,7 @@ def daily_profile(
     return RunningSummary(
         RevisableTable.by_day(table, column("day")),
         loaded_col,
+        utc_day(time_col),
         summarize=lambda rows: summarize(by_day(rows, time_col), keys, columns),
         merge=lambda summaries: with_metrics(merge_summaries(summaries, keys)),
         settings=repr([time_col, model_col, loaded_col, *columns]),
@@ -91,44 +114,61 @@ def daily_profile(
 class IncrementalMonitor:
     """Gives a monitor the tables of a full refresh, at the cost of reading its new rows.
 
-    Column summaries and bucket counts are kept in tables of their own, and both metric tables are
-    derived from those. Bins must be pinned, since new rows must not move them.
+    The log's tallies are kept by day in `<name>_tallies`, and the metrics of the windows that new rows touch
+    are derived from those. Percentiles and class scores are kept as well.
+
+    New rows must not move the bins. So a continuous column without bounds is pinned once, to its range in the
+    baseline or else in the log as it is then, and the bounds are saved with the monitor's definition.
     """
 
     monitor: Monitor
     loaded_col: str
 
-    def take_in(self, until: str | datetime | None = None) -> None:
-        """Summarize the rows loaded before `until`, by default all, without touching the metric tables."""
-        spec, (log, baseline) = self.monitor.spec, self.monitor.inputs()
-        spec.validate(log, baseline)
-        if spec.quantiles or spec.class_scores:
-            raise InvalidMonitor("quantiles and class scores need a full refresh")
-        kinds = spec.monitored_kinds(log)
-        if free := [name for name, kind in kinds.items() if kind == CONTINUOUS and name not in spec.bounds]:
-            raise InvalidMonitor(f"an incremental refresh needs bounds for {free}")
-        grids = metrics.monitor_grids(log, spec)
-        summaries = self._running(
-            self.monitor.summaries,
-            lambda rows: metrics.fine_summaries(rows, spec),
-            lambda parts: merge_summaries(parts, FINE_KEYS),
-        )
-        buckets = self._running(
-            self.monitor.buckets,
-            lambda rows: metrics.fine_buckets(rows, spec, grids),
-            lambda parts: parts.groupBy(*FINE_KEYS, "column_name", "value").agg(*sums("n")),
-        )
-        run_together(log.sparkSession, lambda: summaries.refresh(log, until), lambda: buckets.refresh(log, until))
+    def refresh(self, until: str | datetime | None = None) -> None:
+        """Take in the rows loaded before `until`, by default all, and bring both metric tables up to date."""
+        log, baseline = self.monitor.inputs()
+        spec, tallies, stored = self._take_in(log, baseline, until)
+
+        def profile(days: set[str]) -> DataFrame:
+            return metrics.profile_metrics(log, spec, baseline, tallies.read_from(stored.read_partitions(days)))
 
-    def refresh(self) -> None:
-        """Take in all new rows and replace both metric tables."""
-        self.take_in()
+        def drift(days: set[str]) -> DataFrame:
+            return metrics.drift_metrics(log, spec, baseline, tallies.read_from(stored.read_partitions(days)))
+
+        revision = Revision(spec, baseline, stored.folders())
         run_together(
-            self.monitor.namespace.spark,
-            lambda: self.monitor.refresh_profile(self.monitor.summaries.read()),
-            lambda: self.monitor.refresh_drift(self.monitor.buckets.read()),
+            log.sparkSession,
+            lambda: revision.apply(self.monitor.profile, profile),
+            lambda: revision.apply(self.monitor.drift, drift, looks_back=True),
         )
 
-    def _running(self, table: Table, *steps: Callable[[DataFrame], DataFrame]) -> RunningSummary:
-        by_month = RevisableTable.by_month_of(table, utc_day(metrics.FINE_START))
-        return RunningSummary(by_month, self.loaded_col, *steps, settings=repr([self.monitor.spec, self.loaded_col]))
+    def take_in(self, until: str | datetime | None = None) -> None:
+        """Only tally the rows loaded before `until`, as a step of a backfill. The next refresh derives the rest."""
+        self._take_in(*self.monitor.inputs(), until)
+
+    def _take_in(
+        self, log: DataFrame, baseline: DataFrame | None, until: str | datetime | None
+    ) -> tuple[MonitorSpec, Tallies, RevisableTable]:
+        spec = self._pinned(log, baseline)
+        replace(self.monitor, spec=spec, log=log, baseline=baseline).define()
+        tallies, stored = metrics.all_tallies(log, spec), RevisableTable.by_day_of(self.monitor.tallies, FINE_START)
+        RunningSummary(
+            stored,
+            self.loaded_col,
+            utc_day(metrics.event_time(log, spec)),
+            summarize=lambda rows: metrics.all_tallies(rows, spec).stacked(),
+            merge=lambda parts: tallies.read_from(parts).merged(spec.bins).stacked(),
+            settings=repr([replace(spec, baseline_table=None).to_json(), spec.monitored_kinds(log), self.loaded_col]),
+        ).refresh(log, until)
+        return spec, tallies, stored
+
+    def _pinned(self, log: DataFrame, baseline: DataFrame | None) -> MonitorSpec:
+        """The settings with bounds for every continuous column. One that has no range yet is fitted again next time."""
+        spec, saved = self.monitor.spec, Monitor.find(self.monitor.namespace, self.monitor.spec.monitor_name)
+        spec.validate(log, baseline)
+        known = {**(saved.spec.bounds if saved else {}), **spec.bounds}
+        bounds = {name: tuple(known.get(name, (0.0, 0.0))) for name in spec.continuous_cols(log)}
+        for rows in (baseline, log):
+            if rows is not None and (free := [name for name, (low, high) in bounds.items() if low >= high]):
+                bounds |= {name: (grid.low, grid.high) for name, grid in fit_grids(rows, free).items()}
+        return replace(spec, bounds=bounds)

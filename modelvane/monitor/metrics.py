@@ -8,23 +8,25 @@ Each measure reads the log once, whatever the number of columns, slices and gran
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import DateType, TimestampNTZType
 
 from modelvane.functions.statistics import chi_squared_pvalue
-from modelvane.functions.values import category, column, is_numeric, null, record
-from modelvane.functions.windows import common_granularity, window_by_name, window_start
-from modelvane.monitor.spec import MonitorSpec
+from modelvane.functions.values import category, column, is_numeric, is_present, null, record
+from modelvane.functions.windows import common_granularity, midnight, window_by_name, window_start
+from modelvane.monitor.spec import OPAQUE, MonitorSpec
+from modelvane.monitor.tallies import FINE_KEYS, FINE_START, Tallies
+from modelvane.operators import binned, divergence
 from modelvane.operators.classification import CLASS_SCORES, averaged_scores, class_scores, is_correct
-from modelvane.operators.divergence import compare_pairs, compare_with_baseline, pair_with_earlier
-from modelvane.operators.groups import POOLED, SLICE_KEYS, SPLIT_KEYS, Slices, sums, with_pooled
+from modelvane.operators.groups import POOLED, SLICE_KEYS, Slices, sums, with_pooled
 from modelvane.operators.histograms import Grid, bucket_counts, extremes_of, fit_grids
 from modelvane.operators.joins import join_on
-from modelvane.operators.profile import CONTINUOUS, NESTED, merge_summaries, summarize, with_metrics
+from modelvane.operators.profile import CONTINUOUS, merge_summaries, summarize, with_metrics
 from modelvane.operators.sketches import estimate_quantiles, quantile_sketches
 
 INPUT, BASELINE, CONSECUTIVE = "INPUT", "BASELINE", "CONSECUTIVE"
@@ -32,37 +34,49 @@ INPUT, BASELINE, CONSECUTIVE = "INPUT", "BASELINE", "CONSECUTIVE"
 # The `column_name` of profile rows that describe a group as a whole: its size and model quality.
 TABLE_ROW = ":table"
 
-# Raw rows are aggregated by the fine keys, and those summaries are merged by the group keys.
-FINE_START = "_start"
-FINE_KEYS = (FINE_START, "_model", *SPLIT_KEYS)
+# Tallies by the fine keys are merged into groups by these.
 _GROUP_KEYS = (FINE_START, *SLICE_KEYS, "_model", "is_pooled", "granularity")
 
+# The types of the profile's optional metrics. They are null unless the settings ask for them.
+_OPTIONAL_METRICS = {"quantiles": "array<double>"} | dict.fromkeys(CLASS_SCORES, "struct<macro:double,weighted:double>")
 
-def fine_summaries(log: DataFrame, spec: MonitorSpec) -> DataFrame:
-    """All that the basic profile needs of a log: column summaries by the fine keys. Those of two logs merge."""
-    return _Log(log, spec).summaries(spec.monitored_kinds(log))
 
+def event_time(log: DataFrame, spec: MonitorSpec) -> Column:
+    """The log's time as an instant. A date, or a time without a zone, is read as UTC."""
+    time, data_type = column(spec.timestamp_col), log.schema[spec.timestamp_col].dataType
+    if isinstance(data_type, TimestampNTZType):
+        return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), time))
+    return midnight(time) if isinstance(data_type, DateType) else time
 
-def fine_buckets(log: DataFrame, spec: MonitorSpec, grids: Mapping[str, Grid]) -> DataFrame:
-    """All that drift needs of a log: bucket counts by the fine keys. Those of two logs add up."""
-    return _Log(log, spec).buckets(spec.monitored_kinds(log), grids)
 
+def profile_tallies(log: DataFrame, spec: MonitorSpec) -> Tallies:
+    """All that the profile needs of a log."""
+    return _Log(log, spec).profile_tallies(spec.monitored_kinds(log))
 
-def profile_metrics(log: DataFrame, spec: MonitorSpec, summaries: DataFrame | None = None) -> DataFrame:
-    """The profile of every window, model and slice. Rows without a time are left out.
 
-    The log's `fine_summaries` may be passed in, to save reading it.
+def all_tallies(log: DataFrame, spec: MonitorSpec) -> Tallies:
+    """All that the profile and drift need of a log. Those of two logs merge if the bins are pinned."""
+    drift = _Log(log, spec).drift_tallies(spec.distributed_cols(log), monitor_grids(log, spec))
+    return replace(profile_tallies(log, spec), categories=drift.categories, bins=drift.bins)
+
+
+def profile_metrics(
+    log: DataFrame, spec: MonitorSpec, baseline: DataFrame | None = None, tallies: Tallies | None = None
+) -> DataFrame:
+    """The profile of every window, model and slice, and of the baseline if there is one.
+
+    Rows without a time are left out. The log's `tallies` may be passed in, to save reading it.
     """
-    spec.validate(log)
-    summaries = fine_summaries(log, spec) if summaries is None else summaries
-    return _profile(_Log(log, spec), summaries, spec.monitored_kinds(log), INPUT)
+    spec.validate(log, baseline)
+    profile = _profile(_Log(log, spec), tallies or profile_tallies(log, spec), INPUT)
+    return profile if baseline is None else profile.unionByName(baseline_profile_metrics(log, spec, baseline))
 
 
 def baseline_profile_metrics(log: DataFrame, spec: MonitorSpec, baseline: DataFrame) -> DataFrame:
     """The profile of a baseline's slices, pooled over time and models. Its window is null."""
     spec.validate(log, baseline)
-    source, kinds = _Baseline(baseline, spec), spec.monitored_kinds(log)
-    return _profile(source, source.summaries(kinds), kinds, BASELINE)
+    source = _Baseline(baseline, spec)
+    return _profile(source, source.profile_tallies(spec.monitored_kinds(log)), BASELINE)
 
 
 def monitor_grids(
@@ -70,9 +84,9 @@ def monitor_grids(
 ) -> dict[str, Grid]:
     """One grid per continuous column: pinned, or between the extremes of dated log rows and the baseline.
 
-    The log's `fine_summaries` may be passed in, to save reading it.
+    The log's `summaries` or its profile may be passed in, to save reading it.
     """
-    free = [name for name, kind in spec.monitored_kinds(log).items() if kind == CONTINUOUS and name not in spec.bounds]
+    free = [name for name in spec.continuous_cols(log) if name not in spec.bounds]
     dated = log.where(column(spec.timestamp_col).isNotNull())
     values = dated.select(*map(column, free)) if summaries is None else extremes_of(summaries, free)
     if baseline is not None:
@@ -84,36 +98,53 @@ def drift_metrics(
     log: DataFrame,
     spec: MonitorSpec,
     baseline: DataFrame | None = None,
+    tallies: Tallies | None = None,
     consecutive: bool = True,
-    buckets: DataFrame | None = None,
 ) -> DataFrame:
     """The drift of every group from the adjacent window before it, and from the baseline if there is one.
 
-    If all bins are pinned, the log's `fine_buckets` may be passed in, to save reading it.
+    If all bins are pinned, the log's `tallies` may be passed in, to save reading it.
     """
     if baseline is None and not consecutive:
         raise ValueError("there is nothing to compare the log with")
     spec.validate(log, baseline)
-    grids = monitor_grids(log, spec, baseline)
-    keys, on = [*_GROUP_KEYS, "column_name"], [*SLICE_KEYS, "column_name"]
-    counts = _Log(log, spec).widen(fine_buckets(log, spec, grids) if buckets is None else buckets)
-    drift = None
-    if baseline is not None:
-        counts = counts.groupBy(*keys, "value").agg(*sums("n"))
-        fixed = _Baseline(baseline, spec)
-        expected = fixed.widen(fixed.buckets(spec.monitored_kinds(log), grids)).groupBy(*on, "value").agg(*sums("n"))
-        drift = compare_with_baseline(counts, expected, keys, on).withColumn("drift_type", F.lit(BASELINE))
-    if consecutive:
-        pairs = pair_with_earlier(counts, keys, FINE_START, _window(spec)["end"])
-        stepwise = compare_pairs(pairs, keys).withColumn("drift_type", F.lit(CONSECUTIVE))
-        drift = stepwise if drift is None else drift.unionByName(stepwise)
+    counted = spec.distributed_cols(log), monitor_grids(log, spec, baseline)
+    source, fixed = _Log(log, spec), None if baseline is None else _Baseline(baseline, spec)
+    current = source.per_group(tallies or source.drift_tallies(*counted))
+    usual = fixed and fixed.per_group(fixed.drift_tallies(*counted))
+    following = _window(spec)["end"] if consecutive else None
+    comparisons = _comparisons(current, usual, following, spec.bins)
+    parts = (rows.withColumn("drift_type", F.lit(kind)) for kind, rows in comparisons)
+    drift = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+
     statistic, dof = column("chi_sq_statistic"), column("chi_sq_dof")
-    test = record(statistic=statistic, dof=dof, pvalue=chi_squared_pvalue(statistic, dof))
-    is_tested = statistic.isNotNull() & ~column("column_name").isin(list(grids))
-    measures = "n_current", "n_compared", "js_distance", F.when(is_tested, test).alias("chi_squared_test")
+    pvalue = chi_squared_pvalue(statistic, dof)
+    test = F.when(statistic.isNotNull(), record(statistic=statistic, dof=dof, pvalue=pvalue))
+    measures = "n_current", "n_compared", "js_distance", test.alias("chi_squared_test"), "mode_counts"
     return drift.select(*_published_keys(spec), *measures, "drift_type")
 
 
+def _comparisons(
+    current: Tallies, usual: Tallies | None, following: Column | None, n_bins: int
+) -> Iterator[tuple[str, DataFrame]]:
+    """The drift type and the rows of each comparison of categories and of bins that is asked for."""
+    keys, on, categories = [*_GROUP_KEYS, "column_name"], [*SLICE_KEYS, "column_name"], current.categories
+    if usual:
+        categories = categories.groupBy(*keys, "value").agg(*sums("n"))
+        expected = usual.categories.groupBy(*on, "value").agg(*sums("n"))
+        yield BASELINE, divergence.compare_with_baseline(categories, expected, keys, on)
+    if following is not None:
+        pairs = divergence.pair_with_earlier(categories, keys, FINE_START, following)
+        yield CONSECUTIVE, divergence.compare_pairs(pairs, keys)
+    if current.bins is None:
+        return
+    bins = binned.add_bins(current.bins, keys, n_bins)
+    if usual:
+        yield BASELINE, binned.compare_with_baseline(bins, binned.add_bins(usual.bins, on, n_bins), keys, on)
+    if following is not None:
+        yield CONSECUTIVE, binned.compare_with_earlier(bins, keys, FINE_START, following)
+
+
 @dataclass(frozen=True)
 class _Source(ABC):
     """Rows, and the way in which they form a monitor's groups."""
@@ -129,13 +160,26 @@ class _Source(ABC):
         """The rows with their fine keys, and with `_prediction` and `_label` in a type they share."""
         return self._slices.split(self._keyed().withColumns(self._classes()))
 
-    def summaries(self, kinds: Mapping[str, str]) -> DataFrame:
+    def profile_tallies(self, kinds: Mapping[str, str]) -> Tallies:
+        rows, correct = self.split(), is_correct("_prediction", "_label")
+        opaque = (rows.schema[name] for name, kind in kinds.items() if kind == OPAQUE)
+        values = {field.name: F.when(is_present(field), True) for field in opaque}
         # Accuracy is the mean of a 0/1 column, so it is summarized like one, under the table row's name.
-        rows = self.split().withColumn(TABLE_ROW, is_correct("_prediction", "_label").cast("int"))
-        return summarize(rows, FINE_KEYS, [*kinds, TABLE_ROW])
-
-    def buckets(self, kinds: Mapping[str, str], grids: Mapping[str, Grid]) -> DataFrame:
-        return bucket_counts(self.split(), FINE_KEYS, [name for name in kinds if kinds[name] != NESTED], grids)
+        values[TABLE_ROW] = correct.cast("int")
+        tallies = Tallies(summarize(rows.withColumns(values), FINE_KEYS, [*kinds, TABLE_ROW]))
+        if self.spec.quantiles and (continuous := [name for name, kind in kinds.items() if kind == CONTINUOUS]):
+            tallies = replace(tallies, sketches=quantile_sketches(rows, FINE_KEYS, continuous))
+        if self.spec.class_scores:
+            pairs = rows.where(correct.isNotNull()).groupBy(*FINE_KEYS, "_prediction", "_label")
+            tallies = replace(tallies, confusion=pairs.agg(F.count("*").alias("n")))
+        return tallies
+
+    def drift_tallies(self, columns: Sequence[str], grids: Mapping[str, Grid]) -> Tallies:
+        categories = bucket_counts(self.split(), FINE_KEYS, [name for name in columns if name not in grids])
+        return Tallies(categories=categories, bins=binned.bin_counts(self.split(), FINE_KEYS, grids) if grids else None)
+
+    def per_group(self, tallies: Tallies) -> Tallies:
+        return tallies.transformed(lambda _, rows: self.widen(rows))
 
     @abstractmethod
     def _keyed(self) -> DataFrame:
@@ -147,7 +191,7 @@ class _Source(ABC):
         return Slices({key: column(text) if text in self.rows.columns else F.expr(text) for key, text in texts})
 
     def _classes(self) -> dict[str, Column]:
-        if self.spec.label_col is None:
+        if len(self.spec.class_cols) < 2:
             return {"_prediction": null("string"), "_label": null("string")}
         prediction, label = (self.rows.schema[name] for name in self.spec.class_cols)
         if prediction.dataType == label.dataType or (is_numeric(prediction) and is_numeric(label)):
@@ -169,7 +213,9 @@ class _Log(_Source):
     """Rows that form one group per slice, window and model, and a pooled one per slice and window."""
 
     def widen(self, summary: DataFrame) -> DataFrame:
-        pooled = with_pooled(self._slices.widen(summary), "_model")
+        pooled = self._slices.widen(summary).withColumn("is_pooled", F.lit(True))
+        if self.spec.model_id_col:
+            pooled = with_pooled(pooled, "_model")
         granularities = self.spec.distinct_granularities
         if len(granularities) == 1:
             return pooled.withColumn("granularity", F.lit(granularities[0]))
@@ -177,12 +223,10 @@ class _Log(_Source):
         return copies.withColumn(FINE_START, _window(self.spec)["start"])
 
     def _keyed(self) -> DataFrame:
-        time = column(self.spec.timestamp_col)
-        dated = self.rows.where(time.isNotNull())
-        if isinstance(self.rows.schema[self.spec.timestamp_col].dataType, TimestampNTZType):
-            time = F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), time))
-        start = window_start(time, common_granularity(self.spec.distinct_granularities))
-        return dated.withColumns({FINE_START: start, "_model": column(self.spec.model_id_col).cast("string")})
+        dated = self.rows.where(column(self.spec.timestamp_col).isNotNull())
+        start = window_start(event_time(dated, self.spec), common_granularity(self.spec.distinct_granularities))
+        model = column(self.spec.model_id_col).cast("string") if self.spec.model_id_col else F.lit(POOLED)
+        return dated.withColumns({FINE_START: start, "_model": model})
 
 
 def _window(spec: MonitorSpec) -> Column:
@@ -190,22 +234,20 @@ def _window(spec: MonitorSpec) -> Column:
 
 
 def _published_keys(spec: MonitorSpec) -> list[Column | str]:
-    model = column("_model").alias(spec.model_id_col)
+    model = column("_model").alias(spec.model_col)
     window = F.when(F.isnotnull(FINE_START), _window(spec))
     return [window.alias("window"), "granularity", model, "is_pooled", *SLICE_KEYS, "column_name"]
 
 
-def _profile(source: _Source, summaries: DataFrame, kinds: Mapping[str, str], log_type: str) -> DataFrame:
-    profile = with_metrics(merge_summaries(source.widen(summaries), _GROUP_KEYS))
-    keys, extras = [*_GROUP_KEYS, "column_name"], []
-    continuous = [name for name, kind in kinds.items() if kind == CONTINUOUS]
-    if source.spec.quantiles and continuous:
-        sketches = source.widen(quantile_sketches(source.split(), FINE_KEYS, continuous))
-        profile = join_on(profile, estimate_quantiles(sketches, _GROUP_KEYS, source.spec.quantiles), keys, "left")
-        extras.append("quantiles")
-    if source.spec.class_scores:
-        profile = join_on(profile, _class_scores(source), keys, "left")
-        extras.extend(CLASS_SCORES)
+def _profile(source: _Source, tallies: Tallies, log_type: str) -> DataFrame:
+    profile = with_metrics(merge_summaries(source.widen(tallies.summaries), _GROUP_KEYS))
+    keys = [*_GROUP_KEYS, "column_name"]
+    if tallies.sketches is not None:
+        quantiles = estimate_quantiles(source.widen(tallies.sketches), _GROUP_KEYS, source.spec.quantiles)
+        profile = join_on(profile, quantiles, keys, "left")
+    if tallies.confusion is not None:
+        profile = join_on(profile, _class_scores(source.widen(tallies.confusion)), keys, "left")
+    extras = (name if name in profile.columns else null(kind).alias(name) for name, kind in _OPTIONAL_METRICS.items())
     is_table = column("column_name") == TABLE_ROW
     return profile.select(
         *_published_keys(source.spec),
@@ -217,9 +259,7 @@ def _profile(source: _Source, summaries: DataFrame, kinds: Mapping[str, str], lo
     )
 
 
-def _class_scores(source: _Source) -> DataFrame:
-    labeled = source.split().where(is_correct("_prediction", "_label").isNotNull())
-    cells = labeled.groupBy(*FINE_KEYS, "_prediction", "_label").agg(F.count("*").alias("n"))
-    scores = averaged_scores(class_scores(source.widen(cells), _GROUP_KEYS, "_prediction", "_label"), _GROUP_KEYS)
+def _class_scores(confusion: DataFrame) -> DataFrame:
+    scores = averaged_scores(class_scores(confusion, _GROUP_KEYS, "_prediction", "_label"), _GROUP_KEYS)
     means = (record(macro=f"macro_{name}", weighted=f"weighted_{name}").alias(name) for name in CLASS_SCORES)
     return scores.select(*_GROUP_KEYS, F.lit(TABLE_ROW).alias("column_name"), *means)

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql.types import TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from modelvane.functions.windows import DAY, GRANULARITIES
 from modelvane.operators.histograms import BINS, Grid
-from modelvane.operators.profile import CATEGORICAL, CONTINUOUS, column_kinds
+from modelvane.operators.profile import CATEGORICAL, CONTINUOUS, NESTED, column_kinds
 
 # The metric tables' own columns, which the model id column must not be named like.
 RESERVED_NAMES = frozenset(
     """window granularity log_type drift_type is_pooled slice_key slice_value column_name count percent_null
     avg min max accuracy_score quantiles precision recall f1 n_current n_compared js_distance chi_squared_test
-    """.split()
+    mode_counts partition_month""".split()
 )
 
-_TIMESTAMP_TYPES = (TimestampType, TimestampNTZType)
+# The kind of keys and free text. Like nested columns they are only counted, and have no distribution.
+OPAQUE = "opaque"
+
+_TIMESTAMP_TYPES = (TimestampType, TimestampNTZType, DateType)
 
 
 class InvalidMonitor(ValueError):
@@ -33,11 +37,14 @@ class MonitorSpec:
 
     table: the log's name. Its metric tables are `<table>_profile_metrics` and `<table>_drift_metrics`.
     name: replaces `table` in those names, for several monitors on one log.
-    label_col: without it there is no model quality.
+    timestamp_col: a timestamp or a date. Without a zone it is read as UTC.
+    model_id_col: without it there is only the pooled group.
+    prediction_col, label_col: without both there is no model quality.
     granularities: among '1 hour', '1 day', '1 week' and '1 month'.
     slices: column names or SQL expressions, as a list or under names of their own.
-    columns, exclude: what to profile. The default is all but timestamps and the model id. Leave
-        keys out, since drift counts every value of a categorical column.
+    columns, exclude: what to profile. The default is all but times, dates and the model id.
+    key_cols, text_cols: keys and free text, of which only the missing values are counted. A distribution
+        of them would say nothing, and it would be as large as the log.
     kinds: overrides of a column's kind. The prediction and the label are categorical.
     bins, bounds: continuous columns get `bins` bins between their extremes, unless `bounds` pins them.
     quantiles: shares, such as 0.5, whose approximate percentiles the profile should hold.
@@ -47,8 +54,8 @@ class MonitorSpec:
 
     table: str
     timestamp_col: str
-    model_id_col: str
-    prediction_col: str
+    model_id_col: str | None = None
+    prediction_col: str | None = None
     label_col: str | None = None
     granularities: Sequence[str] = (DAY,)
     slices: Sequence[str] | Mapping[str, str] = ()
@@ -61,6 +68,24 @@ class MonitorSpec:
     class_scores: bool = False
     baseline_table: str | None = None
     name: str | None = None
+    key_cols: Sequence[str] = ()
+    text_cols: Sequence[str] = ()
+
+    @classmethod
+    def from_json(cls, text: str) -> MonitorSpec:
+        return cls(**json.loads(text))
+
+    def to_json(self) -> str:
+        return json.dumps(vars(self), default=dict)
+
+    @property
+    def monitor_name(self) -> str:
+        return self.name or self.table
+
+    @property
+    def model_col(self) -> str:
+        """The model's column in the metric tables."""
+        return self.model_id_col or "model_id"
 
     @property
     def distinct_granularities(self) -> list[str]:
@@ -72,7 +97,7 @@ class MonitorSpec:
 
     @property
     def class_cols(self) -> list[str]:
-        return [self.prediction_col] if self.label_col is None else [self.prediction_col, self.label_col]
+        return [name for name in (self.prediction_col, self.label_col) if name is not None]
 
     def pinned_to(self, grids: Mapping[str, Grid]) -> MonitorSpec:
         """These settings with the ranges of `grids` as their bounds."""
@@ -81,11 +106,19 @@ class MonitorSpec:
     def monitored_kinds(self, log: DataFrame) -> dict[str, str]:
         """The kind of each monitored column."""
         kinds = column_kinds(log.schema, self.exclude, {**dict.fromkeys(self.class_cols, CATEGORICAL), **self.kinds})
+        kinds |= {name: OPAQUE for name in (*self.key_cols, *self.text_cols) if name in kinds}
         if self.columns is not None:
             return {name: kinds[name] for name in self.columns if name in kinds}
         times = [field.name for field in log.schema if isinstance(field.dataType, _TIMESTAMP_TYPES)]
         return {name: kind for name, kind in kinds.items() if name not in (*times, self.model_id_col)}
 
+    def continuous_cols(self, log: DataFrame) -> list[str]:
+        return [name for name, kind in self.monitored_kinds(log).items() if kind == CONTINUOUS]
+
+    def distributed_cols(self, log: DataFrame) -> list[str]:
+        """The monitored columns that have a distribution, and so can drift."""
+        return [name for name, kind in self.monitored_kinds(log).items() if kind not in (NESTED, OPAQUE)]
+
     def validate(self, log: DataFrame, baseline: DataFrame | None = None) -> None:
         """Raise InvalidMonitor unless the settings fit. Only schemas are read."""
         problems = list(self._problems(log))
@@ -95,17 +128,18 @@ class MonitorSpec:
             raise InvalidMonitor("; ".join(problems))
 
     def _problems(self, log: DataFrame) -> Iterator[str]:
-        roles = [self.timestamp_col, self.model_id_col, *self.class_cols]
+        roles = [self.timestamp_col, *self.class_cols, *self.key_cols, *self.text_cols]
+        roles += [] if self.model_id_col is None else [self.model_id_col]
         unknown = list(_unknown([*roles, *(self.columns or ()), *self.exclude, *self.kinds, *self.bounds], log))
         yield from unknown
         yield from self._slice_problems(log)
         yield from (f"unknown granularity {size!r}" for size in self.granularities if size not in GRANULARITIES)
         if not self.granularities:
             yield "no granularity"
-        if self.model_id_col.lower() in RESERVED_NAMES:
+        if self.model_col.lower() in RESERVED_NAMES:
             yield f"the model id column must not be named {self.model_id_col!r}"
-        if self.class_scores and self.label_col is None:
-            yield "class scores need a label column"
+        if self.class_scores and len(self.class_cols) < 2:
+            yield "class scores need a label and a prediction column"
         if self.bins < 1 or not all(0 <= share <= 1 for share in self.quantiles):
             yield "bins must be positive and quantiles lie from 0 to 1"
         if unknown:

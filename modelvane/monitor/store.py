@@ -1,32 +1,57 @@
-"""Refreshing and deleting a monitor's saved metric tables."""
+"""Defining, refreshing and deleting a monitor and its saved tables."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from modelvane.functions.values import column
+from modelvane.functions.windows import utc_day
 from modelvane.monitor import metrics
 from modelvane.monitor.metrics import BASELINE
 from modelvane.monitor.spec import MonitorSpec
-from modelvane.session import materialize, run_together
+from modelvane.monitor.tallies import Tallies
+from modelvane.session import materialize, run_together, small_table
 from modelvane.sources.catalog import Namespace, Table
-from modelvane.sources.partitioned import RevisableTable
+from modelvane.sources.partitioned import DAY_COL, MINUTE_COL, RevisableTable
+from modelvane.sources.tables import read_table
+
+# The endings of all tables of a monitor. The definition is the last to go, so a stopped deletion can be repeated.
+_TABLES = ("profile_metrics", "drift_metrics", "tallies", "alerts", "validation", "monitor")
+
+
+def monitor_tables(namespace: Namespace, name: str) -> list[Table]:
+    """Every table that the monitor of this name may have written."""
+    return [namespace.table(f"{name}_{ending}") for ending in _TABLES]
 
 
 @dataclass(frozen=True)
 class Monitor:
-    """A monitor whose metric tables lie in `namespace`, beside its log.
+    """A monitor whose tables lie in `namespace`.
 
-    A refresh covers all history and replaces what was saved, so it can be repeated at any time. It
-    reads the tables that the settings name, unless `log` or `baseline` supply the rows from elsewhere.
+    It reads the log and the baseline that the settings name: from `data_dir` if there is one, else from its own
+    schema, unless `log` or `baseline` supply the rows. A refresh covers all history and replaces what was saved,
+    so it can be repeated at any time, and one that fails leaves the earlier metrics.
     """
 
     namespace: Namespace
     spec: MonitorSpec
     log: DataFrame | None = None
     baseline: DataFrame | None = None
+    data_dir: str | None = None
+
+    @classmethod
+    def find(cls, namespace: Namespace, name: str) -> Monitor | None:
+        """The monitor that was defined under this name, also by an earlier process."""
+        saved = namespace.table(f"{name}_monitor").marks()
+        return cls(namespace, MonitorSpec.from_json(saved["spec"]), data_dir=saved["data_dir"]) if saved else None
+
+    @classmethod
+    def load(cls, namespace: Namespace, name: str) -> Monitor:
+        if (monitor := cls.find(namespace, name)) is None:
+            raise LookupError(f"{namespace} has no monitor named {name!r}")
+        return monitor
 
     @property
     def source(self) -> Table:
@@ -34,92 +59,113 @@ class Monitor:
 
     @property
     def profile(self) -> RevisableTable:
-        return self._metric_table("profile_metrics", "log_type")
+        return self._metric_table("profile_metrics")
 
     @property
     def drift(self) -> RevisableTable:
-        return self._metric_table("drift_metrics", "drift_type")
+        return self._metric_table("drift_metrics")
 
     @property
-    def summaries(self) -> Table:
-        """Kept only by an incremental refresh, as are the `buckets`."""
-        return self.profile.beside("summaries")
+    def tallies(self) -> Table:
+        """Kept only by an incremental refresh."""
+        return self._table("tallies")
 
     @property
-    def buckets(self) -> Table:
-        return self.drift.beside("buckets")
+    def alerts(self) -> Table:
+        return self._table("alerts")
+
+    def define(self) -> None:
+        """Check the settings against the log and the baseline, and save them in `<name>_monitor` for later runs."""
+        self.spec.validate(*self.inputs())
+        table, definition = self._table("monitor"), {"spec": self.spec.to_json(), "data_dir": self.data_dir}
+        if table.marks() != definition:
+            table.replace(small_table(table.spark, [definition.values()], "spec string, data_dir string"), definition)
+
+    def copied_into_schema(self) -> Monitor:
+        """Save the log under the monitor's name and the baseline beside it, and return the monitor of those copies."""
+        log, baseline = self.inputs()
+        self.spec.validate(log, baseline)
+        name = self.spec.monitor_name
+        spec = replace(self.spec, table=name, baseline_table=None if baseline is None else f"{name}_baseline")
+        self.tallies.drop()
+        self.namespace.table(spec.table).replace(log)
+        if baseline is not None:
+            self.namespace.table(spec.baseline_table).replace(baseline)
+        return Monitor(self.namespace, spec)
 
     def refresh(self) -> None:
-        """Replace both metric tables, in two scans of the log: the profile's ranges give drift its bins."""
+        """Save the definition and replace both metric tables. The profile's ranges give drift its bins."""
         log, baseline = self.inputs()
-        self.spec.validate(log, baseline)
-        summaries = materialize(metrics.fine_summaries(log, self.spec))
+        opened = replace(self, log=log, baseline=baseline)
+        opened.define()
+        tallies = metrics.profile_tallies(log, self.spec)
+        tallies = replace(tallies, summaries=materialize(tallies.summaries))
 
         def refresh_drift() -> None:
-            grids = metrics.monitor_grids(log, self.spec, baseline, summaries)
-            replace(self, spec=self.spec.pinned_to(grids)).refresh_drift()
+            grids = metrics.monitor_grids(log, self.spec, baseline, tallies.summaries)
+            replace(opened, spec=self.spec.pinned_to(grids)).refresh_drift()
 
-        run_together(self.namespace.spark, lambda: self.refresh_profile(summaries), refresh_drift)
+        run_together(self.namespace.spark, lambda: opened.refresh_profile(tallies), refresh_drift)
 
     def rebuild(self, rows: DataFrame) -> None:
-        """Replace the log's rows and schema and refresh, so that the history matches the new rows."""
-        self.spec.validate(rows)
-        for stale in (self.summaries, self.buckets):
+        """Replace the log's rows and schema and refresh, so that nothing that was saved is stale."""
+        self.spec.validate(*replace(self, log=rows).inputs())
+        for stale in (self.tallies, self.alerts, self._table("validation")):
             stale.drop()
         replace(self, log=self.source.replace(rows)).refresh()
 
-    def refresh_profile(self, summaries: DataFrame | None = None) -> DataFrame:
+    def refresh_profile(self, tallies: Tallies | None = None) -> DataFrame:
         """Replace the profile table and return its rows."""
         log, baseline = self.inputs()
-        rows = metrics.profile_metrics(log, self.spec, summaries)
-        if baseline is not None:
-            rows = rows.unionByName(metrics.baseline_profile_metrics(log, self.spec, baseline))
-        return _replace_all_rows(self.profile, rows)
+        return self.profile.replace(metrics.profile_metrics(log, self.spec, baseline, tallies))
 
-    def refresh_drift(self, buckets: DataFrame | None = None) -> DataFrame:
+    def refresh_drift(self) -> DataFrame:
         """Replace the drift table and return its rows."""
         log, baseline = self.inputs()
-        return _replace_all_rows(self.drift, metrics.drift_metrics(log, self.spec, baseline, buckets=buckets))
+        return self.drift.replace(metrics.drift_metrics(log, self.spec, baseline))
 
     def refresh_baseline_profile(self) -> DataFrame:
         """Replace only the profile rows of the baseline, as is needed after a change to it."""
         log, baseline = self.inputs(needs_baseline=True)
-        return _replace_baseline_rows(self.profile, metrics.baseline_profile_metrics(log, self.spec, baseline))
+        rows = metrics.baseline_profile_metrics(log, self.spec, baseline)
+        return _replace_baseline_rows(self.profile, rows, "log_type")
 
     def refresh_baseline_drift(self) -> DataFrame:
         """Replace only the comparisons with the baseline, as is needed after a change to it."""
         log, baseline = self.inputs(needs_baseline=True)
-        return _replace_baseline_rows(self.drift, metrics.drift_metrics(log, self.spec, baseline, consecutive=False))
+        rows = metrics.drift_metrics(log, self.spec, baseline, consecutive=False)
+        return _replace_baseline_rows(self.drift, rows, "drift_type")
 
     def delete(self, drop_source: bool = False) -> None:
-        """Remove the metric tables and, only if asked, the log. Missing tables are no error."""
-        for table in (self.profile, self.drift, self.summaries, self.buckets):
-            table.drop()
+        """Remove the definition and all saved results and, only if asked, the log. Missing tables are no error."""
         if drop_source:
             self.source.drop()
+        for table in monitor_tables(self.namespace, self.spec.monitor_name):
+            table.drop()
 
     def inputs(self, needs_baseline: bool = False) -> tuple[DataFrame, DataFrame | None]:
         """The log, and the baseline if there is one."""
-        log = self.source.read() if self.log is None else self.log
+        log = self._read(self.spec.table) if self.log is None else self.log
         baseline = self.baseline
         if baseline is None and self.spec.baseline_table:
-            baseline = self.namespace.table(self.spec.baseline_table).read()
+            baseline = self._read(self.spec.baseline_table)
         if baseline is None and needs_baseline:
             raise ValueError(f"the monitor of {self.spec.table} has no baseline")
         return log, baseline
 
-    def _metric_table(self, suffix: str, partition_col: str) -> RevisableTable:
-        name = f"{self.spec.name or self.spec.table}_{suffix}"
-        return RevisableTable(self.namespace, name, partition_col, column(partition_col), gather=False)
+    def _read(self, name: str) -> DataFrame:
+        spark = self.namespace.spark
+        rows = self.namespace.table(name).read() if self.data_dir is None else read_table(spark, self.data_dir, name)
+        return rows.drop(DAY_COL, MINUTE_COL)
 
+    def _table(self, ending: str) -> Table:
+        return self.namespace.table(f"{self.spec.monitor_name}_{ending}")
 
-def _replace_all_rows(table: Table, rows: DataFrame) -> DataFrame:
-    """New metrics are computed before the old ones are touched, so a refresh that fails leaves those readable."""
-    return table.replace(materialize(rows) if table.exists() else rows)
+    def _metric_table(self, ending: str) -> RevisableTable:
+        return RevisableTable.by_month_of(self._table(ending), utc_day(F.col("window.start")))
 
 
-def _replace_baseline_rows(table: RevisableTable, rows: DataFrame) -> DataFrame:
-    table.create(rows)
-    table.recover()
-    table.rewrite(rows, [BASELINE])
-    return table.read_partitions([BASELINE])
+def _replace_baseline_rows(table: RevisableTable, rows: DataFrame, kind_col: str) -> DataFrame:
+    if table.recover():
+        rows = rows.unionByName(table.read().where(F.col(kind_col) != BASELINE), allowMissingColumns=True)
+    return table.replace(rows).where(F.col(kind_col) == BASELINE)

@@ -6,6 +6,7 @@ shows that a group has rows, but is no part of its distribution. Every compariso
     n_current, n_compared           present values on each side
     js_distance                     root of the base-2 divergence, from 0 to 1
     chi_sq_statistic, chi_sq_dof    uncorrected homogeneity test over the buckets seen on either side
+    mode_counts                     the `current` and `compared` count of the currently fullest bucket
 
 for the groups that have rows on both sides. The measures are null if a side has no present values.
 """
@@ -129,10 +130,14 @@ def _measure(tally: DataFrame, keys: Sequence[str], *extras: Column) -> DataFram
     divergence = F.sum(weight * jensen_shannon_term(p, q)) + unlisted_share / 2
     deviations = F.sum(weight * (p - q) * (p - q) / (current + compared))
     new_buckets = F.sum(F.when(compared == 0, weight).otherwise(0))
+    present_count = F.when(column("is_present"), current)
+    # Half a share is less than one count, so it only breaks ties.
+    mode_counts = record(current=F.max(present_count), compared=F.max_by(compared, present_count - q / 2))
     measures = {
         "js_distance": F.sqrt(F.least(F.greatest(divergence, F.lit(0.0)), F.lit(1.0))),
         "chi_sq_statistic": (deviations * n_compared + unlisted_share) * n_current,
         "chi_sq_dof": (F.max("k_compared") + new_buckets - 1).cast("int"),
+        "mode_counts": mode_counts,
     }
     has_values = (n_current > 0) & (n_compared > 0)
     groups = tally.groupBy(*keys, "n_current", "n_compared")

@@ -27,11 +27,15 @@ def quantile_sketches(rows: DataFrame, keys: Sequence[str], columns: Sequence[st
     return per_column(rows, keys, {name: finite(name) for name in columns}, aggregates).where("n > 0")
 
 
+def merge_quantile_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    merged = F.call_function("kll_merge_agg_double", column("sketch"), F.lit(QUANTILE_SKETCH_SIZE))
+    return sketches.groupBy(*keys, "column_name").agg(*sums("n"), merged.alias("sketch"))
+
+
 def estimate_quantiles(sketches: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
     """Merge `quantile_sketches` into coarser groups and read off the array `quantiles`."""
-    merged = F.call_function("kll_merge_agg_double", column("sketch"), F.lit(QUANTILE_SKETCH_SIZE))
-    quantiles = F.kll_sketch_get_quantile_double(merged, F.lit([float(share) for share in shares]))
-    return sketches.groupBy(*keys, "column_name").agg(*sums("n"), quantiles.alias("quantiles"))
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([float(share) for share in shares]))
+    return merge_quantile_sketches(sketches, keys).withColumn("quantiles", quantiles).drop("sketch")
 
 
 def distinct_sketches(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

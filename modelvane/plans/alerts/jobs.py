@@ -1,10 +1,12 @@
 """Alerts: evaluating, backtesting, grouping and explaining them.
 
-With `refresh` off, an alert is evaluated on the metric table that the schema already holds.
+An alert refreshes the monitor by its saved definition, which `spec` may pick or change as for the monitor jobs.
+With `refresh` off, it is evaluated on the metric table that the schema already holds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from modelvane.functions.values import holds, is_complete, is_numeric
 from modelvane.functions.windows import utc_day
 from modelvane.learning.causes import CauseAnalysis
-from modelvane.monitor import alerts
+from modelvane.monitor import MonitorSpec, alerts
 from modelvane.monitor.metrics import profile_metrics
 from modelvane.operators.classification import outcome_counts
 from modelvane.operators.groups import SLICE_KEYS, Slices
@@ -23,7 +25,6 @@ from modelvane.operators.verdicts import with_final_label
 from modelvane.plans.catch_model import (
     ACCURACY_THRESHOLD,
     BASELINE_LOG,
-    BASELINE_MONITOR,
     DAILY_MONITOR,
     DRIFT_THRESHOLD,
     LABEL,
@@ -48,13 +49,15 @@ def accuracy_alert(
     *,
     catalog: str | None = None,
     schema: str | None = None,
+    spec: MonitorSpec | Mapping | None = None,
     refresh: bool = True,
     threshold: float = ACCURACY_THRESHOLD,
 ) -> DataFrame:
     """Refresh the profile table, and alert if the weakest model's accuracy on the latest day is too low."""
-    monitor = open_monitor(spark, data_dir, DAILY_MONITOR, catalog, schema)
+    monitor = open_monitor(spark, data_dir, catalog, schema, spec, refresh)
     profile = monitor.refresh_profile() if refresh else monitor.profile.read()
-    return alerts.evaluate(alerts.latest_accuracy(profile), "latest_accuracy", alerts.BELOW, threshold)
+    latest = alerts.latest_accuracy(profile, monitor.spec.granularities[0])
+    return alerts.evaluate(latest, "latest_accuracy", alerts.BELOW, threshold)
 
 
 def prediction_drift_alert(
@@ -63,19 +66,23 @@ def prediction_drift_alert(
     *,
     catalog: str | None = None,
     schema: str | None = None,
+    spec: MonitorSpec | Mapping | None = None,
     refresh: bool = True,
-    column: str = PREDICTION,
+    column: str | None = None,
     threshold: float = DRIFT_THRESHOLD,
 ) -> DataFrame:
     """Refresh the drift table, and alert if the predictions moved more than the threshold on the latest day.
 
     It needs no labels. `triggered` answers for any model or slice, `overall_triggered` for all rows together.
     """
-    if column not in DAILY_MONITOR.columns:
-        raise ValueError(f"column {column!r} is not monitored")
-    monitor = open_monitor(spark, data_dir, DAILY_MONITOR, catalog, schema)
+    monitor = open_monitor(spark, data_dir, catalog, schema, spec, refresh)
+    column = column or monitor.spec.prediction_col
+    monitored = monitor.spec.distributed_cols(monitor.log) if refresh else monitor.spec.columns
+    if monitored is not None and column not in monitored:
+        raise ValueError(f"column {column!r} is not monitored for drift")
     drift = monitor.refresh_drift() if refresh else monitor.drift.read()
-    return alerts.evaluate(alerts.latest_drift(drift, column), "js_distance", alerts.ABOVE, threshold).select(
+    latest = alerts.latest_drift(drift, column, monitor.spec.granularities[0])
+    return alerts.evaluate(latest, "js_distance", alerts.ABOVE, threshold).select(
         "window_start",
         F.col("js_distance").alias(f"{column}_js_distance"),
         "threshold",
@@ -91,6 +98,7 @@ def baseline_drift_alert(
     *,
     catalog: str | None = None,
     schema: str | None = None,
+    spec: MonitorSpec | Mapping | None = None,
     refresh: bool = True,
     threshold: float = DRIFT_THRESHOLD,
 ) -> DataFrame:
@@ -98,9 +106,12 @@ def baseline_drift_alert(
 
     A day-over-day alert falls silent one day after a lasting shift. This one stays on until the shift ends.
     """
-    monitor = open_monitor(spark, data_dir, BASELINE_MONITOR, catalog, schema)
+    monitor = open_monitor(spark, data_dir, catalog, schema, spec, refresh, baseline_table=BASELINE_LOG)
+    if not monitor.spec.baseline_table:
+        raise ValueError(f"the monitor of {monitor.spec.table} has no baseline")
     drift = monitor.refresh_baseline_drift() if refresh else monitor.drift.read()
-    return alerts.evaluate(alerts.latest_baseline_drift(drift), "js_distance", alerts.ABOVE, threshold)
+    latest = alerts.latest_baseline_drift(drift, monitor.spec.granularities[0])
+    return alerts.evaluate(latest, "js_distance", alerts.ABOVE, threshold)
 
 
 def significant_drift_alert(
@@ -109,6 +120,7 @@ def significant_drift_alert(
     *,
     catalog: str | None = None,
     schema: str | None = None,
+    spec: MonitorSpec | Mapping | None = None,
     refresh: bool = True,
     false_share: float = 0.05,
 ) -> DataFrame:
@@ -116,9 +128,10 @@ def significant_drift_alert(
 
     A fixed threshold on the distance fires on tiny slices every day. This allows for their size and number.
     """
-    monitor = open_monitor(spark, data_dir, DAILY_MONITOR, catalog, schema)
+    monitor = open_monitor(spark, data_dir, catalog, schema, spec, refresh)
     drift = monitor.refresh_drift() if refresh else monitor.drift.read()
-    return alerts.significant_drift(drift, MODEL, PREDICTION, false_share)
+    spec = monitor.spec
+    return alerts.significant_drift(drift, spec.model_col, spec.prediction_col, false_share, spec.granularities[0])
 
 
 def backtest_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from modelvane.functions.statistics import sigmoid
 from modelvane.functions.values import rounded
 from modelvane.functions.windows import instant
-from modelvane.monitor import Monitor, MonitorSpec
+from modelvane.monitor import Monitor, MonitorSpec, alerts
 from modelvane.operators.groups import by_day
 from modelvane.sources.catalog import Namespace
 from modelvane.sources.tables import PUBLISHED_FIELDS, read_table
@@ -40,14 +41,19 @@ NO_HANG_TIME = "hang_time IS NULL"
 NEGATIVE_ANGLE = "launch_angle < 0"
 BATCH_FAULTS = {"hang_time_nulls": NO_HANG_TIME, "bad_launch_angle": NEGATIVE_ANGLE}
 
-ACCURACY_THRESHOLD = 0.85
-DRIFT_THRESHOLD = 0.10
+ACCURACY_THRESHOLD, DRIFT_THRESHOLD = alerts.MIN_ACCURACY, alerts.MAX_DRIFT
 
 # When the second model took over.
 ROLLOUT = "2025-05-29"
 
+# When the second and the third load of the log begin.
+LATER_LOADS = ("2025-05-29", "2025-06-05")
+
 DAILY_MONITOR = MonitorSpec(LOG, TIME, MODEL, PREDICTION, LABEL, slices=SLICE_COLS, columns=MONITORED)
-BASELINE_MONITOR = replace(DAILY_MONITOR, baseline_table=BASELINE_LOG)
+
+# The keys and the free text of each log, which are no features.
+KEY_COLS = {LOG: (PLAY, "sensor_id"), BASELINE_LOG: (PLAY, "sensor_id"), "trajectory_log": ("record_id", "sensor_id")}
+TEXT_COLS = {"trajectory_log": ("scout_note",)}
 
 
 def daily_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +61,38 @@ def daily_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_day(read_table(spark, data_dir, LOG), TIME)
 
 
+def resolved_spec(
+    namespace: Namespace, spec: MonitorSpec | Mapping | None, default: MonitorSpec = DAILY_MONITOR
+) -> MonitorSpec:
+    """A job's monitor settings. Whole settings stand as given; a mapping changes the saved ones, or the default."""
+    if isinstance(spec, MonitorSpec):
+        return spec
+    saved = Monitor.find(namespace, replace(default, **(spec or {})).monitor_name)
+    return replace(saved.spec if saved else default, **(spec or {}))
+
+
 def open_monitor(
-    spark: SparkSession, data_dir: str, spec: MonitorSpec, catalog: str | None, schema: str | None
+    spark: SparkSession,
+    data_dir: str,
+    catalog: str | None,
+    schema: str | None,
+    spec: MonitorSpec | Mapping | None = None,
+    refresh: bool = True,
+    **needs: object,
 ) -> Monitor:
-    """A monitor that reads its tables where they lie in `data_dir`, and saves its metrics in the schema."""
-    baseline = read_table(spark, data_dir, spec.baseline_table) if spec.baseline_table else None
-    return Monitor(Namespace.open(spark, catalog, schema), spec, read_table(spark, data_dir, spec.table), baseline)
+    """The monitor that all jobs in a schema share, so that none of them erases what another has saved.
+
+    It reads its tables in `data_dir`. `needs` are settings, such as a baseline, that are added to its definition
+    if they are unset. A job that does not `refresh` only looks it up.
+    """
+    namespace = Namespace.open(spark, catalog, schema)
+    spec = resolved_spec(namespace, spec)
+    if not refresh:
+        return Monitor.load(namespace, spec.monitor_name)
+    spec = replace(spec, **{name: value for name, value in needs.items() if not getattr(spec, name)})
+    monitor = Monitor(namespace, spec, *Monitor(namespace, spec, data_dir=data_dir).inputs(), data_dir)
+    monitor.define()
+    return monitor
 
 
 def played_since(moment: str) -> Column:

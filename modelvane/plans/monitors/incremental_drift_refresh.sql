@@ -1,12 +1,20 @@
-WITH counts AS (
+WITH ranges AS (
+    SELECT column_name, min_value AS low, max_value AS high, 1 AS preference FROM column_rules
+    UNION ALL
+    SELECT column_name, min(x), max(x), if(in_baseline, 2, 3) FROM all_cells GROUP BY column_name, in_baseline
+), grids AS (
+    SELECT column_name, arg_min(low, preference) AS low, arg_min(high, preference) AS high
+    FROM ranges
+    WHERE isfinite(ranges.low) AND isfinite(ranges.high) AND ranges.low < ranges.high
+    GROUP BY ALL
+), counts AS (
     SELECT day, model_version, slice_key, slice_value, column_name,
            CASE WHEN NOT is_double THEN category
-                WHEN x IS NOT NULL
-                    THEN greatest(0, least(19, floor((x - min_value) / (max_value - min_value) * 20)))::INT::TEXT
+                WHEN x IS NOT NULL THEN greatest(0, least(19, floor((x - low) / (high - low) * 20)))::INT::TEXT
            END AS bucket,
            count(*) AS n
-    FROM grouped_cells LEFT JOIN column_rules USING (column_name)
-    WHERE NOT in_baseline AND (NOT is_double OR (isfinite(min_value) AND isfinite(max_value) AND min_value < max_value))
+    FROM grouped_cells LEFT JOIN grids USING (column_name)
+    WHERE NOT in_baseline
     GROUP BY ALL
 ), buckets AS (
     SELECT struct_pack(day := day + lag::INT, model_version, slice_key, slice_value, column_name) AS pair, bucket,

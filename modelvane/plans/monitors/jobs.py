@@ -1,12 +1,14 @@
 """Refreshing, reading, rebuilding and deleting monitors.
 
-With `refresh` off, a history is read from the metric table that the schema already holds.
+The jobs in one schema share the monitor's saved definition. `spec` replaces it, or as a mapping changes some of its
+settings; its `name` or `table` picks the monitor. With `refresh` off, a history is read from the metric table that
+the schema already holds.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,30 +16,35 @@ from pyspark.sql import functions as F
 
 from modelvane.functions.values import column, named
 from modelvane.monitor import Monitor, MonitorSpec, alerts, history
-from modelvane.monitor.fleet import Fleet
+from modelvane.monitor.fleet import Fleet, MonitoredLog
 from modelvane.monitor.incremental import IncrementalMonitor, daily_profile
-from modelvane.monitor.metrics import CONSECUTIVE, TABLE_ROW
+from modelvane.monitor.metrics import CONSECUTIVE, INPUT, TABLE_ROW
 from modelvane.operators.groups import SLICE_KEYS
+from modelvane.operators.histograms import fit_grids
 from modelvane.operators.profile import METRICS
 from modelvane.operators.validation import pinned_grids
 from modelvane.plans.catch_model import (
     ACCURACY_THRESHOLD,
     BASELINE_LOG,
-    BASELINE_MONITOR,
     CONTINUOUS,
     DAILY_MONITOR,
     DRIFT_THRESHOLD,
+    KEY_COLS,
+    LATER_LOADS,
     LOADED,
     LOG,
     MODEL,
     PREDICTION,
     SCORE,
+    TEXT_COLS,
     TIME,
     open_monitor,
+    resolved_spec,
 )
 from modelvane.plans.logs.publishing import publish
 from modelvane.session import small_table
 from modelvane.sources.catalog import Namespace
+from modelvane.sources.partitioned import PartitionedTable
 from modelvane.sources.tables import PUBLISHED_FIELDS, read_table
 
 logger = logging.getLogger(__name__)
@@ -49,12 +56,13 @@ def refresh_profile_metrics(
     *,
     catalog: str | None = None,
     schema: str | None = None,
-    spec: MonitorSpec = DAILY_MONITOR,
+    spec: MonitorSpec | Mapping | None = None,
 ) -> DataFrame:
     """Refresh the profile table over all history: column statistics and accuracy per day, model and slice."""
-    profile = history.flat_windows(open_monitor(spark, data_dir, spec, catalog, schema).refresh_profile())
+    monitor = open_monitor(spark, data_dir, catalog, schema, spec)
+    profile = history.flat_windows(monitor.refresh_profile()).where(F.col("log_type") == INPUT)
     window = "window_start", "window_end", "granularity"
-    return profile.select(*window, "log_type", *_group(spec), *METRICS, "accuracy_score")
+    return profile.select(*window, "log_type", *_group(monitor.spec), *METRICS, "accuracy_score")
 
 
 def refresh_drift_metrics(
@@ -63,10 +71,11 @@ def refresh_drift_metrics(
     *,
     catalog: str | None = None,
     schema: str | None = None,
-    spec: MonitorSpec = DAILY_MONITOR,
+    spec: MonitorSpec | Mapping | None = None,
 ) -> DataFrame:
     """Refresh the drift table: every column's distribution against the previous day's, per model and slice."""
-    return _flat_drift(open_monitor(spark, data_dir, spec, catalog, schema).refresh_drift(), spec)
+    monitor = open_monitor(spark, data_dir, catalog, schema, spec)
+    return _flat_drift(monitor.refresh_drift().where(F.col("drift_type") == CONSECUTIVE), monitor.spec)
 
 
 def refresh_baseline_drift(
@@ -75,11 +84,11 @@ def refresh_baseline_drift(
     *,
     catalog: str | None = None,
     schema: str | None = None,
-    spec: MonitorSpec = BASELINE_MONITOR,
+    spec: MonitorSpec | Mapping | None = None,
 ) -> DataFrame:
     """Refresh the drift table's comparisons of every day, model and slice with a fixed baseline."""
-    drift = open_monitor(spark, data_dir, spec, catalog, schema).refresh_baseline_drift()
-    return _flat_drift(drift, spec).drop("chi_sq_statistic", "chi_sq_dof")
+    monitor = open_monitor(spark, data_dir, catalog, schema, spec, baseline_table=BASELINE_LOG)
+    return _flat_drift(monitor.refresh_baseline_drift(), monitor.spec).drop("chi_sq_statistic", "chi_sq_dof")
 
 
 def profile_baseline(
@@ -88,29 +97,27 @@ def profile_baseline(
     *,
     catalog: str | None = None,
     schema: str | None = None,
-    spec: MonitorSpec = BASELINE_MONITOR,
+    spec: MonitorSpec | Mapping | None = None,
 ) -> DataFrame:
     """Profile the baseline overall and per slice, and save it beside the monitor's daily profiles."""
-    profile = open_monitor(spark, data_dir, spec, catalog, schema).refresh_baseline_profile()
-    return profile.select("log_type", *SLICE_KEYS, "column_name", *METRICS, "accuracy_score")
+    monitor = open_monitor(spark, data_dir, catalog, schema, spec, baseline_table=BASELINE_LOG)
+    return monitor.refresh_baseline_profile().select("log_type", *SLICE_KEYS, "column_name", *METRICS, "accuracy_score")
 
 
 def refresh_configured_monitors(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    catalog: str | None = None,
-    schema: str | None = None,
-    with_drift: bool = False,
+    spark: SparkSession, data_dir: str, *, catalog: str | None = None, schema: str | None = None
 ) -> DataFrame:
-    """Refresh the profile of every valid monitor in `monitor_specs`, and return their volume and accuracy.
+    """Refresh the profile and drift of every valid monitor in `monitor_specs`, and return their volume and accuracy.
 
-    Invalid monitors are listed with a reason in `rejected_monitors`. `with_drift` adds the drift tables.
+    Invalid monitors are listed with a reason in `rejected_monitors`.
     """
-    logs = {name: read_table(spark, data_dir, name) for name in (LOG, BASELINE_LOG, "trajectory_log")}
+    logs = {
+        name: MonitoredLog(read_table(spark, data_dir, name), keys, TEXT_COLS.get(name, ()))
+        for name, keys in KEY_COLS.items()
+    }
     settings = read_table(spark, data_dir, "monitor_specs")
-    fleet = Fleet.from_settings(Namespace.open(spark, catalog, schema), settings, logs)
-    fleet.refresh(with_drift)
+    fleet = Fleet.from_settings(Namespace.open(spark, catalog, schema), settings, logs, data_dir)
+    fleet.refresh()
     return fleet.quality()
 
 
@@ -120,17 +127,17 @@ def incremental_refresh(
     *,
     catalog: str | None = None,
     schema: str | None = None,
-    cutoffs: Sequence[str] = ("2025-05-29", "2025-06-05"),
+    cutoffs: Sequence[str] = LATER_LOADS,
 ) -> DataFrame:
     """Keep a stored daily profile current, rewriting only the days that new or late rows touch.
 
     The rows ingested before each of `cutoffs` are taken in as one load, then the rest. A scheduled
-    run on a named schema needs no cutoffs: it resumes where the last one ended.
+    run on a named schema needs no cutoffs: it resumes where the last one ended, as the next load.
     """
     table = Namespace.open(spark, catalog, schema).table(f"{LOG}_daily_profile")
     profile, log = daily_profile(table, TIME, MODEL, LOADED, CONTINUOUS), read_table(spark, data_dir, LOG)
-    for until in (*cutoffs, None):
-        profile.refresh(log, until)
+    for number, until in enumerate((*cutoffs, None), start=1):
+        profile.refresh(log, until, load=number if cutoffs else None)
     return table.read().select("day", MODEL, "column_name", *METRICS, "last_load")
 
 
@@ -144,13 +151,14 @@ def incremental_drift_refresh(
 ) -> DataFrame:
     """Keep a monitor's profile and drift tables current from the rows loaded since its last run.
 
-    The bins are pinned by the column rules, and a continuous column without a range there is left
-    out. `cutoffs` split a long backfill into loads that are saved one by one. Returns the drift.
+    The bins are pinned by the column rules, and for a column without a range there by the baseline's range.
+    `cutoffs` split a long backfill into loads that are saved one by one. Returns the drift.
     """
     grids = pinned_grids(read_table(spark, data_dir, "column_rules"), CONTINUOUS)
-    unpinned = [name for name in CONTINUOUS if name not in grids]
-    spec = replace(DAILY_MONITOR.pinned_to(grids), name=f"{LOG}_pinned", exclude=unpinned)
-    incremental = IncrementalMonitor(open_monitor(spark, data_dir, spec, catalog, schema), LOADED)
+    if unpinned := [name for name in CONTINUOUS if name not in grids]:
+        grids |= fit_grids(read_table(spark, data_dir, BASELINE_LOG), unpinned)
+    spec = replace(DAILY_MONITOR.pinned_to(grids), name=f"{LOG}_pinned")
+    incremental = IncrementalMonitor(Monitor(Namespace.open(spark, catalog, schema), spec, data_dir=data_dir), LOADED)
     for until in cutoffs:
         incremental.take_in(until)
     incremental.refresh()
@@ -159,21 +167,33 @@ def incremental_drift_refresh(
 
 
 def model_quality_history(
-    spark: SparkSession, data_dir: str, *, catalog: str | None = None, schema: str | None = None, refresh: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    catalog: str | None = None,
+    schema: str | None = None,
+    spec: MonitorSpec | Mapping | None = None,
+    refresh: bool = True,
 ) -> DataFrame:
     """Refresh the profile table and read from it each model version's daily accuracy and volume."""
-    monitor = open_monitor(spark, data_dir, DAILY_MONITOR, catalog, schema)
+    monitor = open_monitor(spark, data_dir, catalog, schema, spec, refresh)
     profile = monitor.refresh_profile() if refresh else monitor.profile.read()
-    return history.quality_history(profile, MODEL)
+    return history.quality_history(profile, monitor.spec.model_col, monitor.spec.granularities[0])
 
 
 def class_score_history(
-    spark: SparkSession, data_dir: str, *, catalog: str | None = None, schema: str | None = None, refresh: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    catalog: str | None = None,
+    schema: str | None = None,
+    spec: MonitorSpec | Mapping | None = None,
+    refresh: bool = True,
 ) -> DataFrame:
     """Refresh the profile table with class scores, and read from it each model's daily precision, recall and F1."""
-    monitor = open_monitor(spark, data_dir, replace(DAILY_MONITOR, class_scores=True), catalog, schema)
+    monitor = open_monitor(spark, data_dir, catalog, schema, spec, refresh, class_scores=True)
     profile = monitor.refresh_profile() if refresh else monitor.profile.read()
-    return history.class_score_history(profile, MODEL)
+    return history.class_score_history(profile, monitor.spec.model_col, monitor.spec.granularities[0])
 
 
 def profile_change_history(
@@ -182,16 +202,17 @@ def profile_change_history(
     *,
     catalog: str | None = None,
     schema: str | None = None,
+    spec: MonitorSpec | Mapping | None = None,
     refresh: bool = True,
-    spec: MonitorSpec = BASELINE_MONITOR,
 ) -> DataFrame:
     """Refresh the profile table and read from it which way each model's and slice's metrics moved, and how far.
 
     Every day is set against the day before and the baseline. With `quantiles` in the settings, so are those.
     """
-    monitor = open_monitor(spark, data_dir, spec, catalog, schema)
+    monitor = open_monitor(spark, data_dir, catalog, schema, spec, refresh, baseline_table=BASELINE_LOG)
     profile = monitor.refresh_profile() if refresh else monitor.profile.read()
-    return history.profile_changes(profile, spec.model_id_col, spec.granularities[0])
+    changes = history.profile_changes(profile, monitor.spec.model_col, monitor.spec.granularities[0])
+    return changes if monitor.spec.quantiles else changes.drop("quantile_deltas")
 
 
 def column_profile_history(
@@ -200,13 +221,14 @@ def column_profile_history(
     *,
     catalog: str | None = None,
     schema: str | None = None,
+    spec: MonitorSpec | Mapping | None = None,
     refresh: bool = True,
     columns: Sequence[str] = ("launch_speed", PREDICTION, "hang_time", "launch_angle"),
 ) -> DataFrame:
     """Refresh the profile table and read from it the daily count, null share, mean and range of some columns."""
-    monitor = open_monitor(spark, data_dir, DAILY_MONITOR, catalog, schema)
+    monitor = open_monitor(spark, data_dir, catalog, schema, spec, refresh)
     profile = monitor.refresh_profile() if refresh else monitor.profile.read()
-    return history.profile_history(profile, MODEL, columns)
+    return history.profile_history(profile, monitor.spec.model_col, columns, monitor.spec.granularities[0])
 
 
 def drift_history(
@@ -215,13 +237,14 @@ def drift_history(
     *,
     catalog: str | None = None,
     schema: str | None = None,
+    spec: MonitorSpec | Mapping | None = None,
     refresh: bool = True,
     columns: Sequence[str] = ("launch_speed", PREDICTION, SCORE, "fielder_position"),
 ) -> DataFrame:
     """Refresh the drift table and read from it the day-over-day drift of some columns."""
-    monitor = open_monitor(spark, data_dir, DAILY_MONITOR, catalog, schema)
+    monitor = open_monitor(spark, data_dir, catalog, schema, spec, refresh)
     drift = monitor.refresh_drift() if refresh else monitor.drift.read()
-    return history.drift_history(drift, MODEL, columns)
+    return history.drift_history(drift, monitor.spec.model_col, columns, monitor.spec.granularities[0])
 
 
 def monitor_end_to_end(
@@ -230,24 +253,28 @@ def monitor_end_to_end(
     *,
     catalog: str | None = None,
     schema: str | None = None,
-    spec: MonitorSpec = DAILY_MONITOR,
+    spec: MonitorSpec | Mapping | None = None,
     min_accuracy: float = ACCURACY_THRESHOLD,
     max_drift: float = DRIFT_THRESHOLD,
 ) -> DataFrame:
-    """Publish and validate the log, refresh its monitor, evaluate both alerts and return the daily scorecard.
+    """Publish and validate the log, refresh its monitor, evaluate the alerts and return the daily scorecard.
 
     The alerts are saved as `<table>_alerts`. Every step replaces its table, so after a stop the job
     can simply be run again.
     """
-    log = read_table(spark, data_dir, LOG).select(*PUBLISHED_FIELDS)
+    namespace, log = Namespace.open(spark, catalog, schema), read_table(spark, data_dir, LOG)
+    spec = resolved_spec(namespace, spec)
     baseline = read_table(spark, data_dir, spec.baseline_table) if spec.baseline_table else None
-    spec.validate(log, baseline)
-    monitor = Monitor(Namespace.open(spark, catalog, schema), spec, baseline=baseline)
-    publish(log, monitor.source)
+    spec.validate(log.drop(*set(log.columns).difference(PUBLISHED_FIELDS)), baseline)
+    monitor = Monitor(namespace, spec)
+    monitor.tallies.drop()
+    publish(log.select(*PUBLISHED_FIELDS), PartitionedTable.by_day_of(monitor.source, TIME))
+    if baseline is not None:
+        namespace.table(spec.baseline_table).replace(baseline)
     monitor.refresh()
-    verdicts = monitor.source.beside("alerts").replace(alerts.standard_alerts(monitor, min_accuracy, max_drift))
+    verdicts = monitor.alerts.replace(alerts.standard_alerts(monitor, min_accuracy, max_drift))
     for fired in verdicts.where("triggered").collect():
-        logger.warning("alert on %s: %.4f is beyond %s", fired.alert, fired.value, fired.threshold)
+        logger.warning("%s of %s: %.4f is beyond %s", fired.alert, fired.column_name, fired.value, fired.threshold)
     daily_verdicts = {
         "accuracy_alert": alerts.is_beyond("lowest_accuracy", alerts.BELOW, min_accuracy),
         "drift_alert": alerts.is_beyond("prediction_js", alerts.ABOVE, max_drift),
@@ -277,7 +304,7 @@ def rebuild_and_refresh(
 def teardown_monitor(spark: SparkSession, data_dir: str, *, catalog: str | None = None) -> DataFrame:
     """Rehearse a teardown: delete a monitor, then its source, then both again, and report what each stage leaves.
 
-    It works on a copy of the log in a new schema. `Monitor.delete` does the same to a real monitor.
+    It works on a copy of the log in a new schema. `delete_monitor` does the same to a real monitor.
     """
     monitor = Monitor(Namespace.open(spark, catalog), DAILY_MONITOR)
     stages = {
@@ -295,7 +322,7 @@ def teardown_monitor(spark: SparkSession, data_dir: str, *, catalog: str | None
 
 
 def _group(spec: MonitorSpec) -> list[Column | str]:
-    return [column(spec.model_id_col), *SLICE_KEYS, "column_name"]
+    return [column(spec.model_col), *SLICE_KEYS, "column_name"]
 
 
 def _flat_drift(drift: DataFrame, spec: MonitorSpec) -> DataFrame:

@@ -51,6 +51,7 @@ def awkward_tables(seed: int = 1, size: int = 1_200) -> dict[str, list[dict]]:
         "monitor_specs": _monitor_specs(),
         "alert_rules": _alert_rules(),
         "column_rules": _column_rules(),
+        "lineitem": [_line_item(rng) for _ in range(size // 4)],
     }
 
 
@@ -163,7 +164,8 @@ def _landing_lines(rng: random.Random, log: list[dict]) -> list[dict]:
 
     times = """2025-06-06T01:02:03Z 2025-06-06T01:02:03.456789+05:30 2025-06-06T01:02Z 2025-06-06T01:02:03-0600
         2025-06-06T01:02:03,5+01 2025-06-06T01:02:03 2025-06-06 2025-02-30T00:00:00Z 2025-06-06T25:00:00Z
-        2025-06-06T01:02:03Z\\n 2025-06-06\\u002001:02:03Z 2025-6-6T01:02:03Z 2025-06-06T01:02:03UTC now""".split()
+        2025-06-06T01:02:03Z\\n 2025-06-06\\u002001:02:03Z 2025-6-6T01:02:03Z 2025-06-06T01:02:03UTC now
+        20250606T010203Z 20250606T0102-0330 20250606T010203,25+01 20250606T010203 20250230T000000Z""".split()
     numbers = """1 -0 1.0 1e0 1E+2 0.1 2147483648 9223372036854775807 9223372036854775808 "1" true null [1] {"a":1}
         0.30000000000000004441 123456789012345678901234567890123456789012345 01 +1 .5 1. NaN Infinity""".split()
     bodies = [line(f'"event_timestamp": "{text}"') for text in times]
@@ -226,6 +228,14 @@ def _calibration(rng: random.Random, number: int) -> dict:
     }
 
 
+def _line_item(rng: random.Random) -> dict:
+    months = [datetime(1995, 12, 31, 23, 59), datetime(1996, 1, 1), datetime(1996, 2, 29), datetime(1996, 4, 1), None]
+    keys = {name: rng.choice([1, 2, None]) for name in ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber")}
+    numbers = {"l_quantity": rng.choice([*MISSING, *range(30)]), "l_extendedprice": rng.random(), "l_discount": 0.05}
+    texts = {"l_returnflag": rng.choice(["A", "a", "", None]), "l_linestatus": rng.choice(["F", "O", None])}
+    return keys | numbers | texts | {"l_shipdate": rng.choice(months)}
+
+
 def _monitor_specs() -> list[dict]:
     catches = {
         "table_name": "inference_log",

@@ -65,14 +65,81 @@ def ingest_landing_lines(folder: str) -> list[dict]:
     return [only(line, "line_id", "status", *PREDICTION_FIELDS) for line in _read_lines(folder)]
 
 
-def upsert_landed_plays(folder: str) -> list[dict]:
+def _merged_plays(folder: str) -> list[dict]:
     usable = [line | {LOADED: line["received_at"]} for line in _read_lines(folder) if line["status"] == "ok"]
     merged = grouped((row | {"action": "kept"} for row in load(folder, "inference_log")), PLAY, MODEL)
     for key, lines in grouped(usable, PLAY, MODEL).items():
         winner = max(lines, key=lambda line: (line["received_at"], line["line_id"]))
         merged[key] = [winner | {"action": "updated" if key in merged else "inserted"}]
+    return [row for rows in merged.values() for row in rows]
+
+
+def upsert_landed_plays(folder: str) -> list[dict]:
     columns = PLAY, MODEL, "action", TIME, "hang_time", "hit_distance", PREDICTION, LABEL, LOADED
-    return [only(row, *columns) for rows in merged.values() for row in rows]
+    return [only(row, *columns) for row in _merged_plays(folder)]
+
+
+def nightly_corrections_run(folder: str) -> list[dict]:
+    verdicts = sorted(load(folder, "label_updates"), key=lambda verdict: (verdict["labeled_at"], verdict["update_id"]))
+    labels = {verdict[PLAY]: verdict[LABEL] for verdict in verdicts}
+    corrected = [row | {LABEL: labels.get(row[PLAY], row[LABEL])} for row in _merged_plays(folder)]
+    stages = {"before": load(folder, "inference_log"), "after": corrected}
+    dated = [(name, row) for name, rows in stages.items() for row in rows if row[TIME]]
+    plays = [row | {"stage": name, "day": row[TIME].date()} for name, row in dated]
+    report = []
+    for rows in grouped(plays, "stage", "day", MODEL).values():
+        hits = [row[PREDICTION] == row[LABEL] for row in rows if is_complete(row, [PREDICTION, LABEL])]
+        accuracy, distances = _mean(hits), matrix(rows, ["hit_distance"]).ravel().tolist()
+        report.append(
+            only(rows[0], "stage", "day", MODEL)
+            | {"count": len(rows), "accuracy_score": accuracy, "triggered": accuracy < 0.85 if hits else None}
+            | {"hang_time_count": len(matrix(rows, ["hang_time"]))}
+            | {"avg_hit_distance": _mean(distances), "max_hit_distance": max(distances, default=None)}
+        )
+    return report
+
+
+def concept_drift(folder: str) -> list[dict]:
+    def usable(rows: list[dict]) -> list[dict]:
+        return [row for row in rows if is_complete(row) and row[LABEL] in (0, 1)]
+
+    def scores(rows: list[dict]) -> dict:
+        names = "expected_rate", "brier_score", "expected_brier"
+        if weights is None:
+            return dict.fromkeys(names)
+        q, actual = np.exp(-np.logaddexp(0, -weights[0] - matrix(rows) @ weights[1:])), matrix(rows, [LABEL]).ravel()
+        return dict(zip(names, map(np.mean, (q, (q - actual) ** 2, q - q * q))))
+
+    baseline = usable(load(folder, "baseline_log"))
+    labels = matrix(baseline, [LABEL]).ravel()
+    weights = logistic_fit(matrix(baseline), labels) if len(set(labels)) == 2 else None
+    return [
+        only(rows[0], "day", MODEL)
+        | {"n": len(rows), "actual_rate": _mean(row[LABEL] for row in rows)}
+        | {"pred_catch_rate": _mean(matrix(rows, [PREDICTION]).ravel())}
+        | scores(rows)
+        | {"baseline_brier": scores(baseline)["brier_score"]}
+        for rows in grouped(usable(dated_log(folder)), "day", MODEL).values()
+    ]
+
+
+def correct_sensor_shift(folder: str) -> list[dict]:
+    calibrations = grouped((row for row in load(folder, "sensor_calibrations") if row["calibrated_at"]), "sensor_id")
+    usual, log = matrix(load(folder, "baseline_log"), ["launch_speed"]).ravel(), []
+    for row in load(folder, "inference_log"):
+        own = calibrations.get((row["sensor_id"],), []) if row[TIME] else []
+        earlier = [each for each in own if each["calibrated_at"] <= row[TIME]]
+        latest = max(earlier, key=lambda each: (each["calibrated_at"], each["calibration_id"]), default={})
+        firmware = latest.get("firmware")
+        is_corrected = firmware is not None and is_finite(row["launch_speed"]) and len(usual) > 0
+        added = {"firmware": firmware, "is_corrected": is_corrected, "corrected_speed": row["launch_speed"]}
+        log.append(only(row, PLAY, MODEL, LOADED, "launch_speed") | added)
+    for rows in grouped((row for row in log if row["is_corrected"]), "firmware").values():
+        speeds = matrix(rows, ["launch_speed"]).ravel()
+        shares = [(np.mean(speeds < speed) + np.mean(speeds <= speed)) / 2 for speed in speeds]
+        for row, speed in zip(rows, np.quantile(usual, shares)):
+            row["corrected_speed"] = speed
+    return log
 
 
 def landing_schema_changes(folder: str) -> list[dict]:
@@ -229,6 +296,11 @@ def _typed(value, data_type: str):
     raise ValueError(value)
 
 
+def _mean(values: Iterable[float]) -> float | None:
+    values = list(values)
+    return sum(values) / len(values) if values else None
+
+
 def _read_lines(folder: str) -> list[dict]:
     def read(members: dict | None) -> dict:
         if members is None:

@@ -11,7 +11,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from modelvane.sources.tables import SCHEMAS
+from modelvane.sources import tables
+
+# A table that the library knows nothing about.
+LINEITEM = {
+    **dict.fromkeys(["l_orderkey", "l_partkey", "l_suppkey", "l_linenumber"], "bigint"),
+    **dict.fromkeys(["l_quantity", "l_extendedprice", "l_discount", "l_tax"], "double"),
+    **dict.fromkeys(["l_returnflag", "l_linestatus"], "string"),
+    "l_shipdate": "timestamp_ntz",
+}
+SCHEMAS = {**tables.SCHEMAS, "lineitem": LINEITEM}
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -20,6 +29,7 @@ ARROW_TYPES = {
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
     "timestamp": pa.timestamp("us", "UTC"),
+    "timestamp_ntz": pa.timestamp("us"),
     "decimal(7,2)": pa.decimal128(7, 2),
     "array<string>": pa.list_(pa.string()),
     "array<double>": pa.list_(pa.float64()),
@@ -34,10 +44,10 @@ def write_file(path: Path, table: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 
-def write_tables(folder: Path, **tables: list[dict]) -> str:
+def write_tables(folder: Path, **given: list[dict]) -> str:
     """Write every input table, empty unless it is given."""
     for name in SCHEMAS:
-        write_file(folder / f"{name}.parquet", name, tables.get(name, []))
+        write_file(folder / f"{name}.parquet", name, given.get(name, []))
     return str(folder)
 
 

@@ -10,7 +10,8 @@ import pytest
 
 from examples.bad_rollout import walk_through
 from modelvane.cli import EXIT_CONDITION_MET, main
-from modelvane.plans import all_jobs
+from modelvane.monitor import commands
+from modelvane.plans import all_jobs, jobs_of
 from tests.support.tables import rows_of
 
 
@@ -24,9 +25,10 @@ def build_session(spark, monkeypatch):
 
 
 def test_every_job_is_listed_and_described(capsys):
+    jobs = all_jobs() | jobs_of(commands)
     assert main(["list"]) == 0
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_jobs())
-    assert all(main(["describe", name]) == 0 for name in all_jobs())
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(jobs)
+    assert all(main(["describe", name]) == 0 for name in jobs)
     assert "threshold: float = 0.85" in capsys.readouterr().out
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from modelvane.plans import all_jobs, equivalent_sql
 from tests.support import brute_force
-from tests.support.tables import assert_same_rows, run_sql
+from tests.support.tables import assert_same_rows, rows_of, run_sql
 
 JOBS = all_jobs()
 
@@ -18,3 +18,20 @@ def test_job_matches_its_sql(spark, on_all_tables, name):
 @pytest.mark.parametrize("name", [name for name in JOBS if hasattr(brute_force, name)])
 def test_job_matches_brute_force(spark, on_all_tables, name):
     on_all_tables(lambda folder: assert_same_rows(JOBS[name](spark, folder), getattr(brute_force, name)(folder)))
+
+
+@pytest.mark.parametrize(
+    ("name", "order"),
+    [
+        ("publish_inference_log", ["model_version"]),
+        ("daily_model_trend", ["day"]),
+        ("daily_data_quality", ["day"]),
+        ("model_quality_history", ["window_start"]),
+        ("column_profile_history", ["column_name", "window_start"]),
+        ("drift_history", ["column_name", "window_start"]),
+    ],
+)
+def test_reports_are_sorted(spark, awkward_dir, many_partitions, name, order):
+    rows = rows_of(JOBS[name](spark, awkward_dir))
+    keys = [[(row[key] is not None, row[key]) for key in order] for row in rows]
+    assert len(keys) > 1 and keys == sorted(keys)

@@ -4,6 +4,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from modelvane.functions.exact_tests import fisher_pvalue
 from modelvane.functions.statistics import chi_squared_pvalue, logit, sigmoid, threshold_class
 from modelvane.functions.values import clamp, format_id, null, number_literal, rounded, text_literal
 from modelvane.functions.windows import DAY, HOUR, MONTH, WEEK, instant, window_of
@@ -69,3 +70,14 @@ def test_number_literals_are_exact(spark):
 def test_text_literals_survive_quotes_and_backslashes(spark):
     text = "it's a \\ \"${path}\"\\'"
     assert evaluate(spark, F.expr(text_literal(text))) == [text]
+
+
+def test_fisher_test_equals_the_sum_over_all_tables(spark):
+    def brute_force(hits, size, other_hits, other_size):
+        ways = [math.comb(size, k) * math.comb(other_size, hits + other_hits - k) for k in range(hits + other_hits + 1)]
+        return sum(count for count in ways if count <= ways[hits]) / sum(ways)
+
+    tables = [(0, 0, 3, 5), (1, 1, 0, 1), (3, 3, 0, 3), (1, 10, 11, 14), (50, 100, 65, 100), (900, 2_000, 1_000, 2_000)]
+    rows = spark.createDataFrame([*tables, (5 * 10**9, 10**10, 5 * 10**9 + 138_590, 10**10)], list("abcd"))
+    pvalues = [row[0] for row in rows.select(fisher_pvalue(*map(F.col, "abcd"))).collect()]
+    assert pvalues == pytest.approx([*(brute_force(*table) for table in tables), 0.05], rel=1e-3)

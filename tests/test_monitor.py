@@ -1,17 +1,20 @@
 """Monitors on a table of their own, with results that can be worked out by hand."""
 
 import math
+import re
 from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from modelvane.functions.windows import DAY, MONTH, WEEK, instant
+from modelvane.functions.windows import DAY, HOUR, MONTH, WEEK, instant, utc_day
 from modelvane.monitor import InvalidMonitor, Monitor, MonitorSpec, alerts, history
 from modelvane.monitor.incremental import IncrementalMonitor
-from modelvane.monitor.metrics import drift_metrics, profile_metrics
-from modelvane.session import small_table
+from modelvane.monitor.metrics import all_tallies, drift_metrics, profile_metrics
+from modelvane.monitor.store import monitor_tables
+from modelvane.session import materialize, small_table
 from tests.support.tables import assert_same_rows, rows_of
 
 SPEC = MonitorSpec("loans", "at", "model name", "guess", "truth")
@@ -84,16 +87,37 @@ def test_accuracy_alert_is_strict_and_never_falls_back_to_an_earlier_day(spark,
 
 
 def test_significant_drift_allows_for_the_size_and_number_of_slices(spark):
-    # Of 100 guesses on each of two days, 50 and then this many are 1. The tiny region flips entirely.
+    # Of 100 guesses on each of two days, 50 and then this many are 1. Two small regions flip entirely.
     ones = {"moved": 85, "lucky": 65, **{f"calm {number}": 48 for number in range(20)}}
     rows = [(day, {"region": "tiny", "guess": day - 1}) for day in (1, 2) for _ in range(10)]
+    rows += [(day, {"region": "three rows", "guess": day - 1}) for day in (1, 2) for _ in range(3)]
     for region, later in ones.items():
         for day, count in ((1, 50), (2, later)):
             rows += [(day, {"region": region, "guess": int(number < count)}) for number in range(100)]
     drift = drift_metrics(loans(spark, *rows), replace(SPEC, slices=["region"], columns=["guess"]))
     suspects = {row.slice_value for row in drift.where("chi_squared_test.pvalue < 0.05").collect()}
-    assert suspects == {"moved", "lucky", "tiny"}
-    assert {row.slice_value for row in alerts.significant_drift(drift, "model name", "guess").collect()} == {"moved"}
+    assert suspects == {"moved", "lucky", "tiny", "three rows"}
+    findings = alerts.significant_drift(drift, "model name", "guess").collect()
+    assert {(row.slice_value, row.test) for row in findings} == {("moved", "exact"), ("tiny", "exact")}
+
+
+@pytest.mark.parametrize("n_ones", [1, 19, 20])
+def test_a_flip_is_significant_at_any_size(spark, n_ones):
+    log = loans(spark, *[(1, {"guess": 0})] * 5_000, *[(2, {})] * n_ones)
+    drift = drift_metrics(log, replace(SPEC, columns=["guess"]))
+    pvalues = [row.pvalue for row in alerts.significant_drift(drift, "model name", "guess").collect()]
+    assert pvalues == pytest.approx([1 / math.comb(5_000 + n_ones, n_ones)] * 2, rel=1e-6, abs=0)
+
+
+def test_keys_and_free_text_are_only_counted(spark):
+    log = loans(spark, (1, {}), (1, {"region": None}), (2, {"amount": math.nan})).withColumn("at", utc_day("at"))
+    spec = MonitorSpec("loans", "at", key_cols=["net.amount"], text_cols=["region"])
+    profile = profile_metrics(log, spec)
+    counted = [(row["count"], row.avg) for name in ("net.amount", "region") for row in overall(profile, name)]
+    assert counted == [(2, None), (0, None), (1, None), (1, None)]
+    tallies = all_tallies(log, spec)
+    assert {row.column_name for row in tallies.categories.collect()} == {"model name"}
+    assert {row.column_name for row in tallies.bins.collect()} == {"guess", "truth"}
 
 
 @pytest.mark.parametrize(
@@ -144,12 +168,39 @@ def test_incremental_refresh_reads_only_new_rows_and_equals_a_full_one(spark, na
     IncrementalMonitor(Monitor(namespace, spec, first), "loaded").take_in()
     assert_equals_full_refresh(spec, second)
     assert_equals_full_refresh(replace(spec, slices=["guess"], bins=2), first.union(second))
-    with pytest.raises(InvalidMonitor, match="needs bounds"):
-        IncrementalMonitor(Monitor(namespace, SPEC, first), "loaded").refresh()
     Monitor(namespace, spec).delete()
     assert not spark.catalog.listTables(namespace.schema)
 
 
+def test_incremental_refresh_rewrites_only_the_windows_that_new_rows_touch(spark, namespace):
+    def plays(load, *days):
+        rows = loans(spark, *((1, {"amount": float(day % 7), "guess": day % 2}) for day in days for _ in range(2)))
+        offset = F.lit([day for day in days for _ in range(2)])[F.row_number().over(Window.orderBy(F.lit(0))) - 1]
+        dated = rows.withColumn("at", F.timestamp_seconds(F.unix_seconds("at") + offset * 86_400))
+        return materialize(dated.withColumn("loaded", F.lit(instant(f"2026-01-0{load}"))))
+
+    def refreshed(log):
+        monitor = Monitor(namespace, spec, log)
+        IncrementalMonitor(monitor, "loaded").refresh()
+        tables = [table for table in monitor_tables(namespace, "loans") if table.exists()]
+        return {name for table in tables for name in table.read().inputFiles()}
+
+    spec = replace(SPEC, granularities=(HOUR, DAY, WEEK, MONTH), quantiles=(0, 1), class_scores=True)
+    first = plays(1, 0, 6, 29, 31, 57, 59, 66, 100, 130)
+    before = refreshed(first)
+    assert refreshed(first) == before
+    whole = first.union(plays(2, 58).withColumn("net.amount", F.lit(1e6)))
+    rewritten = {re.search("partition_(.*?)/", name)[1] for name in refreshed(whole) ^ before}
+    assert rewritten == {"day=2025-02-28", "month=2025-02-01", "month=2025-03-01"}
+
+    saved = Monitor.load(namespace, "loans")
+    assert saved.spec.bounds == {"net.amount": [0, 6]}
+    full = Monitor(namespace, replace(saved.spec, name="full"), whole)
+    full.refresh()
+    assert_same_rows(saved.profile.read(), full.profile.read())
+    assert_same_rows(saved.drift.read(), full.drift.read())
+
+
 def test_a_rebuilt_log_is_taken_in_afresh(spark, namespace):
     monitor = Monitor(namespace, replace(SPEC, columns=["guess"]))
     monitor.source.replace(loans(spark, (9, {})))

@@ -28,19 +28,27 @@ def plan_of(capsys, setting):
     return explain
 
 
-@pytest.mark.parametrize("metrics", [profile_metrics, drift_metrics])
-def test_metrics_come_from_one_scan_that_is_aggregated_before_any_shuffle(spark, sample_dir, plan_of, metrics):
-    spec = replace(DAILY_MONITOR, granularities=GRANULARITIES, slices=["stadium", "sensor_id", "launch_angle < 0"])
+def assert_reads_each_measurement_once(plan, tables):
+    fields = re.findall(r"(\w+):", ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan)))
+    assert {fields.count(name) for name in MEASUREMENTS} == {tables} and PLAY not in fields
+
+
+# Drift reads the categorical and the continuous columns apart.
+@pytest.mark.parametrize(("metrics", "scans"), [(profile_metrics, 1), (drift_metrics, 2)])
+def test_metrics_read_a_column_once_and_aggregate_it_before_any_shuffle(spark, sample_dir, plan_of, metrics, scans):
+    spec = replace(DAILY_MONITOR, granularities=GRANULARITIES, slices=["stadium", "sensor_id", "sensor_id < 0"])
     plan = plan_of(metrics(read_table(spark, sample_dir, LOG), spec))
-    assert plan.count("FileScan") == 1 and "play_id" not in plan and "IsNotNull(event_timestamp)" in plan
-    assert "partial_count" in plan[plan.rindex("Exchange") :]
+    assert_reads_each_measurement_once(plan, tables=1)
+    assert plan.count("FileScan") == plan.count("PushedFilters: [IsNotNull(event_timestamp)]") == scans
+    assert all("partial_count" in above[above.rindex("Exchange") :] for above in plan.split("FileScan")[:-1])
     assert not re.search("Python|Pandas|Join", plan)
 
 
 def test_baseline_and_consecutive_drift_share_their_scans(spark, sample_dir, plan_of):
     log, baseline = read_table(spark, sample_dir, LOG), read_table(spark, sample_dir, "baseline_log")
     plan = plan_of(drift_metrics(log, DAILY_MONITOR, baseline))
-    assert plan.count("FileScan") == 2 and not re.search("Cartesian|NestedLoop", plan)
+    assert_reads_each_measurement_once(plan, tables=2)
+    assert plan.count("FileScan") == 4 and not re.search("Cartesian|NestedLoop", plan)
 
 
 @pytest.mark.parametrize(

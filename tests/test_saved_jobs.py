@@ -1,23 +1,27 @@
 """What jobs leave in their schema, and what a second run or a run after a stop makes of it."""
 
+import re
+from bisect import bisect
 from datetime import datetime
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
 from modelvane.monitor import Monitor
+from modelvane.operators.joins import BROADCAST_SETTING
 from modelvane.plans import equivalent_sql
-from modelvane.plans.catch_model import LOADED, LOG, TIME
+from modelvane.plans.catch_model import LATER_LOADS, LOADED, LOG, TIME
 from modelvane.plans.ingest import jobs as ingest
 from modelvane.plans.logs import jobs as logs
 from modelvane.plans.models import jobs as models
 from modelvane.plans.monitors import jobs as monitors
+from modelvane.sources import merges
 from modelvane.sources.partitioned import RevisableTable
 from modelvane.sources.tables import PUBLISHED_FIELDS, SCHEMAS
 from tests.support import brute_force
 from tests.support.faults import stopping_at
-from tests.support.tables import assert_same_rows, load, rows_of, run_sql, write_tables
+from tests.support.tables import assert_same_rows, load, rows_of, run_sql, write_file, write_tables
+
+CUTOFFS = [datetime.fromisoformat(cutoff) for cutoff in LATER_LOADS]
 
 
 def table_names(namespace):
@@ -35,7 +39,7 @@ def test_end_to_end_run_recovers_from_a_stop(spark, namespace, awkward_dir):
     with stopping_at(Monitor, "refresh_drift"):
         job(spark, awkward_dir, schema=namespace.schema)
     assert_same_rows(job(spark, awkward_dir, schema=namespace.schema), run_sql(awkward_dir, equivalent_sql(job)))
-    suffixes = "validation", "profile_metrics", "drift_metrics", "alerts"
+    suffixes = "validation", "profile_metrics", "drift_metrics", "alerts", "monitor"
     assert table_names(namespace) == {LOG, *(f"{LOG}_{suffix}" for suffix in suffixes)}
     assert {row.alert for row in namespace.table(f"{LOG}_alerts").read().collect()} == {"accuracy", "prediction_drift"}
 
@@ -49,11 +53,18 @@ def test_invalid_monitors_are_reported_and_the_others_saved(spark, namespace, sa
     }
     assert "model_id" in namespace.table("arc_daily_profile_metrics").read().columns
     assert not namespace.table("catch_long_run_profile_metrics").read().where("log_type = 'BASELINE'").isEmpty()
+    names = {name.removesuffix("_monitor") for name in table_names(namespace) if name.endswith("_monitor")}
+    for name in names:
+        drift = namespace.table(f"{name}_drift_metrics").read()
+        drifting = {row.column_name for row in drift.select("column_name").distinct().collect()}
+        assert not drifting & {"play_id", "sensor_id", "record_id", "scout_note"}
+    assert len(names) == 5
+    assert not namespace.table("catch_long_run_drift_metrics").read().where("drift_type = 'BASELINE'").isEmpty()
 
 
 def test_incremental_refresh_resumes_and_leaves_untouched_days_alone(spark, namespace, awkward_dir, tmp_path):
     job = monitors.incremental_refresh
-    with stopping_at(RevisableTable, "_drop_partitions", call=2, after=True):
+    with stopping_at(RevisableTable, "_drop_partitions", after=True):
         job(spark, awkward_dir, schema=namespace.schema)
     files = set(job(spark, awkward_dir, schema=namespace.schema).inputFiles())
     assert set(job(spark, awkward_dir, schema=namespace.schema).inputFiles()) == files
@@ -62,15 +73,26 @@ def test_incremental_refresh_resumes_and_leaves_untouched_days_alone(spark, name
     late_row = log[0] | {TIME: datetime(2025, 5, 20), LOADED: datetime(2026, 1, 1)}
     grown = write_tables(tmp_path, inference_log=[*log, late_row])
     profile = job(spark, grown, schema=namespace.schema, cutoffs=())
-    rewritten = {Path(urlparse(name).path).parents[1].name for name in set(profile.inputFiles()) ^ files}
+    rewritten = {re.search("partition_day=[^/]*", name)[0] for name in set(profile.inputFiles()) ^ files}
     assert rewritten == {"partition_day=2025-05-20"}
     expected = [row | {"last_load": 4} if row["day"].day == 20 else row for row in run_sql(grown, equivalent_sql(job))]
     assert_same_rows(profile, expected)
 
 
+def test_incremental_refresh_loses_no_row_that_arrives_between_runs(spark, namespace, awkward_dir, tmp_path):
+    job, log = monitors.incremental_refresh, sorted(load(awkward_dir, LOG), key=lambda row: row[LOADED])
+    first, second, third = ([row for row in log if bisect(CUTOFFS, row[LOADED]) == number] for number in range(3))
+    tie, backdated = (row | {TIME: datetime(2025, 5, 26)} for row in (first[-1], first[0]))
+    for number, rows in enumerate([[], first, [tie], [backdated], second[:9], second[9:], third]):
+        write_file(tmp_path / "arriving" / f"{LOG}.parquet" / f"{number}.parquet", LOG, rows)
+        profile = job(spark, f"{tmp_path}/arriving", schema=namespace.schema)
+    whole = write_tables(tmp_path / "whole", inference_log=[*log, tie, backdated])
+    assert_same_rows(profile, run_sql(whole, equivalent_sql(job)))
+
+
 def test_incremental_drift_does_not_depend_on_loads_or_stops(spark, namespace, awkward_dir):
     job, settings = monitors.incremental_drift_refresh, {"schema": namespace.schema, "cutoffs": ["2025-05-29"]}
-    with stopping_at(RevisableTable, "_drop_partitions", call=3, after=True):
+    with stopping_at(RevisableTable, "_drop_partitions", after=True):
         job(spark, awkward_dir, **settings)
     assert_same_rows(job(spark, awkward_dir, **settings), run_sql(awkward_dir, equivalent_sql(job)))
 
@@ -87,11 +109,18 @@ def test_no_landing_line_is_saved_twice(spark, namespace, awkward_dir, tmp_path)
 @pytest.mark.parametrize(
     ("job", "corrections"), [(ingest.upsert_landed_plays, "landing_lines"), (ingest.merge_late_labels, "label_updates")]
 )
-def test_merges_ignore_order_repeats_and_stops(spark, namespace, awkward_dir, tmp_path, job, corrections):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_merges_ignore_order_repeats_and_stops_and_follow_a_growing_log(
+    spark, namespace, awkward_dir, tmp_path, setting, monkeypatch, job, corrections, is_large
+):
+    if is_large:
+        setting(BROADCAST_SETTING, "-1")
+        monkeypatch.setattr(merges, "ROWS_PER_TASK", 20)
     log, rows = load(awkward_dir, LOG), load(awkward_dir, corrections)
     even, odd = (write_tables(tmp_path / str(at), inference_log=log, **{corrections: rows[at::2]}) for at in (0, 1))
+    job(spark, write_tables(tmp_path, inference_log=log[::2], **{corrections: rows[1::2]}), schema=namespace.schema)
     with stopping_at(RevisableTable, "_drop_partitions"):
-        job(spark, odd, schema=namespace.schema)
+        job(spark, even, schema=namespace.schema)
     files = job(spark, even, schema=namespace.schema).inputFiles()
     merged = job(spark, odd, schema=namespace.schema)
     assert merged.inputFiles() == files
@@ -99,6 +128,27 @@ def test_merges_ignore_order_repeats_and_stops(spark, namespace, awkward_dir, tm
     assert_same_rows(merged, run_sql(awkward_dir, sql) if sql else brute_force.upsert_landed_plays(awkward_dir))
 
 
+@pytest.mark.parametrize("job", [ingest.upsert_landed_plays, ingest.merge_late_labels])
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1000000"])
+def test_a_merge_shuffles_the_rows_of_the_log_once(spark, awkward_dir, setting, monkeypatch, job, broadcast_bytes):
+    def shuffles_above_log(node, above=0):
+        if f"{LOG}.parquet" in node.simpleString(1_000):
+            yield above
+        for position in range(node.children().size()):
+            yield from shuffles_above_log(node.children().apply(position), above + (node.nodeName() == "Exchange"))
+
+    def recording(table, rows, marks):
+        shuffles.extend(shuffles_above_log(rows._jdf.queryExecution().executedPlan().initialPlan()))
+        return replace(table, rows, marks)
+
+    shuffles, replace = [], RevisableTable.replace
+    monkeypatch.setattr(RevisableTable, "replace", recording)
+    setting(BROADCAST_SETTING, broadcast_bytes)
+    setting("spark.sql.maxMetadataStringLength", "1000")
+    job(spark, awkward_dir)
+    assert shuffles == [1]
+
+
 def test_label_merge_keeps_other_columns_and_sets_unknown_plays_aside(spark, namespace, awkward_dir):
     ingest.merge_late_labels(spark, awkward_dir, schema=namespace.schema)
     log, merged = load(awkward_dir, LOG), namespace.table("relabeled_log").read()
