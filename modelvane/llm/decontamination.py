@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from modelvane.functions.values import ColumnOrName, column, named
 from modelvane.llm.arrays import as_lists, offsets_of, owners_of, ranges, run_starts, scrambled
-from modelvane.llm.frames import in_pieces, looked_up, unpacked, whole_text
+from modelvane.llm.frames import all_pieces, looked_up, unpacked, whole_text
 from modelvane.llm.words import Words, gram_hashes
 from modelvane.operators.joins import balanced_join, join_on
 from modelvane.session import materialize
@@ -106,7 +106,7 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
     """The fingerprints of each item, for windows of its `width`. Repeats within an item count once."""
 
     def winnow(batches):
-        for ids, texts in (piece for batch in batches for piece in in_pieces(batch.columns)):
+        for ids, texts in all_pieces(batches):
             words = Words.of(texts)
             widths = np.minimum(words.counts, window)
             for width in np.unique(widths[widths > 0]).tolist():
@@ -130,7 +130,7 @@ def _document_fingerprints(docs: DataFrame, items: DataFrame) -> DataFrame:
     bloom = docs.sparkSession.sparkContext.broadcast(slots)
 
     def winnow(batches):
-        for ids, text_hashes, texts in (piece for batch in batches for piece in in_pieces(batch.columns)):
+        for ids, text_hashes, texts in all_pieces(batches):
             words = Words.of(texts)
             sizes = {"doc_id": ids, "text_hash": text_hashes, "n_words": pa.array(words.counts)}
             yield pa.record_batch(sizes | _no_fingerprints(len(ids)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +30,16 @@ def in_pieces(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
     """The columns of a batch, cut between rows into pieces with about PIECE_BYTES of text."""
     sizes = np.ones(len(columns[0]), np.int64)
     for values in columns:
-        if values.type in (pa.string(), pa.large_string()):
+        if values.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             sizes += pc.binary_length(values).fill_null(0).to_numpy()
     for start, stop in pieces(offsets_of(sizes), PIECE_BYTES):
         yield [values[start:stop] for values in columns]
 
 
+def all_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+    return (piece for batch in batches for piece in in_pieces(batch.columns))
+
+
 def text_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that calls `function` on Arrow arrays, one piece of rows at a time."""
 

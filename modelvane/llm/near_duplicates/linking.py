@@ -1,135 +1,162 @@
-"""Verifying the texts that share a band, without listing their pairs.
+"""Bringing together the texts that share a band, without listing their pairs.
 
 Texts that buckets connect form a neighbourhood, which is cut into blocks of bounded size. A task gets a block's
-vectors once, compares those that share a band and are not linked yet, and returns only links that span its
-components. Nearly every neighbourhood is one block, and is then done.
-
-The blocks of a larger one each borrow the pivots of their buckets, which joins a large group of copies in linear
-work. After that two blocks meet only if a bucket still has texts in both that lie in different components. So no
-link between texts that share a band is lost, whatever the size of the bucket.
+vectors once, together with the most typical text of each of their buckets, its pivot. Nearly every neighbourhood
+is one block and is then done, and the pivots join a large group of copies in linear work.
+
+In a large neighbourhood nearly all texts share a band, so bands cannot narrow down the links that are still
+missing. Those are found by prefix filtering (Xiao, Wang, Lin and Yu 2008), which is exact: two similar texts share
+one of their rarest shingles, and lack little of each other before it. These shingles are buckets in their turn.
+Their texts first meet the pivots, and then each other wherever they still lie in different components. So no link
+between texts that share a band is lost, whatever the size of a bucket.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelvane.llm.arrays import flattened, offsets_of, ranges, row_sums
+from modelvane.functions.values import named
+from modelvane.llm.arrays import flattened, owners
+from modelvane.llm.frames import all_pieces
 from modelvane.llm.near_duplicates.components import connected_components
 from modelvane.llm.near_duplicates.settings import Similarity
+from modelvane.llm.near_duplicates.verification import reach, spanning_links
 from modelvane.operators.joins import Lookup, balanced_join, lookup_join
 from modelvane.session import materialize
 
 
 def linked_components(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """The `node` and `component` of each of the materialized `vectors` that has a verified link."""
-    members = materialize(_bucket_members(vectors, similarity))
-    members = materialize(Lookup(_blocks(members, similarity), ["node"]).join(members, "inner"))
-
-    seats = members.select(F.col("block").alias("meeting"), F.explode(F.array("node", "pivot")).alias("node"))
-    links = _verify(seats.distinct().withColumn("component", F.col("node")), vectors, similarity)
-    components = connected_components(links, similarity.task_links)
+    members = materialize(_open_members(_band_members(vectors, similarity.least), None))
+    blocks = _blocks(members, similarity)
+    seats = _seats_with_pivots(Lookup(blocks, ["node"]).join(members, "inner"))
+    components = connected_components(_verify(seats, vectors, similarity), similarity.task_links)
 
-    spread = members.where("n_blocks > 1")
+    spread = blocks.where("n_blocks > 1")
     if spread.isEmpty():
         return components
-    links = _verify(_seats_across_blocks(spread, components), vectors, similarity)
-    return connected_components(links.union(components), similarity.task_links)
-
-
-def _reach(total: Column | np.ndarray, private: Column | np.ndarray, least: float) -> Column | np.ndarray:
-    """The greatest total weight that a partner can have.
-
-    Two texts share no more than one's weight that is not private, and their union holds the other's total
-    weight as well as that private part.
-    """
-    return (total - private) / least - private
-
-
-def _bucket_members(vectors: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each `node` of a `bucket` in which it may have a partner, its `size`, and the most typical one as `pivot`."""
-    members = vectors.select(
+    members = _prefix_members(Lookup(spread, ["node"]).join(vectors, "inner"), similarity.least)
+    for seating in (lambda rows: _seats_with_pivots(rows.where("component != pivot.component")), _seats_across_blocks):
+        members = materialize(_open_members(members, components))
+        if members.isEmpty():
+            break
+        links = _verify(seating(members), vectors, similarity)
+        components = connected_components(links.union(components), similarity.task_links)
+    return components
+
+
+def _band_members(vectors: DataFrame, least: float) -> DataFrame:
+    """Each `node` once for each of its bands, as `bucket`, with its `total` weight, its `reach` and its `size`."""
+    return vectors.select(
         "node",
         "total",
-        _reach(F.col("total"), F.col("private"), similarity.least).alias("reach"),
-        (F.col("private") / F.col("total")).alias("private_share"),
+        reach(F.col("total"), F.col("private"), least).alias("reach"),
         (F.length("weights") / 4).alias("size"),
         F.explode("bands").alias("bucket"),
     )
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("n"),
-        F.min(F.struct("private_share", "node"))["node"].alias("pivot"),
-        F.min("total").alias("least_total"),
-        F.max("reach").alias("most_reach"),
-    )
-    shared = lookup_join(members, buckets.where("n > 1").drop("n"), ["bucket"], "inner")
-    return shared.where("reach >= least_total AND total <= most_reach").select("bucket", "node", "size", "pivot")
+
+
+def _prefix_members(vectors: DataFrame, least: float) -> DataFrame:
+    """Each `node` once for every shingle that can be the rarest one it shares with a partner, and its `reach` then."""
+
+    def prefixes(batches):
+        for texts, totals, shingles, weights in all_pieces(batches):
+            weights, offsets = flattened(weights, np.float32)
+            rows, before = owners(offsets), np.cumsum(weights, dtype=np.float64) - weights
+            total, skipped = totals.to_numpy()[rows], before - before[offsets[rows]]
+            members = {"text": texts.take(rows), "total": total, "reach": reach(total, skipped, least)}
+            members["bucket"], _ = flattened(shingles, np.int64)
+            yield pa.record_batch(members).filter(total - skipped >= least * total)
+
+    texts = vectors.select(F.struct("node", "block", "share", "is_vast").alias("text"), "total", "shingles", "weights")
+    schema = f"{texts.select('text').schema.toNullable().toDDL()}, total double, reach double, bucket bigint"
+    return texts.mapInArrow(prefixes, schema).select("text.*", "total", "reach", "bucket")
+
+
+def _open_members(members: DataFrame, components: DataFrame | None) -> DataFrame:
+    """The members that may have a partner from another `component` in their bucket, with the bucket's `pivot`."""
+    if components is None:
+        members = members.withColumn("component", F.col("node"))
+    else:
+        members = Lookup(components, ["node"]).join(members.drop("component", "pivot"))
+        members = members.withColumn("component", F.coalesce("component", "node"))
+    most_typical = F.struct((F.col("reach") / F.col("total")).alias("share"), "node")
+    summary = {
+        "is_open": F.min("component") < F.max("component"),
+        "pivot": F.max_by(F.struct("node", "component"), most_typical),
+        "least_total": F.min("total"),
+        "most_reach": F.max("reach"),
+    }
+    buckets = members.groupBy("bucket").agg(*named(summary)).where("is_open").drop("is_open")
+    joined = lookup_join(members, buckets, ["bucket"], "inner")
+    return joined.where("reach >= least_total AND total <= most_reach").select(*members.columns, "pivot")
 
 
 def _blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member's `block`, and the `n_blocks` of its neighbourhood."""
-    stars = members.selectExpr("node AS left", "pivot AS right")
+    """Each member's `block`, the `share` of one that it fills, and the `n_blocks` of its neighbourhood.
+
+    That `is_vast` if it has more blocks than the text has shingles that can be the rarest shared one.
+    """
+    stars = members.selectExpr("node AS left", "pivot.node AS right")
     share = F.greatest(F.max("size") / similarity.block_shingles, F.lit(1 / similarity.block_texts))
-    nodes = members.groupBy("node").agg(share.alias("share"))
+    nodes = members.groupBy("node").agg(share.alias("share"), F.max("size").alias("size"))
     nodes = materialize(nodes.join(connected_components(stars, similarity.task_links).hint("merge"), "node"))
     large = nodes.groupBy("component").agg(F.ceil(F.sum("share")).alias("n_blocks")).where("n_blocks > 1")
     nodes = lookup_join(nodes, large, ["component"]).fillna({"n_blocks": 1})
     block = F.xxhash64("component", F.pmod(F.xxhash64("node"), "n_blocks"))
-    return materialize(nodes.select("node", block.alias("block"), "n_blocks"))
-
-
-def _seats_across_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
-    """A `meeting` for each two blocks, of their texts in the buckets where they are not all linked yet."""
-    members = Lookup(components, ["node"]).join(members).withColumn("component", F.coalesce("component", "node"))
-    # A cell is a block's part of a bucket. It is pure if all its texts are in one component.
-    pure = F.when(F.min("component") == F.max("component"), F.min("component"))
-    texts = F.collect_list(F.struct("node", "component"))
-    cells = materialize(members.groupBy("bucket", "block").agg(pure.alias("pure"), texts.alias("texts")))
-
-    # The many pure cells of a bucket's main component are never paired with each other.
-    sizes = cells.where("pure IS NOT NULL").groupBy("bucket", "pure").count().where("count > 1")
-    mains = sizes.groupBy("bucket").agg(F.max_by("pure", "count").alias("main"))
-    cells = lookup_join(cells, mains, ["bucket"]).withColumn("is_main", F.expr("coalesce(pure = main, false)"))
-    others = cells.where("NOT is_main").select("bucket", F.struct("block", "pure", "texts").alias("other"))
-    pairs = balanced_join(cells, materialize(others), ["bucket"])
-    pairs = pairs.where("(is_main OR block < other.block) AND coalesce(pure != other.pure, true)")
-
+    is_vast = F.col("n_blocks") > F.col("size") * (1 - similarity.threshold)
+    return materialize(nodes.select("node", block.alias("block"), "share", "n_blocks", is_vast.alias("is_vast")))
+
+
+def _seats_with_pivots(members: DataFrame) -> DataFrame:
+    """A `meeting` for each block, of its members and their pivots."""
+    seated = F.inline(F.array(F.struct("node", "component"), "pivot"))
+    return members.select(F.col("block").alias("meeting"), seated).distinct()
+
+
+def _seats_across_blocks(members: DataFrame) -> DataFrame:
+    """A `meeting` for each two blocks, of the texts that have a bucket in common and may yet be linked."""
+    # A cell is a block's part of a bucket. It is pure if all its texts are in one component. Those of the
+    # bucket's main component have cells of their own, which are never paired with each other.
+    summary = {
+        "pure": F.when(F.min("component") == F.max("component"), F.min("component")),
+        "least_total": F.min("total"),
+        "most_reach": F.max("reach"),
+        "texts": F.collect_list(F.struct("node", "component")),
+    }
+    cells = materialize(_with_sides(members).groupBy("bucket", "block", "is_main").agg(*named(summary)))
+    others = cells.where("NOT is_main").select("bucket", F.struct("block", *summary).alias("other"))
+    pairs = (
+        balanced_join(cells, others, ["bucket"])
+        .where("(is_main OR block <= other.block) AND coalesce(pure != other.pure, true)")
+        .where("least_total <= other.most_reach AND other.least_total <= most_reach")
+    )
     meeting = F.xxhash64(F.least("block", "other.block"), F.greatest("block", "other.block"))
     seated = F.array_distinct(F.flatten(F.collect_list(F.concat("texts", "other.texts"))))
     return pairs.groupBy(meeting.alias("meeting")).agg(seated.alias("texts")).select("meeting", F.inline("texts"))
 
 
+def _with_sides(members: DataFrame) -> DataFrame:
+    """Add `is_main`, which marks a bucket's largest component.
+
+    In a vast neighbourhood a bucket's texts are strewn over the blocks, and would meet one pair at a time. There,
+    the bucket's main texts and its others are each cut into full blocks of their own.
+    """
+    parts = members.groupBy("bucket", "component").agg(F.sum("share").alias("share"))
+    main = F.max(F.struct("share", "component"))
+    buckets = parts.groupBy("bucket").agg(main.alias("main"), F.sum("share").alias("whole"))
+    sides = lookup_join(members, buckets, ["bucket"]).withColumn("is_main", F.expr("component = main.component"))
+    n_blocks = F.expr("greatest(1, ceil(if(is_main, main.share, whole - main.share)))")
+    own_block = F.xxhash64("bucket", "is_main", F.pmod(F.xxhash64("node"), n_blocks))
+    return sides.withColumn("block", F.when(F.col("is_vast"), own_block).otherwise(F.col("block")))
+
+
 def _verify(seats: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """Bring the vectors of each `meeting` together, and return the links that join their components."""
     seated = balanced_join(vectors.drop("digest"), materialize(seats), ["node"])
     return seated.groupBy("meeting").applyInArrow(
-        lambda meeting: _spanning_links(meeting, similarity.least), "left bigint, right bigint"
+        lambda meeting: spanning_links(meeting, similarity.least), "left bigint, right bigint"
     )
-
-
-def _spanning_links(meeting: pa.Table, least: float) -> pa.Table:
-    shingles, offsets = flattened(meeting["shingles"], np.uint64)
-    weights, _ = flattened(meeting["weights"], np.float32)
-    vocabulary, columns = np.unique(shingles, return_inverse=True)
-    bands = meeting["bands"].combine_chunks().flatten().to_numpy().reshape(meeting.num_rows, -1)
-    components, totals, privates = (meeting[name].to_numpy() for name in ("component", "total", "private"))
-    reaches, sizes = _reach(totals, privates, least), np.diff(offsets)
-
-    labels, own_weights = components.copy(), np.zeros(len(vocabulary), np.float32)
-    for text in range(1, meeting.num_rows):
-        is_open = (labels[:text] != labels[text]) & (totals[:text] <= reaches[text]) & (totals[text] <= reaches[:text])
-        mates = np.flatnonzero(is_open)
-        mates = mates[(bands[mates] == bands[text]).any(axis=1)]
-        if not len(mates):
-            continue
-        own, theirs = slice(offsets[text], offsets[text + 1]), ranges(offsets[mates], sizes[mates])
-        own_weights[columns[own]] = weights[own]
-        overlaps = np.minimum(own_weights[columns[theirs]], weights[theirs])
-        common = row_sums(overlaps, offsets_of(sizes[mates]), np.float64)
-        own_weights[columns[own]] = 0
-        partners = mates[common >= least * (totals[text] + totals[mates] - common)]
-        labels[np.isin(labels, labels[partners])] = labels[text]
-    moved = labels != components
-    return pa.table({"left": components[moved], "right": labels[moved]})

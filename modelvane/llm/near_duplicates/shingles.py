@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelvane.llm.arrays import as_binary, flattened, offsets_of, owners, ranges, row_sums
-from modelvane.llm.frames import in_pieces
+from modelvane.llm.frames import all_pieces
 from modelvane.llm.near_duplicates.sampling import band_keys
 from modelvane.llm.near_duplicates.settings import Similarity
 from modelvane.llm.words import Words, gram_hashes
@@ -54,10 +54,10 @@ _VECTOR_DDL = (
 def weighted_vectors(texts: DataFrame, n_texts: int, n_bytes: int, similarity: Similarity) -> DataFrame:
     """A vector for each different `digest` and `text` that can have a near duplicate.
 
-    `n_texts` and `n_bytes` count the different texts. A vector has a number, `node`, its packed `shingles` and
-    `weights`, the keys of its `bands`, its `total` weight and the `private` part of that, on shingles that no other
-    text has. Those are folded into one shingle, which changes no similarity. A text whose private part alone keeps
-    it below the threshold needs no vector.
+    `n_texts` and `n_bytes` count the different texts. A vector has a number, `node`; its packed `shingles` and
+    `weights`, the rarest first; the keys of its `bands`; its `total` weight; and the `private` part of that, on
+    shingles that no other text has. Those are folded into one shingle, which changes no similarity. A text whose
+    private part alone keeps it below the threshold needs no vector.
     """
     n_shards = max(1, math.ceil(n_bytes / similarity.shard_bytes))
     shards = (
@@ -88,7 +88,7 @@ def inverse_frequency(frequencies: np.ndarray, n_texts: int) -> np.ndarray:
 def _hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text that has words, as their 32-bit hashes. Copies that the task has met are left out."""
     seen = set()
-    for digests, texts in (piece for batch in batches for piece in in_pieces(batch.columns)):
+    for digests, texts in all_pieces(batches):
         if len(seen) > _REMEMBERED_TEXTS:
             seen.clear()
         fresh = {digest: row for row, digest in enumerate(digests.to_pylist()) if digest not in seen}
@@ -150,11 +150,12 @@ class _Shard:
         for text, (start, stop) in enumerate(pairwise(self.offsets)):
             if totals[text] - privates[text] < similarity.least * totals[text]:
                 continue
-            own_weights, kept = weights[start:stop], ~is_private[start:stop]
+            columns, own_weights, kept = self.columns[start:stop], weights[start:stop], ~is_private[start:stop]
             if privates[text]:
                 stand_in = kept.argmin()
                 own_weights[stand_in], kept[stand_in] = privates[text], True
-            vector = self.hashes[self.columns[start:stop][kept]], own_weights[kept]
+            order = np.flatnonzero(kept)[np.argsort(frequencies[columns[kept]], kind="stable")]
+            vector = self.hashes[columns[order]], own_weights[order]
             bands = band_keys(*vector, similarity.bands, similarity.band_samples)
             packed = (values.tobytes() for values in vector)
             rows.append((self.digests[text], self.number << 32 | text, *packed, totals[text], privates[text], bands))

@@ -79,6 +79,18 @@ def test_classes_equal_brute_force(spark, families):
     assert 50 < len(set(expected)) < len(set(texts)) - 50
 
 
+@pytest.mark.parametrize("block_texts", [4, 60])
+def test_no_link_is_lost_in_a_large_family_whose_members_share_their_edits(spark, block_texts):
+    rng = random.Random(7)
+    words = prose(rng, 70).split()
+    gaps = [rng.sample(range(4, 70, 4), rng.choice([2, 2, 3, 4])) for _ in range(260)]
+    texts = [" ".join(word for at, word in enumerate(words) if at not in left_out) for left_out in gaps]
+    expected = brute_force_classes(texts)
+    assert 10 < len(set(expected)) < 200
+    classes = near_duplicate_classes(documents(spark, texts), Similarity(block_texts=block_texts))
+    assert by_id(classes, "class_id") == expected
+
+
 def test_no_link_is_lost_when_groups_outgrow_tasks_and_broadcasts(spark, families, setting):
     texts, expected = families
     setting(BROADCAST_SETTING, "-1")
