@@ -36,6 +36,8 @@ MIN_SCORE = 0.25
 # The profiles are broadcast. This many n-grams are enough for 2,500 languages.
 MAX_PROFILE_ROWS = 1_000_000
 
+_LETTER = r"\p{L}"
+
 _BITS, _BLANK = 21, ord(" ")
 _LAST_CHARACTER = 2**_BITS - 1
 
@@ -63,21 +65,27 @@ def identify_languages(docs: DataFrame, profiles: DataFrame, *, text_col: Column
     languages the first by name wins. A text that is null or has no letter gets 'und' and score 0, as do all
     texts if there is no profile. Nothing is shuffled, and repeated rows stay.
     """
-    table = profiles.select("lang", "rank", "gram").limit(MAX_PROFILE_ROWS + 1).toArrow()
-    if table.num_rows > MAX_PROFILE_ROWS:
-        raise ValueError(f"profiles of more than {MAX_PROFILE_ROWS} n-grams; is the label really a language?")
-    identify = text_function(_Profiles.of(table).identify, "lang_pred string, score double")
-    return with_fields(docs, identify(whole_text(text_col)))
+    return _identified(docs, _Profiles.collect(profiles), text_col)
 
 
 def keep_identified(
     docs: DataFrame, profiles: DataFrame, *, text_col: ColumnOrName = "text", min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, unchanged, whose text has a letter and fits one of the profiles with at least `min_score`."""
-    judged = identify_languages(packed(docs, text=column(text_col)), profiles)
+    """The rows, unchanged, whose text has a letter and fits one of the profiles with at least `min_score`.
+
+    Without any profile there is nothing to judge by, and every text with a letter stays.
+    """
+    known = _Profiles.collect(profiles)
+    if not known.size:
+        return docs.where(whole_text(text_col).rlike(_LETTER))
+    judged = _identified(packed(docs, text=column(text_col)), known, "text")
     return unpacked(judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)))
 
 
+def _identified(docs: DataFrame, profiles: _Profiles, text_col: ColumnOrName) -> DataFrame:
+    return with_fields(docs, text_function(profiles.identify, "lang_pred string, score double")(whole_text(text_col)))
+
+
 @dataclass(frozen=True)
 class _Profiles:
     """For each of `grams`, between `offsets`, the `languages` whose profile has it and its `ranks` there."""
@@ -90,7 +98,10 @@ class _Profiles:
     size: int
 
     @classmethod
-    def of(cls, table: pa.Table) -> _Profiles:
+    def collect(cls, profiles: DataFrame) -> _Profiles:
+        table = profiles.select("lang", "rank", "gram").limit(MAX_PROFILE_ROWS + 1).toArrow()
+        if table.num_rows > MAX_PROFILE_ROWS:
+            raise ValueError(f"profiles of more than {MAX_PROFILE_ROWS} n-grams; is the label really a language?")
         labels, ranks, grams = (values.to_numpy() for values in table.sort_by("gram").columns)
         names, languages = np.unique(labels, return_inverse=True)
         distinct, repeats = np.unique(grams, return_counts=True)
@@ -98,7 +109,7 @@ class _Profiles:
 
     def identify(self, texts: pa.Array) -> pa.Array:
         trigrams, offsets = _trigrams(texts)
-        has_letter = pc.match_substring_regex(texts, r"\p{L}").to_pylist()
+        has_letter = pc.match_substring_regex(texts, _LETTER).to_pylist()
         verdicts = [
             self._nearest(trigrams[start:stop]) if is_text else (UNDETERMINED, 0.0)
             for (start, stop), is_text in zip(pairwise(offsets), has_letter)

@@ -104,6 +104,7 @@ def test_empty_tables(spark, profiles):
     assert identify_languages(documents(spark, []), profiles).count() == 0
     nothing = learn_profiles(documents(spark, []))
     assert by_id(identify_languages(documents(spark, ["words", None]), nothing), "lang_pred") == ["und", "und"]
+    assert by_id(keep_identified(documents(spark, ["words", None, "42"]), nothing), "text") == ["words"]
 
 
 def test_profiles_too_large_to_broadcast_are_refused(spark, profiles, monkeypatch):
