@@ -1,6 +1,9 @@
 """The jobs on the sample tables, on tables of odd rows and on empty ones."""
 
 import random
+import re
+import runpy
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -73,3 +76,11 @@ def test_jobs_run_from_the_command_line(spark, sample_dir, tmp_path):
     arguments = ["run", "token_counts", sample_dir, "limit=5", "--output", f"{tmp_path}/counts"]
     assert main([*arguments, "--fail-if", "over_limit"], JOBS) == 3
     assert pq.read_table(tmp_path / "counts").column_names == ["doc_id", "n_bytes", "n_tokens", "over_limit"]
+
+
+def test_the_readme_example(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("modelvane.session.build_session", lambda: spark)
+    readme = Path(jobs.__file__).with_name("README.md").read_text(encoding="utf-8")
+    (tmp_path / "example.py").write_text(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], encoding="utf-8")
+    rows = runpy.run_path(str(tmp_path / "example.py"))["cleaned"].orderBy("doc_id").collect()
+    assert [(row.doc_id, len(row.pseudonyms)) for row in rows] == [(1, 1), (3, 0)]
