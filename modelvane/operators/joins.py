@@ -17,6 +17,9 @@ from modelvane.session import materialize, run_together
 BROADCAST_SETTING = "spark.modelvane.broadcastBytes"
 BROADCAST_BYTES = 64 * 2**20
 
+# What a row takes in a broadcast hash table besides its values.
+_HASH_ENTRY_BYTES = 96
+
 # A key is hot from this share of a table's rows on, so there are at most 1,000 hot keys.
 HOT_SHARE = 0.001
 HOT_MIN_ROWS = 100
@@ -66,13 +69,14 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    return size_in_bytes(rows) <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    return size_in_bytes(rows, _HASH_ENTRY_BYTES) <= limit
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """About how much memory the rows take, measured on their values."""
+def size_in_bytes(rows: DataFrame, overhead: int = 0) -> int:
+    """About how much memory the rows take, measured on their values, with an `overhead` for each."""
     row_bytes = total(_value_bytes(column(field.name), field.dataType) for field in rows.schema)
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return rows.agg(F.sum(row_bytes + overhead)).first()[0] or 0
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> set[int]:

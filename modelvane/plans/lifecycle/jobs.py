@@ -39,7 +39,7 @@ from modelvane.session import small_table
 from modelvane.sources.catalog import Namespace
 from modelvane.sources.merges import merge_labels, merge_rows
 from modelvane.sources.partitioned import AppendOnlyTable, RevisableTable
-from modelvane.sources.tables import read_table
+from modelvane.sources.tables import CATALOG_PREFIX, read_table
 
 LINEITEM_MONITOR = MonitorSpec(
     table="lineitem",
@@ -78,11 +78,13 @@ def monitor_own_table(
     """Monitor any table by its real schema, with or without a model, and return each column's profile and drift.
 
     `spec` names the table, or the path of Parquet data together with a `name`, and the roles of its columns. The
-    default monitors `lineitem` by month, as `mine`. With `copy`, the table is first saved under the monitor's name.
+    default monitors `lineitem` by month, as `mine`. With `copy`, files are first saved as a table under the monitor's
+    name. A table of the catalog is always read where it is.
     """
-    spec = MonitorSpec(**spec) if isinstance(spec, Mapping) else spec or LINEITEM_MONITOR
+    if not isinstance(spec, MonitorSpec):
+        spec = MonitorSpec(**spec) if spec and "table" in spec else replace(LINEITEM_MONITOR, **(spec or {}))
     monitor = Monitor(Namespace.open(spark, catalog, schema), spec, data_dir=data_dir)
-    if copy:
+    if copy and not data_dir.startswith(CATALOG_PREFIX):
         monitor = monitor.copied_into_schema()
     monitor.refresh()
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -68,6 +70,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), saved._jdf.schema(), False), spark)
 
 
+class ScratchTable:
+    """`rows`, written as Parquet to a new folder within the shared one and read from there."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        self._folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+        rows.write.parquet(self._folder)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder)
+
+    def remove(self) -> None:
+        """Delete the folder that this table made, once its rows are no longer needed."""
+        files, path = locate(self.rows.sparkSession, self._folder)
+        files.delete(path, True)
+
+
+def locate(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
+    """A path's file system, and the path. Going through Hadoop reaches every store that Spark itself can read."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def compiled_apart(rows: DataFrame) -> DataFrame:
     """Keep the code generated for `rows` apart from that of later steps. Nothing is shuffled or merged.
 

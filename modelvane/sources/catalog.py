@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import dropwhile
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from modelvane.functions.values import quoted, text_literal
@@ -156,7 +157,15 @@ class Table:
 
     def _register(self, manifest: Manifest) -> None:
         layout = f"PARTITIONED BY ({quoted(manifest.partition_col)})" if manifest.partition_col else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self} ({manifest.columns}) USING parquet {layout}")
+        try:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self} ({manifest.columns}) USING parquet {layout}")
+        except PySparkException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            raise FileExistsError(
+                f"{self} has files from another writer, but the catalog does not list it. To come back to such a "
+                "table in a later session, use a catalog that outlives the session, such as a Hive metastore."
+            ) from error
         self.spark.sql(f"ALTER TABLE {self} SET LOCATION {text_literal(f'{self._folder}/{manifest.generation}')}")
         self._add_partitions(manifest, manifest.partitions)
 

@@ -11,10 +11,11 @@ from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import asdict, dataclass, field, replace
 
-from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from modelvane.session import locate
+
 # Versions are written to two files in turn, so a write that is cut short leaves the version before it.
 _FILES = ("_manifest_even.json", "_manifest_odd.json")
 
@@ -45,21 +46,21 @@ class Manifest:
         latest = _latest(spark, folder)
         if latest is None:
             return None
-        files, generation = _locate(spark, f"{folder}/{latest.generation}")
+        files, generation = locate(spark, f"{folder}/{latest.generation}")
         return latest if files.exists(generation) else None
 
     def save(self, spark: SparkSession, folder: str) -> Manifest:
         """Make this the current version, and return it with its number."""
         latest = _latest(spark, folder)
         saved = replace(self, version=0 if latest is None else latest.version + 1)
-        files, path = _locate(spark, f"{folder}/{_FILES[saved.version % 2]}")
+        files, path = locate(spark, f"{folder}/{_FILES[saved.version % 2]}")
         with closing(files.create(path, True)) as stream:
             stream.write(json.dumps(asdict(saved)).encode())
         return saved
 
 
 def folder_entries(spark: SparkSession, folder: str) -> list[str]:
-    files, path = _locate(spark, folder)
+    files, path = locate(spark, folder)
     return [entry.getPath().getName() for entry in files.listStatus(path)]
 
 
@@ -69,7 +70,7 @@ def _latest(spark: SparkSession, folder: str) -> Manifest | None:
 
 
 def _read(spark: SparkSession, name: str) -> Manifest | None:
-    files, path = _locate(spark, name)
+    files, path = locate(spark, name)
     if not files.exists(path):
         return None
     try:
@@ -81,9 +82,3 @@ def _read(spark: SparkSession, name: str) -> Manifest | None:
         if error.java_exception.getClass().getName() in _HALF_WRITTEN:
             return None
         raise
-
-
-def _locate(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
-    """A path and its file system. Going through Hadoop reaches every store that Spark itself can read."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

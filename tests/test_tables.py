@@ -156,6 +156,15 @@ def test_a_rewrite_refuses_rows_of_other_partitions(spark, table):
     assert contents(table) == before
 
 
+def test_files_of_a_table_that_the_catalog_forgot_are_left_alone(spark, namespace):
+    orphan = Path(urlparse(namespace.location).path) / "forgotten" / "part-0.parquet"
+    orphan.parent.mkdir()
+    orphan.touch()
+    with pytest.raises(FileExistsError, match="catalog that outlives the session"):
+        namespace.table("forgotten").replace(spark.range(3))
+    assert orphan.exists()
+
+
 def test_a_small_batch_reads_little_of_a_stored_day(spark, namespace):
     table = TimeOrderedTable.by_day_of(namespace.table("events"), "at")
     events = spark.range(400_000).select("id", F.timestamp_seconds(F.col("id") * 7_919 % 86_400).alias("at"))
