@@ -10,7 +10,6 @@ columns pass through whatever their names, and a table without rows gives one wi
 from __future__ import annotations
 
 import argparse
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +21,15 @@ from modelvane.llm.jobs import MAX_EPOCHS, MIX_BUDGET, SOURCE_WEIGHTS
 from modelvane.llm.languages import keep_identified, learn_profiles
 from modelvane.llm.mixing import Mix, weights_in_turn
 from modelvane.llm.near_duplicates import drop_near_duplicates
-from modelvane.session import build_session, shared_folder
+from modelvane.session import ScratchTable, build_session
 from modelvane.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that fit none of them.
 
-    Null texts and those without a letter go, and so does everything if no document has a label. A document
-    without a label is judged by its text like any other. Repeated rows stay.
+    Null texts and those without a letter go; if no document has a label, only these do. A document without a
+    label is judged by its text like any other. Repeated rows stay.
     """
     return keep_identified(docs, learn_profiles(docs))
 
@@ -82,14 +81,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`.
 
     Each result is written as Parquet to the session's shared folder and read again, so a lost executor never
-    sends the work back beyond the stage that is running.
+    sends the work back beyond the stage that is running. It is removed once the next result has been written.
     """
-    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for _, stage in STAGES:
+        result = ScratchTable(stage(spark, docs, sf_dir))
+        if previous:
+            previous.remove()
+        docs, previous = result.rows, result
     return docs
 
 
