@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from modelvane.llm.feistel import let
 
 # A number stands on its own: it is not a part of a word or of a longer dotted number. A time may follow a date.
-_OPENS = r"(?<![0-9A-Za-z])(?<![0-9]\.)"
+# Testing its first character before anything else rules out nearly every position at once.
+_OPENS = r"(?=[0-9A-Z(+])(?<![0-9A-Za-z])(?<![0-9]\.)"
 _CLOSES = r"(?:(?![0-9A-Za-z]|\.[0-9])|(?=T[0-9]))"
 
 # A character is replaced by one of its own alphabet, in the same case.
