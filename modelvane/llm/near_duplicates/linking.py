@@ -1,8 +1,8 @@
 """Bringing together the texts that share a band, without listing their pairs.
 
 Texts that buckets connect form a neighbourhood, which is cut into blocks of bounded size. A task gets a block's
-vectors once, together with the most typical text of each of their buckets, its pivot. Nearly every neighbourhood
-is one block and is then done, and the pivots join a large group of copies in linear work.
+vectors once, and for each of them a pivot: the most typical text of its buckets. Nearly every neighbourhood is
+one block and is then done, and the pivots join a large group of copies in linear work.
 
 In a large neighbourhood nearly all texts share a band, so bands cannot narrow down the links that are still
 missing. Those are found by prefix filtering (Xiao, Wang, Lin and Yu 2008), which is exact: two similar texts share
@@ -83,10 +83,10 @@ def _open_members(members: DataFrame, components: DataFrame | None) -> DataFrame
     else:
         members = Lookup(components, ["node"]).join(members.drop("component", "pivot"))
         members = members.withColumn("component", F.coalesce("component", "node"))
-    most_typical = F.struct((F.col("reach") / F.col("total")).alias("share"), "node")
+    typicality = (F.col("reach") / F.col("total")).alias("typicality")
     summary = {
         "is_open": F.min("component") < F.max("component"),
-        "pivot": F.max_by(F.struct("node", "component"), most_typical),
+        "pivot": F.max(F.struct(typicality, "node", "component")),
         "least_total": F.min("total"),
         "most_reach": F.max("reach"),
     }
@@ -112,9 +112,10 @@ def _blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _seats_with_pivots(members: DataFrame) -> DataFrame:
-    """A `meeting` for each block, of its members and their pivots."""
-    seated = F.inline(F.array(F.struct("node", "component"), "pivot"))
-    return members.select(F.col("block").alias("meeting"), seated).distinct()
+    """A `meeting` for each block, of its members and the most typical pivot of each."""
+    nodes = members.groupBy("block", "node", "component").agg(F.max("pivot").alias("pivot"))
+    seated = F.inline(F.array(F.struct("node", "component"), F.struct("pivot.node", "pivot.component")))
+    return nodes.select(F.col("block").alias("meeting"), seated).distinct()
 
 
 def _seats_across_blocks(members: DataFrame) -> DataFrame:
