@@ -60,25 +60,29 @@ def weighted_vectors(texts: DataFrame, n_texts: int, n_bytes: int, similarity: S
     private part alone keeps it below the threshold needs no vector.
     """
     n_shards = max(1, math.ceil(n_bytes / similarity.shard_bytes))
+    # Dealt in turn rather than by hash, so that every task gets as many shards as the others.
+    n_tasks = min(n_shards, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shards = (
         texts.select("digest", "text")
         .mapInArrow(_hashed_words, "digest binary, words binary")
-        .withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(n_shards)))
-        .repartition("shard")
+        .withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(n_shards)).cast("int"))
+        .repartitionById(n_tasks, "shard")
         .dropDuplicates(["shard", "digest"])
         .groupBy("shard")
     )
     counts = shards.applyInArrow(
         lambda shard: _Shard.of(shard, similarity.shingle_words).counts(n_shards),
-        "sender bigint, range bigint, hashes binary, counts binary",
+        "sender int, range int, hashes binary, counts binary",
     )
-    totals = counts.groupBy("range").applyInArrow(_range_totals, "sender bigint, range bigint, totals binary")
+    by_range = counts.repartitionById(n_tasks, "range").groupBy("range")
+    totals = by_range.applyInArrow(_range_totals, "sender int, range int, totals binary")
 
     def vectors(shard, replies):
         frequencies, _ = flattened(replies.sort_by("range")["totals"], np.float32)
         return _Shard.of(shard, similarity.shingle_words).vectors(frequencies, n_texts, similarity)
 
-    return shards.cogroup(totals.groupBy("sender")).applyInArrow(vectors, _VECTOR_DDL)
+    by_sender = totals.repartitionById(n_tasks, "sender").groupBy("sender")
+    return shards.cogroup(by_sender).applyInArrow(vectors, _VECTOR_DDL)
 
 
 def inverse_frequency(frequencies: np.ndarray, n_texts: int) -> np.ndarray:
@@ -133,8 +137,8 @@ class _Shard:
         low_bytes = self.hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SENT_BYTES]
         return pa.table(
             {
-                "sender": np.full(len(filled), self.number),
-                "range": filled.astype(np.int64),
+                "sender": np.full(len(filled), self.number, np.int32),
+                "range": filled.astype(np.int32),
                 "hashes": as_binary(low_bytes.ravel(), offsets_of(sizes) * _SENT_BYTES),
                 "counts": as_binary(np.bincount(self.columns).astype(np.uint32), offsets_of(sizes)),
             }
