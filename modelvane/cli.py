@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from modelvane.monitor import commands as monitor_commands
 from modelvane.plans import Job, all_jobs, jobs_of
 from modelvane.session import build_session
+from modelvane.sources.catalog import dropping_trials
 
 EXIT_CONDITION_MET = 3
 
@@ -41,7 +42,8 @@ def main(
         inspect.signature(job).bind(None, *folders, **settings)
     except (TypeError, ValueError) as problem:
         parser.error(str(problem))
-    return _run(lambda spark: job(spark, *folders, **settings), options)
+    with dropping_trials():
+        return _run(lambda spark: job(spark, *folders, **settings), options)
 
 
 def _parser(job_names: Sequence[str], program: str, purpose: str) -> argparse.ArgumentParser:

@@ -138,9 +138,8 @@ class Monitor:
 
     def delete(self, drop_source: bool = False) -> None:
         """Remove the definition and all saved results and, only if asked, the log. Missing tables are no error."""
-        if drop_source:
-            self.source.drop()
-        for table in monitor_tables(self.namespace, self.spec.monitor_name):
+        source = [self.source, self.source.beside("validation")] if drop_source else []
+        for table in (*source, *monitor_tables(self.namespace, self.spec.monitor_name)):
             table.drop()
 
     def inputs(self, needs_baseline: bool = False) -> tuple[DataFrame, DataFrame | None]:

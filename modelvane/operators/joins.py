@@ -49,10 +49,12 @@ class Lookup:
         """Whether a join leaves the rows where they are."""
         return fits_broadcast(self.table)
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "left", row_keys: DataFrame | None = None) -> DataFrame:
+        """A caller who has the `row_keys` at hand saves the pass over the rows that finds the hot ones."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
-        return _salted_join(rows, self.table, self.keys, how, hot_keys(rows, self.keys), set())
+        hot = hot_keys(rows if row_keys is None else row_keys, self.keys)
+        return _salted_join(rows, self.table, self.keys, how, hot, set())
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

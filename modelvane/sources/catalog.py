@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import secrets
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import dropwhile
@@ -22,6 +24,22 @@ _TABLE_NAME = re.compile(r"\w+", re.ASCII)
 # The table property that tells which version of the manifest the catalog has caught up with.
 _VERSION = "modelvane.version"
 
+_trials: ContextVar[list[Namespace]] = ContextVar("trials")
+
+
+@contextmanager
+def dropping_trials() -> Iterator[None]:
+    """At the end of the block, drop the schemas that it made for jobs which were given none."""
+    token = _trials.set(made := [])
+    try:
+        yield
+    finally:
+        _trials.reset(token)
+        for namespace in made:
+            namespace.spark.sql(f"DROP SCHEMA {namespace} CASCADE")
+            if namespace.spark.catalog.currentDatabase() == namespace.schema:
+                namespace.spark.catalog.setCurrentDatabase("default")
+
 
 @dataclass(frozen=True)
 class Namespace:
@@ -47,6 +65,8 @@ class Namespace:
         if not (namespace.catalog and namespace.schema):
             raise ValueError("catalog and schema names must not be blank")
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} {location}")
+        if location:
+            _trials.get([]).append(namespace)
         return namespace
 
     def __str__(self) -> str:

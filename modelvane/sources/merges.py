@@ -90,11 +90,11 @@ class _Overlay:
     @property
     def matches(self) -> DataFrame:
         """Each winner once for every day on which the log has its key, with the number `n` of those rows."""
-        return self._survey.where("correction IS NOT NULL")
+        return self._census.where("correction IS NOT NULL")
 
     def save(self, corrected: Callable[[DataFrame], DataFrame], added: DataFrame | None = None) -> None:
         """Bring the target to the `corrected` rows, which are given their `correction`, and the `added` ones."""
-        day, parts = self.target.partition_col, self._survey.select(self.target.partition_col, "n", "digest")
+        day, parts = self.target.partition_col, self._census.select(self.target.partition_col, "n", "digest")
         if added is not None:
             added = materialize(added).withColumn(day, self.target.partition_of)
             parts = parts.union(added.select(day, F.lit(0), _digest(*map(column, added.columns))))
@@ -126,7 +126,7 @@ class _Overlay:
         return self.log if day in self.log.columns else self.log.withColumn(day, self.target.partition_of)
 
     @cached_property
-    def _survey(self) -> DataFrame:
+    def _census(self) -> DataFrame:
         """The rows (`n`) and their `digest`, per day and corrected key, and per day for all other keys together."""
         day, keys = self.target.partition_col, self._lookup.keys
         joined = self._lookup.join(self._dated_log.select(day, *keys, F.xxhash64(*keys, *self.watched).alias("_row")))

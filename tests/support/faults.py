@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen step."""
+"""Stopping a job at a chosen step, and making its tasks fail."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from itertools import count
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 
 @contextmanager
@@ -24,3 +26,15 @@ def stopping_at(owner: type, method: str, call: int = 1, after: bool = False) ->
 
     with patch.object(owner, method, interrupted), pytest.raises(Exception, match="planned stop"):
         yield
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but each task's first attempt fails after it has handed on a part of them."""
+
+    def relay(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("planned loss")
+
+    return rows.mapInArrow(relay, rows.schema)

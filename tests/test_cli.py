@@ -5,6 +5,7 @@ import runpy
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -12,6 +13,7 @@ from examples.bad_rollout import walk_through
 from modelvane.cli import EXIT_CONDITION_MET, main
 from modelvane.monitor import commands
 from modelvane.plans import all_jobs, jobs_of
+from modelvane.session import shared_folder
 from tests.support.tables import rows_of
 
 
@@ -39,6 +41,16 @@ def test_run_takes_settings_and_writes_the_result(spark, sample_dir, tmp_path):
     assert set(map(tuple, written.collect())) == {("1 month", "hang_time"), ("1 month", ":table")}
 
 
+def test_a_trial_run_leaves_no_schema_behind(spark, sample_dir):
+    def schemas():
+        folders = Path(urlparse(shared_folder(spark)).path).glob("modelvane_*")
+        return {schema.name for schema in spark.catalog.listDatabases()}, set(folders)
+
+    before = schemas()
+    assert main(["run", "publish_inference_log", sample_dir]) == 0
+    assert schemas() == before and spark.catalog.currentDatabase() in before[0]
+
+
 def test_exit_code_tells_whether_a_row_meets_the_condition(sample_dir):
     command = ["run", "log_health_check", sample_dir, "--fail-if"]
     assert main([*command, "hang_time_nulls > 0"]) == EXIT_CONDITION_MET

@@ -6,7 +6,6 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from modelvane.functions.draws import Draws
@@ -14,6 +13,7 @@ from modelvane.operators.joins import BROADCAST_SETTING, lookup_join
 from modelvane.operators.ordered import running_total
 from modelvane.session import CHECKPOINT_SETTING, materialize, shared_folder
 from modelvane.sources.partitioned import AppendOnlyTable, RevisableTable
+from tests.support.faults import failing_once
 from tests.support.tables import assert_same_rows
 
 
@@ -24,18 +24,6 @@ def rows(spark, setting):
     return keyed.withColumn("draw", Draws("id").normal("draw"))
 
 
-def failing_once(rows):
-    """The same rows, but each task's first attempt fails after it has handed on a part of them."""
-
-    def relay(batches):
-        for batch in batches:
-            yield batch
-            if TaskContext.get().attemptNumber() == 0:
-                raise OSError("planned loss")
-
-    return rows.mapInArrow(relay, rows.schema)
-
-
 def cluster_session(settings):
     context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     return SimpleNamespace(sparkContext=context, conf=settings)
