@@ -75,9 +75,9 @@ def drop_contaminated(
     window: int = WINDOW_WORDS,
 ) -> DataFrame:
     """The rows, unchanged, in which `find_contamination` hits no word."""
-    _, hits = _hits(docs, benchmark, id_col, text_col, window)
+    sizes, hits = _hits(docs, benchmark, id_col, text_col, window)
     contaminated = materialize(hits.select(*_KEYS).distinct())
-    return unpacked(looked_up(docs, contaminated, "left_anti", **_keys(id_col, text_col)))
+    return unpacked(looked_up(docs, _keys(id_col, text_col), contaminated, "left_anti", sizes))
 
 
 def _keys(id_col: ColumnOrName, text_col: ColumnOrName) -> dict[str, Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -73,12 +73,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return unpacked(both, **{name: F.col("added")[name] for name in both.schema["added"].dataType.names})
 
 
-def looked_up(rows: DataFrame, table: DataFrame, how: str, **keys: Column) -> DataFrame:
+def looked_up(
+    rows: DataFrame, keys: Mapping[str, Column], table: DataFrame, how: str, row_keys: DataFrame | None = None
+) -> DataFrame:
     """The packed rows, joined with a materialized `table` that has one row for each value of `keys`.
 
-    The texts stay where they are if the table is measured to be small. Otherwise hot keys are salted.
+    The texts stay where they are if the table is measured to be small. Otherwise hot keys are salted. With the
+    `row_keys` at hand, the texts need not be read an extra time to find those.
     """
-    return Lookup(table, list(keys)).join(packed(rows, **keys), how)
+    return Lookup(table, list(keys)).join(packed(rows, **keys), how, row_keys)
 
 
 def last_at_most(ascending: Column, value: Column) -> Column:

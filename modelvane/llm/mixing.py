@@ -65,13 +65,14 @@ class Mix:
         Only these few numbers are shuffled. The running total is taken over ranges of keys, so one source
         may hold any share of the rows, and there may be any number of sources.
         """
-        repeated = self._draw(docs).withColumn("_", F.explode(F.sequence(F.lit(1), "repeats")))
-        return repeated.select("doc_id", "source", "size", "quality", "source_size", "target", "copies")
+        rows = _repeated(self._draw(docs))
+        return rows.select("doc_id", "source", "size", "quality", "source_size", "target", "copies")
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: each row as often as the `manifest` says, with `epoch` numbering its copies from 0."""
-        taken = materialize(self._draw(docs).where("copies > 0").select(*_KEYS, "copies"))
-        chosen = looked_up(docs, taken, "inner", **self._keys())
+        drawn = self._draw(docs)
+        taken = materialize(drawn.where("copies > 0").select(*_KEYS, "copies"))
+        chosen = looked_up(docs, self._keys(), taken, "inner", _repeated(drawn))
         return unpacked(chosen, epoch=F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
     def _keys(self) -> dict[str, Column]:
@@ -122,6 +123,10 @@ def weights_in_turn(docs: DataFrame, weights: Sequence[float], source_col: Colum
     return ranked.select("source", pick(weights, ((F.col("rank") - 1) % len(weights)).cast("int")).alias("weight"))
 
 
+def _repeated(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
+
+
 def _water_level(sources: DataFrame, cap: Column, budget: float) -> float:
     """The size per unit of weight at which the capped targets add up to the budget, or all are capped.
 

@@ -42,16 +42,16 @@ def drop_near_duplicates(
 
     Null ids come last. Rows that tie are told apart by their content, so that reruns keep the same one.
     """
-    rows = _classified(docs, similarity, id_col, text_col).where("class_size > 1")
+    rows = materialize(_classified(docs, similarity, id_col, text_col).where("class_size > 1"))
     verdicts = rows.groupBy("doc_id", "digest").agg(F.count_if(_place() == F.col("first")).alias("n_kept"))
     exceptions = materialize(verdicts.where("n_kept != 1"))
     keys = _keys(id_col, text_col)
-    kept = unpacked(looked_up(docs, exceptions.drop("n_kept"), "left_anti", **keys))
+    kept = unpacked(looked_up(docs, keys, exceptions.drop("n_kept"), "left_anti", rows))
 
     repeated = exceptions.where("n_kept > 1")
     if repeated.isEmpty():
         return kept
-    ties = unpacked(looked_up(docs, repeated, "left_semi", **keys)).select(*named(keys), F.struct("*").alias("row"))
+    ties = unpacked(looked_up(docs, keys, repeated, "left_semi", rows)).select(*named(keys), F.struct("*").alias("row"))
     return kept.union(ties.groupBy(*keys).agg(F.min_by("row", F.md5(F.to_json("row"))).alias("row")).select("row.*"))
 
 

@@ -231,20 +231,21 @@ def _with_digits(value: Column, digits: Column) -> Column:
 def _alphabet(character: Column, alphabets: Sequence[str]) -> Column:
     """A character that is in none of the alphabets is an alphabet of its own, and so it stays."""
     fitting = F.filter(F.lit(list(alphabets)), lambda letters: letters.contains(F.lower(character)))
-    return F.coalesce(F.get(fitting, 0), F.lower(character))
+    return F.coalesce(F.get(fitting, 0), character)
 
 
 def _spelled(text: Column, alphabets: Sequence[str]) -> tuple[Column, Column]:
-    return (
-        F.transform(_characters(text), lambda each: F.position(F.lower(each), _alphabet(each, alphabets)) - 1),
-        F.transform(_characters(text), lambda each: F.length(_alphabet(each, alphabets))),
-    )
+    def symbol(character: Column) -> Column:
+        return F.greatest(F.position(F.lower(character), _alphabet(character, alphabets)) - 1, F.lit(0))
+
+    radices = F.transform(_characters(text), lambda character: F.length(_alphabet(character, alphabets)))
+    return F.transform(_characters(text), symbol), radices
 
 
 def _respelled(text: Column, symbols: Column, alphabets: Sequence[str]) -> Column:
     def replaced(character: Column, symbol: Column) -> Column:
         letter = F.substr(_alphabet(character, alphabets), symbol + 1, F.lit(1))
-        return F.when(character == F.lower(character), letter).otherwise(F.upper(letter))
+        return F.when(character.isin(F.lower(character), letter), letter).otherwise(F.upper(letter))
 
     return F.array_join(F.zip_with(_characters(text), symbols, replaced), "")
 

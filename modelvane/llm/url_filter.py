@@ -76,7 +76,7 @@ def judge_urls(
         for number in range(n_tries):
             share = rules.where(F.pmod(F.xxhash64("host", "path"), F.lit(n_tries)) == number)
             addresses = materialize(addresses.withColumn("match", F.greatest("match", _best_match(share))))
-        matched = looked_up(pages, addresses, "left", **address)
+        matched = looked_up(pages, address, addresses, "left")
     verdict = F.coalesce("match.verdict", F.lit(default))
     return unpacked(matched, host=F.col("host"), path=F.col("path"), rule=F.col("match.rule"), verdict=verdict)
 

@@ -1,11 +1,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from modelvane.operators.joins import BROADCAST_SETTING
 from modelvane.session import materialize, small_table
 from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, documents, prose, with_clashing_columns
-from tests.support.tables import assert_same_rows
+from tests.support.faults import failing_once
+from tests.support.tables import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +42,17 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, plan
     assert_same_rows(corpus_pipeline.run(spark, planted_dir), docs)
 
 
+def test_lost_tasks_hot_rows_and_shuffled_joins_change_no_stage(spark, planted_dir, setting):
+    docs = spark.read.parquet(f"{planted_dir}/documents.parquet").select("doc_id", "text", "lang", "source", "n_chars")
+    hot_row = docs.where("doc_id = 105").withColumn("copy", F.explode(F.lit([*range(150)]))).drop("copy")
+    docs = materialize(docs.union(hot_row).repartition(3))
+    expected = [rows_of(stage(spark, docs, planted_dir)) for _, stage in corpus_pipeline.STAGES]
+    setting(BROADCAST_SETTING, "-1")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    for (_, stage), rows in zip(corpus_pipeline.STAGES, expected):
+        assert_same_rows(stage(spark, failing_once(docs), planted_dir), rows)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, planted_dir, name, stage):
     rows = [*enumerate(ODD_TEXTS), *[(None, "the same row", None, None)] * 2, (None, None, None, None)]
