@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from modelvane.functions.values import ColumnOrName, column, named
 from modelvane.llm.arrays import as_lists, offsets_of, owners_of, ranges, run_starts, scrambled
-from modelvane.llm.frames import all_pieces, looked_up, unpacked, whole_text
+from modelvane.llm.frames import all_pieces, looked_up, map_texts, unpacked, whole_text
 from modelvane.llm.words import Words, gram_hashes
 from modelvane.operators.joins import balanced_join, join_on
 from modelvane.session import materialize
@@ -117,7 +117,7 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
                     yield pa.record_batch({"item_id": ids.take(rows), "bits": bits, **columns})
 
     items = benchmark.select("item_id", whole_text("text").alias("text"))
-    fingerprints = items.mapInArrow(winnow, f"{_ddl(items, 'item_id')}, bits bigint, {_FINGERPRINT}")
+    fingerprints = map_texts(items, winnow, f"{_ddl(items, 'item_id')}, bits bigint, {_FINGERPRINT}")
     return fingerprints.drop("position").distinct().withColumnsRenamed({"before": "item_before", "after": "item_after"})
 
 
@@ -141,7 +141,7 @@ def _document_fingerprints(docs: DataFrame, items: DataFrame) -> DataFrame:
                 for rows, columns in _with_context(words, width, positions[passes], hashes[passes]):
                     yield pa.record_batch({name: values.take(rows) for name, values in sizes.items()} | columns)
 
-    return docs.mapInArrow(winnow, f"{_ddl(docs, *_KEYS)}, n_words bigint, {_FINGERPRINT}")
+    return map_texts(docs, winnow, f"{_ddl(docs, *_KEYS)}, n_words bigint, {_FINGERPRINT}")
 
 
 def _ddl(rows: DataFrame, *names: str) -> str:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelvane.functions.values import ColumnOrName, column, named
@@ -17,6 +17,9 @@ from modelvane.operators.joins import Lookup
 # The text that a task works on at a time. Its arrays take some tens of times as much memory.
 PIECE_BYTES = 2**20
 
+# Spark's own limit of 64 MiB suits narrow rows. Texts reach it, and each batch is buffered several times off the heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * PIECE_BYTES
+
 # Marks a document's own columns while an operator works beside them.
 _OWN = "own:"
 
@@ -26,6 +29,19 @@ def whole_text(text: ColumnOrName) -> Column:
     return F.coalesce(F.make_valid_utf8(column(text).cast("string")), F.lit(""))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python BATCH_BYTES at a time, unless it has a limit of its own choice."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def map_texts(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], returns: str
+) -> DataFrame:
+    use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, returns)
+
+
 def in_pieces(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
     """The columns of a batch, cut between rows into pieces with about PIECE_BYTES of text."""
     sizes = np.ones(len(columns[0]), np.int64)
@@ -47,6 +63,7 @@ def text_function(function: Callable[..., pa.Array], returns: str) -> Callable[.
         return pa.concat_arrays([function(*piece) for piece in in_pieces(columns)])
 
     on_batch.__name__ = function.__name__
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(on_batch, returns)
 
 

@@ -13,7 +13,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from modelvane.functions.values import ColumnOrName, column
 from modelvane.llm.arrays import code_points, offsets_of, per_character, ranges, run_starts
-from modelvane.llm.frames import in_pieces, packed, text_function, unpacked, whole_text, with_fields
+from modelvane.llm.frames import all_pieces, map_texts, packed, text_function, unpacked, whole_text, with_fields
 
 UNDETERMINED = "und"
 
@@ -36,6 +36,9 @@ MIN_SCORE = 0.25
 # The profiles are broadcast. This many n-grams are enough for 2,500 languages.
 MAX_PROFILE_ROWS = 1_000_000
 
+# A task adds up the counts of this many pieces of text before it hands them on.
+_PIECES_PER_TOTAL = 32
+
 _LETTER = r"\p{L}"
 
 _BITS, _BLANK = 21, ord(" ")
@@ -52,7 +55,7 @@ def learn_profiles(
     each shuffle, so one language may hold any share of the rows.
     """
     labelled = docs.select(column(lang_col).cast("string").alias("lang"), whole_text(text_col).alias("text"))
-    counts = labelled.where("lang IS NOT NULL").mapInArrow(_count_by_language, "lang string, gram bigint, n bigint")
+    counts = map_texts(labelled.where("lang IS NOT NULL"), _count_by_language, "lang string, gram bigint, n bigint")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     ranked = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("rank", rank)
     return ranked.where(F.col("rank") <= size).selectExpr("lang", "rank - 1 AS rank", "gram")
@@ -133,9 +136,10 @@ class _Profiles:
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    pieces = all_pieces(batches)
+    for first in pieces:
         parts = defaultdict(list)
-        for labels, texts in in_pieces(batch.columns):
+        for labels, texts in chain([first], islice(pieces, _PIECES_PER_TOTAL - 1)):
             for lang in labels.unique():
                 parts[lang].append(_gram_counts(_trigrams(texts.filter(pc.equal(labels, lang)))[0]))
         for lang, counted in parts.items():

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelvane.llm.arrays import as_binary, flattened, offsets_of, owners, ranges, row_sums
-from modelvane.llm.frames import all_pieces
+from modelvane.llm.frames import all_pieces, map_texts
 from modelvane.llm.near_duplicates.sampling import band_keys
 from modelvane.llm.near_duplicates.settings import Similarity
 from modelvane.llm.words import Words, gram_hashes
@@ -63,8 +63,7 @@ def weighted_vectors(texts: DataFrame, n_texts: int, n_bytes: int, similarity: S
     # Dealt in turn rather than by hash, so that every task gets as many shards as the others.
     n_tasks = min(n_shards, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shards = (
-        texts.select("digest", "text")
-        .mapInArrow(_hashed_words, "digest binary, words binary")
+        map_texts(texts.select("digest", "text"), _hashed_words, "digest binary, words binary")
         .withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(n_shards)).cast("int"))
         .repartitionById(n_tasks, "shard")
         .dropDuplicates(["shard", "digest"])

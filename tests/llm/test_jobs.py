@@ -11,6 +11,7 @@ import pytest
 
 from modelvane.cli import main
 from modelvane.llm import jobs
+from modelvane.llm.frames import BATCH_BYTES, BATCH_SETTING, use_small_batches
 from modelvane.plans import equivalent_sql, jobs_of
 from modelvane.session import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_clashing_columns
@@ -84,3 +85,12 @@ def test_the_readme_example(spark, monkeypatch, tmp_path):
     (tmp_path / "example.py").write_text(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], encoding="utf-8")
     rows = runpy.run_path(str(tmp_path / "example.py"))["cleaned"].orderBy("doc_id").collect()
     assert [(row.doc_id, len(row.pseudonyms)) for row in rows] == [(1, 1), (3, 0)]
+
+
+def test_batches_are_small_unless_the_session_chose_a_limit(spark):
+    for chosen, expected in ((None, str(BATCH_BYTES)), ("1g", "1g")):
+        session = spark.newSession()
+        if chosen:
+            session.conf.set(BATCH_SETTING, chosen)
+        use_small_batches(session)
+        assert session.conf.get(BATCH_SETTING) == expected
