@@ -73,7 +73,7 @@ class PartitionedTable(Table):
 
     def create(self, like: DataFrame) -> None:
         """Create the table, with the columns of `like`, if it is missing."""
-        if not self.exists():
+        if not (self.recover() or self.exists()):
             self.replace(self.spark.createDataFrame([], like.schema).limit(0))
 
     def gathered(self, rows: DataFrame) -> DataFrame:

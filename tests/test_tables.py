@@ -89,6 +89,15 @@ def test_a_half_written_manifest_leaves_the_version_before_it(spark, table, keep
     assert (table.marks(), contents(table)) == ({}, before)
 
 
+def test_a_stopped_creation_is_finished_by_the_next_one(spark, namespace):
+    table, rows = RevisableTable.by_day(namespace.table("counts"), F.current_date()), counts(spark)
+    with stopping_at(Table, "_register"):
+        table.create(rows)
+    spark.sql(f"CREATE TABLE {table} (day int) USING parquet")
+    table.create(rows)
+    assert folder_of(table).parent.name == "counts.table" and contents(table) == []
+
+
 def test_a_dropped_table_stays_gone(spark, namespace, table):
     plain, folder = namespace.table("plain"), folder_of(table).parent
     plain.replace(spark.range(3))
