@@ -17,8 +17,14 @@ from modelvane.llm.feistel import let
 _OPENS = r"(?=[0-9A-Z(+])(?<![0-9A-Za-z])(?<![0-9]\.)"
 _CLOSES = r"(?:(?![0-9A-Za-z]|\.[0-9])|(?=T[0-9]))"
 
-# A character is replaced by one of its own alphabet, in the same case.
-_HEX_ALPHABETS = ("0123456789abcdef",)
+# The prefixes of AWS access key ids, GitHub tokens and Stripe keys.
+_KEY_PREFIX = "(?:AKIA|ASIA|gh[oprsu]_|[rs]k_(?:live|test)_)"
+_ACCESS_KEY = _KEY_PREFIX + "[0-9A-Za-z]{16,}+"
+
+# A character is replaced by one of its own alphabet, in the same case. So a hexadecimal secret stays hexadecimal,
+# and a key in base 32 stays in base 32.
+_SECRET_ALPHABETS = (string.digits, "abcdef", "ghijklmnopqrstuvwxyz")
+_KEY_ALPHABETS = ("0189", "234567", string.ascii_lowercase)
 _NAME_ALPHABETS = (
     string.digits,
     string.ascii_lowercase,
@@ -37,6 +43,7 @@ class Format:
     """One way to write one `kind` of value.
 
     pattern, before, after: regular expressions for the value and for what must surround it.
+    label: a regular expression for the words that must introduce the value. They stay as they are.
     is_valid: whether a matched value is a real one.
     encode: a valid value as two arrays: its symbols, and the radix of each.
     decode: the value with other symbols in the place of its own.
@@ -49,6 +56,7 @@ class Format:
     decode: Callable[[Column, Column], Column]
     before: str = _OPENS
     after: str = _CLOSES
+    label: str = ""
 
 
 def interleaved(gaps: Column, fillings: Column) -> Column:
@@ -193,18 +201,40 @@ def _email() -> Format:
     )
 
 
+def _access_key() -> Format:
+    """Is known by its issuer's prefix, which it keeps."""
+
+    def body(value: Column) -> Column:
+        return F.regexp_replace(value, f"^{_KEY_PREFIX}", "")
+
+    def decode(value: Column, symbols: Column) -> Column:
+        return F.concat(F.regexp_extract(value, _KEY_PREFIX, 0), _respelled(body(value), symbols, _KEY_ALPHABETS))
+
+    return Format(
+        "access_key",
+        _ACCESS_KEY,
+        lambda _: F.lit(True),
+        lambda value: _spelled(body(value), _KEY_ALPHABETS),
+        decode,
+        before="(?<![0-9A-Za-z])",
+        after="",
+    )
+
+
 def _secret() -> Format:
-    """A long hexadecimal number that is assigned to a token, key, secret or password."""
+    """What is assigned to a token, key, secret or password, unless that is an access key or an e-mail address.
+
+    To tell it from a word of prose, it needs eight characters and a digit, or else twenty characters.
+    """
     return Format(
         "secret",
-        "[0-9a-f]{20,128}+|[0-9A-F]{20,128}+",
+        f"(?!{_ACCESS_KEY})(?=[A-Za-z]{{0,19}}[0-9]|[A-Za-z]{{20}})[0-9A-Za-z]{{8}}[0-9A-Za-z_/+-]*+",
         lambda _: F.lit(True),
-        lambda value: _spelled(value, _HEX_ALPHABETS),
-        lambda value, symbols: let(
-            _respelled(value, symbols, _HEX_ALPHABETS),
-            lambda text: F.when(value == F.lower(value), text).otherwise(F.upper(text)),
-        ),
-        before=r"""(?=[0-9A-Fa-f]{20})(?<=(?i:token|key|secret|password)["']? {0,3}[:=] {0,3}["']?)""",
+        lambda value: _spelled(value, _SECRET_ALPHABETS),
+        lambda value, symbols: _respelled(value, symbols, _SECRET_ALPHABETS),
+        before="",
+        after=r"(?![\p{L}0-9._%+-]{0,63}+@[\p{L}0-9-]{1,63}+\.)",
+        label=r"""(?i:token|key|secret|passw(?:or)?d)["']? {0,3}[:=] {0,3}["']?""",
     )
 
 
@@ -253,6 +283,7 @@ def _respelled(text: Column, symbols: Column, alphabets: Sequence[str]) -> Colum
 # Where several formats fit a value, the first one counts.
 FORMATS = (
     _email(),
+    _access_key(),
     _secret(),
     _iban(),
     _card(),

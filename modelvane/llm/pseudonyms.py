@@ -28,8 +28,8 @@ def pseudonymize(
 ) -> DataFrame:
     """Replace the personal values in the text, and list each one's `kind` and new `value` in `pseudonyms`.
 
-    The default formats are e-mail addresses, assigned secrets, IBANs, card numbers, IPv4 addresses, social
-    security numbers, phone numbers and dates. What only looks like one of them, such as sixteen digits that
+    The default formats are e-mail addresses, access keys, assigned secrets, IBANs, card numbers, IPv4 addresses,
+    social security numbers, phone numbers and dates. What only looks like one of them, such as sixteen digits that
     fail the Luhn check, stays. Null and empty texts stay and have an empty list; so do repeated rows. With
     `restore`, pseudonyms are turned back into their values. A date that can be read both ways is taken month first.
     """
@@ -37,13 +37,14 @@ def pseudonymize(
         raise ValueError("pseudonyms need a key")
     digest = hashlib.sha256(key.encode()).hexdigest()
     text, pattern = column(text_col).cast("string"), _any_of(formats)
-    values = F.coalesce(F.regexp_extract_all(text, F.lit(pattern), 0), F.array())
-    replacements = F.transform(values, lambda value: _replacement(value, formats, digest, restore))
+    matches = F.coalesce(F.regexp_extract_all(text, F.lit(pattern), 0), F.array())
+    replacements = F.transform(matches, lambda match: _replacement(match, formats, digest, restore))
 
     def result(found: Column) -> Column:
-        joined = interleaved(F.split(text, pattern), found["value"])
+        joined = interleaved(F.split(text, pattern), F.transform(found, lambda each: F.concat(each.label, each.value)))
         rewritten = F.when(F.array_size(found) == 0, text).otherwise(joined)
-        return record(**{text_col: rewritten, "pseudonyms": F.filter(found, lambda each: each["kind"].isNotNull())})
+        listed = F.transform(F.filter(found, lambda each: each.kind.isNotNull()), lambda each: each.dropFields("label"))
+        return record(**{text_col: rewritten, "pseudonyms": listed})
 
     return with_fields(docs, let(replacements, result))
 
@@ -52,14 +53,21 @@ def _any_of(formats: Sequence[Format]) -> str:
     """One regular expression for all formats. Neighbours with the same surroundings share the test for them."""
     return "|".join(
         f"{before}(?:{'|'.join(each.pattern for each in alike)}){after}"
-        for (before, after), alike in groupby(formats, lambda each: (each.before, each.after))
+        for (before, after), alike in groupby(formats, lambda each: (each.before + each.label, each.after))
     )
 
 
-def _replacement(value: Column, formats: Sequence[Format], key: str, restore: bool) -> Column:
-    """The `kind` and the new `value` of a match. One that is valid in no format has no kind and stays."""
+def _replacement(match: Column, formats: Sequence[Format], key: str, restore: bool) -> Column:
+    """The `kind`, the `label` and the new `value` of a match. One that is valid in no format has no kind and stays."""
+    any_label = "|".join(each.label for each in formats if each.label)
+    value = F.regexp_replace(match, f"^(?:{any_label})", "")
+    return let(value, lambda value: _labelled_replacement(match, value, formats, key, restore))
+
+
+def _labelled_replacement(match: Column, value: Column, formats: Sequence[Format], key: str, restore: bool) -> Column:
+    label = F.left(match, F.length(match) - F.length(value))
     fitting = (
-        F.when(value.rlike(f"^(?:{each.pattern})$"), F.when(each.is_valid(value), position))
+        F.when(match.rlike(f"^{each.label}(?:{each.pattern})$"), F.when(each.is_valid(value), position))
         for position, each in enumerate(formats)
     )
 
@@ -74,6 +82,6 @@ def _replacement(value: Column, formats: Sequence[Format], key: str, restore: bo
         kind = pick([each.kind for each in formats], position)
         symbols = let(by_format(lambda each: F.array(*each.encode(value))), permuted)
         pseudonym = let(symbols, lambda symbols: by_format(lambda each: each.decode(value, symbols)))
-        return record(kind=kind, value=F.when(position.isNull(), value).otherwise(pseudonym))
+        return record(kind=kind, label=label, value=F.when(position.isNull(), value).otherwise(pseudonym))
 
     return let(F.coalesce(*fitting), replaced)
