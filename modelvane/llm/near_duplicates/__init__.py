@@ -1,6 +1,6 @@
 """Near-duplicate detection by weighted MinHash.
 
-1. `shingles` turns each different text into a vector of TF-IDF weights, with exact document frequencies.
+1. `shingles` turns each different text into a vector of TF-IDF weights, with the exact counts of `frequencies`.
 2. `sampling` draws improved consistent weighted samples from each vector and folds them into bands.
 3. `linking` verifies the texts that share a band by their weighted Jaccard similarity.
 4. `components` joins the links into classes, and `classes` gives each document its class.

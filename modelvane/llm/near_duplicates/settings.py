@@ -18,8 +18,9 @@ class Similarity:
 
     The rest bound the memory of a task and do not change the result:
 
-    shard_bytes: the text whose shingles are counted at a time, in about 20 times as much memory. Larger shards
-        exchange their counts in fewer and fuller rows, so raise it as far as the executors allow.
+    shard_bytes: the text whose shingles are counted at a time, in about 20 times as much memory.
+    fan_out: the shards whose counts are added up at a time. With the defaults the counts are shuffled once for up
+        to 100 GB of different texts, and twice for up to 1.6 PB.
     block_texts, block_shingles: the texts that are verified together, and their shingles.
     task_links: the links whose components are found in memory. Larger graphs are first contracted.
     """
@@ -29,13 +30,14 @@ class Similarity:
     bands: int = 25
     band_samples: int = 5
     shard_bytes: int = 6 * 2**20
+    fan_out: int = 2**14
     block_texts: int = 200
     block_shingles: int = 2**19
     task_links: int = 1_000_000
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(vars(self).values()) <= 0:
-            raise ValueError("all settings must be positive, and the threshold at most 1")
+        if not 0 < self.threshold <= 1 or min(vars(self).values()) <= 0 or self.fan_out < 2:
+            raise ValueError("all settings must be positive, the threshold at most 1 and the fan-out at least 2")
 
     @property
     def least(self) -> float:

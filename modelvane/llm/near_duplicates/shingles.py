@@ -1,8 +1,8 @@
 """TF-IDF vectors of word shingles, with document frequencies counted exactly over the whole corpus.
 
-The different texts are dealt into shards. Each shard counts its own shingles and sends the counts, packed by
-range of hashes, to the task that totals that range. The totals come back in the order in which they were sent.
-So a shingle travels once per shard, however many texts have it, and never with the id of a document.
+The different texts are dealt into shards. Each shard counts its own shingles, and exchanges the counts for the
+totals over all shards. So a shingle leaves a shard once, however many texts have it, and never with the id of a
+document.
 
 A shingle weighs its count in the text times `1 + log((1 + N) / (1 + df)) / log(1 + N)`, where df of the N
 different texts have the shingle. This inverse document frequency runs from 1 to 2 in a corpus of any
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from modelvane.llm.arrays import as_binary, flattened, offsets_of, owners, ranges, row_sums
 from modelvane.llm.frames import all_pieces, map_texts
+from modelvane.llm.near_duplicates.frequencies import PACKET, Butterfly, totals_in
 from modelvane.llm.near_duplicates.sampling import band_keys
 from modelvane.llm.near_duplicates.settings import Similarity
 from modelvane.llm.words import Words, gram_hashes
@@ -32,9 +33,6 @@ from modelvane.llm.words import Words, gram_hashes
 # A task remembers this many texts, to keep their copies out of the shuffle.
 _REMEMBERED_TEXTS = 200_000
 
-# The low bytes by which a hash is sent. The range that it is sent to stands for its high bits.
-_SENT_BYTES = 6
-
 _VECTOR = pa.schema(
     {
         "digest": pa.binary(),
@@ -60,28 +58,21 @@ def weighted_vectors(texts: DataFrame, n_texts: int, n_bytes: int, similarity: S
     private part alone keeps it below the threshold needs no vector.
     """
     n_shards = max(1, math.ceil(n_bytes / similarity.shard_bytes))
-    # Dealt in turn rather than by hash, so that every task gets as many shards as the others.
-    n_tasks = min(n_shards, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    shards = (
-        map_texts(texts.select("digest", "text"), _hashed_words, "digest binary, words binary")
-        .withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(n_shards)).cast("int"))
-        .repartitionById(n_tasks, "shard")
-        .dropDuplicates(["shard", "digest"])
-        .groupBy("shard")
-    )
-    counts = shards.applyInArrow(
-        lambda shard: _Shard.of(shard, similarity.shingle_words).counts(n_shards),
-        "sender int, range int, hashes binary, counts binary",
-    )
-    by_range = counts.repartitionById(n_tasks, "range").groupBy("range")
-    totals = by_range.applyInArrow(_range_totals, "sender int, range int, totals binary")
-
-    def vectors(shard, replies):
-        frequencies, _ = flattened(replies.sort_by("range")["totals"], np.float32)
-        return _Shard.of(shard, similarity.shingle_words).vectors(frequencies, n_texts, similarity)
-
-    by_sender = totals.repartitionById(n_tasks, "sender").groupBy("sender")
-    return shards.cogroup(by_sender).applyInArrow(vectors, _VECTOR_DDL)
+    max_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    network = Butterfly.between(n_shards, similarity.fan_out, max_tasks)
+    hashed = map_texts(texts.select("digest", "text"), _hashed_words, "digest binary, words binary")
+    numbered = hashed.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(n_shards)).cast("int"))
+    shards = network.dealt(numbered, "shard").dropDuplicates(["shard", "digest"]).groupBy("shard")
+
+    def packets(rows):
+        shard = _Shard.of(rows, similarity.shingle_words)
+        return network.packets(shard.number, shard.hashes, np.bincount(shard.columns))
+
+    def vectors(rows, replies):
+        return _Shard.of(rows, similarity.shingle_words).vectors(totals_in(replies), n_texts, similarity)
+
+    replies = network.replies(shards.applyInArrow(packets, PACKET))
+    return shards.cogroup(replies).applyInArrow(vectors, _VECTOR_DDL)
 
 
 def inverse_frequency(frequencies: np.ndarray, n_texts: int) -> np.ndarray:
@@ -130,19 +121,6 @@ class _Shard:
         digests = shard["digest"].to_pylist()
         return cls(shard["shard"][0].as_py(), digests, hashes, cell_offsets, cells & (2**32 - 1), repeats)
 
-    def counts(self, n_ranges: int) -> pa.Table:
-        """For each range of hashes, the shard's shingles in it, ascending, and the number of texts that have each."""
-        filled, sizes = np.unique((self.hashes >> 32) * np.uint64(n_ranges) >> 32, return_counts=True)
-        low_bytes = self.hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SENT_BYTES]
-        return pa.table(
-            {
-                "sender": np.full(len(filled), self.number, np.int32),
-                "range": filled.astype(np.int32),
-                "hashes": as_binary(low_bytes.ravel(), offsets_of(sizes) * _SENT_BYTES),
-                "counts": as_binary(np.bincount(self.columns).astype(np.uint32), offsets_of(sizes)),
-            }
-        )
-
     def vectors(self, frequencies: np.ndarray, n_texts: int, similarity: Similarity) -> pa.Table:
         """The rows of `weighted_vectors`, given the document frequency of each of the `hashes`."""
         weights = (self.repeats * inverse_frequency(frequencies, n_texts)[self.columns]).astype(np.float32)
@@ -163,13 +141,3 @@ class _Shard:
             packed = (values.tobytes() for values in vector)
             rows.append((self.digests[text], self.number << 32 | text, *packed, totals[text], privates[text], bands))
         return pa.Table.from_pylist([dict(zip(_VECTOR.names, row)) for row in rows], _VECTOR)
-
-
-def _range_totals(packets: pa.Table) -> pa.Table:
-    """Answer each shard's packet of counts with the totals over all shards."""
-    counts, offsets = flattened(packets["counts"], np.uint32)
-    padded = np.zeros((len(counts), 8), np.uint8)
-    padded[:, :_SENT_BYTES] = flattened(packets["hashes"])[0].reshape(-1, _SENT_BYTES)
-    _, which = np.unique(padded.view("<u8").ravel(), return_inverse=True)
-    totals = np.bincount(which, counts).astype(np.float32)[which]
-    return packets.select(["sender", "range"]).append_column("totals", as_binary(totals, offsets))

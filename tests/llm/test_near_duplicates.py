@@ -5,10 +5,12 @@ from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from modelvane.llm.near_duplicates import Similarity, drop_near_duplicates, linking, near_duplicate_classes
 from modelvane.llm.near_duplicates.components import connected_components
+from modelvane.llm.near_duplicates.frequencies import PACKET, Butterfly, totals_in
 from modelvane.llm.near_duplicates.sampling import weighted_samples
 from modelvane.operators.joins import BROADCAST_SETTING
 from modelvane.session import small_table
@@ -97,6 +99,42 @@ def test_no_link_is_lost_when_groups_outgrow_tasks_and_broadcasts(spark, familie
     assert by_id(near_duplicate_classes(documents(spark, texts, 5), TINY_TASKS), "class_id") == expected
 
 
+def test_classes_are_the_same_when_counts_pass_several_levels(spark, families):
+    texts, expected = families
+    classes = near_duplicate_classes(documents(spark, texts), Similarity(shard_bytes=8_000, fan_out=3))
+    assert by_id(classes, "class_id") == expected
+
+
+@pytest.mark.parametrize(("fan_out", "levels"), [(50, 1), (5, 2), (2, 4)])
+def test_every_shard_learns_the_exact_totals_of_its_shingles(spark, fan_out, levels):
+    rng, network = np.random.default_rng(8), Butterfly.between(11, fan_out, 4)
+    pool = np.append(rng.integers(0, 2**64, 300, np.uint64), np.array([0, 2**64 - 1], np.uint64))
+    shards = [np.unique(rng.choice(pool, size)) for size in (1, 2, 900, 40, 40, 0, 150, 150, 9, 70, 300)]
+    counts, totals = [rng.integers(1, 1_000, len(hashes)) for hashes in shards], Counter()
+    for hashes, own in zip(shards, counts):
+        totals.update(dict(zip(hashes, own)))
+    packets = pa.concat_tables(network.packets(number, *shard) for number, shard in enumerate(zip(shards, counts)))
+
+    def listed(replies):
+        return pa.table({"sender": replies["sender"][:1], "totals": [totals_in(replies)]})
+
+    replies = network.replies(spark.createDataFrame(packets.combine_chunks(), PACKET))
+    learned = dict(replies.applyInArrow(listed, "sender int, totals array<float>").collect())
+    assert network.levels == levels
+    assert learned == {number: [totals[each] for each in own] for number, own in enumerate(shards) if len(own)}
+
+
+def test_packets_stay_full_for_a_corpus_of_100_terabytes():
+    settings = Similarity()
+    n_shards = 10**14 // settings.shard_bytes
+    network = Butterfly.between(n_shards, settings.fan_out, 100_000)
+    assert network.levels == 2 and network.radix**2 >= n_shards
+    for level, bits in enumerate((64, 48)):
+        hashes = np.unique(np.random.default_rng(level).integers(0, 2**bits, 1_000_000, np.uint64))
+        packets = network.packets(n_shards - 1, hashes, np.ones(len(hashes)), level)
+        assert len(packets["receiver"].unique()) == packets.num_rows == network.radix < len(hashes) / 200
+
+
 def test_links_that_bypass_the_pivots_are_found_across_blocks(spark):
     rng = random.Random(2)
     core = prose(rng, 150)
