@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelvane.llm import boilerplate, decontamination, languages
+from modelvane.llm.fingerprints import fingerprint
 from modelvane.llm.license_templates import MENTIONS
 from modelvane.llm.licenses import license_score, scan_licenses
 from modelvane.llm.mixing import Mix, weights_in_turn
@@ -125,6 +126,11 @@ def url_verdicts(
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint each whole text, to find exact copies or to tell which texts changed between two crawls."""
+    return read_table(spark, data_dir, "documents").select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def source_mix(
     spark: SparkSession,
     data_dir: str,
