@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelvane.learning import platt
+from modelvane.learning.causes import CauseAnalysis
+from modelvane.learning.challenger import train_and_score
 from modelvane.learning.clusters import Clusters
-from modelvane.learning.discriminant import cross_fitted_scores
+from modelvane.learning.discriminant import Discriminant, cross_fitted_scores
 from modelvane.learning.gaussian import Gaussian, least_squares
 from modelvane.operators.scores import score_quality
 from modelvane.plans.alerts.jobs import explain_alert
@@ -65,6 +67,28 @@ def test_discriminant_finds_a_changed_correlation_and_never_sees_the_item_it_sco
     assert own[0] == own[1]
 
 
+def test_discriminant_scores_are_neither_rounded_nor_clamped(spark):
+    measures = "randn(3) AS a", "a + randn(4) * if(id < 1500, 1, 0.1) AS b"
+    rows = spark.range(3_000, numPartitions=1).selectExpr("id", *measures)
+    scored = cross_fitted_scores(rows, ["a", "b"], F.col("id") >= 1_500, "id", "score")
+    scores = [row.score for row in scored.where("id < 1500").collect()]
+    assert len(set(scores)) == 1_500 and 0 < min(scores) < 1e-17
+
+
+def test_discriminant_learns_from_a_class_of_three_rows(spark):
+    rows = spark.range(200, numPartitions=1).selectExpr("id", "randn(4) + if(id < 3, 9, 0) AS a")
+    scores = dict(Discriminant.fit(rows, ["a"], F.col("id") < 3).score(rows, "score").select("id", "score").collect())
+    assert set(sorted(scores, key=scores.get)[-3:]) == {0, 1, 2}
+
+
+def test_challenger_keeps_a_thousand_categories_apart(spark):
+    training = spark.range(30_000).selectExpr("concat('park ', id % 1000) AS park", "int(id % 1000 % 3 = 0) AS y")
+    rows = training.distinct().union(small_table(spark, [("unseen", None)], "park string, y int"))
+    scores = grouped(rows_of(train_and_score(training, rows, [], ["park"], "y", "p")), "y")
+    lows, (unseen,), highs = ([row["p"] for row in scores[label,]] for label in (0, None, 1))
+    assert len(lows + highs) == 1_000 and max(lows) < 0.1 and min(highs) > 0.9 and max(lows) < unseen < min(highs)
+
+
 def test_challenger_ignores_the_labels_of_the_rows_it_scores(spark, namespace, awkward_dir, tmp_path):
     split = datetime(2025, 6, 5)
     log = [row | {LABEL: 0} if row[TIME] and row[TIME] >= split else row for row in load(awkward_dir, LOG)]
@@ -116,6 +140,31 @@ def test_each_planted_cause_of_an_alert_is_ranked_first(spark, tmp_path):
         assert first["accuracy_lost"] > 0.35 > 0.15 > others[0]["accuracy_lost"]
 
 
+def test_causes_rest_on_earlier_days_only_and_on_one_rule_for_any_number_of_controls(spark):
+    plays = "'old' AS model", "'park' AS park", "double(id % 2) AS x", "int(id % 2) AS y"
+    baseline = spark.range(200).selectExpr(*plays, "y AS guess")
+    # Day 0 has 100 controls, all right. Each later day has as many controls as its number, all wrong.
+    log = spark.range(4_000).selectExpr(
+        *plays,
+        "id div 100 AS day",
+        "if(day = 0, y, 1 - y) AS guess",
+        "day > 0 AND id % 100 >= day AS is_recalibrated",
+        "false AS is_faulty",
+        "y AS final_label",
+    )
+
+    def blame_on_sensors(*days):
+        rows = log.where(F.col("day").isin(0, *days))
+        causes = CauseAnalysis("model", "guess", "y", ["x"], ["park"]).rank(rows, baseline, 0.85)
+        found = causes.where((F.col("cause") == "sensor_recalibration") & (F.col("day") == days[0])).first()
+        assert found.controls == days[0]
+        return found.accuracy_lost
+
+    few, more = blame_on_sensors(29), blame_on_sensors(30)
+    assert 0 < few - more < 0.02
+    assert blame_on_sensors(29, 35, 39) == pytest.approx(few)
+
+
 def test_causes_add_up_to_the_loss_of_accuracy(spark, on_all_tables):
     def check(folder):
         for causes in grouped(rows_of(explain_alert(spark, folder)), "day", MODEL).values():
