@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,12 @@ BROADCAST_BYTES = 64 * 2**20
 # What a row takes in a broadcast hash table besides its values.
 _HASH_ENTRY_BYTES = 96
 
+# A task of a shuffled hash join holds about this much of the table.
+HASHED_BYTES = 32 * 2**20
+
+# The column that names the task to which a row was dealt.
+TASK = "_task"
+
 # A key is hot from this share of a table's rows on, so there are at most 1,000 hot keys.
 HOT_SHARE = 0.001
 HOT_MIN_ROWS = 100
@@ -33,28 +40,43 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def join_within_tasks(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """`join_on` for sides that were dealt alike by TASK. Each task hashes its part of `table`, which must fit."""
+    theirs = {key: f"_right{position}" for position, key in enumerate([TASK, *keys])}
+    is_match = [F.col(TASK) == F.col(theirs[TASK]), *(column(key).eqNullSafe(F.col(theirs[key])) for key in keys)]
+    return rows.join(table.withColumnsRenamed(theirs).hint("shuffle_hash"), is_match, how).drop(TASK, *theirs.values())
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A `table` with one row per key, for joins with many, possibly skewed rows.
 
     The table is measured once and broadcast if it is small. Otherwise both sides are shuffled, with
     the hot keys of the rows salted. It is read several times, so it should be materialized.
+    With `hashed`, shuffled rows are not sorted: they stream past parts of the table that fit in memory.
     """
 
     table: DataFrame
     keys: Sequence[str]
+    hashed: bool = False
+
+    @cached_property
+    def size(self) -> int:
+        """The bytes of the table as a hash table."""
+        return size_in_bytes(self.table, _HASH_ENTRY_BYTES)
 
     @cached_property
     def is_small(self) -> bool:
         """Whether a join leaves the rows where they are."""
-        return fits_broadcast(self.table)
+        return self.size <= _broadcast_limit(self.table)
 
     def join(self, rows: DataFrame, how: str = "left", row_keys: DataFrame | None = None) -> DataFrame:
         """A caller who has the `row_keys` at hand saves the pass over the rows that finds the hot ones."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
         hot = hot_keys(rows if row_keys is None else row_keys, self.keys)
-        return _salted_join(rows, self.table, self.keys, how, hot, set())
+        join = partial(_hash_join, right_bytes=self.size) if self.hashed else _merge_join
+        return _salted_join(rows, self.table, self.keys, how, hot, set(), join)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -67,12 +89,11 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     if fits_broadcast(right):
         return join_on(left, F.broadcast(right), keys)
     hot_left, hot_right = run_together(left.sparkSession, lambda: hot_keys(left, keys), lambda: hot_keys(right, keys))
-    return _salted_join(left, right, keys, "inner", hot_left, hot_right - hot_left)
+    return _salted_join(left, right, keys, "inner", hot_left, hot_right - hot_left, _merge_join)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    return size_in_bytes(rows, _HASH_ENTRY_BYTES) <= limit
+    return size_in_bytes(rows, _HASH_ENTRY_BYTES) <= _broadcast_limit(rows)
 
 
 def size_in_bytes(rows: DataFrame, overhead: int = 0) -> int:
@@ -93,6 +114,26 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> set[int]:
     return {entry["item"] for shard in shards for entry in shard.top if entry["count"] >= floor}
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    # `right` was measured to be large. The hint keeps Spark from broadcasting it on a low estimate.
+    return join_on(left, right.hint("merge"), keys, how)
+
+
+def _hash_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, right_bytes: int) -> DataFrame:
+    tasks = max(_shuffle_partitions(left), math.ceil(right_bytes / HASHED_BYTES))
+    task = F.pmod(_key_hash(keys), F.lit(tasks)).cast("int")
+    left, right = (side.withColumn(TASK, task).repartitionById(tasks, TASK) for side in (left, right))
+    return join_within_tasks(left, right, keys, how)
+
+
 def _salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -100,12 +141,12 @@ def _salted_join(
     how: str,
     hot_left: Collection[int],
     hot_right: Collection[int],
+    join: Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame],
 ) -> DataFrame:
-    # `right` was measured to be large. The hint keeps Spark from broadcasting it on a low estimate.
     if not hot_left and not hot_right:
-        return join_on(left, right.hint("merge"), keys, how)
+        return join(left, right, keys, how)
     # Several salts per partition, or their hashes would fall unevenly.
-    salts = min(MAX_SALTS, 8 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salts = min(MAX_SALTS, 8 * _shuffle_partitions(left))
 
     def salted(rows: DataFrame, spread: Collection[int], repeated: Collection[int]) -> DataFrame:
         # The input partition is the salt: it separates even identical rows, and a retried task repeats it.
@@ -115,8 +156,8 @@ def _salted_join(
         copies = F.when(key.isin(sorted(repeated)), every).otherwise(F.array("_salt"))
         return rows.withColumn("_salt", own).withColumn("_salt", F.explode(copies))
 
-    sides = salted(left, hot_left, hot_right), salted(right, hot_right, hot_left).hint("merge")
-    return join_on(*sides, [*keys, "_salt"], how).drop("_salt")
+    sides = salted(left, hot_left, hot_right), salted(right, hot_right, hot_left)
+    return join(*sides, [*keys, "_salt"], how).drop("_salt")
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -35,7 +35,7 @@ from modelvane.plans.catch_model import (
     resolved_spec,
 )
 from modelvane.plans.ingest.landing import land_lines
-from modelvane.session import small_table
+from modelvane.session import run_together, small_table
 from modelvane.sources.catalog import Namespace
 from modelvane.sources.merges import merge_labels, merge_rows
 from modelvane.sources.partitioned import AppendOnlyTable, RevisableTable
@@ -185,20 +185,24 @@ def nightly_corrections_run(
     corrected = RevisableTable.by_day_of(monitor.source, TIME)
     report = RevisableTable(namespace, f"{CORRECTED_LOG}_report", "stage", F.col("stage"), gather=False)
 
-    def run(stage: str, plays: DataFrame, labels: DataFrame) -> DataFrame:
-        merge_rows(merged, log, plays, [PLAY, MODEL], LOADED)
-        unknown = merge_labels(corrected, merged.read(), labels, PLAY, LABEL, watched=[MODEL, LOADED, "correction_id"])
-        corrected.beside("unmatched_labels").replace(unknown)
+    def revise() -> None:
         monitor.define()
         revise_from_log(monitor, corrected)
         monitor.alerts.replace(alerts.standard_alerts(monitor, min_accuracy, max_drift))
+
+    def run(stage: str, plays: DataFrame, labels: DataFrame) -> DataFrame:
+        merge_rows(merged, log, plays, [PLAY, MODEL], LOADED)
+        unknown = merge_labels(corrected, merged.read(), labels, PLAY, LABEL, watched=[MODEL, LOADED, "correction_id"])
+        run_together(spark, lambda: corrected.beside("unmatched_labels").replace(unknown), revise)
         return _daily_report(monitor, min_accuracy).withColumn("stage", F.lit(stage))
 
-    inputs = {"rows": [table.count() for table in (log, lines, verdicts)]}
-    if report.marks() != inputs:
-        no_plays = log.withColumn("correction_id", null("bigint")).limit(0)
-        report.replace(run("before", no_plays, verdicts.limit(0)), inputs)
-    landed, _ = land_lines(lines, namespace)
+    def report_before() -> None:
+        inputs = {"rows": [table.count() for table in (log, lines, verdicts)]}
+        if report.marks() != inputs:
+            no_plays = log.withColumn("correction_id", null("bigint")).limit(0)
+            report.replace(run("before", no_plays, verdicts.limit(0)), inputs)
+
+    _, (landed, _) = run_together(spark, report_before, lambda: land_lines(lines, namespace))
     report.rewrite(run("after", landed.withColumnRenamed("line_id", "correction_id"), verdicts), ["after"])
     return report.read().selectExpr("stage", "* EXCEPT (stage)")
 

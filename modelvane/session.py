@@ -6,10 +6,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +26,10 @@ _UNKNOWN_SIZE = 2**63 - 1
 # More partitions than any table has.
 _ANY_PARTITIONS = 2**30
 
+# A task of `written_unsorted` that meets more partitions than this sorts its remaining rows after all.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 32
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -43,6 +49,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, setting: str, value: str) -> SparkSession:
+    """A copy of the session with one other setting, which jobs that run beside it do not see."""
+    session = spark.newSession()
+    for key, own in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Settings of the whole application cannot be set on a session, and need not be.
+        with suppress(AnalysisException):
+            session.conf.set(key, own)
+    session.conf.set(setting, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
@@ -99,6 +116,20 @@ def compiled_apart(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_ANY_PARTITIONS)
 
 
+def written_unsorted(rows: DataFrame) -> DataFrame:
+    """The same rows, for a write whose tasks keep a file open for each of their few partitions instead of sorting.
+
+    Spark offers this only for a whole session, so the rows are handed to a copy of theirs.
+    """
+    spark, view = rows.sparkSession, f"unsorted_{uuid.uuid4().hex}"
+    session = session_with(spark, OPEN_FILES_SETTING, spark.conf.get(OPEN_FILES_SETTING, str(OPEN_FILES)))
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:

@@ -5,32 +5,38 @@ kept in `<table>_corrections`. So the log may grow between merges, and merging t
 batches in any order, leaves the same rows.
 
 A merge first joins just the log's keys with the winners and sums up a digest of each day. Only the days whose
-digest differs from the saved one are then read in full, and their rows are shuffled once.
+digest differs from the saved one are then read in full, and their rows are shuffled at most once.
+Corrections are looked up in hash tables, so the log is not sorted by its keys.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from modelvane.functions.values import column
 from modelvane.operators.deliveries import latest_per_key
 from modelvane.operators.groups import sums
-from modelvane.operators.joins import Lookup, join_on, lookup_join
+from modelvane.operators.joins import Lookup, join_on, join_within_tasks, lookup_join
 from modelvane.operators.verdicts import verdict
-from modelvane.session import materialize, small_table
+from modelvane.session import materialize, written_unsorted
 from modelvane.sources.catalog import Table
-from modelvane.sources.partitioned import RevisableTable, is_among
+from modelvane.sources.partitioned import RevisableTable, dealt, is_among
 
 # When the corrections are too many to broadcast, a task joins and writes about this many rows of one day.
 ROWS_PER_TASK = 2_000_000
 
+# Such a task holds at most about this many corrections in memory.
+MATCHES_PER_TASK = 250_000
+
+# Rows that need no shuffle for the join are written where they are, if that gives files of this mean size.
+MIN_FILE_ROWS = 50_000
+
 # A key is spread over all tasks of its day if it would fill one alone and has this share of the rewritten rows.
 _HOT_SHARE = 1e-5
 
@@ -94,30 +100,34 @@ class _Overlay:
 
     def save(self, corrected: Callable[[DataFrame], DataFrame], added: DataFrame | None = None) -> None:
         """Bring the target to the `corrected` rows, which are given their `correction`, and the `added` ones."""
-        day, parts = self.target.partition_col, self._census.select(self.target.partition_col, "n", "digest")
+        day = self.target.partition_col
+        parts = self._census.select(day, "n", "digest", F.isnotnull("correction").alias("is_match"))
         if added is not None:
             added = materialize(added).withColumn(day, self.target.partition_of)
-            parts = parts.union(added.select(day, F.lit(0), _digest(*map(column, added.columns))))
-        days = parts.groupBy(day).agg(*sums("n", "digest")).collect()
-        marks = {"columns": self.log.schema.simpleString(), "days": {name: f"{n}:{digest}" for name, n, digest in days}}
+            parts = parts.union(added.select(day, F.lit(0), _digest(*map(column, added.columns)), F.lit(None)))
+        counts = F.expr("count_if(is_match) AS matches"), F.expr("count_if(NOT is_match) AS pieces")
+        days = parts.groupBy(F.col(day).alias("name")).agg(*sums("n", "digest"), *counts).collect()
+        marks = {"columns": self.log.schema.simpleString(), "days": {row.name: f"{row.n}:{row.digest}" for row in days}}
 
         saved = self.target.marks()
         before = saved["days"] if saved.get("columns") == marks["columns"] else None
         touched = {name for name, _ in marks["days"].items() ^ (before or {}).items()}
         if before is not None and not touched:
             return
-        rows = corrected(self._joined({name: n for name, n, _ in days if name in touched})).drop("correction")
+        changed = [row for row in days if row.name in touched]
+        rows = self._dated_log if len(changed) == len(days) else self._dated_log.where(is_among(day, touched))
+        rows = corrected(self._joined(rows, changed)).drop("correction")
         if added is not None:
             rows = rows.unionByName(self.target.gathered(added.where(is_among(day, touched))), allowMissingColumns=True)
-        in_place = replace(self.target, gather=False)
+        in_place = replace(self.target, partition_of=F.col(day), gather=False)
         if before is None:
-            in_place.replace(rows, marks)
+            in_place.replace(written_unsorted(rows), marks)
         else:
-            in_place.rewrite(rows, touched, marks)
+            in_place.rewrite(written_unsorted(rows), touched, marks)
 
     @cached_property
     def _lookup(self) -> Lookup:
-        return Lookup(self.winners, self.winners.drop("correction").columns)
+        return Lookup(self.winners, self.winners.drop("correction").columns, hashed=True)
 
     @property
     def _dated_log(self) -> DataFrame:
@@ -127,39 +137,35 @@ class _Overlay:
 
     @cached_property
     def _census(self) -> DataFrame:
-        """The rows (`n`) and their `digest`, per day and corrected key, and per day for all other keys together."""
+        """The rows (`n`) and their `digest`, per day and corrected key, and per day and task for all other keys."""
         day, keys = self.target.partition_col, self._lookup.keys
         joined = self._lookup.join(self._dated_log.select(day, *keys, F.xxhash64(*keys, *self.watched).alias("_row")))
         corrected_keys = (F.when(F.isnotnull("correction"), column(key)).alias(key) for key in keys)
         digest = F.sum(_digest(F.col("_row"), F.col("correction"))).alias("digest")
-        return materialize(joined.groupBy(day, *corrected_keys, "correction").agg(F.count("*").alias("n"), digest))
+        pieces = joined.withColumn("_piece", F.when(F.isnull("correction"), F.spark_partition_id()))
+        counts = pieces.groupBy(day, *corrected_keys, "correction", "_piece").agg(F.count("*").alias("n"), digest)
+        return materialize(counts.drop("_piece"))
 
-    def _joined(self, sizes: Mapping[str, int]) -> DataFrame:
-        """The log's rows of these days with their `correction`, gathered by day in a single shuffle."""
+    def _joined(self, rows: DataFrame, days: Sequence[Row]) -> DataFrame:
+        """The `rows` of these days with their `correction`, shuffled at most once, to be written in few files."""
         day, keys = self.target.partition_col, self._lookup.keys
-        rows = self._dated_log.where(is_among(day, sizes))
+        size = sum(row.n for row in days)
         if self._lookup.is_small:
-            return self.target.gathered(self._lookup.join(rows))
+            joined, files = self._lookup.join(rows), sum(max(1, row.pieces) for row in days)
+            return joined if size > MIN_FILE_ROWS * files else self.target.gathered(joined)
 
         # Each day gets tasks of its own, so the shuffle of the join also gathers the rows for the write.
-        counts = [math.ceil(n / ROWS_PER_TASK) for n in sizes.values()]
-        tasks = zip(sizes, accumulate(counts, initial=0), counts)
-        calendar = F.broadcast(small_table(rows.sparkSession, tasks, f"{day} string, _first int, _count int"))
-        least_hot = max(ROWS_PER_TASK, _HOT_SHARE * sum(sizes.values()))
+        tasks = {row.name: math.ceil(max(row.n / ROWS_PER_TASK, row.matches / MATCHES_PER_TASK)) for row in days}
+        least_hot = max(ROWS_PER_TASK, _HOT_SHARE * size)
         hot = self.matches.where(F.col("n") > least_hot).agg(F.collect_set(F.xxhash64(*keys))).first()[0]
 
-        def dealt(side: DataFrame, if_hot: Column) -> DataFrame:
-            offsets = F.when(F.xxhash64(*keys).isin(hot), if_hot).otherwise(F.array(F.pmod(F.hash(*keys), "_count")))
-            placed = side.join(calendar, day).withColumn("_task", F.explode(offsets))
-            placed = placed.withColumn("_task", F.col("_task") + F.col("_first")).drop("_first", "_count")
-            return placed.repartitionById(max(1, sum(counts)), "_task")
-
-        matches = dealt(self.matches.drop("n", "digest"), F.sequence(F.lit(0), F.col("_count") - 1)).drop(day)
-        theirs = {key: f"_match{position}" for position, key in enumerate(["_task", *keys])}
-        is_match = [F.col("_task") == F.col("_match0"), *(column(key).eqNullSafe(F.col(theirs[key])) for key in keys)]
-        rows = dealt(rows, F.array(F.spark_partition_id() % F.col("_count")))
-        joined = rows.join(matches.withColumnsRenamed(theirs).hint("merge"), is_match, "left")
-        return joined.drop("_task", *theirs.values())
+        def by_key(count: Column, if_hot: Column) -> Column:
+            return F.when(F.xxhash64(*keys).isin(hot), if_hot).otherwise(F.array(F.pmod(F.hash(*keys), count)))
+
+        matches = self.matches.drop("n", "digest")
+        matches = dealt(matches, day, tasks, lambda count: by_key(count, F.sequence(F.lit(0), count - 1)))
+        rows = dealt(rows, day, tasks, lambda count: by_key(count, F.array(F.spark_partition_id() % count)))
+        return join_within_tasks(rows, matches.drop(day), keys, "left")
 
 
 def _digest(*values: Column) -> Column:

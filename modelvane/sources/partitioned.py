@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import secrets
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
+from itertools import accumulate
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from modelvane.functions.values import quoted, text_literal
 from modelvane.functions.windows import time_slot, utc_day
-from modelvane.operators.joins import join_on
+from modelvane.operators.joins import TASK, join_on
+from modelvane.session import small_table
 from modelvane.sources.catalog import Table
 from modelvane.sources.manifest import Manifest, folder_entries
 from modelvane.sources.spans import Spans
@@ -207,6 +209,21 @@ class RevisableTable(PartitionedTable):
         self.rewrite(rows, partitions)
 
 
+def dealt(
+    rows: DataFrame, partition_col: str, tasks: Mapping[str, int], choose: Callable[[Column], Column]
+) -> DataFrame:
+    """Shuffle rows to the given number of `tasks` for each partition, and add the task's number as TASK.
+
+    From the number of its partition's tasks, `choose` gives the array of those that get a row, counted from 0.
+    """
+    ranges = zip(tasks, accumulate(tasks.values(), initial=0), tasks.values())
+    calendar = F.broadcast(small_table(rows.sparkSession, ranges, "_partition string, _first int, _count int"))
+    placed = rows.join(calendar, F.col(partition_col) == F.col("_partition"))
+    placed = placed.withColumn(TASK, F.explode(choose(F.col("_count"))))
+    placed = placed.withColumn(TASK, F.col(TASK) + F.col("_first")).drop(*calendar.columns)
+    return placed.repartitionById(max(1, sum(tasks.values())), TASK)
+
+
 def partition_name(day: Column) -> Column:
     return F.coalesce(day.cast("string"), F.lit(UNDATED))
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from modelvane.session import session_with
 from modelvane.sources.partitioned import PartitionedTable, RevisableTable, TimeOrderedTable
 
 # The number of partitions of a stream's state. Its checkpoint keeps the number that it first started with.
@@ -22,13 +22,8 @@ def small_state_session(spark: SparkSession) -> SparkSession:
     Such a stream runs without adaptive execution, and each batch writes files for every shuffle
     partition. A number that is sized for shuffling a whole log would swamp the batch.
     """
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        # Settings of the whole application cannot be set on a session, and need not be.
-        with suppress(AnalysisException):
-            session.conf.set(key, value)
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get(STATE_PARTITIONS_SETTING, str(STATE_PARTITIONS)))
-    return session
+    partitions = spark.conf.get(STATE_PARTITIONS_SETTING, str(STATE_PARTITIONS))
+    return session_with(spark, "spark.sql.shuffle.partitions", partitions)
 
 
 def drain(writer: DataStreamWriter) -> None:

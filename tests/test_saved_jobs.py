@@ -14,6 +14,7 @@ from modelvane.plans.ingest import jobs as ingest
 from modelvane.plans.logs import jobs as logs
 from modelvane.plans.models import jobs as models
 from modelvane.plans.monitors import jobs as monitors
+from modelvane.session import OPEN_FILES_SETTING, written_unsorted
 from modelvane.sources import merges
 from modelvane.sources.partitioned import RevisableTable
 from modelvane.sources.tables import PUBLISHED_FIELDS, SCHEMAS
@@ -149,6 +150,39 @@ def test_a_merge_shuffles_the_rows_of_the_log_once(spark, awkward_dir, setting,
     assert shuffles == [1]
 
 
+@pytest.mark.parametrize("job", [ingest.upsert_landed_plays, ingest.merge_late_labels])
+@pytest.mark.parametrize(("broadcast_bytes", "shuffles"), [("-1", 1), ("1000000", 0)])
+def test_a_merge_never_sorts_the_log_and_leaves_rows_that_fill_files_in_place(
+    spark, awkward_dir, setting, monkeypatch, job, broadcast_bytes, shuffles
+):
+    def steps_above_log(node, above=()):
+        if f"{LOG}.parquet" in node.simpleString(1_000):
+            yield from above
+        for position in range(node.children().size()):
+            yield from steps_above_log(node.children().apply(position), (*above, node.nodeName()))
+
+    def recording(table, rows, marks):
+        steps.extend(steps_above_log(rows._jdf.queryExecution().executedPlan().initialPlan()))
+        return replace(table, rows, marks)
+
+    steps, replace = [], RevisableTable.replace
+    monkeypatch.setattr(RevisableTable, "replace", recording)
+    monkeypatch.setattr(merges, "MIN_FILE_ROWS", 2)
+    monkeypatch.setattr(merges, "MATCHES_PER_TASK", 10)
+    setting(BROADCAST_SETTING, broadcast_bytes)
+    setting("spark.sql.maxMetadataStringLength", "1000")
+    merged, sql = job(spark, awkward_dir), equivalent_sql(job)
+    assert steps and "Sort" not in steps and steps.count("Exchange") == shuffles
+    assert_same_rows(merged, run_sql(awkward_dir, sql) if sql else brute_force.upsert_landed_plays(awkward_dir))
+
+
+def test_an_unsorted_write_takes_any_number_of_partitions_and_leaves_the_session_as_it_was(spark, tmp_path):
+    rows = spark.range(500, numPartitions=1).selectExpr("id", "int(id % 50) AS part")
+    written_unsorted(rows).write.parquet(f"{tmp_path}/rows", partitionBy="part")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), rows)
+    assert spark.conf.get(OPEN_FILES_SETTING) == "0" and not spark.catalog.listTables("global_temp", "unsorted_*")
+
+
 def test_label_merge_keeps_other_columns_and_sets_unknown_plays_aside(spark, namespace, awkward_dir):
     ingest.merge_late_labels(spark, awkward_dir, schema=namespace.schema)
     log, merged = load(awkward_dir, LOG), namespace.table("relabeled_log").read()
