@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelvane.functions.statistics import sigmoid
-from modelvane.functions.values import clamp, column, finite, linear, null
+from modelvane.functions.values import clamp, column, finite, linear, named, null
 from modelvane.operators.groups import value_counts
-from modelvane.operators.joins import Lookup
-from modelvane.session import materialize, run_together
+from modelvane.operators.joins import TASK, Lookup
+from modelvane.session import materialize, planned_once, run_together
 
 # A category's rate is drawn toward the overall one by this many imagined rows.
 _PRIOR_ROWS = 200
@@ -22,6 +22,9 @@ _PRIOR_ROWS = 200
 # The weight of the ridge penalty, in rows. It keeps the fit finite if a feature separates the labels.
 _PENALTY = 0.1
 
+# A task of the fit keeps at most about this many training rows, and reads them again in every iteration.
+ROWS_PER_TASK = 500_000
+
 
 def train_and_score(
     training: DataFrame, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], label: str, name: str
@@ -45,12 +48,25 @@ def train_and_score(
         training, rows = lookup.join(training), lookup.join(rows)
     offsets = [F.coalesce(offset, F.lit(0.0)) for offset in rates]
     features = {f"_feature{position}": value for position, value in enumerate([*scaled, *gaps, *offsets])}
-    vectors = training.select(array_to_vector(F.array(*features.values())).alias("_features"), column(label))
+    examples = _in_bounded_tasks(training.select(*named(features), column(label)), size)
+    vectors = examples.select(array_to_vector(F.array(*features)).alias("_features"), column(label))
     model = LogisticRegression(featuresCol="_features", labelCol=label, regParam=_PENALTY / size, tol=1e-4).fit(vectors)
     log_odds = linear(dict(zip(features, model.coefficients.toArray())), model.intercept)
     return rows.withColumns(features).withColumn(name, sigmoid(log_odds)).drop(*features, *rates)
 
 
+def _in_bounded_tasks(examples: DataFrame, size: int) -> DataFrame:
+    """All `size` examples, in tasks whose number follows the rows and not the compressed bytes of their files."""
+    if size <= ROWS_PER_TASK:
+        return examples
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(size / ROWS_PER_TASK / cores)
+    # The input partition separates equal examples, and unlike dealing in turn, a hash needs no sort to be repeatable.
+    spread = F.xxhash64(F.spark_partition_id(), *map(column, examples.columns))
+    placed = examples.withColumn(TASK, F.pmod(spread, F.lit(tasks)).cast("int"))
+    return planned_once(placed.repartitionById(tasks, TASK).drop(TASK))
+
+
 def _scaled(number: str, low: float, median: float, high: float) -> Column:
     """The distance from the median, with outliers moved onto the usual range and missing values onto the median."""
     return F.coalesce((clamp(finite(number), low, high) - median) / (high - low), F.lit(0.0))

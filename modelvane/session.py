@@ -84,7 +84,13 @@ def materialize(rows: DataFrame) -> DataFrame:
         return saved
     # A checkpoint inherits its plan's estimated size, which every join multiplies. In a loop, the digits of that
     # number double with each round, until planning never ends. So an absurd estimate is left behind.
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), saved._jdf.schema(), False), spark)
+    return planned_once(saved)
+
+
+def planned_once(rows: DataFrame) -> DataFrame:
+    """The same rows without their plan, so that all readers share its shuffles instead of running their own."""
+    spark, computed = rows.sparkSession, rows._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(computed, rows._jdf.schema(), False), spark)
 
 
 class ScratchTable:

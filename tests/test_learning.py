@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from modelvane.learning import platt
+from modelvane.learning import challenger, platt
 from modelvane.learning.causes import CauseAnalysis
 from modelvane.learning.challenger import train_and_score
 from modelvane.learning.clusters import Clusters
@@ -89,6 +89,20 @@ def test_challenger_keeps_a_thousand_categories_apart(spark):
     assert len(lows + highs) == 1_000 and max(lows) < 0.1 and min(highs) > 0.9 and max(lows) < unseen < min(highs)
 
 
+def test_challenger_fits_all_rows_of_a_large_partition_in_bounded_tasks(spark, monkeypatch):
+    def recording(estimator, vectors):
+        sizes.extend(size for _, size in vectors.groupBy(F.spark_partition_id()).count().collect())
+        return fit(estimator, vectors)
+
+    rows = spark.range(4_000, numPartitions=1).selectExpr("id", "sin(id) AS x", "int(sin(id) > cos(7 * id)) AS y")
+    expected = rows_of(train_and_score(rows, rows, ["x"], [], "y", "p"))
+    sizes, fit = [], challenger.LogisticRegression.fit
+    monkeypatch.setattr(challenger.LogisticRegression, "fit", recording)
+    monkeypatch.setattr(challenger, "ROWS_PER_TASK", 250)
+    assert_same_rows(train_and_score(rows, rows, ["x"], [], "y", "p"), expected)
+    assert sum(sizes) == 4_000 and max(sizes) < 320
+
+
 def test_challenger_ignores_the_labels_of_the_rows_it_scores(spark, namespace, awkward_dir, tmp_path):
     split = datetime(2025, 6, 5)
     log = [row | {LABEL: 0} if row[TIME] and row[TIME] >= split else row for row in load(awkward_dir, LOG)]
