@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,6 +85,31 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return Lookup(materialize(table), keys).join(rows, how)
 
 
+def busiest_first_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `lookup_join` for rows that cost more to shuffle than to read twice. Each read must give the same ones.
+
+    Of a table that is too large, the entries that most rows ask for are broadcast as far as they fit. Only the
+    other rows are shuffled, without a sort, and no hot key is among them.
+    """
+    lookup = Lookup(materialize(table), keys)
+    if lookup.is_small:
+        return lookup.join(rows)
+    # Eight tiers for each doubling of a key's rows, so there are a few hundred at most.
+    demand = rows.groupBy(*keys).agg(F.floor(8 * F.log2(F.count("*"))).alias("_tier"))
+    entries = materialize(_merge_join(demand, lookup.table, keys, "left"))
+    sizes = dict(entries.groupBy("_tier").agg(F.sum(_row_bytes(table) + _HASH_ENTRY_BYTES)).collect())
+    tiers, limit = sorted(sizes, reverse=True), _broadcast_limit(rows)
+    fitting = [tier for tier, upto in zip(tiers, accumulate(map(sizes.get, tiers))) if upto <= limit]
+    if not fitting:
+        return lookup.join(rows)
+    is_busy = F.col("_tier") >= fitting[-1]
+    busy, rare = F.broadcast(entries.where(is_busy).drop("_tier")), entries.where(~is_busy).drop("_tier")
+    joined = join_on(rows, busy, keys)
+    if fitting == tiers:
+        return joined
+    return joined.union(_hash_join(join_on(rows, busy, keys, "left_anti"), rare, keys, "left", sum(sizes.values())))
+
+
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which either side may have hot keys. `right` is broadcast if it is small."""
     if fits_broadcast(right):
@@ -98,8 +124,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def size_in_bytes(rows: DataFrame, overhead: int = 0) -> int:
     """About how much memory the rows take, measured on their values, with an `overhead` for each."""
-    row_bytes = total(_value_bytes(column(field.name), field.dataType) for field in rows.schema)
-    return rows.agg(F.sum(row_bytes + overhead)).first()[0] or 0
+    return rows.agg(F.sum(_row_bytes(rows) + overhead)).first()[0] or 0
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> set[int]:
@@ -165,6 +190,10 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*(column(key).cast("string") for key in keys))
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    return total(_value_bytes(column(field.name), field.dataType) for field in rows.schema)
+
+
 def _value_bytes(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType | BinaryType):
         content = F.octet_length(value)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from modelvane.operators.groups import largest_group
-from modelvane.operators.joins import lookup_join
+from modelvane.operators.joins import busiest_first_join
 from modelvane.session import materialize
 
 BLOCK = "_block"
@@ -75,7 +75,7 @@ def asof_join(rows: DataFrame, steps: DataFrame, keys: Sequence[str], order: str
         return asof_merge(rows, steps, keys, order)
     packed = _as_structs(steps, keys, order).groupBy(*keys).agg(F.sort_array(F.collect_list("step")).alias("step"))
     begun = F.filter("step", lambda step: step[order] <= F.col(order))
-    return lookup_join(rows, packed, keys).withColumn("step", F.try_element_at(begun, F.lit(-1)))
+    return busiest_first_join(rows, packed, keys).withColumn("step", F.try_element_at(begun, F.lit(-1)))
 
 
 def asof_merge(rows: DataFrame, steps: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -92,6 +92,25 @@ def test_windows_in_blocks_equal_plain_windows(skewed):
     assert_same_rows(previous, with_previous(rows, ["key"], ["id"], "sparse", "previous", fit_in_tasks=True))
 
 
+def test_asof_join_with_too_many_steps_to_broadcast_shuffles_only_the_rows_of_rare_keys(spark, setting):
+    def nodes(node):
+        yield node
+        for position in range(node.children().size()):
+            yield from nodes(node.children().apply(position))
+
+    key = "CASE WHEN id % 10 = 0 THEN id DIV 10 WHEN id % 10 < 9 THEN id % 10 END AS key"
+    rows = spark.range(10_000, numPartitions=4).selectExpr(key, "id AS at")
+    steps = spark.range(2_000).selectExpr("nullif(id % 1000, 3) AS key", "id * 4 AS at", "id").where("id % 1000 != 5")
+    expected = rows_of(asof_join(rows, steps, ["key"], "at").select("key", "at", "step.id"))
+    setting(BROADCAST_SETTING, "10000")
+    setting("spark.sql.adaptive.enabled", "false")
+    joined = asof_join(rows, steps, ["key"], "at").select("key", "at", "step.id")
+    assert_same_rows([row.asDict() for row in joined.collect()], expected)
+    plan = list(nodes(joined._jdf.queryExecution().executedPlan()))
+    shuffled = [node.metrics().apply("shuffleRecordsWritten").value() for node in plan if node.nodeName() == "Exchange"]
+    assert 0 < sum(shuffled) <= 2_000 and "Sort" not in {node.nodeName() for node in plan}
+
+
 def test_both_asof_joins_agree(skewed):
     rows, steps = skewed.union(skewed.where("id < 900")), skewed.where("id % 350 IN (0, 7) AND id > 0")
     merged = asof_merge(rows, steps, ["key"], "id")
