@@ -139,6 +139,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> set[int]:
     return {entry["item"] for shard in shards for entry in shard.top if entry["count"] >= floor}
 
 
+def without_hot_copies(rows: DataFrame) -> DataFrame:
+    """The rows, with the copies of very frequent ones merged before any shuffle. All others stay where they are."""
+    is_hot = _key_hash(rows.columns).isin(hot := sorted(hot_keys(rows, rows.columns)))
+    return rows.where(~is_hot).union(rows.where(is_hot).distinct()) if hot else rows
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 

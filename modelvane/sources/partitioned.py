@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import secrets
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -13,9 +14,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelvane.functions.values import quoted, text_literal
+from modelvane.functions.values import column, quoted, text_literal
 from modelvane.functions.windows import time_slot, utc_day
-from modelvane.operators.joins import TASK, join_on
+from modelvane.operators.joins import TASK, join_on, without_hot_copies
 from modelvane.session import small_table
 from modelvane.sources.catalog import Table
 from modelvane.sources.manifest import Manifest, folder_entries
@@ -26,6 +27,9 @@ DAY_COL, MONTH_COL, MINUTE_COL = "partition_day", "partition_month", "partition_
 # The partition of the rows without a time.
 UNDATED = "undated"
 
+# A task merges the copies among at most about this many rows of one day, and sorts and writes them.
+ROWS_PER_TASK = 250_000
+
 # Partition names that are the same in a folder's name.
 _PLAIN_NAME = re.compile(r"[\w+.-]+", re.ASCII)
 
@@ -167,6 +171,25 @@ class TimeOrderedTable(AppendOnlyTable):
         """As for any append-only table, but the key must fix the time, and only those minutes are searched."""
         super().append_new(rows, keys, self.spans_of(rows) if partitions is None else partitions)
 
+    def append_distinct(self, rows: DataFrame) -> None:
+        """Append one copy of each row that is not stored yet.
+
+        Each day gets tasks by its number of rows, so a task's memory does not grow with the batch. For days that
+        are all new, the shuffle that brings copies together also gathers the rows for the write.
+        """
+        day, names = self.partition_col, rows.columns
+        rows = rows.withColumn(day, self.partition_of)
+        minutes = rows.groupBy(day, self.minute_of.alias(MINUTE_COL)).count()
+        days = minutes.groupBy(day).agg(F.min(MINUTE_COL), F.max(MINUTE_COL), F.sum("count"), F.max("count")).collect()
+        spans = Spans({name: (first, last) for name, first, last, _, _ in days})
+        tasks = {name: math.ceil(size / ROWS_PER_TASK) for name, _, _, size, _ in days}
+        # Copies share their minute, so only a crowded one can hold enough of them to swamp a task.
+        if any(busiest > ROWS_PER_TASK for *_, busiest in days):
+            rows = without_hot_copies(rows)
+        rows = dealt(rows, day, tasks, lambda count: F.array(F.pmod(F.hash(*map(column, names)), count)))
+        table = replace(self, gather=False) if self.stored_partitions().isdisjoint(spans) else self
+        table.append_new(rows.drop(day).distinct().drop(TASK), names, spans)
+
     def _stored_near(self, partitions: Spans) -> DataFrame:
         return self.read_spans(partitions)
 

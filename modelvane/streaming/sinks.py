@@ -55,11 +55,11 @@ def appending_once(stream: DataFrame, table: TimeOrderedTable) -> DataStreamWrit
     """Append each distinct row to `table` once, however far apart its copies arrive.
 
     `dropDuplicates` would keep a second copy of the whole log as state, and send all copies of a row
-    to one task. Here copies are merged before the shuffle, and the table itself is the memory.
+    to one task. Here copies are merged in tasks of bounded size, and the table itself is the memory.
     """
 
     def write(batch: DataFrame, _: int) -> None:
-        table.append_new(batch.distinct(), batch.columns, table.spans_of(batch))
+        table.append_distinct(batch)
 
     table.create(stream)
     return each_batch(stream, table, write)

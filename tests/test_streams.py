@@ -4,15 +4,17 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from modelvane.plans import equivalent_sql
 from modelvane.plans.catch_model import LOG, TIME
 from modelvane.plans.streams import jobs
+from modelvane.sources import partitioned
 from modelvane.sources.partitioned import AppendOnlyTable, RevisableTable
 from modelvane.sources.tables import SCHEMAS
 from modelvane.streaming.sinks import STATE_PARTITIONS, STATE_PARTITIONS_SETTING, small_state_session
 from tests.support.faults import stopping_at
-from tests.support.tables import assert_same_rows, load, rows_of, run_sql, write_file
+from tests.support.tables import assert_same_rows, load, rows_of, run_sql, write_file, write_tables
 
 STREAMED = (LOG, "label_updates")
 
@@ -47,6 +49,18 @@ def test_stream_survives_a_stop_and_takes_in_late_files(spark, namespace, awkwar
     assert_same_rows(result, run_sql(awkward_dir, equivalent_sql(job)))
 
 
+@pytest.mark.parametrize("hot_copies", [0, 500])
+def test_a_large_batch_is_taken_in_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch, hot_copies):
+    monkeypatch.setattr(partitioned, "ROWS_PER_TASK", 200)
+    plays = [{"play_id": str(at), TIME: datetime(2025, 6, 2) + timedelta(minutes=at)} for at in range(1_000)]
+    undated = [{"play_id": "undated", "hang_time": value} for value in (0.0, -0.0, float("nan"), None) * 2]
+    folder = write_tables(tmp_path, inference_log=[*plays, *plays[::10], *undated, *plays[:1] * hot_copies])
+    records = jobs.stream_ingest_once(spark, folder)
+    assert_same_rows(records, run_sql(folder, equivalent_sql(jobs.stream_ingest_once)))
+    sizes = [size for _, size in records.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 1_003 and max(sizes) < 250
+
+
 def test_state_is_not_spread_over_the_partitions_of_a_large_shuffle(spark, setting):
     setting("spark.sql.shuffle.partitions", "5000")
     setting("spark.example.option", "kept")
