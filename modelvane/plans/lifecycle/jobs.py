@@ -191,8 +191,8 @@ def nightly_corrections_run(
         monitor.alerts.replace(alerts.standard_alerts(monitor, min_accuracy, max_drift))
 
     def run(stage: str, plays: DataFrame, labels: DataFrame) -> DataFrame:
-        merge_rows(merged, log, plays, [PLAY, MODEL], LOADED)
-        unknown = merge_labels(corrected, merged.read(), labels, PLAY, LABEL, watched=[MODEL, LOADED, "correction_id"])
+        rows = merge_rows(merged, log, plays, [PLAY, MODEL], LOADED, sparse=True)
+        unknown = merge_labels(corrected, rows, labels, PLAY, LABEL, watched=[MODEL, LOADED, "correction_id"])
         run_together(spark, lambda: corrected.beside("unmatched_labels").replace(unknown), revise)
         return _daily_report(monitor, min_accuracy).withColumn("stage", F.lit(stage))
 

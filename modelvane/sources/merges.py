@@ -42,18 +42,29 @@ _HOT_SHARE = 1e-5
 
 
 def merge_rows(
-    target: RevisableTable, log: DataFrame, corrections: DataFrame, keys: Sequence[str], loaded_col: str
-) -> None:
-    """Save in `target` the log with all rows of a key replaced by its winning correction, or that added.
+    target: RevisableTable,
+    log: DataFrame,
+    corrections: DataFrame,
+    keys: Sequence[str],
+    loaded_col: str,
+    sparse: bool = False,
+) -> DataFrame:
+    """Save in `target` and return the log with all rows of a key replaced by its winning correction, or that added.
 
     `corrections` have the log's own columns and a `correction_id`. The one loaded last wins, then the highest
     id. The copy has two more columns: `merge_action` ('kept', 'updated' or 'inserted') and `correction_id`.
+
+    `sparse` is for rows that only pass on to another merge. As long as most of the log lies in days without a
+    correction, those days are not saved, but returned straight from the log.
     """
     winners = _standing(target, corrections, keys, [loaded_col, "correction_id"])
-    overlay = _Overlay(target, log, winners.select(*keys, F.struct("correction_id").alias("correction")), [loaded_col])
+    ids = winners.select(*keys, F.struct("correction_id").alias("correction"))
+    overlay = _Overlay(target, log, ids, [loaded_col], sparse)
     logged = overlay.matches.select(*keys, F.lit("updated").alias("merge_action")).distinct()
     replacements = join_on(winners, logged.hint("merge"), keys, "left").fillna({"merge_action": "inserted"})
-    overlay.save(lambda rows: rows.where("correction IS NULL").withColumn("merge_action", F.lit("kept")), replacements)
+    kept = {"merge_action": F.lit("kept")}
+    unsaved = overlay.save(lambda rows: rows.where("correction IS NULL").withColumns(kept), replacements)
+    return target.read().unionByName(unsaved.withColumns(kept), allowMissingColumns=True)
 
 
 def merge_labels(
@@ -92,30 +103,37 @@ class _Overlay:
     log: DataFrame
     winners: DataFrame
     watched: Sequence[str]
+    sparse: bool = False
 
     @property
     def matches(self) -> DataFrame:
         """Each winner once for every day on which the log has its key, with the number `n` of those rows."""
         return self._census.where("correction IS NOT NULL")
 
-    def save(self, corrected: Callable[[DataFrame], DataFrame], added: DataFrame | None = None) -> None:
-        """Bring the target to the `corrected` rows, which are given their `correction`, and the `added` ones."""
+    def save(self, corrected: Callable[[DataFrame], DataFrame], added: DataFrame | None = None) -> DataFrame:
+        """Bring the target to the `corrected` rows, which are given their `correction`, and the `added` ones.
+
+        Returns the rows of the log that a sparse target leaves out.
+        """
         day = self.target.partition_col
         parts = self._census.select(day, "n", "digest", F.isnotnull("correction").alias("is_match"))
         if added is not None:
             added = materialize(added).withColumn(day, self.target.partition_of)
             parts = parts.union(added.select(day, F.lit(0), _digest(*map(column, added.columns)), F.lit(None)))
         counts = F.expr("count_if(is_match) AS matches"), F.expr("count_if(NOT is_match) AS pieces")
-        days = parts.groupBy(F.col(day).alias("name")).agg(*sums("n", "digest"), *counts).collect()
+        is_plain = F.expr("every(is_match <=> false) AS is_plain")
+        days = parts.groupBy(F.col(day).alias("name")).agg(*sums("n", "digest"), *counts, is_plain).collect()
+        days, unsaved = self._divided(days)
         marks = {"columns": self.log.schema.simpleString(), "days": {row.name: f"{row.n}:{row.digest}" for row in days}}
 
         saved = self.target.marks()
         before = saved["days"] if saved.get("columns") == marks["columns"] else None
         touched = {name for name, _ in marks["days"].items() ^ (before or {}).items()}
         if before is not None and not touched:
-            return
-        changed = [row for row in days if row.name in touched]
-        rows = self._dated_log if len(changed) == len(days) else self._dated_log.where(is_among(day, touched))
+            return unsaved
+        changed, rows = [row for row in days if row.name in touched], self._dated_log
+        if self.sparse or len(changed) < len(days):
+            rows = rows.where(is_among(day, [row.name for row in changed]))
         rows = corrected(self._joined(rows, changed)).drop("correction")
         if added is not None:
             rows = rows.unionByName(self.target.gathered(added.where(is_among(day, touched))), allowMissingColumns=True)
@@ -124,6 +142,22 @@ class _Overlay:
             in_place.replace(written_unsorted(rows), marks)
         else:
             in_place.rewrite(written_unsorted(rows), touched, marks)
+        return unsaved
+
+    def _divided(self, days: Sequence[Row]) -> tuple[list[Row], DataFrame]:
+        """Those of `days` that the target is to hold, and the log's rows of all others."""
+        if self._saves_nothing:
+            return [], self._dated_log
+        plain = {row.name: row.n for row in days if self.sparse and row.is_plain}
+        # Every reader scans the log for the days that are left out, which does not pay for a small part of it.
+        left_out = plain if 2 * sum(plain.values()) > sum(row.n for row in days) else {}
+        unsaved = self._dated_log.where(is_among(self.target.partition_col, left_out))
+        return [row for row in days if row.name not in left_out], unsaved
+
+    @property
+    def _saves_nothing(self) -> bool:
+        """Without any correction a sparse target stays empty, so the log need not be searched."""
+        return self.sparse and self._lookup.size == 0
 
     @cached_property
     def _lookup(self) -> Lookup:
@@ -139,7 +173,8 @@ class _Overlay:
     def _census(self) -> DataFrame:
         """The rows (`n`) and their `digest`, per day and corrected key, and per day and task for all other keys."""
         day, keys = self.target.partition_col, self._lookup.keys
-        joined = self._lookup.join(self._dated_log.select(day, *keys, F.xxhash64(*keys, *self.watched).alias("_row")))
+        log = self._dated_log.limit(0) if self._saves_nothing else self._dated_log
+        joined = self._lookup.join(log.select(day, *keys, F.xxhash64(*keys, *self.watched).alias("_row")))
         corrected_keys = (F.when(F.isnotnull("correction"), column(key)).alias(key) for key in keys)
         digest = F.sum(_digest(F.col("_row"), F.col("correction"))).alias("digest")
         pieces = joined.withColumn("_piece", F.when(F.isnull("correction"), F.spark_partition_id()))

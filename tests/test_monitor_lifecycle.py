@@ -172,6 +172,8 @@ def test_a_nightly_revision_equals_a_full_refresh(spark, namespace, awkward_dir,
     assert_same_rows(job(spark, folder, schema=namespace.schema), brute_force.nightly_corrections_run(folder))
     assert {month for month, _ in before.items() ^ monitor.profile.folders().items()} == {"2025-05-01"}
     assert [row.play_id for row in monitor.source.beside("unmatched_labels").read().collect()] == ["unknown"]
+    assert {row.partition_day for row in monitor.source.beside("plays").read().collect()} == {"2025-05-31"}
+    assert monitor.source.read().count() == len(load(folder, LOG)) + 1
 
     full = replace(monitor, spec=replace(monitor.spec, name="full"))
     full.refresh()
