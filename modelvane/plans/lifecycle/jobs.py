@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -151,11 +151,12 @@ def saved_monitor_lifecycle(
         "alerted": lambda: commands.alert_on_monitor(spark, **found_by),
         "deleted": lambda: [commands.delete_monitor(spark, **found_by) for _ in range(2)],
     }
-    report = []
+    report, known = [], {}
     for stage, act in stages.items():
         act()
         has_state = any(table.exists() for table in monitor_tables(namespace, name))
-        report.append((stage, source.read().count(), has_state, *_saved_counts(Monitor.find(namespace, name))))
+        rows, monitor = source.read(), Monitor.find(namespace, name)
+        report.append((stage, _read_once(known, rows.count, rows), has_state, *_saved_counts(monitor, known)))
     return small_table(spark, report, _STAGE_REPORT)
 
 
@@ -223,13 +224,25 @@ def _daily_report(monitor: Monitor, min_accuracy: float) -> DataFrame:
     )
 
 
-def _saved_counts(monitor: Monitor | None) -> tuple:
+def _saved_counts(monitor: Monitor | None, known: dict) -> tuple:
     """The numbers of groups and of comparisons in a monitor's tables, and its latest accuracy."""
     if monitor is None:
         return ()
     profile, drift = monitor.profile.read(), monitor.drift.read()
-    groups = dict(profile.where(F.col("column_name") == TABLE_ROW).groupBy("log_type").count().collect())
-    predictions = drift.where(F.col("column_name") == monitor.spec.prediction_col)
-    pairs = dict(predictions.groupBy("drift_type").count().collect())
-    counts = groups.get(INPUT, 0), pairs.get(CONSECUTIVE, 0), groups.get(BASELINE, 0), pairs.get(BASELINE, 0)
-    return *counts, alerts.latest_accuracy(profile).first().latest_accuracy
+
+    def read() -> tuple:
+        groups = dict(profile.where(F.col("column_name") == TABLE_ROW).groupBy("log_type").count().collect())
+        predictions = drift.where(F.col("column_name") == monitor.spec.prediction_col)
+        pairs = dict(predictions.groupBy("drift_type").count().collect())
+        counts = groups.get(INPUT, 0), pairs.get(CONSECUTIVE, 0), groups.get(BASELINE, 0), pairs.get(BASELINE, 0)
+        return *counts, alerts.latest_accuracy(profile).first().latest_accuracy
+
+    return _read_once(known, read, profile, drift)
+
+
+def _read_once(known: dict, read: Callable[[], int | tuple], *tables: DataFrame) -> int | tuple:
+    """What `read` finds in `tables`. A saved file never changes, so the answer for the same files is `known`."""
+    files = tuple(frozenset(table.inputFiles()) for table in tables)
+    if files not in known:
+        known[files] = read()
+    return known[files]

@@ -6,17 +6,19 @@ import sys
 from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from modelvane.cli import main
-from modelvane.monitor import InvalidMonitor, Monitor, commands
+from modelvane.monitor import InvalidMonitor, Monitor, alerts, commands
 from modelvane.monitor.revision import Revision
 from modelvane.plans import all_jobs, equivalent_sql
 from modelvane.plans.catch_model import BASELINE_LOG, CONTINUOUS, DAILY_MONITOR, LABEL, LOADED, LOG, MODEL, TIME
 from modelvane.plans.lifecycle.jobs import CORRECTED_LOG
+from modelvane.sources.partitioned import AppendOnlyTable
 from modelvane.sources.tables import SCHEMAS, read_table
 from tests.support import brute_force
 from tests.support.faults import stopping_at
@@ -128,6 +130,27 @@ def test_deleting_a_monitor_removes_its_alerts_and_validation(spark, namespace,
     assert table_names(namespace) == {LOG, BASELINE_LOG}
 
 
+def test_a_rehearsal_reads_a_table_again_only_if_it_has_changed(spark, namespace, awkward_dir):
+    def alert_and_append(*arguments, **options):
+        alert(*arguments, **options)
+        source = AppendOnlyTable.by_day_of(namespace.table("rehearsal_log"), TIME)
+        source.append(read_table(spark, awkward_dir, LOG).limit(1))
+
+    job, alert, frame = JOBS["saved_monitor_lifecycle"], commands.alert_on_monitor, type(spark.range(0))
+    with (
+        patch.object(commands, "alert_on_monitor", alert_and_append),
+        patch.object(frame, "count", autospec=True, side_effect=frame.count) as counted,
+        patch.object(alerts, "latest_accuracy", wraps=alerts.latest_accuracy) as looked_up,
+    ):
+        report = job(spark, awkward_dir, schema=namespace.schema)
+    # The log is written three times. The accuracy is read after three refreshes, and by the alert.
+    assert (counted.call_count, looked_up.call_count) == (3, 4)
+    expected = run_sql(awkward_dir, equivalent_sql(job))
+    for row in expected:
+        row["source_rows"] += row["stage"] in ("alerted", "deleted")
+    assert_same_rows(report, expected)
+
+
 def test_a_table_is_monitored_in_place_by_its_path(spark, namespace, awkward_dir):
     spec = replace(DAILY_MONITOR, table=f"{awkward_dir}/{LOG}.parquet", name="there", granularities=["1 hour", "1 day"])
     result = JOBS["monitor_own_table"](spark, "elsewhere", schema=namespace.schema, spec=spec, copy=False)
