Count a log once for monitors that can share the counts

Symptom: refresh_configured_monitors made three passes over a log for every monitor, even if another monitor had counted the same columns in finer groups.
Evidence: A log of 3.1 million rows was scanned nine times. Three of those scans, 49 CPU seconds, served a weekly and monthly monitor whose groups are sums of the daily one's.
Fix: A monitor with the same log and column roles as another, no further slices and no finer windows is refreshed from that one's counts. Only columns whose bins differ because of a baseline are read again, and no pass counts more groups than before.
Effect: at 1 GB of input CPU 866 -> 804 s, shuffle 0.12 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 3.39 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 3869 -> 2692 s, shuffle 0.34 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 28.66 -> 20.34 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 137 -> 137 MB; with hot keys, at 1 GB of input CPU 1080 -> 833 s, shuffle 0.12 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 3.38 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -10,14 +10,16 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType, StringType
 
 from modelvane.functions.values import column
+from modelvane.functions.windows import GRANULARITIES, common_granularity
 from modelvane.monitor.metrics import TABLE_ROW
 from modelvane.monitor.spec import InvalidMonitor, MonitorSpec
 from modelvane.monitor.store import Monitor
@@ -68,7 +70,8 @@ class Fleet:
         """Save each valid monitor's definition and both its metric tables, and the table `rejected_monitors`."""
         reasons = small_table(self.namespace.spark, self.rejected.items(), "monitor_name string, reason string")
         self.namespace.table("rejected_monitors").replace(reasons)
-        run_together(self.namespace.spark, *(monitor.refresh for monitor in self.monitors.values()))
+        steps = (partial(finest.refresh, *covered) for finest, *covered in _sharing_groups(self.monitors.values()))
+        run_together(self.namespace.spark, *steps)
 
     def quality(self) -> DataFrame:
         """Rows and accuracy per monitor, window, model and slice, from the saved profiles."""
@@ -80,6 +83,21 @@ class Fleet:
         return quality
 
 
+def _sharing_groups(monitors: Iterable[Monitor]) -> list[list[Monitor]]:
+    """The monitors in groups of which the first covers the others, so that each group counts its log once."""
+
+    def coarseness(monitor: Monitor) -> tuple[int, int]:
+        return GRANULARITIES.index(common_granularity(monitor.spec.granularities)), -len(monitor.spec.slice_expressions)
+
+    groups = []
+    for monitor in sorted(monitors, key=coarseness):
+        if found := next((group for group in groups if group[0].covers(monitor)), None):
+            found.append(monitor)
+        else:
+            groups.append([monitor])
+    return groups
+
+
 def _monitor(namespace: Namespace, row: Row, logs: Mapping[str, MonitoredLog], data_dir: str | None) -> Monitor:
     if row.table_name not in logs:
         raise InvalidMonitor(f"unknown table {row.table_name!r}")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelvane.functions.windows import utc_day
-from modelvane.monitor import metrics
+from modelvane.monitor import metrics, sharing
 from modelvane.monitor.metrics import BASELINE
 from modelvane.monitor.spec import MonitorSpec
 from modelvane.monitor.tallies import Tallies
@@ -93,8 +94,18 @@ class Monitor:
             self.namespace.table(spec.baseline_table).replace(baseline)
         return Monitor(self.namespace, spec)
 
-    def refresh(self) -> None:
-        """Save the definition and replace both metric tables. The profile's ranges give drift its bins."""
+    def covers(self, other: Monitor) -> bool:
+        """Whether the other monitor reads the same log, and its groups can be merged from this one's."""
+        is_same_log = self.log is other.log and (self.namespace, self.data_dir) == (other.namespace, other.data_dir)
+        return is_same_log and sharing.covers(self.spec, other.spec)
+
+    def refresh(self, *covered: Monitor) -> None:
+        """Save the definition and replace both metric tables. The profile's ranges give drift its bins.
+
+        Monitors that this one `covers` can be refreshed along with it, from the same passes over the log.
+        """
+        if not all(map(self.covers, covered)):
+            raise ValueError(f"the monitor {self.spec.monitor_name} can refresh only monitors that it covers")
         log, baseline = self.inputs()
         opened = replace(self, log=log, baseline=baseline)
         opened.define()
@@ -102,8 +113,10 @@ class Monitor:
         tallies = replace(tallies, summaries=materialize(tallies.summaries))
 
         def refresh_drift() -> None:
-            grids = metrics.monitor_grids(log, self.spec, baseline, tallies.summaries)
-            replace(opened, spec=self.spec.pinned_to(grids)).refresh_drift()
+            pinned = opened._pinned(tallies.summaries)
+            shared = sharing.SharedTallies.count(log, pinned.spec, tallies) if covered else None
+            others = (partial(monitor._refresh_from, shared) for monitor in covered)
+            run_together(self.namespace.spark, lambda: pinned.refresh_drift(shared and shared.tallies), *others)
 
         run_together(self.namespace.spark, lambda: opened.refresh_profile(tallies), refresh_drift)
 
@@ -119,10 +132,10 @@ class Monitor:
         log, baseline = self.inputs()
         return self.profile.replace(metrics.profile_metrics(log, self.spec, baseline, tallies))
 
-    def refresh_drift(self) -> DataFrame:
+    def refresh_drift(self, tallies: Tallies | None = None) -> DataFrame:
         """Replace the drift table and return its rows."""
         log, baseline = self.inputs()
-        return self.drift.replace(metrics.drift_metrics(log, self.spec, baseline))
+        return self.drift.replace(metrics.drift_metrics(log, self.spec, baseline, tallies))
 
     def refresh_baseline_profile(self) -> DataFrame:
         """Replace only the profile rows of the baseline, as is needed after a change to it."""
@@ -152,6 +165,18 @@ class Monitor:
             raise ValueError(f"the monitor of {self.spec.table} has no baseline")
         return log, baseline
 
+    def _pinned(self, summaries: DataFrame) -> Monitor:
+        """This monitor with its bins fixed by the ranges in the log's `summaries` and in the baseline."""
+        log, baseline = self.inputs()
+        return replace(self, spec=self.spec.pinned_to(metrics.monitor_grids(log, self.spec, baseline, summaries)))
+
+    def _refresh_from(self, shared: sharing.SharedTallies) -> None:
+        self.define()
+        pinned = self._pinned(shared.tallies.summaries)
+        tallies = shared.narrowed_to(pinned.spec)
+        self.refresh_profile(tallies)
+        pinned.refresh_drift(tallies)
+
     def _read(self, name: str) -> DataFrame:
         spark = self.namespace.spark
         rows = self.namespace.table(name).read() if self.data_dir is None else read_table(spark, self.data_dir, name)
